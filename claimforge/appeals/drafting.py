@@ -13,7 +13,7 @@ from claimforge.appeals.requests import CLAIM_FACTS
 from claimforge.functions.columns import same_key
 from claimforge.sources.keyed import KeyedTable
 from claimforge.tasks.writers import ANALYSIS_HEADING, LETTER_HEADING, ChatWriter, Drafter
-from claimforge.workspace import materialize_counted, scratch_folder
+from claimforge.workspace import materialize_counted, materialize_partitioned
 
 log = logging.getLogger(__name__)
 
@@ -96,9 +96,6 @@ class AppealStore:
     def _portions(self, pending: DataFrame, count: int) -> list[DataFrame]:
         if count <= 1:
             return [pending] * count
-        # Partitioned files let each portion be read without scanning the others.
-        folder = scratch_folder(self.spark, "pending-appeals")
         numbered = pending.withColumn("portion", F.pmod(F.xxhash64(*self.key), F.lit(count)))
-        numbered.hint("rebalance", "portion").write.partitionBy("portion").parquet(folder)
-        stored = self.spark.read.parquet(folder)
+        stored = materialize_partitioned(numbered.hint("rebalance", "portion"), "portion")
         return [stored.where(f"portion = {number}").drop("portion") for number in range(count)]

@@ -31,6 +31,15 @@ def largest_first(measure: str, *tie_breakers: str) -> list[Column]:
     return [F.desc_nulls_last(measure), *ascending(*tie_breakers)]
 
 
+def hash_first(*key: str) -> list[Column | str]:
+    """Grouping columns for ``key``, led by its hash as ``key_hash``, for aggregates that Spark does by sorting.
+
+    The maximum of a text column is one. That sort is fast only where the first eight bytes of the first
+    column differ, and ids share longer prefixes than that.
+    """
+    return [F.expr(f"xxhash64({', '.join(key)}) AS key_hash"), *key]
+
+
 def same_key(left: str, right: str, columns: Iterable[str]) -> Column:
     """A join condition between two aliases under which a null key matches a null key."""
     return F.expr(" AND ".join(f"{left}.{column} <=> {right}.{column}" for column in columns))

@@ -53,19 +53,38 @@ TOTAL_COLLECTED = total("clm_pmt_amt")
 REVENUE_AT_RISK = total("clm_pmt_amt", where=IS_DENIED)
 DENIED_CLAIM_COUNT = f"count_if({IS_DENIED})"
 
-# The denial rate is weighted by dollars. The average counts claims without a payment in its divisor.
-MEASURES = {
+# These add up across groups, so they can be rolled up, or corrected by a difference.
+ADDITIVE_MEASURES = {
+    "total_claim_count": "count(*)",
+    "denied_claim_count": DENIED_CLAIM_COUNT,
     "total_billed_amount": TOTAL_BILLED,
     "total_revenue_collected": TOTAL_COLLECTED,
     "revenue_at_risk": REVENUE_AT_RISK,
-    "denial_rate_pct": percent(REVENUE_AT_RISK, TOTAL_BILLED),
-    "revenue_gap": difference(TOTAL_BILLED, TOTAL_COLLECTED),
-    "denied_claim_count": DENIED_CLAIM_COUNT,
-    "total_claim_count": "count(*)",
-    "avg_payment_per_claim": ratio(TOTAL_COLLECTED, "count(*)"),
 }
 
+# The denial rate is weighted by dollars. The average counts claims without a payment in its divisor.
+_DERIVED_MEASURES = {
+    "denial_rate_pct": percent("{revenue_at_risk}", "{total_billed_amount}"),
+    "revenue_gap": difference("{total_billed_amount}", "{total_revenue_collected}"),
+    "avg_payment_per_claim": ratio("{total_revenue_collected}", "{total_claim_count}"),
+}
+
+
+def _with_derived(additive: dict[str, str]) -> dict[str, str]:
+    return additive | {name: formula.format(**additive) for name, formula in _DERIVED_MEASURES.items()}
+
+
+MEASURES = _with_derived(ADDITIVE_MEASURES)
+_ROLLED_UP = _with_derived(
+    {name: f"coalesce(sum({name}), 0)" if name.endswith("_count") else total(name) for name in ADDITIVE_MEASURES}
+)
+
 
 def measures(*names: str) -> list[Column]:
-    """The named measures, or all of them, as aggregate columns for ``claims.groupBy(...).agg``."""
+    """The named measures, or all eight, as aggregate columns for ``claims.groupBy(...).agg``."""
     return named(**{name: MEASURES[name] for name in names or MEASURES})
+
+
+def rolled_up(*names: str) -> list[Column]:
+    """Like :func:`measures`, but over rows that already hold the additive measures of finer groups."""
+    return named(**{name: _ROLLED_UP[name] for name in names or MEASURES})

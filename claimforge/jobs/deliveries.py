@@ -15,7 +15,7 @@ from claimforge.operators.deliveries import FILE_KEY, DeliveredFiles, files_name
 from claimforge.session import run_all
 from claimforge.sources.deliveries import read_delivery_folder
 from claimforge.sources.raw import DELIVERY_COLUMN, RawFolder
-from claimforge.workspace import materialize
+from claimforge.workspace import materialize, materialize_partitioned
 
 log = logging.getLogger(__name__)
 
@@ -51,17 +51,24 @@ def import_lines(lines: DataFrame, raw_dir: str) -> DataFrame:
     checked = _with_status(delivered.headers)
     loaded = replace(delivered, headers=checked.where("status = 'loaded'"))
 
+    # One pass sorts the lines by destination, so that each table's write reads only its own.
+    destination = F.expr(f"IF(overlong, '{REJECTED_LINES}', substring_index(file_name, '.', 1))")
+    routed = materialize_partitioned(
+        loaded.data_lines().select(*lines.columns, destination.alias("destination")), "destination"
+    )
+
+    def lines_for(name: str) -> DataFrame:
+        return routed.where(F.col("destination") == name).drop("destination")
+
     def write_raw_table(name: str, columns: list[str]) -> None:
-        own = replace(loaded, lines=files_named(lines, [name]), headers=files_named(loaded.headers, [name]))
+        own = replace(loaded, lines=lines_for(name), headers=files_named(loaded.headers, [name]))
         _replace_deliveries(own.rows(columns).drop("file_name"), RawFolder(spark, raw_dir).table_path(name))
 
-    data_lines = loaded.data_lines()
-    rejected = data_lines.where("overlong").select(*FILE_KEY, "line_no", "line_text")
     writes = {name: partial(write_raw_table, name, columns) for name, columns in _layouts(loaded).items()}
-    writes[REJECTED_LINES] = partial(_replace_deliveries, rejected, f"{raw_dir}/{REJECTED_LINES}")
+    writes[REJECTED_LINES] = partial(_replace_deliveries, lines_for(REJECTED_LINES), f"{raw_dir}/{REJECTED_LINES}")
     run_all(spark, writes)
 
-    report = materialize(_report(checked, data_lines))
+    report = materialize(_report(checked, routed))
     _replace_deliveries(report, f"{raw_dir}/{REPORT}")
     log.info("Checked %d files; see %s/%s", delivered.file_count, raw_dir, REPORT)
     return report
@@ -89,9 +96,10 @@ def _layouts(loaded: DeliveredFiles) -> dict[str, list[str]]:
     return layouts
 
 
-def _report(checked: DataFrame, data_lines: DataFrame) -> DataFrame:
-    counts = data_lines.groupBy(FILE_KEY).agg(
-        *named(loaded="count_if(NOT overlong)", rejected="count_if(overlong)")
+def _report(checked: DataFrame, routed: DataFrame) -> DataFrame:
+    is_rejected = f"destination = '{REJECTED_LINES}'"
+    counts = routed.groupBy(FILE_KEY).agg(
+        *named(loaded=f"count_if(NOT {is_rejected})", rejected=f"count_if({is_rejected})")
     )
     return checked.join(counts, FILE_KEY, "left").selectExpr(
         *FILE_KEY,

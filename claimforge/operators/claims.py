@@ -6,10 +6,10 @@ be added up after the lines have been merged into claims.
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimforge.functions.columns import named
+from claimforge.functions.columns import hash_first, named
 from claimforge.functions.measures import IS_DENIED
 from claimforge.functions.text import (
     all_present,
@@ -65,15 +65,6 @@ def typed_lines(lines: DataFrame, required: Iterable[str] = REQUIRED_FIELDS) ->
     )
 
 
-def by_claim(lines: DataFrame) -> GroupedData:
-    """Group typed lines by claim. The aggregate has an additional ``key_hash`` column.
-
-    The maximum of a text column makes Spark sort, and its sort is fast only where the first eight bytes
-    of the first key differ. Ids share long prefixes, so their hash goes first.
-    """
-    return lines.groupBy(F.expr("xxhash64(bene_id, clm_id) AS key_hash"), *CLAIM_KEY)
-
-
 def collapse_lines(lines: DataFrame, required: Iterable[str] = REQUIRED_FIELDS) -> DataFrame:
     """Merge raw lines into one row per setting, patient and claim id, in a batch or in a stream.
 
@@ -82,8 +73,8 @@ def collapse_lines(lines: DataFrame, required: Iterable[str] = REQUIRED_FIELDS)
     Lines are merged before the shuffle, so even a huge claim crosses it as one row per task.
     """
     greatest = {field: f"max({field})" for field in claim_fields(lines.columns)}
-    merged = by_claim(typed_lines(lines, required)).agg(*named(**greatest, line_item_count="count(*)"))
-    return merged.drop("key_hash")
+    by_claim = typed_lines(lines, required).groupBy(hash_first(*CLAIM_KEY))
+    return by_claim.agg(*named(**greatest, line_item_count="count(*)")).drop("key_hash")
 
 
 def rejected_lines(lines: DataFrame) -> DataFrame:

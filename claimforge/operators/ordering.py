@@ -50,7 +50,7 @@ def with_running_totals(
         totals: For each new column, the non-null expression to add up from the first row through this one.
     """
     sliced = _slice(rows, group_by, order_by)
-    in_slice = Window.partitionBy(*group_by, "_slice").orderBy(*order_by)
+    in_slice = Window.partitionBy("_group", *group_by, "_slice").orderBy(*order_by)
     so_far = in_slice.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     local = sliced.withColumns(
         {name: F.sum(F.expr(value)).over(so_far) for name, value in totals.items()}
@@ -77,41 +77,36 @@ def with_rank(rows: DataFrame, group_by: Sequence[str], measure: str, name: str)
 
 
 def _slice(rows: DataFrame, group_by: Sequence[str], order_by: Sequence[str]) -> DataFrame:
-    """Add ``_slice``, which grows with the sort key, and ``_is_cut``, true in groups that contain a cut.
+    """Add ``_is_cut``, true in the groups that contain a cut, and ``_slice``, which is 0 in all others.
 
-    Rows between two cuts get an even number, and rows equal to a cut the odd number in between.
+    In a cut group, rows between two cuts get an even number and rows equal to a cut the odd one in between.
     """
     rows, row_count = materialize_counted(rows)
     key = F.struct(*group_by, *order_by)
-    cuts, cut_count = _sample_cuts(rows.select(key.alias("key")), row_count)
-    halving_steps = F.lit([1 << bit for bit in reversed(range(max(cut_count, 1).bit_length()))])
-    cuts_below = F.aggregate(
-        halving_steps,
+    group = F.xxhash64(F.lit(0), *group_by)
+    sample = _sample(rows.select(key.alias("key"), group.alias("group")), row_count)
+    cut_keys, cut_count, cut_groups = sample.selectExpr(
+        "to_json(collect_set(key))", "size(collect_set(key))", "concat_ws(', ', collect_set(string(group)))"
+    ).first()
+    cuts = F.sort_array(F.from_json(F.lit(cut_keys), ArrayType(sample.schema["key"].dataType)))
+    binary_search = F.aggregate(
+        F.lit([1 << bit for bit in reversed(range(max(cut_count, 1).bit_length()))]),
         F.lit(0),
-        lambda found, step: F.when(F.get(cuts, found + step - 1) < key, found + step).otherwise(found),
+        lambda below, step: F.when(F.get(cuts, below + step - 1) < key, below + step).otherwise(below),
+        lambda below: 2 * below + F.get(cuts, below).eqNullSafe(key).cast("int"),
     )
-    below = F.col("_cuts_below")
-    placed = rows.withColumn("_cuts_below", cuts_below).withColumns(
-        {"_key": key, "_lower": F.get(cuts, below - 1), "_upper": F.get(cuts, below)}
+    return (
+        rows.withColumn("_group", group)
+        .withColumn("_is_cut", F.expr(f"_group IN ({cut_groups})" if cut_groups else "false"))
+        .withColumn("_slice", F.when(F.col("_is_cut"), binary_search).otherwise(0))
     )
 
-    def in_group(cut: str) -> str:
-        return " AND ".join(f"{cut}.{column} <=> {column}" for column in group_by) or "true"
 
-    return placed.selectExpr(
-        *rows.columns,
-        "2 * _cuts_below + int(_upper <=> _key) AS _slice",
-        f"({in_group('_lower')}) OR ({in_group('_upper')}) AS _is_cut",
-    )
-
-
-def _sample_cuts(keys: DataFrame, row_count: int) -> tuple[Column, int]:
-    """At most ``MAX_CUTS`` sampled keys as a sorted array constant, and their number."""
-    partitions = int(keys.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+def _sample(rows: DataFrame, row_count: int) -> DataFrame:
+    """Enough rows to give every shuffle partition several slices, and never more than ``MAX_CUTS``."""
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     wanted = min(CUTS_PER_PARTITION * partitions, MAX_CUTS // 2, math.isqrt(row_count))
-    sample = keys.sample(fraction=wanted / max(row_count, 1), seed=0).limit(MAX_CUTS)
-    text, count = sample.selectExpr("to_json(collect_set(key))", "size(collect_set(key))").first()
-    return F.sort_array(F.from_json(F.lit(text), ArrayType(keys.schema["key"].dataType))), count
+    return rows.sample(fraction=wanted / max(row_count, 1), seed=0).limit(MAX_CUTS)
 
 
 def _carries(

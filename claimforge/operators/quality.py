@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from claimforge.functions.columns import named
 from claimforge.functions.measures import difference, total
 from claimforge.layout import REPORTED_SETTINGS, Setting
-from claimforge.operators.claims import CLAIM_KEY, SETTING_BIT, by_claim, typed_lines
+from claimforge.operators.claims import CLAIM_KEY, SETTING_BIT, typed_lines
 from claimforge.operators.cleaning import CLAIM_LINE_RULES, tally
 from claimforge.operators.joins import join_lookup
 from claimforge.sources.raw import stack
@@ -88,9 +88,8 @@ def claim_line_conflicts(lines: DataFrame, fields: Sequence[str] = AGREEING_FIEL
 
 def line_overcount_audit(lines: DataFrame) -> DataFrame:
     """Per setting, by how much adding up the payment on raw lines would overstate spending."""
-    claims = by_claim(typed_lines(lines)).agg(
-        *named(lines="count(*)", on_lines="sum(clm_pmt_amt)", payment="max(clm_pmt_amt)")
-    )
+    by_claim = typed_lines(lines).groupBy(*CLAIM_KEY)
+    claims = by_claim.agg(*named(lines="count(*)", on_lines="sum(clm_pmt_amt)", payment="max(clm_pmt_amt)"))
     return claims.groupBy("claim_type").agg(
         *named(
             kept_lines="sum(lines)",

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from claimforge.functions.columns import largest_first, named
 from claimforge.functions.measures import (
+    ADDITIVE_MEASURES,
     CLAIM_MONTH,
     DENIED_CLAIM_COUNT,
     MEASURES,
@@ -16,6 +17,7 @@ from claimforge.functions.measures import (
     measures,
     percent_change,
     ratio,
+    rolled_up,
 )
 from claimforge.operators.beneficiaries import latest_patients
 from claimforge.operators.claims import denied_claims, with_provider
@@ -38,18 +40,23 @@ DRILL_THROUGH_COLUMNS = (
 
 def revenue_measures(claims: DataFrame) -> DataFrame:
     """All eight measures at four levels: ``all``, ``setting``, ``year`` and ``setting_year``."""
-    level = "element_at(array('setting_year', 'setting', 'year', 'all'), int(grouping_id()) + 1)"
-    levels = (
-        claims.withColumn("claim_year", F.year("clm_from_dt"))
-        .cube("claim_type", "claim_year")
-        .agg(*named(level=level), *measures())
+    finest = claims.groupBy("claim_type", *named(claim_year="year(clm_from_dt)")).agg(
+        *measures(*ADDITIVE_MEASURES)
     )
-    # A cube over no claims has no rows, but the overall figures are always shown.
+    at_each_level = finest.selectExpr(
+        "stack(4, 'all', NULL, NULL, 'setting', claim_type, NULL, 'year', NULL, claim_year,"
+        " 'setting_year', claim_type, claim_year) AS (level, claim_type, claim_year)",
+        *ADDITIVE_MEASURES,
+    )
+    # This row adds nothing, but makes the overall figures appear even without any claims.
     overall = claims.sparkSession.sql("SELECT 'all' AS level")
     return (
-        levels.unionByName(overall, allowMissingColumns=True)
+        at_each_level.unionByName(overall, allowMissingColumns=True)
         .groupBy("level", "claim_type", "claim_year")
-        .agg(*named(**{name: f"coalesce(max({name}), 0)" for name in MEASURES}))
+        .agg(
+            *rolled_up("total_billed_amount", "total_revenue_collected", "revenue_at_risk", "denial_rate_pct"),
+            *rolled_up("revenue_gap", "denied_claim_count", "total_claim_count", "avg_payment_per_claim"),
+        )
     )
 
 

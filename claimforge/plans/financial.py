@@ -2,9 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from claimforge.functions.text import is_present
 from claimforge.layout import ALL_SETTINGS, DME, INPATIENT, REPORTED_SETTINGS, SNF
 from claimforge.operators import distributions, financial, sketches
+from claimforge.operators.claims import collapse_lines
 from claimforge.plans import inputs
+from claimforge.sources.raw import RawFolder
 from claimforge.workspace import materialize
 
 
@@ -56,7 +59,9 @@ def provider_revenue_gap(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 def top_denial_codes(spark: SparkSession, raw_dir: str) -> DataFrame:
     """The five most frequent denial reasons on hospital claims."""
-    return financial.top_denial_codes(inputs.claims(spark, raw_dir, INPATIENT))
+    # A line without a code cannot change its claim's code, so nearly all lines can skip the shuffle.
+    coded = RawFolder(spark, raw_dir).claim_lines(INPATIENT).where(is_present("clm_mdcr_non_pmt_rsn_cd"))
+    return financial.top_denial_codes(collapse_lines(coded))
 
 
 def top_providers_in_setting(spark: SparkSession, raw_dir: str) -> DataFrame:

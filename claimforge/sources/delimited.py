@@ -59,9 +59,10 @@ class WrittenTable:
         return spark.read.load(self.path, self.file_format, self.schema, **options)
 
 
-def write_table(table: DataFrame, path: str, file_format: str = "csv") -> WrittenTable:
-    """Overwrite the folder ``path`` with comma-delimited text under a header, or with Parquet."""
+def write_table(table: DataFrame, path: str, file_format: str = "csv", overwrite: bool = True) -> WrittenTable:
+    """Write the folder ``path`` as comma-delimited text under a header, or as Parquet."""
     if file_format not in FILE_FORMATS:
         raise ValueError(f"file_format must be one of {FILE_FORMATS}, not {file_format!r}")
-    table.write.save(path, file_format, "overwrite", **(CSV_OPTIONS if file_format == "csv" else {}))
+    options = CSV_OPTIONS if file_format == "csv" else {}
+    table.write.save(path, file_format, "overwrite" if overwrite else "error", **options)
     return WrittenTable(path, file_format, table.schema)

@@ -7,12 +7,11 @@ changed claims had contributed and adds what they contribute now; no other claim
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from claimforge.functions.columns import named
-from claimforge.functions.measures import CLAIM_MONTH, MONEY_TOTAL, measures, percent
+from claimforge.functions.measures import ADDITIVE_MEASURES, CLAIM_MONTH, MONEY_TOTAL, measures, rolled_up
 from claimforge.jobs.merging import ClaimStore
 from claimforge.layout import Setting
 from claimforge.sources.keyed import KeyedTable
@@ -21,13 +20,11 @@ from claimforge.streaming.feeds import Feed, for_each_batch, start
 
 _FIELDS = ("clm_from_dt", "clm_pmt_amt", "clm_tot_chrg_amt", "clm_mdcr_non_pmt_rsn_cd")
 _KEY = ("claim_type", "month")
-_ADDITIVE_MEASURES = {
-    "total_claim_count": "BIGINT",
-    "denied_claim_count": "BIGINT",
-    "total_billed_amount": MONEY_TOTAL,
-    "total_revenue_collected": MONEY_TOTAL,
-    "revenue_at_risk": MONEY_TOTAL,
-}
+_FIGURES_SCHEMA = (
+    "claim_type STRING, month DATE, total_claim_count BIGINT, denied_claim_count BIGINT,"
+    f" total_billed_amount {MONEY_TOTAL}, total_revenue_collected {MONEY_TOTAL},"
+    f" revenue_at_risk {MONEY_TOTAL}, denial_rate_pct DOUBLE"
+)
 
 
 def start_monthly_revenue(
@@ -46,23 +43,23 @@ def start_monthly_revenue(
 
 
 def read_monthly_revenue(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The figures as last committed, with the dollar-weighted denial rate."""
-    rate = F.expr(percent("revenue_at_risk", "total_billed_amount"))
-    return _figures_table(spark, out_dir).read().withColumn("denial_rate_pct", rate)
+    """The figures as last committed."""
+    return _figures_table(spark, out_dir).read()
 
 
 def _figures_table(spark: SparkSession, out_dir: str) -> KeyedTable:
-    figures = ", ".join(f"{name} {kind}" for name, kind in _ADDITIVE_MEASURES.items())
-    schema = StructType.fromDDL(f"claim_type STRING, month DATE, {figures}")
-    return KeyedTable(spark, f"{out_dir}/figures", _KEY, schema)
+    return KeyedTable(spark, f"{out_dir}/figures", _KEY, StructType.fromDDL(_FIGURES_SCHEMA))
 
 
 def _corrected(figures: DataFrame, changed_claims: DataFrame) -> DataFrame:
     def contribution(claims: DataFrame) -> DataFrame:
-        return claims.groupBy("claim_type", *named(month=CLAIM_MONTH)).agg(*measures(*_ADDITIVE_MEASURES))
+        return claims.groupBy("claim_type", *named(month=CLAIM_MONTH)).agg(*measures(*ADDITIVE_MEASURES))
 
     earlier = contribution(changed_claims.where("previous IS NOT NULL").select("claim_type", "previous.*"))
-    taken_back = earlier.selectExpr(*_KEY, *(f"-{name} AS {name}" for name in _ADDITIVE_MEASURES))
-    sums = {name: f"CAST(sum({name}) AS {kind})" for name, kind in _ADDITIVE_MEASURES.items()}
-    entries = stack([figures, taken_back, contribution(changed_claims)])
-    return entries.groupBy(*_KEY).agg(*named(**sums)).where("total_claim_count > 0")
+    taken_back = earlier.selectExpr(*_KEY, *(f"-{name} AS {name}" for name in ADDITIVE_MEASURES))
+    return (
+        stack([figures, taken_back, contribution(changed_claims)])
+        .groupBy(*_KEY)
+        .agg(*rolled_up(*ADDITIVE_MEASURES, "denial_rate_pct"))
+        .where("total_claim_count > 0")
+    )

@@ -51,3 +51,10 @@ def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
     size = Observation()
     stored = materialize(rows.observe(size, F.expr("count(*) AS rows")))
     return stored, size.get["rows"]
+
+
+def materialize_partitioned(rows: DataFrame, column: str) -> DataFrame:
+    """Store ``rows`` so that those with one value of ``column`` can be read without scanning the others."""
+    folder = scratch_folder(rows.sparkSession, f"by-{column}")
+    rows.write.partitionBy(column).parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
