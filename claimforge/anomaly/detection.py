@@ -46,6 +46,8 @@ def detect_anomalies(
     which is negative exactly for the flagged ones, and the labels of :func:`with_labels`.
     """
     check_contamination(contamination)
+    if not features or not set(features) <= set(rows.columns):
+        raise ValueError(f"features must be some of {', '.join(rows.columns)}, not {list(features)}")
     complete, row_count = materialize_counted(rows.where(has_features(features)))
     model = fit_forest(complete, features, options, row_count)
     scores = materialize(model.score(complete).drop("mean_path_length"))

@@ -4,6 +4,7 @@ import logging
 from argparse import ArgumentDefaultsHelpFormatter, ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -20,15 +21,24 @@ from claimforge.jobs import (
     dashboards,
     deliveries,
     end_to_end,
+    merging,
     reports,
     scoring,
     staging,
 )
 from claimforge.jobs.exports import JobError
+from claimforge.layout import DRUG_EVENTS, INPATIENT, INSTITUTIONAL, SETTINGS_BY_NAME, SNF
+from claimforge.plans import inputs
 from claimforge.plans.catalog import available_queries
 from claimforge.session import build_session
 from claimforge.sources.delimited import FILE_FORMATS, write_table
+from claimforge.sources.raw import RawFolder, read_raw, with_claim_type
 from claimforge.sources.staged import StagedTables
+from claimforge.streaming.claims import start_claim_upsert, start_line_cleaning
+from claimforge.streaming.drugs import start_drug_costs, start_drug_scoring
+from claimforge.streaming.feeds import Feed
+from claimforge.streaming.revenue import start_monthly_revenue
+from claimforge.streaming.transitions import start_care_transitions
 
 log = logging.getLogger(__name__)
 
@@ -70,7 +80,7 @@ def _score(spark: SparkSession, args: Namespace) -> None:
 
 def _charts(spark: SparkSession, args: Namespace) -> None:
     """Export the chart tables for one file of claim lines."""
-    charts.run_chart_data(spark, args.claims_file, args.setting, args.out_dir)
+    charts.run_chart_data(spark, args.claims_file, SETTINGS_BY_NAME[args.setting].claim_type, args.out_dir)
 
 
 def _executive(spark: SparkSession, args: Namespace) -> None:
@@ -100,6 +110,45 @@ def _run_all(spark: SparkSession, args: Namespace) -> None:
     end_to_end.run_end_to_end(spark, args.raw_dir, args.out_dir, _drafter(spark, args)).raise_failures()
 
 
+def _merge(spark: SparkSession, args: Namespace) -> None:
+    """Merge one delivery's claim lines into the stored claims; a delivery is merged only once."""
+    setting = SETTINGS_BY_NAME[args.setting]
+    lines = with_claim_type(read_raw(spark, args.claims_file, setting.columns), setting.claim_type)
+    merging.ClaimStore(spark, args.store_dir).merge(lines, args.delivery)
+
+
+def _patients(spark: SparkSession, args: Namespace) -> None:
+    """Upsert the yearly patient files into the stored current patients."""
+    merging.PatientStore(spark, args.store_dir).upsert(inputs.snapshots(spark, args.raw_dir))
+
+
+def _drug_model(spark: SparkSession, args: Namespace) -> None:
+    """Fit and save the model that the drug-scores stream applies."""
+    scoring.save_drug_model(spark, args.raw_dir, args.model_dir, args.contamination)
+
+
+def _stream(spark: SparkSession, args: Namespace) -> None:
+    """Keep a table current from the files that arrive in the raw tables."""
+    feed = partial(Feed.of, RawFolder(spark, args.raw_dir))
+    setting, output = SETTINGS_BY_NAME[args.setting], (args.out_dir, args.interval)
+    match args.table:
+        case "lines":
+            query = start_line_cleaning(spark, feed(setting.name), setting, *output)
+        case "claims":
+            query = start_claim_upsert(spark, feed(setting.name), setting, *output)
+        case "revenue":
+            query = start_monthly_revenue(spark, {each: feed(each.name) for each in INSTITUTIONAL}, *output)
+        case "transitions":
+            query = start_care_transitions(spark, feed(INPATIENT.name), feed(SNF.name), *output)
+        case "drug-costs":
+            query = start_drug_costs(spark, feed(DRUG_EVENTS), *output)
+        case "drug-scores" if args.model_dir:
+            query = start_drug_scoring(spark, feed(DRUG_EVENTS), args.model_dir, *output)
+        case _:
+            raise ValueError(f"The {args.table} stream needs --model-dir.")
+    query.awaitTermination()
+
+
 def _query(spark: SparkSession, args: Namespace) -> None:
     """Run one ready-made query on raw inputs."""
     _deliver(available_queries()[args.name](spark, args.raw_dir), args)
@@ -143,8 +192,9 @@ def build_parser() -> ArgumentParser:
     command("stage", _stage, "raw_dir", "staged_dir")
     command("financial", _financial, "staged_dir", "out_dir")
     command("clinical", _clinical, "staged_dir", "out_dir")
-    _add_model_options(command("score", _score, "staged_dir", "out_dir"))
-    command("charts", _charts, "claims_file", "setting", "out_dir")
+    score = command("score", _score, "staged_dir", "out_dir")
+    _add_model_options(score)
+    chart = command("charts", _charts, "claims_file", "out_dir")
     executive = command("executive", _executive, "staged_dir", "out_dir")
     executive.add_argument("--scored-file", help="flags to fall back on when no dollars are denied")
     command("revenue", _revenue, "staged_dir", "out_dir")
@@ -152,11 +202,20 @@ def build_parser() -> ArgumentParser:
     flagged.add_argument("--limit", type=int, default=appeals.BATCH_LIMIT, help="number of claims")
     denied = command("appeal-denied", _appeal_denied, "raw_dir", "store_dir")
     everything = command("run-all", _run_all, "raw_dir", "out_dir")
+    merge = command("merge", _merge, "claims_file", "delivery", "store_dir")
+    command("patients", _patients, "raw_dir", "store_dir")
+    drug_model = command("drug-model", _drug_model, "raw_dir", "model_dir")
+    stream = command("stream", _stream)
+    _add_stream_options(stream)
     query = command("query", _query)
     query.add_argument("name", choices=sorted(available_queries()), metavar="name", help="%(choices)s")
     query.add_argument("raw_dir")
     sql = command("sql", _sql, "staged_dir", "statement")
 
+    for one_setting in (chart, merge, stream):
+        one_setting.add_argument("--setting", choices=SETTINGS_BY_NAME, default=INPATIENT.name, help="of the lines")
+    for fitting in (score, drug_model):
+        fitting.add_argument("--contamination", type=float, default=CONTAMINATION, help="share of rows to flag")
     for drafting in (flagged, denied, everything):
         drafting.add_argument("--temperature", type=float, default=Drafter.temperature, help="for the model")
         drafting.add_argument("--calls-per-task", type=int, default=1, help="concurrent calls to the model")
@@ -169,13 +228,20 @@ def build_parser() -> ArgumentParser:
 
 def _add_model_options(score: ArgumentParser) -> None:
     score.add_argument("--features", nargs="+", default=CLAIM_FEATURES, help="numeric claim columns")
-    score.add_argument("--contamination", type=float, default=CONTAMINATION, help="share of claims to flag")
     score.add_argument("--seed", type=int, default=ForestOptions.seed, help="random seed")
     score.add_argument("--trees", type=int, default=ForestOptions.trees, help="number of trees")
     score.add_argument("--tree-sample-size", type=int, default=ForestOptions.sample_size, help="claims per tree")
     score.add_argument("--export-sample-size", type=int, default=SEVERE_CLAIMS, help="severe flags to export")
 
 
+def _add_stream_options(stream: ArgumentParser) -> None:
+    stream.add_argument("table", choices=("lines", "claims", "revenue", "transitions", "drug-costs", "drug-scores"))
+    stream.add_argument("raw_dir")
+    stream.add_argument("out_dir")
+    stream.add_argument("--interval", help="poll this often, e.g. '5 minutes'; else stop once all files are read")
+    stream.add_argument("--model-dir", help="the saved model, for drug-scores")
+
+
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one subcommand and return its exit status."""
     args = build_parser().parse_args(arguments)

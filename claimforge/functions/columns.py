@@ -1,19 +1,25 @@
 """Naming, ordering and comparing columns."""
 
+import re
 from collections.abc import Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Spark replaces ${...} anywhere in SQL text, even inside quotes, with a setting or an environment variable.
+VARIABLE_START = "${"
+
 
 def quoted(name: str) -> str:
-    """``name`` as an SQL identifier, whatever characters a file's header gave it."""
+    """``name`` as an SQL identifier, although a file's header may have put dots or backticks in it."""
+    if VARIABLE_START in name:
+        raise ValueError(f"A column name must not contain {VARIABLE_START!r}: {name!r}")
     return "`" + name.replace("`", "``") + "`"
 
 
 def literal(text: str) -> str:
     """``text`` as an SQL string constant."""
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    return "'" + re.sub(r"[\\'{]", r"\\\g<0>", text) + "'"
 
 
 def named(**expressions: str) -> list[Column]:
@@ -37,7 +43,7 @@ def hash_first(*key: str) -> list[Column | str]:
     The maximum of a text column is one. That sort is fast only where the first eight bytes of the first
     column differ, and ids share longer prefixes than that.
     """
-    return [F.expr(f"xxhash64({', '.join(key)}) AS key_hash"), *key]
+    return [F.expr(f"hash({', '.join(key)}) AS key_hash"), *key]
 
 
 def same_key(left: str, right: str, columns: Iterable[str]) -> Column:

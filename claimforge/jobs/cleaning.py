@@ -14,6 +14,7 @@ from claimforge.functions.measures import total
 from claimforge.jobs.exports import Exports
 from claimforge.operators import cleaning
 from claimforge.session import run_all
+from claimforge.sources import files
 from claimforge.sources.delimited import normalize_headers, write_table
 from claimforge.sources.raw import RawFolder
 
@@ -49,6 +50,7 @@ def run_cleaning(
     The output ``cleaning_report`` accounts for every raw row and gives the sum of the written payments as a
     control total. It is counted while the rows are written, so each input is read once.
     """
+    files.require(spark, raw_dir)
     exports = Exports()
 
     def clean_file(name: str, source: _Input) -> dict | None:

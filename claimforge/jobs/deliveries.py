@@ -84,10 +84,10 @@ def _with_status(headers: DataFrame) -> DataFrame:
 
 
 def _layouts(loaded: DeliveredFiles) -> dict[str, list[str]]:
-    """For each kind of file, every column that any of its headers names."""
+    """For each kind of file, every column that any of its headers names, at its most usual position."""
     names = loaded.headers.selectExpr("file_name", "posexplode(names) AS (position, name)")
     usable = names.where(~F.col("name").isin("", *FILE_KEY))
-    columns = usable.groupBy("file_name", "name").agg(F.min("position")).take(MAX_COLUMNS + 1)
+    columns = usable.groupBy("file_name", "name").agg(F.mode("position", deterministic=True)).take(MAX_COLUMNS + 1)
     if len(columns) > MAX_COLUMNS:
         raise JobError(f"The delivered headers name more than {MAX_COLUMNS} different columns.")
     layouts = defaultdict(list)

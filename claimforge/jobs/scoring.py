@@ -7,13 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from claimforge.anomaly import flags
 from claimforge.anomaly.detection import CONTAMINATION, check_contamination, detect_anomalies
-from claimforge.anomaly.features import CLAIM_FEATURES, feature_coverage, provider_baselines
+from claimforge.anomaly.features import CLAIM_FEATURES, DRUG_FEATURES, feature_coverage, provider_baselines
 from claimforge.anomaly.forest import ForestOptions
 from claimforge.jobs.exports import Exports, JobError, export_tables
 from claimforge.layout import INPATIENT, SCORED_CLAIM_COLUMNS
-from claimforge.operators.cleaning import clean_scored_claims
+from claimforge.operators.cleaning import clean_drug_events, clean_scored_claims
 from claimforge.sources.delimited import WrittenTable, write_table
-from claimforge.sources.raw import read_raw
+from claimforge.sources.raw import RawFolder, read_raw
 from claimforge.sources.staged import StagedTables
 
 log = logging.getLogger(__name__)
@@ -67,6 +67,12 @@ def run_anomaly_detection(
     return exports
 
 
+def save_drug_model(spark: SparkSession, raw_dir: str, model_dir: str, contamination: float = CONTAMINATION) -> None:
+    """Fit the model on all prescriptions and save its scaling, forest and cutoff, for scoring later ones."""
+    history = clean_drug_events(RawFolder(spark, raw_dir).drug_events()).select(*DRUG_FEATURES)
+    detect_anomalies(history, DRUG_FEATURES, contamination).model.save(spark, model_dir)
+
+
 def read_scored_file(spark: SparkSession, path: str) -> DataFrame:
     """The typed rows of a comma-delimited scored file with a header in any case, or of its Parquet table."""
     return clean_scored_claims(read_raw(spark, path, SCORED_CLAIM_COLUMNS, separator=","))

@@ -55,6 +55,7 @@ CARRIER = Setting("carrier", "Carrier", _SUPPLIER + _SUPPLY)
 INSTITUTIONAL = (INPATIENT, SNF, HHA, HOSPICE)
 REPORTED_SETTINGS = (*INSTITUTIONAL, DME)
 ALL_SETTINGS = (*REPORTED_SETTINGS, OUTPATIENT, CARRIER)
+SETTINGS_BY_NAME = {setting.name: setting for setting in ALL_SETTINGS}
 
 DRUG_EVENTS = "pde"
 DRUG_EVENT_COLUMNS = (

@@ -51,4 +51,4 @@ def _labels(edges: DataFrame, seed: int) -> DataFrame:
 
 def _relabel(rows: DataFrame, column: str, labels: DataFrame, label_count: int) -> DataFrame:
     labelled = join_lookup(rows, labels.toDF(column, "label"), [column], lookup_size=label_count)
-    return labelled.withColumn(column, F.coalesce("label", column)).drop("label")
+    return labelled.withColumn(column, F.coalesce("label", column)).select(rows.columns)

@@ -82,7 +82,8 @@ class DeliveredFiles:
             .where("NOT overlong")
             .selectExpr(*FILE_KEY, "positions", r"split(line_text, r'\|') AS fields")
             .selectExpr(*FILE_KEY, *(f"get(fields, positions[{i}]) AS field_{i}" for i in range(len(columns))))
-            .selectExpr(*FILE_KEY, *(f"{as_text(f'field_{i}')} AS {quoted(c)}" for i, c in enumerate(columns)))
+            .selectExpr(*FILE_KEY, *(as_text(f"field_{i}") for i in range(len(columns))))
+            .toDF(*FILE_KEY, *columns)
         )
 
 

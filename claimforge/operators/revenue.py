@@ -3,6 +3,8 @@
 "Billed" means charges here, and revenue at risk is the payment on denied claims.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -106,17 +108,19 @@ def mom_volume_change(claims: DataFrame) -> DataFrame:
     )
 
 
-def period_variance(claims: DataFrame) -> DataFrame:
-    """Each provider's monthly volume and revenue at risk, with their change from the calendar month before."""
+def period_variance(claims: DataFrame, group_by: Sequence[str] = ()) -> DataFrame:
+    """Monthly volume and revenue at risk per group, with their change in percent from the calendar month before.
+
+    The change is 0 if that month has no claims. The calendar bounds the rows in a group's window.
+    """
     months = (
-        with_provider(claims)
-        .where("clm_from_dt IS NOT NULL")
-        .groupBy("prvdr_num", *named(month=CLAIM_MONTH))
+        claims.where("clm_from_dt IS NOT NULL")
+        .groupBy(*group_by, *named(month=CLAIM_MONTH))
         .agg(*named(claim_count="count(*)", revenue_at_risk=REVENUE_AT_RISK))
     )
     preceding = F.lag(F.struct("month", "claim_count", "revenue_at_risk"))
     return (
-        months.withColumn("prior", preceding.over(Window.partitionBy("prvdr_num").orderBy("month")))
+        months.withColumn("prior", preceding.over(Window.partitionBy(*group_by).orderBy("month")))
         .withColumn("prior", F.expr("IF(add_months(prior.month, 1) = month, prior, NULL)"))
         .select(
             *months.columns,

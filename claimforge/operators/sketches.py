@@ -2,16 +2,21 @@
 
 from collections.abc import Mapping, Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimforge.functions.columns import named, quoted
+from claimforge.functions.measures import MONEY_TOTAL
 from claimforge.functions.text import is_present
 from claimforge.sources.raw import stack
 
 # HyperLogLog with 2^15 registers has a standard error of 0.6%, and is all but exact for small sets.
 REGISTER_BITS = 15
 
+# Every task emits its own sketches. They are merged in lanes first, so that no task gets them all.
+_LANE = "spark_partition_id() % 256"
+
 PAYMENT_PERCENTILES = (50, 75, 90, 97, 99)
 # A percentile is off by at most one in this many positions.
 PERCENTILE_ACCURACY = 10_000
@@ -21,42 +26,58 @@ def _sketch(column: str) -> str:
     return f"hll_sketch_agg({column}, {REGISTER_BITS})"
 
 
-def _estimate(sketch: str) -> str:
-    # A merged sketch is estimated from its registers alone, whereas an unmerged one depends on row order.
-    return f"hll_sketch_estimate(hll_union({sketch}, {sketch}))"
+def _estimate(sketches: str) -> str:
+    # A sketch that went through a union is estimated from its registers alone, whatever the order of the rows.
+    merged = f"hll_union_agg({sketches})"
+    return f"hll_sketch_estimate(hll_union({merged}, {merged}))"
 
 
 def column_profile(raw_tables: Mapping[str, DataFrame]) -> DataFrame:
     """For every column of the named raw tables: rows, missing values, and roughly how many distinct ones."""
-
-    def profile(name: str, raw: DataFrame) -> DataFrame:
-        hashes = [f"hash_{index}" for index in range(len(raw.columns))]
-        hashed = raw.selectExpr(
-            *(f"IF({is_present(c)}, xxhash64({quoted(c)}), NULL) AS {h}" for c, h in zip(raw.columns, hashes))
-        )
-        summaries = ", ".join(f"struct(count({h}) AS present, {_sketch(h)} AS sketch)" for h in hashes)
-        return (
-            hashed.agg(*named(row_count="count(*)", summaries=f"array({summaries})"))
-            .selectExpr("row_count", "posexplode(summaries) AS (index, summary)")
-            .select(
-                F.lit(name).alias("table_name"),
-                F.get(F.lit(raw.columns), "index").alias("column_name"),
-                "row_count",
-                *named(missing_count="row_count - summary.present", approx_distinct=_estimate("summary.sketch")),
+    summaries = stack(_column_summaries(raw).withColumn("table_name", F.lit(name)) for name, raw in raw_tables.items())
+    # Listing the columns separately keeps those of an empty table in the result.
+    columns = [
+        {"table_name": name, "position": position, "column_name": column.lower()}
+        for name, raw in raw_tables.items()
+        for position, column in enumerate(raw.columns)
+    ]
+    return (
+        stack([summaries.sparkSession.createDataFrame(pa.Table.from_pylist(columns)), summaries])
+        .groupBy("table_name", "position")
+        .agg(
+            *named(
+                column_name="max(column_name)",
+                row_count="coalesce(sum(rows), 0)",
+                missing_count="coalesce(sum(rows - present), 0)",
+                approx_distinct=_estimate("sketch"),
             )
         )
+        .drop("position")
+    )
 
-    return stack(profile(name, raw) for name, raw in raw_tables.items())
+
+def _column_summaries(raw: DataFrame) -> DataFrame:
+    """Per lane and column ``position``: the ``rows``, how many are ``present``, and a ``sketch`` of the values."""
+    hashes = {f"hash_{i}": f"IF({is_present(c)}, xxhash64({quoted(c)}), NULL)" for i, c in enumerate(raw.columns)}
+    summaries = ", ".join(
+        f"struct({position} AS position, count({name}) AS present, {_sketch(name)} AS sketch)"
+        for position, name in enumerate(hashes)
+    )
+    by_lane = raw.select(named(lane=_LANE, **hashes)).groupBy("lane")
+    return by_lane.agg(*named(rows="count(*)", columns=f"array({summaries})")).selectExpr("rows", "inline(columns)")
 
 
 def approx_drug_cost_overview(drug_events: DataFrame) -> DataFrame:
     """Per service year, exact events and cost with estimated numbers of prescriptions and patients."""
-    return drug_events.groupBy(*named(service_year="year(srvc_dt)")).agg(
+    lanes = drug_events.groupBy(*named(service_year="year(srvc_dt)", lane=_LANE)).agg(
+        *named(events="count(*)", cost="sum(tot_rx_cst_amt)", ids=_sketch("pde_id"), patients=_sketch("bene_id"))
+    )
+    return lanes.groupBy("service_year").agg(
         *named(
-            event_count="count(*)",
-            total_drug_cost="sum(tot_rx_cst_amt)",
-            approx_prescriptions=_estimate(_sketch("pde_id")),
-            approx_beneficiaries=_estimate(_sketch("bene_id")),
+            event_count="sum(events)",
+            total_drug_cost=f"CAST(sum(cost) AS {MONEY_TOTAL})",
+            approx_prescriptions=_estimate("ids"),
+            approx_beneficiaries=_estimate("patients"),
         )
     )
 

@@ -1,10 +1,12 @@
 """Revenue-cycle figures over the institutional claims."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from claimforge.anomaly.flags import most_severe_claims
 from claimforge.layout import HHA, INPATIENT
 from claimforge.operators import exposure, revenue
+from claimforge.operators.claims import with_provider
 from claimforge.plans import inputs
 from claimforge.workspace import materialize
 
@@ -37,8 +39,8 @@ def provider_risk_rank(spark: SparkSession, raw_dir: str) -> DataFrame:
 def provider_drill_through(spark: SparkSession, raw_dir: str) -> DataFrame:
     """The claims and patients behind the ten providers with most revenue at risk."""
     claims = materialize(inputs.facility_claims(spark, raw_dir).select(*revenue.DRILL_THROUGH_COLUMNS))
-    snapshots = inputs.snapshots(spark, raw_dir)
-    return revenue.provider_drill_through(claims, snapshots, revenue.top_providers_at_risk(claims))
+    ten_providers = F.broadcast(revenue.top_providers_at_risk(claims, limit=10))
+    return revenue.provider_drill_through(claims, inputs.snapshots(spark, raw_dir), ten_providers)
 
 
 def mom_volume_change(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -48,6 +50,11 @@ def mom_volume_change(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 def period_variance(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Each provider's monthly volume and exposure, with their change from the month before."""
+    return revenue.period_variance(with_provider(inputs.facility_claims(spark, raw_dir)), ["prvdr_num"])
+
+
+def overall_period_variance(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Monthly volume and exposure with their change, as shown while no provider is selected."""
     return revenue.period_variance(inputs.facility_claims(spark, raw_dir))
 
 

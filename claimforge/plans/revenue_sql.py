@@ -54,16 +54,23 @@ WITH dated AS (
 SELECT *, {share("claim_count - prior_claim_count", "prior_claim_count", scale=1)} AS volume_change FROM volumes
 """
 
-PERIOD_VARIANCE = f"""
-WITH months AS (
-    SELECT prvdr_num, {MONTH} AS month, count(*) AS claim_count, {AT_RISK} AS revenue_at_risk
-    FROM ({FACILITY_CLAIMS}) WHERE prvdr_num IS NOT NULL AND clm_from_dt IS NOT NULL GROUP BY prvdr_num, month
-)
-SELECT this.*, {share("this.claim_count - earlier.claim_count", "earlier.claim_count")} AS volume_change_pct,
-       {share("this.revenue_at_risk - earlier.revenue_at_risk", "earlier.revenue_at_risk")} AS exposure_change_pct
-FROM months AS this
-LEFT JOIN months AS earlier ON earlier.prvdr_num = this.prvdr_num AND earlier.month + INTERVAL 1 MONTH = this.month
-"""
+
+def _period_variance(claims: str) -> str:
+    return f"""
+    WITH months AS (
+        SELECT prvdr_num, {MONTH} AS month, count(*) AS claim_count, {AT_RISK} AS revenue_at_risk
+        FROM ({claims}) WHERE prvdr_num IS NOT NULL AND clm_from_dt IS NOT NULL GROUP BY prvdr_num, month
+    )
+    SELECT this.*, {share("this.claim_count - earlier.claim_count", "earlier.claim_count")} AS volume_change_pct,
+           {share("this.revenue_at_risk - earlier.revenue_at_risk", "earlier.revenue_at_risk")} AS exposure_change_pct
+    FROM months AS this
+    LEFT JOIN months AS earlier ON earlier.prvdr_num = this.prvdr_num AND earlier.month + INTERVAL 1 MONTH = this.month
+    """
+
+
+PERIOD_VARIANCE = _period_variance(FACILITY_CLAIMS)
+_POOLED_CLAIMS = f"SELECT * REPLACE ('everyone' AS prvdr_num) FROM ({FACILITY_CLAIMS})"
+OVERALL_PERIOD_VARIANCE = f"SELECT * EXCLUDE (prvdr_num) FROM ({_period_variance(_POOLED_CLAIMS)})"
 
 _SLICE_FIGURES = f"count(*) AS claim_count, {PAID} AS revenue_at_risk, {share(PAID, BILLED)} AS denial_rate_pct"
 DENIAL_CODE_SLICES = f"""

@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from claimforge.functions.columns import quoted
+from claimforge.functions.columns import VARIABLE_START, quoted
 from claimforge.sources import files
 
 BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
@@ -19,24 +19,32 @@ CSV_OPTIONS = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
+# An empty field is null under any null marker. One that is no valid text keeps a quoted "" from being null too.
+_READ_BACK_OPTIONS = {**CSV_OPTIONS, "multiLine": "true", "nullValue": "\uffffnull\uffff"}
 
 
 def read_delimited(spark: SparkSession, path: str, separator: str = "|") -> DataFrame:
-    """Read a file, or a folder of part files with one layout, as text under normalised header names.
+    """Read a file, or a folder of part files, as text under normalised header names.
 
     A single file is split at line breaks, so that many tasks read it however large it is. A folder that
-    Spark wrote is parallel through its parts, and there quoted values may also span lines.
+    Spark wrote is parallel through its parts, and there quoted values may also span lines. Parts whose
+    headers differ fail the read, as their fields would otherwise be bound by position.
     """
-    multi_line = files.is_finished(spark, path)
-    return normalize_headers(spark.read.options(**CSV_OPTIONS).csv(path, sep=separator, multiLine=multi_line))
+    files.require(spark, path)
+    table = spark.read.options(**CSV_OPTIONS).csv(
+        path, sep=separator, multiLine=files.is_finished(spark, path), enforceSchema=files.is_file(spark, path)
+    )
+    return normalize_headers(table)
 
 
 def normalize_headers(table: DataFrame) -> DataFrame:
     """Trim and upper-case the column names. Of names that become equal, the first is kept."""
-    first_spelling: dict[str, str] = {}
-    for column in table.columns:
-        first_spelling.setdefault(column.removeprefix(BYTE_ORDER_MARK).strip().upper(), column)
-    return table.selectExpr(*(f"{quoted(old)} AS {quoted(new)}" for new, old in first_spelling.items()))
+    positions = [f"_{position}" for position in range(len(table.columns))]
+    first_position: dict[str, str] = {}
+    for position, column in zip(positions, table.columns):
+        name = column.removeprefix(BYTE_ORDER_MARK).strip().upper().replace(VARIABLE_START, "$_{")
+        first_position.setdefault(name, position)
+    return table.toDF(*positions).selectExpr(*first_position.values()).toDF(*first_position)
 
 
 def conform(table: DataFrame, columns: Iterable[str]) -> DataFrame:
@@ -55,7 +63,7 @@ class WrittenTable:
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The written rows with their original types."""
-        options = {**CSV_OPTIONS, "multiLine": "true"} if self.file_format == "csv" else {}
+        options = _READ_BACK_OPTIONS if self.file_format == "csv" else {}
         return spark.read.load(self.path, self.file_format, self.schema, **options)
 
 

@@ -17,7 +17,7 @@ def read_delivery_folder(spark: SparkSession, folder: str) -> DataFrame:
     """
     offset = "CAST(_metadata.file_block_start AS DECIMAL(20,0))"
     place = f"monotonically_increasing_id() % {_ROWS_PER_TASK}"
-    lines = spark.read.text(f"{folder}/*").selectExpr(
+    lines = spark.read.text(folder, recursiveFileLookup=True).selectExpr(
         f"{_path_part(-2)} AS delivery_id",
         f"{_path_part(-1)} AS file_name",
         f"{offset} * {_ROWS_PER_TASK} + {place} AS line_no",

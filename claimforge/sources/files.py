@@ -18,6 +18,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return filesystem.exists(location)
 
 
+def require(spark: SparkSession, path: str) -> None:
+    """Raise ``FileNotFoundError`` unless ``path`` exists."""
+    if not exists(spark, path):
+        raise FileNotFoundError(f"{path} does not exist")
+
+
 def is_file(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` is a single file."""
     filesystem, location = _resolve(spark, path)

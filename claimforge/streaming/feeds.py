@@ -11,7 +11,7 @@ from claimforge.session import session_config
 from claimforge.sources import files
 from claimforge.sources.delimited import CSV_OPTIONS
 from claimforge.sources.keyed import KeyedTable
-from claimforge.sources.raw import with_claim_type
+from claimforge.sources.raw import RawFolder, with_claim_type
 
 # State that never expires belongs on the executors' disks, with only its changes uploaded per batch.
 DISK_BACKED_STATE = {
@@ -28,7 +28,8 @@ class Feed:
 
     Attributes:
         file_format: ``parquet`` with text columns, or ``csv`` for pipe-delimited files. A delimited file
-            whose header differs from the declared columns stops the stream and is not bound by position.
+            whose header differs from the declared columns stops the stream and is not bound by position, so
+            files with drifting headers should go through the delivery import first.
         max_batch_bytes: The input that one micro-batch takes at most, so that a backlog is worked off in steps.
     """
 
@@ -36,6 +37,12 @@ class Feed:
     file_format: str = "parquet"
     max_batch_bytes: int = 64 << 30
 
+    @classmethod
+    def of(cls, raw: RawFolder, name: str) -> "Feed":
+        """The feed of one input of a raw folder, such as a table to which the delivery import adds files."""
+        path = raw.locate(name)
+        return cls(path, file_format=path.rpartition(".")[2])
+
     def read(self, spark: SparkSession, columns: tuple[str, ...]) -> DataFrame:
         """The feed as a stream of the declared text columns."""
         options = {"maxBytesPerTrigger": self.max_batch_bytes, "recursiveFileLookup": True, "maxFileAge": "36500d"}

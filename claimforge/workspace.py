@@ -28,7 +28,7 @@ def checkpoint_folder(spark: SparkSession) -> str:
 
 
 def _local_folder(master: str) -> str:
-    if master != "local" and not master.startswith("local["):
+    if not master.startswith("local"):
         raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors of {master} can reach.")
     folder = tempfile.mkdtemp(prefix="claimforge-")
     atexit.register(shutil.rmtree, folder, ignore_errors=True)
