@@ -41,7 +41,7 @@ def run_appeal_batch(
         spark, {"appeals": lambda: documents, "failed_appeals": lambda: failures}, out_dir, "parquet"
     ).raise_failures()
     letters = documents.selectExpr("url_encode(claim_id) AS claim_id", "documentation")
-    letters.write.mode("overwrite").partitionBy("claim_id").text(f"{out_dir}/letters")
+    letters.write.save(f"{out_dir}/letters", "text", "overwrite", "claim_id", partitionOverwriteMode="static")
     for failure in failures.take(LOGGED_FAILURES):
         log.error("No appeal for claim %s: %s", failure.claim_id, failure.error)
     return exports

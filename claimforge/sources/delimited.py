@@ -71,6 +71,6 @@ def write_table(table: DataFrame, path: str, file_format: str = "csv", overwrite
     """Write the folder ``path`` as comma-delimited text under a header, or as Parquet."""
     if file_format not in FILE_FORMATS:
         raise ValueError(f"file_format must be one of {FILE_FORMATS}, not {file_format!r}")
-    options = CSV_OPTIONS if file_format == "csv" else {}
+    options = files.WITH_MARKER | (CSV_OPTIONS if file_format == "csv" else {})
     table.write.save(path, file_format, "overwrite" if overwrite else "error", **options)
     return WrittenTable(path, file_format, table.schema)

@@ -5,6 +5,8 @@ import re
 from pyspark.sql import SparkSession
 
 SUCCESS_MARKER = "_SUCCESS"
+# Write options that keep the marker even where a cluster turns it off by default.
+WITH_MARKER = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
 
 def _resolve(spark: SparkSession, path: str):

@@ -100,7 +100,7 @@ class KeyedTable:
         # The random part keeps a new attempt clear of the folder that a stopped one left unfinished.
         folder = f"{self.path}/{number:010d}-{kind}-{uuid.uuid4().hex[:8]}-{quote(label, safe='')}"
         stamped = rows.selectExpr(*self.schema.names, f"{number} AS _commit", f"{deleted} AS _deleted")
-        stamped.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(folder)
+        stamped.write.options(**files.WITH_MARKER).parquet(folder)
 
     def _scan(self, commits: Sequence[_Commit], matching: DataFrame | None = None) -> DataFrame:
         stored_schema = StructType([*self.schema, *_BOOKKEEPING])
