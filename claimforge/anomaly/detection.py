@@ -8,12 +8,10 @@ from pyspark.sql import functions as F
 
 from claimforge.anomaly.features import has_features
 from claimforge.anomaly.forest import NEUTRAL_SCORE, Forest, ForestOptions, fit_forest
+from claimforge.layout import HIGH_RISK, NORMAL
 from claimforge.operators.ordering import exact_quantile
 from claimforge.workspace import materialize, materialize_counted
 
-HIGH_RISK = "High Risk / Fraud Flag"
-NORMAL = "Normal Claim"
-
 # The share of rows that is expected to be anomalous, and the range in which it may be set.
 CONTAMINATION = 0.03
 MIN_CONTAMINATION, MAX_CONTAMINATION = 0.01, 0.25

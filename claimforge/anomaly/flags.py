@@ -3,9 +3,10 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from claimforge.anomaly.detection import CONTAMINATION, HIGH_RISK, check_contamination, with_labels
+from claimforge.anomaly.detection import CONTAMINATION, check_contamination, with_labels
 from claimforge.functions.columns import ascending, named
 from claimforge.functions.measures import difference, percent, total
+from claimforge.layout import HIGH_RISK
 from claimforge.operators.ordering import top_k, with_running_totals
 from claimforge.operators.sketches import PERCENTILE_ACCURACY
 

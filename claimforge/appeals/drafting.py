@@ -85,12 +85,12 @@ class AppealStore:
         Answers are committed in portions, so a stop loses at most the one in progress.
         """
         table = self._table
-        if table.labels():
+        if table.exists():
             done = self.documents().alias("done")
             requests = requests.alias("asked").join(done, same_key("asked", "done", self.key), "anti")
         pending, pending_count = materialize_counted(requests)
         for portion in self._portions(pending, math.ceil(pending_count / claims_per_commit)):
-            table.upsert(draft_documents(portion, drafter), label=f"portion{len(table.labels())}")
+            table.upsert(draft_documents(portion, drafter))
         return pending_count
 
     def _portions(self, pending: DataFrame, count: int) -> list[DataFrame]:

@@ -99,6 +99,9 @@ SCORED_CLAIM_COLUMNS = (
     "anomaly_severity",
     "risk_category",
 )
+# The two values of risk_category.
+HIGH_RISK = "High Risk / Fraud Flag"
+NORMAL = "Normal Claim"
 
 
 def beneficiary_file(year: int) -> str:

@@ -1,6 +1,7 @@
 """Path checks through Spark's Hadoop configuration, so that they hold on any store that Spark can read."""
 
 import re
+from collections.abc import Iterator
 
 from pyspark.sql import SparkSession
 
@@ -43,8 +44,8 @@ def mark_finished(spark: SparkSession, folder: str) -> None:
     filesystem.create(location).close()
 
 
-def finished_folders(spark: SparkSession, parent: str) -> list[str]:
-    """The sorted names of the folders in ``parent`` whose write has finished."""
-    literal_parent = re.sub(r"([\\*?\[\]{}])", r"\\\1", parent)
-    filesystem, pattern = _resolve(spark, f"{literal_parent}/*/{SUCCESS_MARKER}")
-    return sorted(marker.getPath().getParent().getName() for marker in filesystem.globStatus(pattern) or [])
+def names_descending(spark: SparkSession, folder: str, pattern: str) -> Iterator[str]:
+    """The names in ``folder`` that match a glob, greatest first. Only those consumed leave the JVM."""
+    literal_folder = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", folder)
+    filesystem, glob = _resolve(spark, f"{literal_folder}/{pattern}")
+    return (entry.getPath().getName() for entry in reversed(filesystem.globStatus(glob) or []))

@@ -2,12 +2,13 @@
 
 Each commit is a new numbered folder that counts only once Spark has marked it finished, so a stop at any
 moment leaves the table either as it was or fully changed. A commit holds just the changed rows, and a
-reader takes each key from the last commit that has it. Nothing is deleted: folders before the latest
-snapshot are no longer read and can be expired by the store's retention rules.
+reader takes each key from the last commit that has it. Every so often a commit is a full snapshot.
+
+Nothing is deleted here. The data files before the latest snapshot are never read again and may be expired.
+Their folders and markers should stay for as long as a repeat of their labels has to be recognised.
 """
 
-import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 from urllib.parse import quote, unquote
@@ -26,16 +27,17 @@ _BOOKKEEPING = [StructField("_commit", IntegerType()), StructField("_deleted", B
 
 
 class _Commit(NamedTuple):
-    folder: str
+    number: int
     kind: str
     label: str
+    folder: str
 
 
 @dataclass(frozen=True)
 class KeyedTable:
     """A table with one row per ``key``, in which null is a key value. It allows one writer at a time.
 
-    Every commit has a label, such as a delivery name or a stream's batch number. Committing under a label
+    A commit can have a label, such as a delivery name or a stream's batch number. Committing under a label
     that is already there does nothing, which makes a repeated or resumed run harmless.
     """
 
@@ -45,15 +47,19 @@ class KeyedTable:
     schema: StructType
     snapshot_every: int = SNAPSHOT_EVERY
 
-    def labels(self) -> list[str]:
-        """The labels of all commits, oldest first."""
-        return [commit.label for commit in self._commits()]
+    def exists(self) -> bool:
+        """Whether anything has been committed."""
+        return bool(self._live())
+
+    def has(self, label: str) -> bool:
+        """Whether a commit has this label."""
+        return bool(label and self._labelled(label))
 
     def read(self, matching: DataFrame | None = None) -> DataFrame:
         """The current rows, or only those that agree with a row of ``matching``, which has key columns."""
-        live = _since_snapshot(self._commits())
+        live = self._live()
         if not live:
-            return self.spark.createDataFrame([], self.schema)
+            return self.spark.createDataFrame([], self.schema).limit(0)
         rows = self._scan(live[:1], matching)
         if live[1:]:
             # Only the changes are sorted by key; the snapshot just loses the keys that they mention.
@@ -65,43 +71,48 @@ class KeyedTable:
 
     def committed(self, label: str) -> DataFrame:
         """The rows that the commit with this label added or replaced."""
-        commits = [commit for commit in self._commits() if commit.label == label]
-        return self._scan(commits).where("NOT _deleted").select(self.schema.names)
+        return self._scan(self._labelled(label)).where("NOT _deleted").select(self.schema.names)
 
-    def upsert(self, rows: DataFrame, label: str, delete_where: str = "false") -> None:
+    def upsert(self, rows: DataFrame, label: str = "", delete_where: str = "false") -> None:
         """Add or replace ``rows`` by key; those that meet ``delete_where`` remove their key instead."""
-        commits = self._commits()
-        if self._is_new(label, commits):
-            if len(_since_snapshot(commits)) > self.snapshot_every:
-                self._write(self.read(), len(commits), _SNAPSHOT, label="")
-                commits = self._commits()
-            self._write(rows, len(commits), _CHANGES if commits else _SNAPSHOT, label, delete_where)
-
-    def replace(self, rows: DataFrame, label: str) -> None:
+        if self.has(label):
+            return
+        live = self._live()
+        if len(live) > self.snapshot_every:
+            self.replace(self.read())
+        self._write(rows, _CHANGES if live else _SNAPSHOT, label, delete_where)
+
+    def replace(self, rows: DataFrame, label: str = "") -> None:
         """Make ``rows`` the whole content of the table."""
-        commits = self._commits()
-        if self._is_new(label, commits):
-            self._write(rows, len(commits), _SNAPSHOT, label)
-
-    @staticmethod
-    def _is_new(label: str, commits: Sequence[_Commit]) -> bool:
-        if not label:
-            raise ValueError("A commit needs a label.")
-        return all(commit.label != label for commit in commits)
-
-    def _commits(self) -> list[_Commit]:
-        commits = []
-        for folder in files.finished_folders(self.spark, self.path):
-            _, kind, _, label = folder.split("-", 3)
-            commits.append(_Commit(f"{self.path}/{folder}", kind, unquote(label)))
-        return commits
-
-    def _write(self, rows: DataFrame, number: int, kind: str, label: str, deleted: str = "false") -> None:
-        # The random part keeps a new attempt clear of the folder that a stopped one left unfinished.
-        folder = f"{self.path}/{number:010d}-{kind}-{uuid.uuid4().hex[:8]}-{quote(label, safe='')}"
+        if not self.has(label):
+            self._write(rows, _SNAPSHOT, label, deleted="false")
+
+    def _write(self, rows: DataFrame, kind: str, label: str, deleted: str) -> None:
+        number = next((newest.number + 1 for newest in self._attempts()), 0)
+        folder = f"{self.path}/{number:010d}-{kind}-{quote(label, safe='')}"
         stamped = rows.selectExpr(*self.schema.names, f"{number} AS _commit", f"{deleted} AS _deleted")
         stamped.write.options(**files.WITH_MARKER).parquet(folder)
 
+    def _attempts(self, label_pattern: str = "*") -> Iterator[_Commit]:
+        """The commits that were begun, newest first."""
+        for name in files.names_descending(self.spark, self.path, f"[0-9]*-{label_pattern}"):
+            number, kind, label = name.split("-", 2)
+            yield _Commit(int(number), kind, unquote(label), f"{self.path}/{name}")
+
+    def _labelled(self, label: str) -> list[_Commit]:
+        attempts = (attempt for attempt in self._attempts(quote(label, safe="")) if attempt.label == label)
+        return [attempt for attempt in attempts if files.is_finished(self.spark, attempt.folder)]
+
+    def _live(self) -> list[_Commit]:
+        """The latest finished snapshot and the finished commits after it."""
+        live: list[_Commit] = []
+        for attempt in self._attempts():
+            if files.is_finished(self.spark, attempt.folder):
+                live.insert(0, attempt)
+                if attempt.kind == _SNAPSHOT:
+                    break
+        return live
+
     def _scan(self, commits: Sequence[_Commit], matching: DataFrame | None = None) -> DataFrame:
         stored_schema = StructType([*self.schema, *_BOOKKEEPING])
         rows = self.spark.read.schema(stored_schema).parquet(*(commit.folder for commit in commits))
@@ -109,8 +120,3 @@ class KeyedTable:
             return rows
         agree = same_key("stored", "wanted", matching.columns)
         return rows.alias("stored").join(matching.alias("wanted"), agree, "semi")
-
-
-def _since_snapshot(commits: Sequence[_Commit]) -> Sequence[_Commit]:
-    snapshots = [index for index, commit in enumerate(commits) if commit.kind == _SNAPSHOT]
-    return commits[snapshots[-1] :] if snapshots else []

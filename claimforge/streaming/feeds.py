@@ -83,7 +83,7 @@ def upsert_into(aggregate: DataFrame, table: KeyedTable) -> DataStreamWriter:
     """Upsert the rows of a streaming aggregate that each micro-batch changes."""
 
     def apply(changed: DataFrame, label: str) -> None:
-        if label in table.labels():
+        if table.has(label):
             # A replayed batch is stored already, but it has to run for the aggregate's state to advance.
             changed.write.format("noop").mode("append").save()
         else:

@@ -39,7 +39,7 @@ def start_care_transitions(
         claims = ClaimStore(lines.sparkSession, f"{out_dir}/claims", _DATES)
         pairs = _pairs_table(lines.sparkSession, out_dir)
         claims.merge(lines, label)
-        if pairs.labels():
+        if pairs.exists():
             pairs.upsert(_pair_changes(claims, label), label, delete_where="withdrawn")
         else:
             first_claims = claims.table.read()

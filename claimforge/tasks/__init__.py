@@ -1,6 +1,6 @@
 """The few helpers that run in Python on executors, each over one Arrow batch or one tree's sample.
 
-They import nothing from the rest of the library and travel with the task, so executors need NumPy and
+They call nothing in the rest of the library and travel with the task, so executors need NumPy and
 PyArrow but no installed copy of this package.
 """
 

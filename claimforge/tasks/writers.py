@@ -12,11 +12,24 @@ from typing import NamedTuple
 
 import pyarrow as pa
 
+from claimforge.layout import HIGH_RISK
+
 ANALYSIS_HEADING = "ROOT CAUSE ANALYSIS"
 LETTER_HEADING = "APPEAL LETTER"
 
 REQUEST_COLUMNS = ("claim_id", "provider_id", "denial_code", "billed_amount", "system_prompt", "user_prompt")
 
+_DENIAL_ANALYSIS = """The claim record alone does not show what led to that decision. The billing team should:
+1. Look up the payer's definition of this reason on the remittance advice.
+2. Compare the billed codes, dates and amount with the medical record.
+3. Confirm that coverage and any prior authorization were in force on the dates of service."""
+
+_FLAG_ANALYSIS = """No denial code is on file. The flag means that the claim is statistically unusual, which is not \
+evidence of an error or of fraud. The billing team should:
+1. Compare the amount with what this provider usually receives for such a stay.
+2. Check the billed length of stay against the admission and discharge records.
+3. Look for lines that were billed twice or belong to another claim."""
+
 
 class AppealRequest(NamedTuple):
     """All that a writer is told. It names no patient."""
@@ -36,14 +49,12 @@ TextWriter = Callable[[AppealRequest], str]
 
 def template_writer(request: AppealRequest) -> str:
     """The default writer. It works offline, states only what it was given and marks what must be added."""
+    analysis = _FLAG_ANALYSIS if request.denial_code == HIGH_RISK else _DENIAL_ANALYSIS
     return f"""{ANALYSIS_HEADING}
 
 Claim {request.claim_id} of provider {request.provider_id}, for ${request.billed_amount}, was denied or held \
-with the reason "{request.denial_code}". The claim record alone does not show what led to that decision.
-To establish it, the billing team should:
-1. Look up the payer's definition of this reason on the remittance advice.
-2. Compare the billed codes, dates and amount with the medical record.
-3. Confirm that coverage and any prior authorization were in force on the dates of service.
+with the reason "{request.denial_code}".
+{analysis}
 
 {LETTER_HEADING}
 

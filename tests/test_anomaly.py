@@ -7,12 +7,13 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from claimforge.anomaly.detection import HIGH_RISK, apply_model, detect_anomalies
+from claimforge.anomaly.detection import apply_model, detect_anomalies
 from claimforge.anomaly.features import CLAIM_FEATURES, DRUG_FEATURES
 from claimforge.anomaly.flags import most_severe_claims
 from claimforge.anomaly.forest import Forest, ForestOptions, fit_forest
 from claimforge.anomaly.sampling import tree_samples
 from claimforge.anomaly.scaling import fit_scales, standardize
+from claimforge.layout import HIGH_RISK
 from claimforge.plans import anomalies, streams
 from tests.compare import assert_same_rows
 

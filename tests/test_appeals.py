@@ -123,8 +123,8 @@ def test_a_resumed_run_asks_only_for_claims_without_a_document(spark, tmp_path,
         drafter = Drafter(recording_writer(calls, failing), tasks=2, calls_per_task=2)
         return run_denied_claim_appeals(spark, raw_dir, str(tmp_path / "store"), drafter, claims_per_commit=6)
 
-    def stop_after_one_commit(table, rows, label):
-        upsert(table, rows, label)
+    def stop_after_one_commit(table, rows):
+        upsert(table, rows)
         raise InterruptedError
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):

@@ -1,6 +1,7 @@
 """Upserted tables, and the claim and patient stores that are built on them."""
 
 import random
+import shutil
 
 import pytest
 from pyspark.sql.types import StructType
@@ -48,6 +49,15 @@ def test_a_failed_commit_leaves_the_table_as_it_was_and_can_be_repeated(spark, t
     assert_same_rows(table.read(), [("a", "new")])
 
 
+def test_a_table_goes_on_after_its_superseded_commits_have_expired(spark, table, tmp_path):
+    for step in range(3):
+        table.replace(rows_of(spark, {"a": f"v{step}"}))
+    for superseded in sorted((tmp_path / "table").iterdir())[:-1]:
+        shutil.rmtree(superseded)
+    table.upsert(rows_of(spark, {"b": "new"}))
+    assert_same_rows(table.read(), [("a", "v2"), ("b", "new")])
+
+
 @pytest.mark.parametrize("broadcast_rows", ["0", "100000"])
 def test_merged_deliveries_equal_one_load_and_a_repeat_changes_nothing(spark, tmp_path, messy_tables, broadcast_rows):
     lines = messy_tables["raw_inpatient"]
