@@ -47,7 +47,7 @@ SHOWN_ROWS = 50
 
 def _import(spark: SparkSession, args: Namespace) -> None:
     """Import folders of delivered pipe-delimited files into raw tables."""
-    deliveries.run_delivery_import(spark, args.deliveries_dir, args.raw_dir)
+    deliveries.run_delivery_import(spark, args.deliveries_dir, args.raw_dir, args.again)
 
 
 def _clean(spark: SparkSession, args: Namespace) -> None:
@@ -187,7 +187,8 @@ def build_parser() -> ArgumentParser:
             subcommand.add_argument(operand)
         return subcommand
 
-    command("import", _import, "deliveries_dir", "raw_dir")
+    importing = command("import", _import, "deliveries_dir", "raw_dir")
+    importing.add_argument("--again", action="store_true", help="also reload the deliveries imported before")
     clean = command("clean", _clean, "raw_dir", "out_dir")
     command("stage", _stage, "raw_dir", "staged_dir")
     command("financial", _financial, "staged_dir", "out_dir")

@@ -4,6 +4,7 @@ import logging
 from collections import defaultdict
 from dataclasses import replace
 from functools import partial
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,6 +14,7 @@ from claimforge.functions.columns import named
 from claimforge.jobs.exports import JobError
 from claimforge.operators.deliveries import FILE_KEY, DeliveredFiles, files_named
 from claimforge.session import run_all
+from claimforge.sources import files
 from claimforge.sources.deliveries import read_delivery_folder
 from claimforge.sources.raw import DELIVERY_COLUMN, RawFolder
 from claimforge.workspace import materialize, materialize_partitioned
@@ -33,9 +35,20 @@ ID_COLUMNS = {
 MAX_COLUMNS = 20_000
 
 
-def run_delivery_import(spark: SparkSession, deliveries_dir: str, raw_dir: str) -> DataFrame:
-    """:func:`import_lines` for the files in ``deliveries_dir/<delivery>/``."""
-    return import_lines(read_delivery_folder(spark, deliveries_dir), raw_dir)
+def run_delivery_import(spark: SparkSession, deliveries_dir: str, raw_dir: str, again: bool = False) -> DataFrame:
+    """:func:`import_lines` for the files in ``deliveries_dir/<delivery>/``.
+
+    Deliveries whose import has finished before are not read, unless ``again`` is set.
+    """
+    files.require(spark, deliveries_dir)
+    finished = [] if again else _reported_deliveries(spark, f"{raw_dir}/{REPORT}")
+    return import_lines(read_delivery_folder(spark, deliveries_dir, skip=finished), raw_dir)
+
+
+def _reported_deliveries(spark: SparkSession, report_path: str) -> list[str]:
+    """The report is written last, so a delivery that has a partition in it is completely imported."""
+    partitions = files.names_descending(spark, report_path, f"{DELIVERY_COLUMN}=*")
+    return [unquote(partition.partition("=")[2]) for partition in partitions]
 
 
 def import_lines(lines: DataFrame, raw_dir: str) -> DataFrame:
@@ -87,12 +100,13 @@ def _layouts(loaded: DeliveredFiles) -> dict[str, list[str]]:
     """For each kind of file, every column that any of its headers names, at its most usual position."""
     names = loaded.headers.selectExpr("file_name", "posexplode(names) AS (position, name)")
     usable = names.where(~F.col("name").isin("", *FILE_KEY))
-    columns = usable.groupBy("file_name", "name").agg(F.mode("position", deterministic=True)).take(MAX_COLUMNS + 1)
+    placed = usable.groupBy("file_name", "name").agg(F.mode("position", deterministic=True).alias("position"))
+    columns = placed.orderBy("position", "name").take(MAX_COLUMNS + 1)
     if len(columns) > MAX_COLUMNS:
         raise JobError(f"The delivered headers name more than {MAX_COLUMNS} different columns.")
     layouts = defaultdict(list)
-    for _, name, file_name in sorted(tuple(reversed(column)) for column in columns):
-        layouts[file_name.removesuffix(".csv")].append(name)
+    for column in columns:
+        layouts[column.file_name.removesuffix(".csv")].append(column.name)
     return layouts
 
 

@@ -75,6 +75,7 @@ def exposure_scenarios(claims: DataFrame, flagged: DataFrame) -> DataFrame:
 def executive_summary(claims: DataFrame, flagged: DataFrame | None = None) -> DataFrame:
     """The one-row executive summary. Here "billed" means payments, and "collected" the part not at risk."""
     totals = claims.agg(*named(total_billed=total("clm_pmt_amt"), total_claims="count(*)"))
+    # Two single rows with different columns are put side by side by stacking and folding them.
     both = totals.unionByName(risk_exposure(claims, flagged), allowMissingColumns=True)
     return both.agg(*named(**{column: f"max({column})" for column in both.columns})).selectExpr(
         "total_billed",

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimforge.functions.columns import largest_first, named
+from claimforge.operators.claims import with_provider
 from claimforge.operators.components import connected_components, undirected
 from claimforge.operators.joins import join_lookup
 from claimforge.operators.ordering import top_k
@@ -30,8 +31,8 @@ def referral_links(
     at all: ``min_patients - 1`` patients cannot make a link by themselves, so it is enough to look up
     whether they also took a route that someone else did.
     """
-    left = _visits(discharges(stays, "prvdr_num AS hospital", days), "hospital", "discharged", days)
-    entered = _visits(admissions(nursing_claims, "prvdr_num AS facility", days), "facility", "admitted", days)
+    left = _visits(discharges(stays, days), "hospital", "discharged", days)
+    entered = _visits(admissions(nursing_claims, days), "facility", "admitted", days)
     moved = f"last_admitted >= first_discharged AND datediff(first_admitted, last_discharged) <= {days}"
 
     heavy_patients = _heavy_patients(left, entered, min_patients - 1, heavy_pairs)
@@ -47,15 +48,17 @@ def referral_links(
     return undirected(patients.where(f"patients >= {min_patients}"), *_ROUTE)
 
 
-def _visits(events: DataFrame, provider: str, date: str, days: int) -> DataFrame:
+def _visits(events: DataFrame, role: str, date: str, days: int) -> DataFrame:
+    """The first and last ``date`` of each patient in each block at each provider, which is named by its ``role``."""
     span = named(**{f"first_{date}": f"min({date})", f"last_{date}": f"max({date})"})
     # Admissions are also listed under the block before. A span over two blocks could hide a gap in between.
     own_block = F.expr(block_of(date, days)).alias(f"{date}_in")
-    visits = events.where(f"{provider} IS NOT NULL").groupBy(*PATIENT_BLOCK, provider, own_block)
+    visits = with_provider(events).groupBy(*PATIENT_BLOCK, F.col("prvdr_num").alias(role), own_block)
     return materialize(visits.agg(*span))
 
 
 def _heavy_patients(left: DataFrame, entered: DataFrame, at_most: int, heavy_pairs: int) -> list[str]:
+    """The patients whose visits would form most pairs, if they form more than ``heavy_pairs``."""
     sides = left.selectExpr(*PATIENT_BLOCK, "true AS leaving").union(entered.selectExpr(*PATIENT_BLOCK, "false"))
     blocks = sides.groupBy(PATIENT_BLOCK).agg(*named(pairs="count_if(leaving) * count_if(NOT leaving)"))
     patients = blocks.where("pairs > 0").groupBy("bene_id").agg(*named(pairs="sum(pairs)"))

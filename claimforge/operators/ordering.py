@@ -33,7 +33,7 @@ def top_k(rows: DataFrame, order: Sequence[Column], k: int | None) -> DataFrame:
 def top_k_per_group(rows: DataFrame, group_by: Sequence[str], order: Sequence[Column], k: int) -> DataFrame:
     """The first ``k`` rows of each group, numbered from 1 in ``position``.
 
-    Spark applies such a limit before the shuffle too, so each task sends at most ``k`` rows per group.
+    Spark applies a limit of up to 1,000 before the shuffle too, so each task sends at most ``k`` rows per group.
     """
     position = F.row_number().over(Window.partitionBy(*group_by).orderBy(*order))
     return rows.withColumn("position", position).where(f"position <= {k}")
@@ -85,6 +85,7 @@ def _slice(rows: DataFrame, group_by: Sequence[str], order_by: Sequence[str]) ->
     key = F.struct(*group_by, *order_by)
     group = F.xxhash64(F.lit(0), *group_by)
     sample = _sample(rows.select(key.alias("key"), group.alias("group")), row_count)
+    # The cuts become constants of the plan, so that every reader of the slices sees the same ones.
     cut_keys, cut_count, cut_groups = sample.selectExpr(
         "to_json(collect_set(key))", "size(collect_set(key))", "concat_ws(', ', collect_set(string(group)))"
     ).first()

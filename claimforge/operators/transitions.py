@@ -7,7 +7,7 @@ admission can only follow a discharge of its own block or of the block before.
 
 from pyspark.sql import DataFrame
 
-from claimforge.functions.columns import named
+from claimforge.functions.columns import hash_first, named
 from claimforge.functions.measures import percent
 from claimforge.operators.claims import with_provider
 
@@ -17,18 +17,18 @@ FOLLOW_UP_DAYS = 30
 PATIENT_BLOCK = ["bene_id", "block"]
 
 
-def discharges(stays: DataFrame, detail: str, days: int) -> DataFrame:
-    """For each stay with a patient and an end: ``detail``, the day ``discharged`` and its ``block``."""
+def discharges(stays: DataFrame, days: int) -> DataFrame:
+    """The stays with a patient and an end date, which is added as ``discharged`` together with its ``block``."""
     return stays.where("bene_id IS NOT NULL AND clm_thru_dt IS NOT NULL").selectExpr(
-        "bene_id", detail, "clm_thru_dt AS discharged", f"{block_of('clm_thru_dt', days)} AS block"
+        "*", "clm_thru_dt AS discharged", f"{block_of('clm_thru_dt', days)} AS block"
     )
 
 
-def admissions(nursing_claims: DataFrame, detail: str, days: int) -> DataFrame:
-    """Likewise for nursing claims and the day ``admitted``, once for each ``block`` that they can follow."""
+def admissions(nursing_claims: DataFrame, days: int) -> DataFrame:
+    """The nursing claims with a patient and a start, ``admitted``, once for each ``block`` that they can follow."""
     block = block_of("clm_from_dt", days)
     return nursing_claims.where("bene_id IS NOT NULL AND clm_from_dt IS NOT NULL").selectExpr(
-        "bene_id", detail, "clm_from_dt AS admitted", f"explode(array({block} - 1, {block})) AS block"
+        "*", "clm_from_dt AS admitted", f"explode(array({block} - 1, {block})) AS block"
     )
 
 
@@ -40,8 +40,8 @@ def block_of(date: str, days: int) -> str:
 def care_transitions(stays: DataFrame, nursing_claims: DataFrame, days: int = FOLLOW_UP_DAYS) -> DataFrame:
     """Every pair of a hospital stay and a nursing claim of the same patient that follows it."""
     return (
-        discharges(stays, "clm_id AS inpatient_claim", days)
-        .join(admissions(nursing_claims, "clm_id AS snf_claim", days), PATIENT_BLOCK)
+        discharges(stays.withColumnRenamed("clm_id", "inpatient_claim"), days)
+        .join(admissions(nursing_claims.withColumnRenamed("clm_id", "snf_claim"), days), PATIENT_BLOCK)
         .where(f"datediff(admitted, discharged) BETWEEN 0 AND {days}")
         .selectExpr(
             "bene_id AS patient_id",
@@ -53,18 +53,17 @@ def care_transitions(stays: DataFrame, nursing_claims: DataFrame, days: int = FO
     )
 
 
-def hospital_transition_rates(
-    stays: DataFrame, nursing_claims: DataFrame, days: int = FOLLOW_UP_DAYS
-) -> DataFrame:
+def hospital_transition_rates(stays: DataFrame, nursing_claims: DataFrame, days: int = FOLLOW_UP_DAYS) -> DataFrame:
     """Per hospital, how many discharges a nursing claim followed, and the mean wait for the first one.
 
     No pairs of claims are formed: each discharge meets one list of admission days, at most two blocks long.
     """
-    admitted = admissions(nursing_claims, "clm_id", days)
-    admission_days = admitted.groupBy(PATIENT_BLOCK).agg(*named(days="collect_set(admitted)"))
+    # The hash also gives the join a shuffle of its own, without which Spark could not split a crowded block.
+    by_block = admissions(nursing_claims, days).groupBy(hash_first(*PATIENT_BLOCK))
+    admission_days = by_block.agg(*named(days="collect_set(admitted)"))
     wait = "datediff(array_min(filter(days, day -> day >= discharged)), discharged)"
     return (
-        discharges(with_provider(stays), "prvdr_num", days)
+        discharges(with_provider(stays), days)
         .join(admission_days, PATIENT_BLOCK, "left")
         .selectExpr("prvdr_num", f"{wait} AS wait")
         .groupBy("prvdr_num")

@@ -19,6 +19,8 @@ CSV_OPTIONS = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
+# Delivered pipe-delimited fields are never quoted, so a quote in free text must not swallow the next fields.
+DELIVERED_OPTIONS = {**CSV_OPTIONS, "sep": "|", "quote": "", "escape": ""}
 # An empty field is null under any null marker. One that is no valid text keeps a quoted "" from being null too.
 _READ_BACK_OPTIONS = {**CSV_OPTIONS, "multiLine": "true", "nullValue": "\uffffnull\uffff"}
 
@@ -31,9 +33,13 @@ def read_delimited(spark: SparkSession, path: str, separator: str = "|") -> Data
     headers differ fail the read, as their fields would otherwise be bound by position.
     """
     files.require(spark, path)
-    table = spark.read.options(**CSV_OPTIONS).csv(
-        path, sep=separator, multiLine=files.is_finished(spark, path), enforceSchema=files.is_file(spark, path)
-    )
+    if files.is_finished(spark, path):
+        options = {**CSV_OPTIONS, "multiLine": "true"}
+    else:
+        options = DELIVERED_OPTIONS if separator == "|" else CSV_OPTIONS
+    table = spark.read.options(**options).csv(path, sep=separator, enforceSchema=files.is_file(spark, path))
+    if not table.columns:
+        raise FileNotFoundError(f"{path} holds no header")
     return normalize_headers(table)
 
 

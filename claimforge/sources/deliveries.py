@@ -1,6 +1,9 @@
 """Landing a folder of deliveries as a table of unparsed text lines."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from claimforge.workspace import materialize
 
@@ -8,16 +11,19 @@ from claimforge.workspace import materialize
 _ROWS_PER_TASK = 1 << 33
 
 
-def read_delivery_folder(spark: SparkSession, folder: str) -> DataFrame:
+def read_delivery_folder(spark: SparkSession, folder: str, skip: Sequence[str] = ()) -> DataFrame:
     """Every line of ``folder/<delivery_id>/<file_name>``, with a ``line_no`` that orders its file.
 
+    The files of the deliveries in ``skip`` are not opened.
+
     Large files are read by many tasks, so line numbers are not consecutive: each combines the offset of
     the file's split with the line's place in it. The result is stored, since a second read could split the
     files differently.
     """
     offset = "CAST(_metadata.file_block_start AS DECIMAL(20,0))"
     place = f"monotonically_increasing_id() % {_ROWS_PER_TASK}"
-    lines = spark.read.text(folder, recursiveFileLookup=True).selectExpr(
+    wanted = spark.read.text(folder, recursiveFileLookup=True).where(~F.expr(_path_part(-2)).isin(list(skip)))
+    lines = wanted.selectExpr(
         f"{_path_part(-2)} AS delivery_id",
         f"{_path_part(-1)} AS file_name",
         f"{offset} * {_ROWS_PER_TASK} + {place} AS line_no",

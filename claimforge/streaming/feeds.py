@@ -9,7 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from claimforge.layout import Setting, text_schema
 from claimforge.session import session_config
 from claimforge.sources import files
-from claimforge.sources.delimited import CSV_OPTIONS
+from claimforge.sources.delimited import DELIVERED_OPTIONS
 from claimforge.sources.keyed import KeyedTable
 from claimforge.sources.raw import RawFolder, with_claim_type
 
@@ -47,7 +47,7 @@ class Feed:
         """The feed as a stream of the declared text columns."""
         options = {"maxBytesPerTrigger": self.max_batch_bytes, "recursiveFileLookup": True, "maxFileAge": "36500d"}
         if self.file_format == "csv":
-            options |= {**CSV_OPTIONS, "sep": "|", "enforceSchema": False}
+            options |= {**DELIVERED_OPTIONS, "enforceSchema": False}
         return spark.readStream.load(self._pattern(spark), self.file_format, text_schema(columns), **options)
 
     def claim_lines(self, spark: SparkSession, setting: Setting) -> DataFrame:

@@ -12,7 +12,8 @@ pytest.register_assert_rewrite("tests.compare")
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session("local[*]", {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "4g"})
+    """All cores, and as on a cluster a failed task is tried again."""
+    session = build_session("local[*, 2]", {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "4g"})
     session.sparkContext.setLogLevel("OFF")
     return session
 

@@ -39,10 +39,10 @@ def test_written_values_read_back_unchanged(spark, tmp_path, file_format):
 
 def test_a_delimited_file_is_read_as_text_under_normalised_names(spark, tmp_path):
     path = tmp_path / "snf.csv"
-    path.write_text('\ufeffbene_id| Clm_Id |NOTE\r\n007|-1|5" nail\r\n008\r\n', encoding="utf-8")
+    path.write_text('\ufeffbene_id| Clm_Id |NOTE\r\n007|-1|5" nail\r\n008\r\n"9|"x"|""\r\n', encoding="utf-8")
     table = read_delimited(spark, str(path))
     assert table.columns == ["BENE_ID", "CLM_ID", "NOTE"]
-    assert_same_rows(table, [("007", "-1", '5" nail'), ("008", None, None)])
+    assert_same_rows(table, [("007", "-1", '5" nail'), ("008", None, None), ('"9', '"x"', '""')])
 
 
 def test_parts_with_different_headers_are_not_bound_by_position(spark, tmp_path):
@@ -83,6 +83,11 @@ def test_delivered_files_are_read_in_order_when_split_between_tasks(spark, tmp_p
     assert_same_rows(duplicate_uploads(lines), ingest.duplicate_upload_check(spark, messy_dir))
 
 
+def test_skipped_deliveries_are_not_opened(spark, tmp_path):
+    folder = write_deliveries(tmp_path, {("old", "broken.csv.gz"): ["not gzip"], ("new", "snf.csv"): ["CLM_ID"]})
+    assert_same_rows(read_delivery_folder(spark, folder, skip=["old"]).select("line_text"), [("CLM_ID",)])
+
+
 def test_only_the_same_lines_in_the_same_order_are_a_copy(spark):
     files = {(1, "b.csv"): "hxxy", (1, "a-1.csv"): "hxxy", (1, "moved.csv"): "hxyx", (1, "other.csv"): "hzzy"}
     lines = spark.createDataFrame(pa.Table.from_pylist(delivered(files | {(2, "c.csv"): "hxxy"})))
@@ -95,12 +100,13 @@ def test_importing_a_delivery_again_doubles_no_rows(spark, tmp_path):
         ("week 1", "hha.csv"): ["BENE_ID", "P9"],
         ("week 1", "notes.txt"): ["not a claim file"],
     }
-    second = {("week 2", "snf.csv"): [" bene_id |It's `new`.|clm_id||${env:HOME}", 'NA|"x|C4|']}
-    raw_dir = str(tmp_path / "raw")
+    second = {("week: 2", "snf.csv"): [" bene_id |It's `new`.|clm_id||${env:HOME}", 'NA|"x|C4|']}
+    inbox, raw_dir = tmp_path / "inbox", str(tmp_path / "raw")
 
-    report = run_delivery_import(spark, write_deliveries(tmp_path / "first", first), raw_dir)
-    run_delivery_import(spark, write_deliveries(tmp_path / "second", second), raw_dir)
-    run_delivery_import(spark, str(tmp_path / "first"), raw_dir)
+    report = run_delivery_import(spark, write_deliveries(inbox, first), raw_dir)
+    assert run_delivery_import(spark, write_deliveries(inbox, second), raw_dir).count() == 1
+    assert run_delivery_import(spark, str(inbox), raw_dir).isEmpty()
+    assert run_delivery_import(spark, str(inbox), raw_dir, again=True).count() == 4
 
     assert_same_rows(
         report.drop("delivery_id"),

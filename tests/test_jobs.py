@@ -36,6 +36,7 @@ def staged_dir(spark, messy_dir, tmp_path_factory):
 
 def test_cleaning_reads_delimited_files_skips_absent_ones_and_can_be_repeated(spark, tmp_path):
     (tmp_path / "snf.csv").write_text(SNF_FILE)
+    (tmp_path / "dme.csv").touch()
     (tmp_path / "flagged_claims_sample.csv").write_text("clm_id,CLM_PMT_AMT\n-01,-4\n-02,junk\n")
     for _ in range(2):
         result = cleaning.run_cleaning(spark, str(tmp_path), str(tmp_path / "out"))

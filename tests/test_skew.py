@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from claimforge.operators import transitions
 from claimforge.operators.joins import BROADCAST_ROWS_SETTING, join_lookup
 from claimforge.operators.ordering import exact_quantile, with_rank, with_running_totals
 from claimforge.plans import anomalies, clinical, ingest, quality, revenue
@@ -66,6 +67,26 @@ def test_salted_join(skewed, how):
     assert largest_share(joined) < 0.25
 
 
+@pytest.mark.parametrize("report", [transitions.care_transitions, transitions.hospital_transition_rates])
+def test_spark_can_split_a_patient_whose_stays_all_end_on_one_day(spark, capsys, report):
+    stays = spark.range(ROWS, numPartitions=8).selectExpr(
+        "IF(id % 2 = 0, '0', string(id)) AS bene_id",
+        "md5(string(id)) AS clm_id",
+        "md5(string(id)) AS prvdr_num",
+        "DATE '2020-01-01' AS clm_thru_dt",
+    )
+    nursing = spark.range(100).selectExpr("string(id) AS bene_id", "'N' AS clm_id", "DATE '2020-01-09' AS clm_from_dt")
+    small_thresholds = {
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "50KB",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "50KB",
+    }
+    with session_config(spark, AS_IF_LARGE | small_thresholds):
+        result = report(stays, nursing)
+        assert len(result.collect()) > ROWS / 2
+        result.explain()
+    assert "skew=true" in capsys.readouterr().out
+
+
 @pytest.mark.parametrize("fraction", [0.0, 0.03, 0.5, 1.0])
 @pytest.mark.parametrize("value", ["hash(id) / 7", "IF(id % 3 = 0, 0, hash(id))", "id % 2"])
 def test_quantile_is_exact_beyond_the_size_that_one_task_may_hold(spark, value, fraction):
