@@ -14,6 +14,7 @@ from claimforge.anomaly.flags import SEVERE_CLAIMS
 from claimforge.anomaly.forest import ForestOptions
 from claimforge.appeals import Drafter
 from claimforge.appeals.drafting import configured_drafter
+from claimforge.functions.frames import with_claim_type
 from claimforge.jobs import (
     appeals,
     charts,
@@ -32,7 +33,7 @@ from claimforge.plans import inputs
 from claimforge.plans.catalog import available_queries
 from claimforge.session import build_session
 from claimforge.sources.delimited import FILE_FORMATS, write_table
-from claimforge.sources.raw import RawFolder, read_raw, with_claim_type
+from claimforge.sources.raw import RawFolder, read_raw
 from claimforge.sources.staged import StagedTables
 from claimforge.streaming.claims import start_claim_upsert, start_line_cleaning
 from claimforge.streaming.drugs import start_drug_costs, start_drug_scoring
@@ -172,7 +173,7 @@ def _deliver(result: DataFrame, args: Namespace) -> None:
 
 
 def build_parser() -> ArgumentParser:
-    """The parser for all subcommands. Each sets ``run`` to the function that carries it out."""
+    """The parser for all subcommands. Each that needs Spark sets ``run`` to the function that carries it out."""
     parser = ArgumentParser(prog="claimforge", description="Health-insurance claims analytics on Spark.")
     parser.add_argument("--master", help="Spark master; leave out under spark-submit")
     parser.add_argument("--conf", action="append", default=[], metavar="KEY=VALUE", help="a Spark setting")
@@ -187,6 +188,7 @@ def build_parser() -> ArgumentParser:
             subcommand.add_argument(operand)
         return subcommand
 
+    subcommands.add_parser("list", help="List the ready-made queries.").set_defaults(run=None)
     importing = command("import", _import, "deliveries_dir", "raw_dir")
     importing.add_argument("--again", action="store_true", help="also reload the deliveries imported before")
     clean = command("clean", _clean, "raw_dir", "out_dir")
@@ -209,7 +211,7 @@ def build_parser() -> ArgumentParser:
     stream = command("stream", _stream)
     _add_stream_options(stream)
     query = command("query", _query)
-    query.add_argument("name", choices=sorted(available_queries()), metavar="name", help="%(choices)s")
+    query.add_argument("name", choices=sorted(available_queries()), metavar="name", help="see the list command")
     query.add_argument("raw_dir")
     sql = command("sql", _sql, "staged_dir", "statement")
 
@@ -246,6 +248,10 @@ def _add_stream_options(stream: ArgumentParser) -> None:
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one subcommand and return its exit status."""
     args = build_parser().parse_args(arguments)
+    if args.run is None:
+        for name, query in available_queries().items():
+            print(f"{name:26}{query.__doc__.splitlines()[0]}")
+        return 0
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("claimforge").setLevel(logging.INFO)
     spark = build_session(args.master, dict(setting.split("=", 1) for setting in args.conf))

@@ -1,5 +1,5 @@
-"""Builders of Spark SQL expressions.
+"""Building blocks for plans: SQL expressions, sort orders and column alignment.
 
-They return SQL text, for ``selectExpr``, ``where`` and ``F.expr``, or for queries over the staged views.
+Expressions are SQL text, for ``selectExpr``, ``where`` and ``F.expr``, or for queries over the staged views.
 Text reaches the JVM in one call, whereas a chain of ``Column`` methods needs several calls for each step.
 """

@@ -6,13 +6,14 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
+from claimforge.functions.frames import conform, with_claim_type
 from claimforge.jobs.exports import Exports
 from claimforge.operators import distributions, financial
 from claimforge.operators.claims import REQUIRED_FIELDS, collapse_lines
 from claimforge.session import run_all
 from claimforge.sources import files
-from claimforge.sources.delimited import conform, write_table
-from claimforge.sources.raw import read_raw, with_claim_type
+from claimforge.sources.delimited import write_table
+from claimforge.sources.raw import read_raw
 from claimforge.workspace import materialize, materialize_counted
 
 

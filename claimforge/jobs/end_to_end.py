@@ -11,13 +11,13 @@ from pyspark.sql import functions as F
 
 from claimforge.appeals import Drafter
 from claimforge.functions.columns import named
+from claimforge.functions.frames import stack
 from claimforge.functions.measures import MONEY_TOTAL, REVENUE_AT_RISK, TOTAL_COLLECTED
 from claimforge.jobs import appeals, cleaning, dashboards, reports, scoring, staging
 from claimforge.jobs.exports import JobError
 from claimforge.session import run_concurrently
 from claimforge.sources import files
 from claimforge.sources.delimited import read_delimited
-from claimforge.sources.raw import stack
 
 log = logging.getLogger(__name__)
 

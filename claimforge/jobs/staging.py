@@ -10,6 +10,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from claimforge.functions.frames import stack
 from claimforge.jobs.exports import JobError, export_tables
 from claimforge.layout import REPORTED_SETTINGS, Setting
 from claimforge.operators import quality
@@ -19,7 +20,7 @@ from claimforge.operators.cleaning import clean_drug_events
 from claimforge.session import run_all
 from claimforge.sources import staged
 from claimforge.sources.delimited import WrittenTable, write_table
-from claimforge.sources.raw import RawFolder, stack
+from claimforge.sources.raw import RawFolder
 from claimforge.sources.staged import StagedTables
 
 log = logging.getLogger(__name__)

@@ -7,9 +7,9 @@ alone would multiply the claims, so every join goes through one of the two keyed
 from pyspark.sql import DataFrame
 
 from claimforge.functions.columns import named
+from claimforge.functions.frames import conform
 from claimforge.functions.text import as_text, as_whole_number
 from claimforge.layout import BENEFICIARY_COLUMNS
-from claimforge.sources.delimited import conform
 
 DEMOGRAPHICS = {
     "state_code": as_text,

@@ -5,12 +5,12 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 
 from claimforge.functions.columns import named
+from claimforge.functions.frames import stack
 from claimforge.functions.measures import difference, total
 from claimforge.layout import REPORTED_SETTINGS, Setting
 from claimforge.operators.claims import CLAIM_KEY, SETTING_BIT, typed_lines
 from claimforge.operators.cleaning import CLAIM_LINE_RULES, tally
 from claimforge.operators.joins import join_lookup
-from claimforge.sources.raw import stack
 from claimforge.workspace import materialize
 
 # Fields that every line of a claim should state alike.

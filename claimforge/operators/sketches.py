@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimforge.functions.columns import named, quoted
+from claimforge.functions.frames import stack
 from claimforge.functions.measures import MONEY_TOTAL
 from claimforge.functions.text import is_present
-from claimforge.sources.raw import stack
 
 # HyperLogLog with 2^15 registers has a standard error of 0.6%, and is all but exact for small sets.
 REGISTER_BITS = 15

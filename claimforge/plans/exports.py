@@ -5,13 +5,14 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from claimforge.functions.frames import stack
 from claimforge.functions.measures import MONEY_TOTAL
 from claimforge.jobs import charts, dashboards, end_to_end, reports
 from claimforge.jobs.exports import Exports
 from claimforge.jobs.scoring import NothingToScoreError
 from claimforge.layout import INPATIENT, INSTITUTIONAL, REPORTED_SETTINGS, SNF
 from claimforge.plans import inputs
-from claimforge.sources.raw import RawFolder, stack
+from claimforge.sources.raw import RawFolder
 from claimforge.sources.staged import DRUG_EVENTS, SNAPSHOTS
 from claimforge.workspace import scratch_folder
 

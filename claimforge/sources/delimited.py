@@ -1,12 +1,11 @@
 """Delimited text files with a header. Types are never inferred: ids keep their signs and leading zeros."""
 
-from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from claimforge.functions.columns import VARIABLE_START, quoted
+from claimforge.functions.columns import VARIABLE_START
 from claimforge.sources import files
 
 BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
@@ -53,12 +52,6 @@ def normalize_headers(table: DataFrame) -> DataFrame:
     return table.toDF(*positions).selectExpr(*first_position.values()).toDF(*first_position)
 
 
-def conform(table: DataFrame, columns: Iterable[str]) -> DataFrame:
-    """Exactly ``columns``, matched in any letter case; those that the table lacks are null text."""
-    given = {column.lower(): quoted(column) for column in table.columns}
-    return table.selectExpr(*(f"{given.get(column, 'string(NULL)')} AS {column}" for column in columns))
-
-
 @dataclass(frozen=True)
 class WrittenTable:
     """Where a table was written, with the schema needed to read it back."""

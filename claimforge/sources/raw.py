@@ -2,31 +2,22 @@
 
 from collections.abc import Iterable
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimforge import layout
+from claimforge.functions.frames import conform, stack, with_claim_type
 from claimforge.layout import Setting
 from claimforge.session import run_all
 from claimforge.sources import files
-from claimforge.sources.delimited import conform, read_delimited
+from claimforge.sources.delimited import read_delimited
 
 # Imported tables are partitioned by this column, which is not part of the delivered data.
 DELIVERY_COLUMN = "delivery_id"
 
 
-def stack(tables: Iterable[DataFrame]) -> DataFrame:
-    """All rows of all tables, columns matched by name; a column that a table lacks is null there."""
-    return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), tables)
-
-
-def with_claim_type(lines: DataFrame, claim_type: str) -> DataFrame:
-    """Tag the lines of one care setting, so that they can be stacked with those of others."""
-    return lines.withColumn("claim_type", F.lit(claim_type))
-
-
 @dataclass(frozen=True)
 class RawFolder:
     """Raw text, before any cleaning.

@@ -4,9 +4,9 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from claimforge.functions.frames import stack
 from claimforge.layout import INSTITUTIONAL, REPORTED_SETTINGS, Setting
 from claimforge.sources import files
-from claimforge.sources.raw import stack
 
 DRUG_EVENTS = "drug_events"
 SNAPSHOTS = "beneficiary_snapshots"

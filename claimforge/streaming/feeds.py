@@ -6,12 +6,13 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from claimforge.functions.frames import with_claim_type
 from claimforge.layout import Setting, text_schema
 from claimforge.session import session_config
 from claimforge.sources import files
 from claimforge.sources.delimited import DELIVERED_OPTIONS
 from claimforge.sources.keyed import KeyedTable
-from claimforge.sources.raw import RawFolder, with_claim_type
+from claimforge.sources.raw import RawFolder
 
 # State that never expires belongs on the executors' disks, with only its changes uploaded per batch.
 DISK_BACKED_STATE = {

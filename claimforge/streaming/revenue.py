@@ -11,11 +11,11 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from claimforge.functions.columns import named
+from claimforge.functions.frames import stack
 from claimforge.functions.measures import ADDITIVE_MEASURES, CLAIM_MONTH, MONEY_TOTAL, measures, rolled_up
 from claimforge.jobs.merging import ClaimStore
 from claimforge.layout import Setting
 from claimforge.sources.keyed import KeyedTable
-from claimforge.sources.raw import stack
 from claimforge.streaming.feeds import Feed, for_each_batch, start
 
 _FIELDS = ("clm_from_dt", "clm_pmt_amt", "clm_tot_chrg_amt", "clm_mdcr_non_pmt_rsn_cd")

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from claimforge.functions.frames import stack
 from claimforge.jobs.merging import ClaimStore
 from claimforge.layout import INPATIENT, SNF
 from claimforge.operators.claims import in_settings
@@ -17,7 +18,6 @@ from claimforge.operators.joins import broadcast_if_small
 from claimforge.operators.ordering import top_k_per_group
 from claimforge.operators.transitions import care_transitions
 from claimforge.sources.keyed import KeyedTable
-from claimforge.sources.raw import stack
 from claimforge.streaming.feeds import Feed, for_each_batch, start
 from claimforge.workspace import materialize, materialize_counted
 

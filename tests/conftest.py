@@ -13,7 +13,13 @@ pytest.register_assert_rewrite("tests.compare")
 @pytest.fixture(scope="session")
 def spark():
     """All cores, and as on a cluster a failed task is tried again."""
-    session = build_session("local[*, 2]", {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "4g"})
+    config = {
+        "spark.sql.shuffle.partitions": "8",
+        "spark.driver.memory": "4g",
+        # On tables this small, the JVM's optimizing compiler costs more time than it saves.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+    }
+    session = build_session("local[*, 2]", config)
     session.sparkContext.setLogLevel("OFF")
     return session
 

@@ -10,8 +10,8 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
 from claimforge import layout
+from claimforge.functions.frames import with_claim_type
 from claimforge.operators.claims import collapse_lines
-from claimforge.sources.raw import with_claim_type
 
 FLAGGED = "High Risk / Fraud Flag"
 

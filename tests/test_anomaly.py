@@ -113,6 +113,10 @@ def test_the_provider_profile_rolls_up_the_jobs_flags(spark, sample_dir, scored_
     assert_same_rows(profile.withColumns(as_doubles), expected)
 
 
+def test_prescriptions_score_the_same_on_arrival_as_in_a_batch(spark, messy_dir):
+    assert_same_rows(streams.stream_drug_anomalies(spark, messy_dir), anomalies.drug_event_anomalies(spark, messy_dir))
+
+
 def test_a_saved_model_finds_outliers_that_it_never_saw(spark, tmp_path):
     rng = np.random.default_rng(0)
     detect_anomalies(points(spark, rng.normal(size=(3000, 2))), ["x", "y"]).model.save(spark, str(tmp_path))
