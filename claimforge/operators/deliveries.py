@@ -13,11 +13,10 @@ from pyspark.sql import functions as F
 
 from claimforge import layout
 from claimforge.functions.columns import literal, named, quoted
-from claimforge.functions.text import as_text
+from claimforge.functions.text import BYTE_ORDER_MARK, as_text
 from claimforge.operators.cleaning import BENEFICIARY_RULES, clean
 from claimforge.operators.joins import join_lookup
 from claimforge.operators.ordering import with_running_totals
-from claimforge.sources.delimited import BYTE_ORDER_MARK
 from claimforge.workspace import materialize, materialize_counted
 
 FILE_KEY = ["delivery_id", "file_name"]

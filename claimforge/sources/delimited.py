@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from claimforge.functions.columns import VARIABLE_START
+from claimforge.functions.text import BYTE_ORDER_MARK
 from claimforge.sources import files
 
-BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 FILE_FORMATS = ("csv", "parquet")
 
 # Quotes are doubled and padding is kept, so that written values read back unchanged in any CSV reader.

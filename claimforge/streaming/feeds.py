@@ -1,5 +1,6 @@
 """Arriving files, and the settings that all streaming jobs share."""
 
+import threading
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -22,6 +23,8 @@ DISK_BACKED_STATE = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+_changing_settings = threading.Lock()
+
 
 @dataclass(frozen=True)
 class Feed:
@@ -71,7 +74,8 @@ def start_with_growing_state(
     spark: SparkSession, writer: DataStreamWriter, out_dir: str, interval: str | None
 ) -> StreamingQuery:
     """:func:`start` for a query whose state grows with the data."""
-    with session_config(spark, DISK_BACKED_STATE):
+    # A query copies the session's settings as it starts, so they only have to hold for that moment.
+    with _changing_settings, session_config(spark, DISK_BACKED_STATE):
         return start(writer, out_dir, interval)
 
 

@@ -1,5 +1,7 @@
 """Every query with an exact result agrees with its independent statement in DuckDB's SQL."""
 
+from functools import partial
+
 import pytest
 
 from claimforge.plans import (
@@ -23,6 +25,7 @@ from claimforge.plans import (
     streams,
     streams_sql,
 )
+from claimforge.session import run_concurrently
 from tests.compare import assert_matches_sql
 
 SQL = {
@@ -119,8 +122,13 @@ ABSOLUTE_TOLERANCE = {
 }
 
 
-@pytest.mark.parametrize("folder", ["sample_dir", "messy_dir", "empty_dir"])
 @pytest.mark.parametrize("query", SQL, ids=lambda query: query.__name__)
-def test_query_matches_sql(spark, request, query, folder):
-    raw_dir = request.getfixturevalue(folder)
-    assert_matches_sql(query(spark, raw_dir), SQL[query], raw_dir, ABSOLUTE_TOLERANCE.get(query, 0.0))
+def test_query_matches_sql(spark, query, sample_dir, messy_dir, empty_dir, subtests):
+    def check(raw_dir: str) -> None:
+        assert_matches_sql(query(spark, raw_dir), SQL[query], raw_dir, ABSOLUTE_TOLERANCE.get(query, 0.0))
+
+    folders = {"sample": sample_dir, "messy": messy_dir, "empty": empty_dir}
+    outcomes = run_concurrently(spark, {name: partial(check, raw_dir) for name, raw_dir in folders.items()})
+    for name, outcome in outcomes.items():
+        with subtests.test(name):
+            outcome.result()
