@@ -48,7 +48,9 @@ SHOWN_ROWS = 50
 
 def _import(spark: SparkSession, args: Namespace) -> None:
     """Import folders of delivered pipe-delimited files into raw tables."""
-    deliveries.run_delivery_import(spark, args.deliveries_dir, args.raw_dir, args.again)
+    report = deliveries.run_delivery_import(spark, args.deliveries_dir, args.raw_dir, args.again)
+    if invalid := report.where("status = 'invalid'").count():
+        raise JobError(f"{invalid} files lack their id column and were not loaded; correct them and run again.")
 
 
 def _clean(spark: SparkSession, args: Namespace) -> None:
@@ -96,7 +98,7 @@ def _revenue(spark: SparkSession, args: Namespace) -> None:
 
 def _appeal_flagged(spark: SparkSession, args: Namespace) -> None:
     """Draft appeals for the most severe flags of a scored file."""
-    appeals.run_appeal_batch(spark, args.scored_file, args.out_dir, args.limit, _drafter(spark, args))
+    appeals.run_appeal_batch(spark, args.scored_file, args.out_dir, args.limit, _drafter(spark, args)).raise_failures()
 
 
 def _appeal_denied(spark: SparkSession, args: Namespace) -> None:
@@ -112,10 +114,10 @@ def _run_all(spark: SparkSession, args: Namespace) -> None:
 
 
 def _merge(spark: SparkSession, args: Namespace) -> None:
-    """Merge one delivery's claim lines into the stored claims; a delivery is merged only once."""
+    """Merge a file of claim lines into the stored claims, once per delivery name and setting."""
     setting = SETTINGS_BY_NAME[args.setting]
     lines = with_claim_type(read_raw(spark, args.claims_file, setting.columns), setting.claim_type)
-    merging.ClaimStore(spark, args.store_dir).merge(lines, args.delivery)
+    merging.ClaimStore(spark, args.store_dir).merge(lines, f"{args.delivery}.{setting.name}")
 
 
 def _patients(spark: SparkSession, args: Namespace) -> None:
@@ -190,7 +192,7 @@ def build_parser() -> ArgumentParser:
 
     subcommands.add_parser("list", help="List the ready-made queries.").set_defaults(run=None)
     importing = command("import", _import, "deliveries_dir", "raw_dir")
-    importing.add_argument("--again", action="store_true", help="also reload the deliveries imported before")
+    importing.add_argument("--again", action="store_true", help="also reload the files imported before")
     clean = command("clean", _clean, "raw_dir", "out_dir")
     command("stage", _stage, "raw_dir", "staged_dir")
     command("financial", _financial, "staged_dir", "out_dir")

@@ -8,7 +8,7 @@ from pyspark.sql import SparkSession
 from claimforge.appeals import Drafter
 from claimforge.appeals.drafting import CLAIMS_PER_COMMIT, AppealStore, draft_documents
 from claimforge.appeals.requests import appeal_requests, flagged_claims
-from claimforge.jobs.exports import Exports, export_tables
+from claimforge.jobs.exports import Exports, JobError, export_tables
 from claimforge.jobs.scoring import read_scored_file
 from claimforge.layout import INSTITUTIONAL
 from claimforge.operators.claims import collapse_lines, denied_claims
@@ -18,7 +18,7 @@ from claimforge.workspace import materialize
 log = logging.getLogger(__name__)
 
 BATCH_LIMIT = 5
-LOGGED_FAILURES = 20
+REPORTED_FAILURES = 20
 
 
 def run_appeal_batch(
@@ -28,7 +28,8 @@ def run_appeal_batch(
 
     ``drafter`` holds the text writer, the model name and the temperature. The job overwrites the table
     ``appeals``, a text file for each document under ``letters/claim_id=<id>``, and the table
-    ``failed_appeals``. A claim whose writer fails is listed there and is not replaced by the next one.
+    ``failed_appeals``. A claim whose writer fails is listed there and among the returned failures, and is
+    not replaced by the next one.
     """
     requests = appeal_requests(flagged_claims(read_scored_file(spark, scored_path), limit))
     tasks = min(drafter.tasks or spark.sparkContext.defaultParallelism, max(limit, 1))
@@ -42,8 +43,9 @@ def run_appeal_batch(
     ).raise_failures()
     letters = documents.selectExpr("url_encode(claim_id) AS claim_id", "documentation")
     letters.write.save(f"{out_dir}/letters", "text", "overwrite", "claim_id", partitionOverwriteMode="static")
-    for failure in failures.take(LOGGED_FAILURES):
+    for failure in failures.take(REPORTED_FAILURES):
         log.error("No appeal for claim %s: %s", failure.claim_id, failure.error)
+        exports.failed[f"the appeal for {failure.claim_id}"] = JobError(failure.error)
     return exports
 
 

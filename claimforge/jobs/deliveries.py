@@ -4,25 +4,26 @@ import logging
 from collections import defaultdict
 from dataclasses import replace
 from functools import partial
-from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from claimforge import layout
 from claimforge.functions.columns import named
 from claimforge.jobs.exports import JobError
 from claimforge.operators.deliveries import FILE_KEY, DeliveredFiles, files_named
+from claimforge.operators.ordering import top_k_per_group
 from claimforge.session import run_all
 from claimforge.sources import files
 from claimforge.sources.deliveries import read_delivery_folder
+from claimforge.sources.partitions import empty_partition, replace_partitions
 from claimforge.sources.raw import DELIVERY_COLUMN, RawFolder
 from claimforge.workspace import materialize, materialize_partitioned
 
 log = logging.getLogger(__name__)
 
 REJECTED_LINES = "rejected_lines"
-REPORT = "import_report"
+IMPORT_LOG = "import_log"
 
 # The files that a delivery may hold, without ".csv", and the id column that each must have.
 ID_COLUMNS = {
@@ -38,17 +39,14 @@ MAX_COLUMNS = 20_000
 def run_delivery_import(spark: SparkSession, deliveries_dir: str, raw_dir: str, again: bool = False) -> DataFrame:
     """:func:`import_lines` for the files in ``deliveries_dir/<delivery>/``.
 
-    Deliveries whose import has finished before are not read, unless ``again`` is set.
+    Files that an earlier import loaded are not read, unless ``again`` is set. Invalid ones get a new chance.
     """
-    files.require(spark, deliveries_dir)
-    finished = [] if again else _reported_deliveries(spark, f"{raw_dir}/{REPORT}")
-    return import_lines(read_delivery_folder(spark, deliveries_dir, skip=finished), raw_dir)
-
-
-def _reported_deliveries(spark: SparkSession, report_path: str) -> list[str]:
-    """The report is written last, so a delivery that has a partition in it is completely imported."""
-    partitions = files.names_descending(spark, report_path, f"{DELIVERY_COLUMN}=*")
-    return [unquote(partition.partition("=")[2]) for partition in partitions]
+    done = []
+    if not again and files.is_finished(spark, f"{raw_dir}/{IMPORT_LOG}"):
+        # One name per file, which is less than Spark's own listing of the folder holds.
+        loaded = _latest_imports(spark, raw_dir).where("status = 'loaded'").select(FILE_KEY)
+        done = [f"{delivery}/{file_name}" for delivery, file_name in loaded.collect()]
+    return import_lines(read_delivery_folder(spark, deliveries_dir, skip=done), raw_dir)
 
 
 def import_lines(lines: DataFrame, raw_dir: str) -> DataFrame:
@@ -56,10 +54,10 @@ def import_lines(lines: DataFrame, raw_dir: str) -> DataFrame:
 
     A file is ``ignored`` if its name is unexpected, ``invalid`` if its header lacks the id column, and
     otherwise ``loaded``. Lines with more fields than their header go to the table ``rejected_lines``.
-    All tables are partitioned by delivery and an import replaces the partitions that it writes, so importing
-    a delivery again, also after a stop, doubles no rows.
+    Every file has a partition of its own, which an import replaces, so importing it again, also after a stop,
+    doubles no rows. The report is appended to ``import_log`` last.
     """
-    spark = lines.sparkSession
+    raw = RawFolder(lines.sparkSession, raw_dir)
     delivered = DeliveredFiles.of(lines)
     checked = _with_status(delivered.headers)
     loaded = replace(delivered, headers=checked.where("status = 'loaded'"))
@@ -75,15 +73,19 @@ def import_lines(lines: DataFrame, raw_dir: str) -> DataFrame:
 
     def write_raw_table(name: str, columns: list[str]) -> None:
         own = replace(loaded, lines=lines_for(name), headers=files_named(loaded.headers, [name]))
-        _replace_deliveries(own.rows(columns).drop("file_name"), RawFolder(spark, raw_dir).table_path(name))
+        replace_partitions(own.rows(columns).drop("file_name"), raw.table_path(name), [DELIVERY_COLUMN])
 
     writes = {name: partial(write_raw_table, name, columns) for name, columns in _layouts(loaded).items()}
-    writes[REJECTED_LINES] = partial(_replace_deliveries, lines_for(REJECTED_LINES), f"{raw_dir}/{REJECTED_LINES}")
-    run_all(spark, writes)
+    rejected_path = f"{raw_dir}/{REJECTED_LINES}"
+    writes[REJECTED_LINES] = partial(replace_partitions, lines_for(REJECTED_LINES), rejected_path, FILE_KEY)
+    run_all(raw.spark, writes)
 
     report = materialize(_report(checked, routed))
-    _replace_deliveries(report, f"{raw_dir}/{REPORT}")
-    log.info("Checked %d files; see %s/%s", delivered.file_count, raw_dir, REPORT)
+    if files.is_finished(raw.spark, f"{raw_dir}/{IMPORT_LOG}"):
+        _empty_stale_partitions(raw, report)
+    logged = report.withColumn("imported_at", F.current_timestamp())
+    logged.write.options(**files.WITH_MARKER).parquet(f"{raw_dir}/{IMPORT_LOG}", "append")
+    log.info("Checked %d files; see %s/%s", delivered.file_count, raw_dir, IMPORT_LOG)
     return report
 
 
@@ -124,5 +126,19 @@ def _report(checked: DataFrame, routed: DataFrame) -> DataFrame:
     )
 
 
-def _replace_deliveries(rows: DataFrame, path: str) -> None:
-    rows.write.option("partitionOverwriteMode", "dynamic").parquet(path, "overwrite", DELIVERY_COLUMN)
+def _latest_imports(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return top_k_per_group(spark.read.parquet(f"{raw_dir}/{IMPORT_LOG}"), FILE_KEY, [F.desc("imported_at")], 1)
+
+
+def _empty_stale_partitions(raw: RawFolder, report: DataFrame) -> None:
+    """A corrected file that no longer has any rows, or any rejected lines, has replaced none of its old ones."""
+    earlier = _latest_imports(raw.spark, raw.path)
+
+    def emptied(count: str) -> list[Row]:
+        had_some = earlier.where(f"{count} > 0")
+        return report.where(f"{count} = 0").join(had_some, FILE_KEY, "semi").select(FILE_KEY).collect()
+
+    for delivery, file_name in emptied("loaded_rows"):
+        empty_partition(raw.spark, raw.table_path(file_name.removesuffix(".csv")), {DELIVERY_COLUMN: delivery})
+    for file in emptied("rejected_lines"):
+        empty_partition(raw.spark, f"{raw.path}/{REJECTED_LINES}", file.asDict())

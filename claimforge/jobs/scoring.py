@@ -25,7 +25,7 @@ FEATURE_COVERAGE = "feature_coverage"
 
 
 class NothingToScoreError(JobError):
-    """No claim has all the features."""
+    """No row has all the features."""
 
 
 def run_anomaly_detection(
@@ -70,7 +70,10 @@ def run_anomaly_detection(
 def save_drug_model(spark: SparkSession, raw_dir: str, model_dir: str, contamination: float = CONTAMINATION) -> None:
     """Fit the model on all prescriptions and save its scaling, forest and cutoff, for scoring later ones."""
     history = clean_drug_events(RawFolder(spark, raw_dir).drug_events()).select(*DRUG_FEATURES)
-    detect_anomalies(history, DRUG_FEATURES, contamination).model.save(spark, model_dir)
+    detection = detect_anomalies(history, DRUG_FEATURES, contamination)
+    if detection.row_count == 0:
+        raise NothingToScoreError(f"No prescription has all of {', '.join(DRUG_FEATURES)}; no model was saved.")
+    detection.model.save(spark, model_dir)
 
 
 def read_scored_file(spark: SparkSession, path: str) -> DataFrame:

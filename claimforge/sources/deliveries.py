@@ -3,8 +3,9 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from claimforge.functions.columns import literal
+from claimforge.sources import files
 from claimforge.workspace import materialize
 
 # The low bits of monotonically_increasing_id() number the rows of one task.
@@ -14,23 +15,27 @@ _ROWS_PER_TASK = 1 << 33
 def read_delivery_folder(spark: SparkSession, folder: str, skip: Sequence[str] = ()) -> DataFrame:
     """Every line of ``folder/<delivery_id>/<file_name>``, with a ``line_no`` that orders its file.
 
-    The files of the deliveries in ``skip`` are not opened.
+    Files that ``skip`` names as ``<delivery_id>/<file_name>`` are not opened. The name of a file in a
+    subfolder of its delivery includes that subfolder.
 
     Large files are read by many tasks, so line numbers are not consecutive: each combines the offset of
     the file's split with the line's place in it. The result is stored, since a second read could split the
     files differently.
     """
+    files.require(spark, folder)
+    up_to_folder = "^[^/]*(//[^/]*)?" + "/[^/]+" * files.depth(spark, folder) + "/"
+    relative = f"url_decode(replace(regexp_replace(_metadata.file_path, '{up_to_folder}', ''), '+', '%2B'))"
     offset = "CAST(_metadata.file_block_start AS DECIMAL(20,0))"
     place = f"monotonically_increasing_id() % {_ROWS_PER_TASK}"
-    wanted = spark.read.text(folder, recursiveFileLookup=True).where(~F.expr(_path_part(-2)).isin(list(skip)))
-    lines = wanted.selectExpr(
-        f"{_path_part(-2)} AS delivery_id",
-        f"{_path_part(-1)} AS file_name",
-        f"{offset} * {_ROWS_PER_TASK} + {place} AS line_no",
-        "value AS line_text",
+    lines = (
+        spark.read.text(folder, recursiveFileLookup=True)
+        .where(f"{relative} NOT IN ({', '.join(map(literal, skip))})" if skip else "true")
+        .selectExpr(f"{relative} AS path", f"{offset} * {_ROWS_PER_TASK} + {place} AS line_no", "value")
+        .selectExpr(
+            "substring_index(path, '/', 1) AS delivery_id",
+            "substr(path, length(substring_index(path, '/', 1)) + 2) AS file_name",
+            "line_no",
+            "value AS line_text",
+        )
     )
     return materialize(lines)
-
-
-def _path_part(index: int) -> str:
-    return f"url_decode(replace(split_part(_metadata.file_path, '/', {index}), '+', '%2B'))"

@@ -11,7 +11,7 @@ WITH_MARKER = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
 
 def _resolve(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -33,6 +33,12 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return filesystem.isFile(location)
 
 
+def depth(spark: SparkSession, path: str) -> int:
+    """How many names lead from the store's root to ``path``, which may be relative."""
+    filesystem, location = _resolve(spark, path)
+    return filesystem.makeQualified(location).depth()
+
+
 def is_finished(spark: SparkSession, folder: str) -> bool:
     """Whether ``folder`` carries the marker of a finished write."""
     return exists(spark, f"{folder}/{SUCCESS_MARKER}")

@@ -23,8 +23,8 @@ class RawFolder:
     """Raw text, before any cleaning.
 
     Each input is either a Parquet table of text columns (``raw_snf.parquet``) or the delimited file that
-    was delivered (``snf.csv``). The patient files come one per year, or stacked in one table with a
-    ``file_year`` column.
+    was delivered (``snf.csv``). The patient files come one per year, stacked in one table with a
+    ``file_year`` column, or both.
     """
 
     spark: SparkSession
@@ -40,15 +40,20 @@ class RawFolder:
         return f"{self.path}/{file_name}"
 
     def locate(self, name: str) -> str:
-        """The path of the input, in whichever form it is present."""
-        for path in (self.table_path(name), self.file_path(name)):
-            if files.exists(self.spark, path):
-                return path
-        raise FileNotFoundError(f"Found neither {self.table_path(name)} nor {self.file_path(name)}")
+        """The path of the input. It must be present in exactly one form, lest one hide the other."""
+        present = self._present_forms(name)
+        if not present:
+            raise FileNotFoundError(f"Found neither {self.table_path(name)} nor {self.file_path(name)}")
+        if len(present) > 1:
+            raise ValueError(f"Found both {' and '.join(present)}; keep only one of them in this folder.")
+        return present[0]
 
     def has(self, name: str) -> bool:
         """Whether the input is present in either form."""
-        return any(files.exists(self.spark, path) for path in (self.table_path(name), self.file_path(name)))
+        return bool(self._present_forms(name))
+
+    def _present_forms(self, name: str) -> list[str]:
+        return [path for path in (self.table_path(name), self.file_path(name)) if files.exists(self.spark, path)]
 
     def read(self, name: str, columns: tuple[str, ...] | None = None) -> DataFrame:
         """One input with every column that it has, or with exactly ``columns``."""
@@ -71,12 +76,18 @@ class RawFolder:
 
         Each year is a scan of its own, because Spark would bind all files of one scan to a single header.
         """
+        listed = " ".join(files.names_descending(self.spark, self.path, f"*{layout.BENEFICIARIES}_*"))
+        tables = [
+            self.read(name).withColumn("file_year", F.lit(year))
+            for year in years
+            if (name := layout.beneficiary_file(year)) in listed and self.has(name)
+        ]
         if self.has(layout.BENEFICIARIES):
-            return self.read(layout.BENEFICIARIES).where(f"file_year BETWEEN {years[0]} AND {years[-1]}")
-        present = [year for year in years if self.has(layout.beneficiary_file(year))]
-        if not present:
+            stacked = self.read(layout.BENEFICIARIES).withColumn("file_year", F.expr("try_cast(file_year AS INT)"))
+            tables.append(stacked.where(f"file_year BETWEEN {years[0]} AND {years[-1]}"))
+        if not tables:
             raise FileNotFoundError(f"Found no beneficiary file for {years[0]} to {years[-1]} in {self.path}")
-        return stack(self.read(layout.beneficiary_file(y)).withColumn("file_year", F.lit(y)) for y in present)
+        return stack(tables)
 
     def delivered_lines(self) -> DataFrame:
         """The still unparsed text lines of further deliveries."""

@@ -53,7 +53,7 @@ def start_drug_scoring(
     model = Forest.load(spark, spark.read.text(record).first().value if resuming else model_dir)
     scored = apply_model(clean_drug_events(feed.read(spark, DRUG_EVENT_COLUMNS)), model)
     if not resuming:
-        spark.sql("SELECT ? AS value", [model_dir]).write.mode("overwrite").text(record)
+        spark.sql("SELECT ? AS value", [model_dir]).write.options(**files.WITH_MARKER).mode("overwrite").text(record)
     return start(scored.writeStream.format("parquet").option("path", f"{out_dir}/events"), out_dir, interval)
 
 

@@ -100,8 +100,10 @@ def test_the_batch_asks_once_per_claim_and_does_not_replace_a_failure(spark, tmp
     )
     drafter = Drafter(recording_writer(calls, failing=("B",)), model_name="test-model", temperature=0.5)
 
-    written = run_appeal_batch(spark, str(scored), str(tmp_path / "out"), limit=3, drafter=drafter).written
+    result = run_appeal_batch(spark, str(scored), str(tmp_path / "out"), limit=3, drafter=drafter)
 
+    written = result.written
+    assert list(result.failed) == ["the appeal for B"]
     assert sorted(calls.read_text().split()) == ["B", "C", "a/1"]
     assert_same_rows(
         written["appeals"].read(spark).select("claim_id", "documentation"),

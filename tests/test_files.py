@@ -6,12 +6,13 @@ from itertools import groupby
 from types import SimpleNamespace
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from claimforge import workspace
 from claimforge.jobs.deliveries import REJECTED_LINES, run_delivery_import
 from claimforge.jobs.scoring import read_scored_file
-from claimforge.layout import SNF
+from claimforge.layout import DME, HHA, SNF
 from claimforge.operators.deliveries import duplicate_uploads, parse_claim_files
 from claimforge.plans import ingest
 from claimforge.session import session_config
@@ -24,8 +25,9 @@ from tests.tables import ODD_TEXTS, delivered
 
 def write_deliveries(folder, files) -> str:
     for (delivery, name), lines in files.items():
-        (folder / str(delivery)).mkdir(parents=True, exist_ok=True)
-        (folder / str(delivery) / name).write_text("".join(f"{text}\n" for text in lines), encoding="utf-8")
+        path = folder / str(delivery) / name
+        path.parent.mkdir(parents=True, exist_ok=True)
+        path.write_text("".join(f"{text}\n" for text in lines), encoding="utf-8")
     return str(folder)
 
 
@@ -85,7 +87,7 @@ def test_delivered_files_are_read_in_order_when_split_between_tasks(spark, tmp_p
 
 def test_skipped_deliveries_are_not_opened(spark, tmp_path):
     folder = write_deliveries(tmp_path, {("old", "broken.csv.gz"): ["not gzip"], ("new", "snf.csv"): ["CLM_ID"]})
-    assert_same_rows(read_delivery_folder(spark, folder, skip=["old"]).select("line_text"), [("CLM_ID",)])
+    assert_same_rows(read_delivery_folder(spark, folder, skip=["old/broken.csv.gz"]).select("line_text"), [("CLM_ID",)])
 
 
 def test_only_the_same_lines_in_the_same_order_are_a_copy(spark):
@@ -104,8 +106,7 @@ def test_importing_a_delivery_again_doubles_no_rows(spark, tmp_path):
     inbox, raw_dir = tmp_path / "inbox", str(tmp_path / "raw")
 
     report = run_delivery_import(spark, write_deliveries(inbox, first), raw_dir)
-    assert run_delivery_import(spark, write_deliveries(inbox, second), raw_dir).count() == 1
-    assert run_delivery_import(spark, str(inbox), raw_dir).isEmpty()
+    assert run_delivery_import(spark, write_deliveries(inbox, second), raw_dir).count() == 3
     assert run_delivery_import(spark, str(inbox), raw_dir, again=True).count() == 4
 
     assert_same_rows(
@@ -127,6 +128,36 @@ def test_importing_a_delivery_again_doubles_no_rows(spark, tmp_path):
     assert_same_rows(rejected.select("file_name", "line_text"), [("snf.csv", "C3|P3|run together")])
 
 
+def test_corrected_files_replace_what_they_had_loaded(spark, tmp_path):
+    inbox, raw = tmp_path / "inbox", RawFolder(spark, str(tmp_path / "raw"))
+
+    def deliver(files: dict, again: bool = False) -> dict:
+        folder = write_deliveries(inbox, {("week: 1", name): lines for name, lines in files.items()})
+        return dict(run_delivery_import(spark, folder, raw.path, again).select("file_name", "status").collect())
+
+    first = {"snf.csv": ["CLM_ID", "C1", "C2|"], "hha.csv": ["ID", "C3"], "dme.csv": ["CLM_ID"], "old/snf.csv": ["x"]}
+    assert deliver(first) == {"snf.csv": "loaded", "hha.csv": "invalid", "dme.csv": "loaded", "old/snf.csv": "ignored"}
+    assert raw.read("dme").columns == ["clm_id"] and raw.read("dme").isEmpty()
+
+    assert deliver({"hha.csv": ["CLM_ID", "C3"]}) == {"hha.csv": "loaded", "old/snf.csv": "ignored"}
+    deliver({"snf.csv": ["CLM_ID"], "dme.csv": ["CLM_ID", "C4"]}, again=True)
+
+    assert_same_rows(raw.claim_lines(SNF, HHA, DME).select("clm_id"), [("C3",), ("C4",)])
+    assert spark.read.parquet(f"{raw.path}/{REJECTED_LINES}").isEmpty()
+
+
+def test_one_form_of_an_input_never_hides_another(spark, tmp_path):
+    pq.write_table(pa.table({"bene_id": ["stacked"], "file_year": ["2020"]}), tmp_path / "raw_beneficiary.parquet")
+    pq.write_table(pa.table({"clm_id": ["C1"]}), tmp_path / "raw_snf.parquet")
+    (tmp_path / "beneficiary_2021.csv").write_text("BENE_ID\nyearly\n")
+    (tmp_path / "snf.csv").write_text("CLM_ID\nC2\n")
+    raw = RawFolder(spark, str(tmp_path))
+
+    assert_same_rows(raw.beneficiaries(), [("stacked", 2020), ("yearly", 2021)])
+    with pytest.raises(ValueError, match="Found both"):
+        raw.read("snf")
+
+
 def session_without_checkpoints(master: str, settings: dict):
     """A stand-in for a session, as a real one cannot forget its checkpoint folder."""
     folders = [None]

@@ -8,6 +8,7 @@ from claimforge import cli
 from claimforge.anomaly.forest import ForestOptions
 from claimforge.jobs import charts, cleaning, dashboards, end_to_end, reports, scoring, staging
 from claimforge.jobs.exports import JobError
+from claimforge.jobs.merging import ClaimStore
 from claimforge.plans import anomalies, claims, clinical, exports, financial, ingest, quality, revenue
 from claimforge.sources.raw import RawFolder
 from claimforge.sources.staged import NotStagedError, StagedTables
@@ -200,3 +201,17 @@ def test_the_command_line_writes_results_and_reports_failure(spark, staged_dir,
     assert cli.main(["sql", staged_dir, statement, "--out", by_sql]) == 0
     assert text_of(by_name) == text_of(by_sql)
     assert cli.main(["clinical", str(tmp_path / "not-staged"), str(tmp_path / "out")]) == 1
+
+
+def test_each_setting_of_a_delivery_is_merged_once(spark, tmp_path):
+    claims_file, store_dir = tmp_path / "lines.csv", str(tmp_path / "store")
+    claims_file.write_text(SNF_FILE)
+    for setting in ("snf", "carrier", "snf"):
+        assert cli.main(["merge", str(claims_file), "week-1", store_dir, "--setting", setting]) == 0
+    stored = ClaimStore(spark, store_dir).table.read().where("clm_id = 'C1'")
+    assert_same_rows(stored.select("claim_type", "line_item_count"), [("SNF", 2), ("Carrier", 2)])
+
+
+def test_no_drug_model_is_saved_without_rows_to_fit_it_on(spark, empty_dir, tmp_path):
+    assert cli.main(["drug-model", empty_dir, str(tmp_path / "model")]) == 1
+    assert not (tmp_path / "model").exists()
