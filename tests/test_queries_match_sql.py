@@ -46,6 +46,7 @@ SQL = {
     claims.institutional_claims: claims_sql.INSTITUTIONAL_CLAIMS,
     claims.rejected_claim_lines: claims_sql.REJECTED_LINES,
     claims.staging_job: claims_sql.STAGING_CHECKS,
+    claims.staged_view_counts: claims_sql.STAGED_VIEW_COUNTS,
     claims.beneficiary_snapshots: inputs_sql.SNAPSHOTS,
     claims.latest_beneficiary: claims_sql.LATEST_PATIENTS,
     claims.cost_ledger: inputs_sql.LEDGER,
@@ -125,7 +126,8 @@ ABSOLUTE_TOLERANCE = {
 @pytest.mark.parametrize("query", SQL, ids=lambda query: query.__name__)
 def test_query_matches_sql(spark, query, sample_dir, messy_dir, empty_dir, subtests):
     def check(raw_dir: str) -> None:
-        assert_matches_sql(query(spark, raw_dir), SQL[query], raw_dir, ABSOLUTE_TOLERANCE.get(query, 0.0))
+        result = query(spark.newSession(), raw_dir)
+        assert_matches_sql(result, SQL[query], raw_dir, ABSOLUTE_TOLERANCE.get(query, 0.0))
 
     folders = {"sample": sample_dir, "messy": messy_dir, "empty": empty_dir}
     outcomes = run_concurrently(spark, {name: partial(check, raw_dir) for name, raw_dir in folders.items()})
