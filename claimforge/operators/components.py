@@ -3,7 +3,7 @@
 Each pass labels every node with the lowest-priority node that it is seen to reach, merges nodes of equal
 label and drops the edges inside them. Priorities are hashes drawn anew for each pass, so even a long chain
 shrinks by a constant factor per pass (Bögeholz, Brand and Todor, "In-database connected component
-analysis", ICDE 2020). Following all edges of an Arrow batch, not just one, usually leaves two or three passes.
+analysis", ICDE 2020). Following all edges that a task holds, not just one, leaves few passes.
 """
 
 from itertools import count
@@ -13,24 +13,26 @@ from pyspark.sql import functions as F
 
 from claimforge.functions.columns import named
 from claimforge.operators.joins import join_lookup
-from claimforge.tasks.graphs import label_batches
+from claimforge.tasks.graphs import EDGES_AT_ONCE, label_batches
 from claimforge.workspace import materialize, materialize_counted
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
-    """``node`` and ``component`` for every end of the edges ``(a, b)``, which hold non-null text.
+def connected_components(edges: DataFrame, edges_per_task: int = EDGES_AT_ONCE) -> DataFrame:
+    """``node`` and ``component`` for every end of the edges ``(a, b)``, which hold non-null text or numbers.
 
     Two nodes have the same component exactly when a chain of edges connects them; the value itself is
-    one of the component's nodes. Reads ``edges`` twice.
+    one of the component's nodes. As the graph shrinks, partitions are merged up to ``edges_per_task``.
     """
+    edges, edge_count = materialize_counted(edges)
     members = None
     for seed in count():
-        labels, label_count = materialize_counted(_labels(edges, seed))
+        packed = edges.coalesce(edge_count // edges_per_task + 1)
+        labels, label_count = materialize_counted(_labels(packed, seed))
         if members is None:
             members = labels.selectExpr("node", "label AS component")
         else:
             members = materialize(_relabel(members, "component", labels, label_count))
-        contracted = _relabel(_relabel(edges, "a", labels, label_count), "b", labels, label_count)
+        contracted = _relabel(_relabel(packed, "a", labels, label_count), "b", labels, label_count)
         edges, edge_count = materialize_counted(undirected(contracted, "a", "b"))
         if edge_count == 0:
             return members
@@ -44,8 +46,9 @@ def undirected(pairs: DataFrame, one_end: str, other_end: str) -> DataFrame:
 
 
 def _labels(edges: DataFrame, seed: int) -> DataFrame:
+    node_type = edges.schema["a"].dataType.simpleString()
     ranked = edges.select("a", "b", *named(a_rank=f"xxhash64({seed}, a)", b_rank=f"xxhash64({seed}, b)"))
-    seen = ranked.sortWithinPartitions("a").mapInArrow(label_batches, "node STRING, rank BIGINT, label STRING")
+    seen = ranked.mapInArrow(label_batches, f"node {node_type}, rank BIGINT, label {node_type}")
     return seen.groupBy("node").agg(*named(label="min(struct(rank, label)).label"))
 
 

@@ -13,6 +13,7 @@ DEFAULT_BROADCAST_ROWS = 500_000
 
 HOT_KEYS = 1_000
 SALTS = 512
+ROWS_PER_SALT = 16
 
 
 def fits_broadcast(spark: SparkSession, row_count: int) -> bool:
@@ -28,24 +29,37 @@ def broadcast_if_small(table: DataFrame, row_count: int) -> DataFrame:
 def join_lookup(
     rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "left", lookup_size: int | None = None
 ) -> DataFrame:
-    """Join ``rows`` to a narrow ``lookup`` with one row per key; ``how`` is ``left`` or ``inner``.
+    """Join ``rows`` to a ``lookup`` with one row per key; ``how`` is ``left`` or ``inner``.
 
-    The lookup is stored and counted first, unless the caller has done so and passes ``lookup_size``.
-    A small one is broadcast. Otherwise ``rows`` is read a second time to find its heaviest keys, which are
-    salted; every remaining key holds less than a thousandth of the rows.
+    The lookup is stored and counted first, unless the caller has done so and passes ``lookup_size``, in which
+    a wide row should count as several. A small one is broadcast, a large one goes through :func:`salted_join`.
     """
     if lookup_size is None:
         lookup, lookup_size = materialize_counted(lookup)
     if fits_broadcast(rows.sparkSession, lookup_size):
         return rows.join(F.broadcast(lookup), list(on), how)
-    return _salted_join(rows, lookup, list(on), how)
+    return salted_join(rows, lookup, on, how)
 
 
-def _salted_join(rows: DataFrame, lookup: DataFrame, on: list[str], how: str) -> DataFrame:
-    heaviest = rows.groupBy(on).count().orderBy(largest_first("count", *on)).limit(HOT_KEYS)
-    salts = F.broadcast(materialize(heaviest.selectExpr(*on, f"least(count, {SALTS}) AS _salts")))
+def salted_join(
+    rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner", size: str | None = None
+) -> DataFrame:
+    """Join ``rows`` to a ``lookup`` with one row per key, spreading the heaviest keys over many tasks.
+
+    Every key that is not spread holds less than a thousandth of the rows. Rows with a null key match nothing
+    and are spread too.
+
+    Args:
+        size: A column of ``lookup`` that already counts each key's rows. Without it ``rows`` is read twice.
+    """
+    on = list(on)
+    sizes = lookup.selectExpr(*on, f"{size} AS count") if size else rows.groupBy(on).count()
+    heaviest = sizes.where(f"count > {ROWS_PER_SALT}").orderBy(largest_first("count", *on)).limit(HOT_KEYS)
+    salts = heaviest.selectExpr(*on, f"least(ceil(count / {ROWS_PER_SALT}), {SALTS}) AS _salts")
+    salts = F.broadcast(materialize(salts))
+    keyless = " OR ".join(f"{column} IS NULL" for column in on)
     # The salt is a hash of the row, not a random number, so a retried task sends each row the same way.
-    salt = F.expr("pmod(xxhash64(*), coalesce(_salts, 1))")
+    salt = F.expr(f"pmod(xxhash64(*), IF({keyless}, {SALTS}, coalesce(_salts, 1)))")
     every_salt = F.expr("explode(sequence(0L, coalesce(_salts, 1) - 1))")
     spread = rows.join(salts, on, "left").withColumn("_salt", salt).drop("_salts")
     copied = lookup.join(salts, on, "left").withColumn("_salt", every_salt).drop("_salts")

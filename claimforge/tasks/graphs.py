@@ -1,33 +1,51 @@
-"""Connectivity inside one batch of edges."""
+"""Connectivity inside one bounded set of edges."""
 
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 
-Node = tuple[int, str]
+EDGES_AT_ONCE = 250_000
+
+
+def lowest_connected(node_count: int, one_end: np.ndarray, other_end: np.ndarray) -> np.ndarray:
+    """For the nodes 0 to ``node_count`` - 1, the lowest node that a chain of the given edges reaches.
+
+    All roots hook onto their lowest neighbouring root at once, and pointer jumping flattens the trees again.
+    """
+    labels = np.arange(node_count)
+    while len(one_end):
+        np.minimum.at(labels, np.maximum(one_end, other_end), np.minimum(one_end, other_end))
+        while not np.array_equal(jumped := labels[labels], labels):
+            labels = jumped
+        one_end, other_end = labels[one_end], labels[other_end]
+        apart = one_end != other_end
+        one_end, other_end = one_end[apart], other_end[apart]
+    return labels
 
 
 def label_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For each batch of ranked edges, label its nodes with the lowest-ranked node that the batch connects."""
+    """Label the nodes of ranked edges with the lowest-ranked node that up to ``EDGES_AT_ONCE`` edges connect."""
+    held, held_edges = [], 0
     for batch in batches:
-        edges = batch.to_pydict()
-        parents: dict[Node, Node] = {}
-        for one, other in zip(zip(edges["a_rank"], edges["a"]), zip(edges["b_rank"], edges["b"])):
-            lower, higher = sorted((_root(parents, one), _root(parents, other)))
-            parents[higher] = lower
-        roots = [_root(parents, node) for node in parents]
-        yield pa.record_batch(
-            {
-                "node": pa.array([name for _, name in parents], pa.string()),
-                "rank": pa.array([rank for rank, _ in roots], pa.int64()),
-                "label": pa.array([name for _, name in roots], pa.string()),
-            }
-        )
-
-
-def _root(parents: dict[Node, Node], node: Node) -> Node:
-    while (parent := parents.setdefault(node, node)) != node:
-        grandparent = parents[parent]
-        parents[node] = grandparent
-        node = grandparent
-    return node
+        held.append(batch)
+        held_edges += len(batch)
+        if held_edges >= EDGES_AT_ONCE:
+            yield _label(pa.concat_batches(held))
+            held, held_edges = [], 0
+    if held_edges:
+        yield _label(pa.concat_batches(held))
+
+
+def _label(edges: pa.RecordBatch) -> pa.RecordBatch:
+    ranks = np.concatenate([edges["a_rank"], edges["b_rank"]])
+    by_rank = np.argsort(ranks, kind="stable")
+    # A dictionary numbers its values in order of appearance, which here is the order of rank.
+    nodes = pa.concat_arrays([edges["a"], edges["b"]]).take(by_rank).dictionary_encode()
+    numbers, node_ranks = np.empty_like(by_rank), np.empty(len(nodes.dictionary), np.int64)
+    numbers[by_rank] = nodes.indices
+    node_ranks[numbers] = ranks
+    labels = lowest_connected(len(node_ranks), *numbers.reshape(2, -1))
+    return pa.record_batch(
+        {"node": nodes.dictionary, "rank": node_ranks[labels], "label": nodes.dictionary.take(labels)}
+    )

@@ -9,7 +9,10 @@ import uuid
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from claimforge.session import session_config
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 _choosing_folder = threading.Lock()
 
@@ -53,6 +56,17 @@ def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
     return stored, size.get["rows"]
 
 
+def materialize_table(rows: DataFrame) -> DataFrame:
+    """Store ``rows`` as Parquet, for results that are large or whose readers need only some columns.
+
+    The shuffle files that led to them are released at once, so a chain of steps needs the disk of its largest.
+    """
+    spark, folder = rows.sparkSession, scratch_folder(rows.sparkSession, "table")
+    with session_config(spark, RELEASE_SHUFFLES):
+        rows.write.parquet(folder)
+    return spark.read.schema(rows.schema).parquet(folder)
+
+
 def materialize_partitioned(rows: DataFrame, column: str) -> DataFrame:
     """Store ``rows`` so that those with one value of ``column`` can be read without scanning the others."""
     folder = scratch_folder(rows.sparkSession, f"by-{column}")
