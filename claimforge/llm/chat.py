@@ -5,11 +5,13 @@ A message is ``<turn>ROLE<text>TEXT</turn>`` and a line break. Adjacent turns of
 that already has backslashes there gets one more. So no content can forge a turn, and the turns can be read back.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from claimforge.llm.rows import given
+
 OPEN, BODY, PART, CLOSE = "<turn>", "<text>", "<part>", "</turn>\n"
 CONTROL_NAMES = "(?:turn|text|part|/turn)>"
 
@@ -97,7 +99,7 @@ def read_turns(formatted: Column) -> Column:
     """The ``role`` and ``text`` of each turn of a formatted conversation, as they were before merging."""
 
     def turns_of(message: Column) -> Column:
-        return _given(
+        return given(
             F.split(message, f"{BODY}|{PART}"),
             lambda fields: F.transform(
                 F.slice(fields, 2, F.size(fields)),
@@ -110,7 +112,7 @@ def read_turns(formatted: Column) -> Column:
 
 def read_loss_texts(formatted: Column, loss_spans: Column) -> Column:
     """The unescaped texts under the loss mask, in order."""
-    return _given(
+    return given(
         formatted.cast("binary"),
         lambda data: F.transform(
             loss_spans, lambda span: unescape(data.substr(span.start + 1, span.end - span.start).cast("string"))
@@ -118,11 +120,6 @@ def read_loss_texts(formatted: Column, loss_spans: Column) -> Column:
     )
 
 
-def _given(value: Column, use: Callable[[Column], Column]) -> Column:
-    """``use(value)`` with ``value`` computed once, even where ``use`` refers to it for each element of an array."""
-    return F.transform(F.array(value), use)[0]
-
-
 def audit_conversations(formatted: DataFrame) -> DataFrame:
     """Read formatted conversations back, and return counts and digests to hold against their source."""
     turns = F.transform("turns", lambda turn: F.concat(turn.role, F.lit("\n"), turn.text, F.lit("\n")))

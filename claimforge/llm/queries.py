@@ -9,8 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimforge.llm import bpe
+from claimforge.llm.embedding_dedup import embedding_components
+from claimforge.llm.jaccard_join import jaccard_classes
 from claimforge.llm.language import fit_language_model, identify_language
 from claimforge.llm.mixing import mix_sources, source_sizes, tempered_weights
+from claimforge.llm.neighbours import nearest_neighbours
+from claimforge.llm.repeats import remove_repeats
 from claimforge.llm.sharding import shuffle_into_shards, write_shards
 from claimforge.llm.token_counts import token_count
 from claimforge.workspace import scratch_folder
@@ -19,6 +23,7 @@ COUNTING_TOKENIZER = "piece_bpe_32k.model"
 BPE_RANKS = "byte_bpe_multi_50k.tiktoken"
 CONTEXT_TOKENS = 4_096
 SHARDS = 8
+QUERY_STRIDE = 20
 
 TEXT_BYTES = "bigint(coalesce(octet_length(text), 0))"
 
@@ -62,6 +67,33 @@ def language_predictions(spark: SparkSession, sf_dir: str) -> DataFrame:
     return labelled.selectExpr("doc_id", "held_out", "found.lang AS lang_pred", "found.score", "found.spans")
 
 
+def near_copy_classes(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's class of near copies and its number of links, at a similarity of 0.8 on five-word shingles."""
+    return jaccard_classes(read_table(spark, sf_dir, "documents"))
+
+
+def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How much of each document lies in passages of 400 bytes that occur again, and a digest of the rest."""
+    return remove_repeats(read_table(spark, sf_dir, "documents").select("doc_id", "text")).selectExpr(
+        "doc_id",
+        f"{TEXT_BYTES} AS n_bytes",
+        f"{TEXT_BYTES} - octet_length(kept_bytes) AS n_removed",
+        "bigint(size(removed_spans)) AS n_spans",
+        "sha2(kept_bytes, 256) AS kept_sha256",
+    )
+
+
+def embedding_neighbours(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """For every twentieth embedding, the twenty others with the largest inner product."""
+    embeddings = read_table(spark, sf_dir, "embeddings")
+    return nearest_neighbours(embeddings, embeddings.where(f"vec_id % {QUERY_STRIDE} = 0"))
+
+
+def embedding_near_copies(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each embedding's links at a cosine of 0.9 and its connected component."""
+    return embedding_components(read_table(spark, sf_dir, "embeddings"))
+
+
 def source_mixture(spark: SparkSession, sf_dir: str) -> DataFrame:
     """A training order as long as the corpus, with each source weighted by the square root of its size."""
     docs = read_table(spark, sf_dir, "documents").select("doc_id", "source")

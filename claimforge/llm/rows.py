@@ -1,4 +1,6 @@
-"""Carrying a caller's rows through an operator, whatever their columns are called."""
+"""Expressions that carry a caller's rows through an operator, whatever their columns are called."""
+
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,3 +23,8 @@ def document_key(id_column: str, text: str) -> Column:
     """16 bytes as ``key`` that tell documents apart even if ids are null or reused; only repeated rows share them."""
     identity = F.to_json(F.struct(F.col(id_column).alias("id"), F.xxhash64(text).alias("text")))
     return F.unhex(F.md5(identity)).alias("key")
+
+
+def given(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` computed once, even where ``use`` refers to it for each element of an array."""
+    return F.transform(F.array(value), use)[0]
