@@ -87,15 +87,17 @@ def _repeated_ranges(pieces: DataFrame, window: int, anchor_bytes: int) -> DataF
 def _variants(pieces: DataFrame, window: int, choices: int, crowd: int) -> DataFrame:
     """The distinct segments of the anchors that have several, with their ``copies`` and ``places``.
 
-    ``size`` counts all segments of the anchor. A segment with more copies than ``crowd`` has several rows.
+    ``size`` counts all segments of the anchor, and twice those that may match themselves. A segment with more
+    copies than ``crowd`` has several rows.
     """
 
     def cut(batches):
         return cut_segments(batches, window, choices)
 
-    schema = "key binary, base long, start long, length long, anchor long, digest binary"
+    schema = "key binary, base long, start long, length long, anchor long, digest binary, is_periodic boolean"
     segments = materialize_table(pieces.mapInArrow(cut, schema))
-    anchors = materialize_table(segments.groupBy("anchor").agg(F.count("*").alias("size")).where("size > 1"))
+    sizes = segments.groupBy("anchor").agg(*named(size="sum(IF(is_periodic, 2, 1))"))
+    anchors = materialize_table(sizes.where("size > 1"))
     part = F.expr(f"pmod(xxhash64(key, base + start), ceil(size / {crowd})) AS part")
     return materialize_table(
         salted_join(segments, anchors, ["anchor"], size="size")

@@ -26,22 +26,26 @@ def cut_segments(pieces: Iterable[pa.RecordBatch], window: int, choices: int) ->
     """The segments of the pieces ``(key, base, data)``, with their ``start``, ``length``, ``anchor`` and ``digest``.
 
     Every window of a piece belongs to exactly one segment. It chooses its anchor among ``choices`` substrings.
+    A segment that may hold two equal windows of its own is marked ``is_periodic``.
     """
     for batch in pieces:
-        data, offsets = joined_bytes(batch["data"])
-        found, digests = [], []
-        for row in np.flatnonzero(np.diff(offsets) >= window).tolist():
-            piece = data[offsets[row] : offsets[row + 1]]
+        found, digests, periodic = [], [], []
+        for row, value in enumerate(batch["data"]):
+            piece = value.as_py()
             for first in range(0, len(piece) - window + 1, WINDOWS_AT_ONCE):
-                anchors = _anchors(piece[first : first + WINDOWS_AT_ONCE + window - 1], window, choices)
+                part = piece[first : first + WINDOWS_AT_ONCE + window - 1]
+                anchors = _anchors(np.frombuffer(part, np.uint8), window, choices)
                 bounds = _bounded_runs(anchors)
-                starts, ends = first + bounds[:-1], first + bounds[1:] + window - 1
-                found.append((np.full(len(starts), row), starts, ends - starts, anchors[bounds[:-1]]))
-                digests += [xxhash.xxh3_128_digest(piece[a:b]) for a, b in zip(starts.tolist(), ends.tolist())]
+                starts, ends = bounds[:-1], bounds[1:] + window - 1
+                found.append((np.full(len(starts), row), first + starts, ends - starts, anchors[starts]))
+                for start, end in zip(starts.tolist(), ends.tolist()):
+                    segment, in_every_window = part[start:end], part[end - window : start + window]
+                    digests.append(xxhash.xxh3_128_digest(segment))
+                    periodic.append(segment.find(in_every_window) != segment.rfind(in_every_window))
         if found:
             rows, *columns = map(np.concatenate, zip(*found))
-            columns = [batch["key"].take(rows), batch["base"].take(rows), *columns, pa.array(digests)]
-            yield pa.record_batch(columns, ["key", "base", "start", "length", "anchor", "digest"])
+            columns = [batch["key"].take(rows), batch["base"].take(rows), *columns, digests, periodic]
+            yield pa.record_batch(columns, ["key", "base", "start", "length", "anchor", "digest", "is_periodic"])
 
 
 def _anchors(data: np.ndarray, window: int, choices: int) -> np.ndarray:
