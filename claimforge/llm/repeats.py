@@ -45,6 +45,26 @@ def remove_repeats(
     Args:
         anchor_bytes: The most bytes of one anchor that go to one index. It does not change the result.
     """
+    marked = _marked(docs, min_bytes, id_column, text, anchor_bytes)
+    return unpack_row(marked, "removed_spans", "kept_bytes", "kept_text")
+
+
+def without_repeats(
+    docs: DataFrame, min_bytes: int = MIN_BYTES, *, id_column: str = "doc_id", text: str = "text", length: str = ""
+) -> DataFrame:
+    """The documents with the ``kept_text`` of :func:`remove_repeats` as their text, unless that leaves them blank.
+
+    Those without a repeat, null and empty ones included, stay as they are. For the others, the column that
+    ``length`` names gets the new number of characters.
+    """
+    row, is_cut = F.col("row").withField(text, F.col("kept_text")), F.size("removed_spans") > 0
+    if length:
+        row = row.withField(length, F.char_length("kept_text").cast(docs.schema[length].dataType))
+    marked = _marked(docs, min_bytes, id_column, text, ANCHOR_BYTES).where(~is_cut | F.col("kept_text").rlike(r"\S"))
+    return unpack_row(marked.withColumn("row", F.when(is_cut, row).otherwise(F.col("row"))))
+
+
+def _marked(docs: DataFrame, min_bytes: int, id_column: str, text: str, anchor_bytes: int) -> DataFrame:
     if not 2 <= min_bytes <= LONGEST_WINDOW or anchor_bytes > ANCHOR_BYTES:
         raise ValueError(f"min_bytes must be from 2 to {LONGEST_WINDOW}, and anchor_bytes at most {ANCHOR_BYTES}.")
     keyed = docs.select(whole_row(docs), document_key(id_column, text))
@@ -53,13 +73,12 @@ def remove_repeats(
     spans = _merged(_repeated_ranges(pieces, min_bytes, anchor_bytes))
     marked = keyed.join(spans, "key", "left").withColumn("removed_spans", F.coalesce("spans", F.array()))
     rests = marked.withColumn("rests", _between(data, F.col("removed_spans")))
-    kept = rests.withColumns(
+    return rests.withColumns(
         {
             "kept_bytes": F.array_join("rests", "").cast("binary"),
             "kept_text": F.array_join(F.transform("rests", _whole_characters), ""),
         }
     )
-    return unpack_row(kept, "removed_spans", "kept_bytes", "kept_text")
 
 
 def _repeated_ranges(pieces: DataFrame, window: int, anchor_bytes: int) -> DataFrame:
