@@ -13,11 +13,13 @@ from claimforge.llm.jaccard_join import drop_near_copies
 from claimforge.llm.language import fit_language_model, identify_language
 from claimforge.llm.mixing import levelled_weights, mix_sources, source_sizes
 from claimforge.llm.queries import BPE_RANKS, read_table, tokenizer_file
-from claimforge.llm.repeats import remove_repeats
+from claimforge.llm.repeats import without_repeats
 from claimforge.llm.rows import unpack_row, whole_row
 from claimforge.workspace import materialize_table
 
 MIN_LANGUAGE_SCORE = 0.5
+# A little over fifty short words.
+MIN_PASSAGE_BYTES = 256
 
 
 def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -43,12 +45,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
     Documents without such a passage, null and empty ones included, stay as they are.
     """
-    cut = remove_repeats(docs.select(whole_row(docs.withColumn("text", F.lit(""))), "doc_id", "text"))
-    is_cut = F.size("removed_spans") > 0
-    text = F.when(is_cut, F.col("kept_text")).otherwise(F.col("text"))
-    n_chars = F.when(is_cut, F.char_length("kept_text")).otherwise(F.col("row.n_chars"))
-    row = F.col("row").withField("text", text).withField("n_chars", n_chars)
-    return unpack_row(cut.where(~is_cut | F.col("kept_text").rlike(r"\S")).select(row.alias("row")))
+    return without_repeats(docs, MIN_PASSAGE_BYTES, length="n_chars")
 
 
 def level_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
