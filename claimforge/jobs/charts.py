@@ -13,7 +13,7 @@ from claimforge.operators.claims import REQUIRED_FIELDS, collapse_lines
 from claimforge.session import run_all
 from claimforge.sources import files
 from claimforge.sources.delimited import write_table
-from claimforge.sources.raw import read_raw
+from claimforge.sources.raw import open_raw
 from claimforge.workspace import materialize, materialize_counted
 
 
@@ -37,15 +37,18 @@ def run_chart_data(spark: SparkSession, claims_path: str, claim_type: str, out_d
     """Write one table per chart from a file of claim lines, counting each claim's money once.
 
     A chart is skipped and reported if the file lacks its columns or it has no data. A table that an earlier
-    run wrote for such a chart is emptied, so that it is not taken for current.
+    run wrote for such a chart is emptied, so that it is not taken for current. Lines with more fields than the
+    header are left out and reported too.
     """
-    raw = read_raw(spark, claims_path)
+    raw, overlong = open_raw(spark, claims_path)
     given = {column.lower() for column in raw.columns}
     charted = sorted({column for chart in CHARTS.values() for column in chart.columns})
     lines = with_claim_type(conform(raw, ["bene_id", "clm_id", *charted]), claim_type)
     required = [field for field in REQUIRED_FIELDS if field in given]
     claims = materialize(collapse_lines(lines, required).select("claim_type", *charted))
     exports = Exports()
+    if overlong_count := overlong.count():
+        exports.skip("overlong lines", f"{overlong_count} lines have more fields than the header")
 
     def export(name: str, chart: Chart) -> None:
         path = f"{out_dir}/{name}"

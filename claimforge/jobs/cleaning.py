@@ -1,7 +1,7 @@
 """Clean a folder of raw claim, drug, patient and scored files into a folder of clean files."""
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -21,6 +21,7 @@ from claimforge.sources.raw import RawFolder
 log = logging.getLogger(__name__)
 
 REPORT = "cleaning_report"
+OVERLONG_LINES = "overlong_lines"
 REPORT_SCHEMA = pa.schema(
     {
         "output_name": pa.string(),
@@ -30,6 +31,7 @@ REPORT_SCHEMA = pa.schema(
         "duplicate_rows": pa.int64(),
         "rows_out": pa.int64(),
         "payment_sum": pa.decimal128(28, 2),
+        "overlong_lines": pa.int64(),
     }
 )
 
@@ -40,6 +42,7 @@ CLAIM_OUTPUTS = {f"clean_{setting.name}": setting for setting in layout.ALL_SETT
 class _Input:
     read: Callable[[], DataFrame]
     rules: cleaning.CleaningRules
+    file_names: Sequence[str]
 
 
 def run_cleaning(
@@ -48,10 +51,15 @@ def run_cleaning(
     """Overwrite one ``clean_*`` output for each input in ``raw_dir``; an absent input is skipped and reported.
 
     The output ``cleaning_report`` accounts for every raw row and gives the sum of the written payments as a
-    control total. It is counted while the rows are written, so each input is read once.
+    control total. Lines of delimited files that have more fields than their header are no rows; the report counts
+    them, and the output ``overlong_lines`` holds them.
     """
     files.require(spark, raw_dir)
-    exports = Exports()
+    exports, raw_folder = Exports(), RawFolder(spark, raw_dir)
+    inputs = _inputs(raw_folder, scored_file)
+    overlong = raw_folder.overlong_lines(name for source in inputs.values() for name in source.file_names)
+    exports.written[OVERLONG_LINES] = write_table(overlong, f"{out_dir}/{OVERLONG_LINES}", file_format)
+    set_aside = dict(exports.written[OVERLONG_LINES].read(spark).groupBy("input_name").count().collect())
 
     def clean_file(name: str, source: _Input) -> dict | None:
         try:
@@ -61,11 +69,10 @@ def run_cleaning(
             return None
         cleaned, counts = _observed(raw, source.rules)
         exports.written[name] = write_table(cleaned, f"{out_dir}/{name}", file_format)
-        figures = counts.get
+        figures = counts.get | {"overlong_lines": sum(set_aside.get(file, 0) for file in source.file_names)}
         log.info("Wrote %s: %s", name, ", ".join(f"{figure} {value}" for figure, value in figures.items()))
         return {"output_name": name, **figures}
 
-    inputs = _inputs(RawFolder(spark, raw_dir), scored_file)
     figures = run_all(spark, {name: partial(clean_file, name, source) for name, source in inputs.items()})
     report = spark.createDataFrame(pa.Table.from_pylist(list(filter(None, figures.values())), REPORT_SCHEMA))
     exports.written[REPORT] = write_table(report.coalesce(1), f"{out_dir}/{REPORT}")
@@ -73,18 +80,16 @@ def run_cleaning(
 
 
 def _inputs(raw: RawFolder, scored_file: bool) -> dict[str, _Input]:
-    inputs = {
-        name: _Input(partial(raw.read, setting.name), cleaning.CLAIM_LINE_RULES)
-        for name, setting in CLAIM_OUTPUTS.items()
-    }
-    inputs["clean_pde"] = _Input(partial(raw.read, layout.DRUG_EVENTS), cleaning.DRUG_EVENT_RULES)
+    def single(name: str, rules: cleaning.CleaningRules) -> _Input:
+        return _Input(partial(raw.read, name), rules, [name])
+
+    inputs = {name: single(setting.name, cleaning.CLAIM_LINE_RULES) for name, setting in CLAIM_OUTPUTS.items()}
+    inputs["clean_pde"] = single(layout.DRUG_EVENTS, cleaning.DRUG_EVENT_RULES)
     inputs["clean_beneficiary_all_years"] = _Input(
-        lambda: cleaning.tag_ref_year(raw.beneficiaries()), cleaning.BENEFICIARY_RULES
+        lambda: cleaning.tag_ref_year(raw.beneficiaries()), cleaning.BENEFICIARY_RULES, layout.BENEFICIARY_INPUTS
     )
     if scored_file:
-        inputs["clean_flagged_claims"] = _Input(
-            partial(raw.read, layout.SCORED_CLAIMS), cleaning.SCORED_CLAIM_RULES
-        )
+        inputs["clean_flagged_claims"] = single(layout.SCORED_CLAIMS, cleaning.SCORED_CLAIM_RULES)
     return inputs
 
 

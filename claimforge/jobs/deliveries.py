@@ -5,19 +5,18 @@ from collections import defaultdict
 from dataclasses import replace
 from functools import partial
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimforge import layout
 from claimforge.functions.columns import named
-from claimforge.jobs.exports import JobError
-from claimforge.operators.deliveries import FILE_KEY, DeliveredFiles, files_named
+from claimforge.functions.frames import stack
+from claimforge.operators.deliveries import EXPECTED_FILES, FILE_KEY, DeliveredFiles, files_named, with_input_name
 from claimforge.operators.ordering import top_k_per_group
 from claimforge.session import run_all
 from claimforge.sources import files
 from claimforge.sources.deliveries import read_delivery_folder
 from claimforge.sources.partitions import empty_partition, replace_partitions
-from claimforge.sources.raw import DELIVERY_COLUMN, RawFolder
+from claimforge.sources.raw import CHECKSUM_COLUMN, DELIVERY_COLUMN, RawFolder
 from claimforge.workspace import materialize, materialize_partitioned
 
 log = logging.getLogger(__name__)
@@ -25,105 +24,78 @@ log = logging.getLogger(__name__)
 REJECTED_LINES = "rejected_lines"
 IMPORT_LOG = "import_log"
 
-# The files that a delivery may hold, without ".csv", and the id column that each must have.
-ID_COLUMNS = {
-    **{setting.name: "clm_id" for setting in layout.ALL_SETTINGS},
-    layout.DRUG_EVENTS: "pde_id",
-    **{layout.beneficiary_file(year): "bene_id" for year in layout.BENEFICIARY_YEARS},
-}
-
-# More header names than this, over all tables, mean that the deliveries are corrupt.
-MAX_COLUMNS = 20_000
-
 
 def run_delivery_import(spark: SparkSession, deliveries_dir: str, raw_dir: str, again: bool = False) -> DataFrame:
     """:func:`import_lines` for the files in ``deliveries_dir/<delivery>/``.
 
     Files that an earlier import loaded are not read, unless ``again`` is set. Invalid ones get a new chance.
     """
-    done = []
+    done = None
     if not again and files.is_finished(spark, f"{raw_dir}/{IMPORT_LOG}"):
-        # One name per file, which is less than Spark's own listing of the folder holds.
-        loaded = _latest_imports(spark, raw_dir).where("status = 'loaded'").select(FILE_KEY)
-        done = [f"{delivery}/{file_name}" for delivery, file_name in loaded.collect()]
-    return import_lines(read_delivery_folder(spark, deliveries_dir, skip=done), raw_dir)
+        done = _latest_imports(spark, raw_dir).where("status = 'loaded'")
+    return import_lines(read_delivery_folder(spark, deliveries_dir, done, EXPECTED_FILES), raw_dir)
 
 
 def import_lines(lines: DataFrame, raw_dir: str) -> DataFrame:
     """Load delivered lines into the raw tables of ``raw_dir``, and return one report row per file.
 
-    A file is ``ignored`` if its name is unexpected, ``invalid`` if its header lacks the id column, and
-    otherwise ``loaded``. Lines with more fields than their header go to the table ``rejected_lines``.
-    Every file has a partition of its own, which an import replaces, so importing it again, also after a stop,
-    doubles no rows. The report is appended to ``import_log`` last.
+    Lines with more fields than their header go to the table ``rejected_lines``. Every file has a partition of
+    its own. One that already holds the file's content is left alone, so importing again, also after a stop,
+    doubles no rows and shows no new file to the streams that read the table. A corrected file replaces its
+    partition. The report is appended to ``import_log`` last.
     """
     raw = RawFolder(lines.sparkSession, raw_dir)
-    delivered = DeliveredFiles.of(lines)
-    checked = _with_status(delivered.headers)
-    loaded = replace(delivered, headers=checked.where("status = 'loaded'"))
-
-    # One pass sorts the lines by destination, so that each table's write reads only its own.
-    destination = F.expr(f"IF(overlong, '{REJECTED_LINES}', substring_index(file_name, '.', 1))")
-    routed = materialize_partitioned(
-        loaded.data_lines().select(*lines.columns, destination.alias("destination")), "destination"
-    )
-
-    def lines_for(name: str) -> DataFrame:
-        return routed.where(F.col("destination") == name).drop("destination")
+    # The one copy of the lines is sorted by input, so that each table's write reads only its own.
+    delivered = DeliveredFiles.of(materialize_partitioned(with_input_name(lines), "input_name"))
+    report, loaded = materialize(delivered.report()), delivered.loaded()
+    layouts = _layouts(loaded)
+    changed = materialize(_not_yet_stored(raw, list(layouts), loaded.headers.join(report.drop("status"), FILE_KEY)))
 
     def write_raw_table(name: str, columns: list[str]) -> None:
-        own = replace(loaded, lines=lines_for(name), headers=files_named(loaded.headers, [name]))
-        replace_partitions(own.rows(columns).drop("file_name"), raw.table_path(name), [DELIVERY_COLUMN])
-
-    writes = {name: partial(write_raw_table, name, columns) for name, columns in _layouts(loaded).items()}
-    rejected_path = f"{raw_dir}/{REJECTED_LINES}"
-    writes[REJECTED_LINES] = partial(replace_partitions, lines_for(REJECTED_LINES), rejected_path, FILE_KEY)
+        own = replace(loaded.of_inputs(name), headers=files_named(changed, [name]))
+        reserved = (DELIVERY_COLUMN, CHECKSUM_COLUMN)
+        names = (f"{column}_" if column.rstrip("_") in reserved else column for column in columns)
+        rows = own.rows(columns, "checksum").toDF(*FILE_KEY, "checksum", *map(str, range(len(columns))))
+        replace_partitions(rows.drop("file_name").toDF(*reserved, *names), raw.table_path(name), [DELIVERY_COLUMN])
+
+    writes = {name: partial(write_raw_table, name, columns) for name, columns in layouts.items()}
+    rejected = loaded.data_lines().where("overlong").select(*lines.columns)
+    writes[REJECTED_LINES] = partial(replace_partitions, rejected, f"{raw_dir}/{REJECTED_LINES}", FILE_KEY)
     run_all(raw.spark, writes)
 
-    report = materialize(_report(checked, routed))
     if files.is_finished(raw.spark, f"{raw_dir}/{IMPORT_LOG}"):
         _empty_stale_partitions(raw, report)
     logged = report.withColumn("imported_at", F.current_timestamp())
     logged.write.options(**files.WITH_MARKER).parquet(f"{raw_dir}/{IMPORT_LOG}", "append")
     log.info("Checked %d files; see %s/%s", delivered.file_count, raw_dir, IMPORT_LOG)
-    return report
-
-
-def _with_status(headers: DataFrame) -> DataFrame:
-    cases = " ".join(f"WHEN '{name}.csv' THEN '{column}'" for name, column in ID_COLUMNS.items())
-    status = (
-        "CASE WHEN id_column IS NULL THEN 'ignored'"
-        " WHEN array_contains(names, id_column) THEN 'loaded' ELSE 'invalid' END"
-    )
-    return headers.selectExpr("*", f"CASE file_name {cases} END AS id_column").withColumn("status", F.expr(status))
+    return report.drop("checksum")
 
 
 def _layouts(loaded: DeliveredFiles) -> dict[str, list[str]]:
     """For each kind of file, every column that any of its headers names, at its most usual position."""
-    names = loaded.headers.selectExpr("file_name", "posexplode(names) AS (position, name)")
-    usable = names.where(~F.col("name").isin("", *FILE_KEY))
-    placed = usable.groupBy("file_name", "name").agg(F.mode("position", deterministic=True).alias("position"))
-    columns = placed.orderBy("position", "name").take(MAX_COLUMNS + 1)
-    if len(columns) > MAX_COLUMNS:
-        raise JobError(f"The delivered headers name more than {MAX_COLUMNS} different columns.")
+    names = loaded.headers.selectExpr("file_name", "posexplode(names) AS (position, name)").where("name <> ''")
+    placed = names.groupBy("file_name", "name").agg(F.mode("position", deterministic=True).alias("position"))
     layouts = defaultdict(list)
-    for column in columns:
+    for column in sorted(placed.collect(), key=lambda column: (column.position, column.name)):
         layouts[column.file_name.removesuffix(".csv")].append(column.name)
     return layouts
 
 
-def _report(checked: DataFrame, routed: DataFrame) -> DataFrame:
-    is_rejected = f"destination = '{REJECTED_LINES}'"
-    counts = routed.groupBy(FILE_KEY).agg(
-        *named(loaded=f"count_if(NOT {is_rejected})", rejected=f"count_if({is_rejected})")
-    )
-    return checked.join(counts, FILE_KEY, "left").selectExpr(
-        *FILE_KEY,
-        "status",
-        "IF(status = 'loaded', concat('raw_', substring_index(file_name, '.', 1)), NULL) AS target_table",
-        "coalesce(loaded, 0) AS loaded_rows",
-        "coalesce(rejected, 0) AS rejected_lines",
+def _not_yet_stored(raw: RawFolder, names: list[str], checked: DataFrame) -> DataFrame:
+    """The ``checked`` files whose partition lacks their rows. The tables are asked, as a stop can precede the log."""
+    existing = [name for name in names if files.exists(raw.spark, raw.table_path(name))]
+    if not existing:
+        return checked
+    reader = raw.spark.read.schema(f"{CHECKSUM_COLUMN} BIGINT, {DELIVERY_COLUMN} STRING")
+    tables = (reader.parquet(raw.table_path(name)).withColumn("file_name", F.lit(f"{name}.csv")) for name in existing)
+    deliveries = [str(file.delivery_id) for file in checked.select("delivery_id").distinct().collect()]
+    stored = (
+        stack(tables)
+        .where(F.col(DELIVERY_COLUMN).isin(deliveries))
+        .groupBy("file_name", *named(delivery_id=DELIVERY_COLUMN, checksum=CHECKSUM_COLUMN))
+        .agg(*named(loaded_rows="count(*)"))
     )
+    return checked.join(stored, stored.columns, "anti")
 
 
 def _latest_imports(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -132,13 +104,12 @@ def _latest_imports(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 def _empty_stale_partitions(raw: RawFolder, report: DataFrame) -> None:
     """A corrected file that no longer has any rows, or any rejected lines, has replaced none of its old ones."""
-    earlier = _latest_imports(raw.spark, raw.path)
-
-    def emptied(count: str) -> list[Row]:
-        had_some = earlier.where(f"{count} > 0")
-        return report.where(f"{count} = 0").join(had_some, FILE_KEY, "semi").select(FILE_KEY).collect()
-
-    for delivery, file_name in emptied("loaded_rows"):
-        empty_partition(raw.spark, raw.table_path(file_name.removesuffix(".csv")), {DELIVERY_COLUMN: delivery})
-    for file in emptied("rejected_lines"):
-        empty_partition(raw.spark, f"{raw.path}/{REJECTED_LINES}", file.asDict())
+    both = report.alias("now").join(_latest_imports(raw.spark, raw.path).alias("before"), FILE_KEY)
+    lost = (f"now.{count} = 0 AND before.{count} > 0 AS lost_{count}" for count in ("loaded_rows", "rejected_lines"))
+    stale = []
+    for file in both.selectExpr(*FILE_KEY, *lost).where("lost_loaded_rows OR lost_rejected_lines").collect():
+        if file.lost_loaded_rows:
+            stale.append((raw.table_path(file.file_name.removesuffix(".csv")), {DELIVERY_COLUMN: file.delivery_id}))
+        if file.lost_rejected_lines:
+            stale.append((f"{raw.path}/{REJECTED_LINES}", {column: file[column] for column in FILE_KEY}))
+    run_all(raw.spark, {str(where): partial(empty_partition, raw.spark, *where) for where in stale})

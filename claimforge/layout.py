@@ -109,6 +109,9 @@ def beneficiary_file(year: int) -> str:
     return f"{BENEFICIARIES}_{year}"
 
 
+BENEFICIARY_INPUTS = (BENEFICIARIES, *map(beneficiary_file, BENEFICIARY_YEARS))
+
+
 def text_schema(columns: tuple[str, ...]) -> str:
     """A DDL schema in which every column is text, as it is in a delimited file."""
     return ", ".join(f"{column} STRING" for column in columns)

@@ -6,20 +6,32 @@ are parsed wherever they lie, so the size of a single file does not matter.
 """
 
 from collections.abc import Iterable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimforge import layout
 from claimforge.functions.columns import literal, named, quoted
-from claimforge.functions.text import BYTE_ORDER_MARK, as_text
+from claimforge.functions.fields import bind_fields, has_text, header_names, is_overlong
 from claimforge.operators.cleaning import BENEFICIARY_RULES, clean
 from claimforge.operators.joins import join_lookup
 from claimforge.operators.ordering import with_running_totals
 from claimforge.workspace import materialize, materialize_counted
 
 FILE_KEY = ["delivery_id", "file_name"]
+FILE_YEAR = r"int(regexp_substr(file_name, r'\d+'))"
+
+# The files that a delivery may hold, and the id column that each must have.
+EXPECTED_FILES = {
+    **{f"{setting.name}.csv": "clm_id" for setting in layout.ALL_SETTINGS},
+    f"{layout.DRUG_EVENTS}.csv": "pde_id",
+    **{f"{layout.beneficiary_file(year)}.csv": "bene_id" for year in layout.BENEFICIARY_YEARS},
+}
+# A first line with more fields is no header, but a file that has lost its line breaks.
+WIDEST_HEADER = 2_000
+# A header with this many positions takes the room of one more row of a narrow lookup.
+POSITIONS_PER_ROW = 16
 
 CLAIM_FILE_COLUMNS = (
     "bene_id",
@@ -42,8 +54,9 @@ class DeliveredFiles:
     """Delivered lines together with their files' headers.
 
     Attributes:
-        headers: One stored row per file, with the ``header_no`` of its first line and the lower-case
-            column ``names`` on it.
+        headers: One stored row per file, with the ``header_no`` of its first line, the lower-case column ``names``
+            on it, and a ``status``: ``ignored`` if the file's name is unexpected, ``invalid`` if its header lacks
+            the id column or is none at all, and otherwise ``loaded``.
         file_count: At least the number of rows in ``headers``.
     """
 
@@ -54,36 +67,68 @@ class DeliveredFiles:
     @classmethod
     def of(cls, lines: DataFrame) -> "DeliveredFiles":
         """Find the header of every file in ``lines``."""
-        name = f"lower(trim(trim(LEADING '{BYTE_ORDER_MARK}' FROM name)))"
-        names = rf"transform(split(min_by(line_text, line_no), r'\|'), name -> {name})"
+        names = header_names("min_by(line_text, line_no)")
         headers = lines.groupBy(FILE_KEY).agg(*named(header_no="min(line_no)", names=names))
-        return cls(lines, *materialize_counted(headers))
+        cases = " ".join(f"WHEN '{name}' THEN '{column}'" for name, column in EXPECTED_FILES.items())
+        is_sound = f"array_contains(names, id_column) AND size(names) <= {WIDEST_HEADER}"
+        status = f"CASE WHEN id_column IS NULL THEN 'ignored' WHEN {is_sound} THEN 'loaded' ELSE 'invalid' END"
+        checked = headers.selectExpr("*", f"CASE file_name {cases} END AS id_column", f"{status} AS status")
+        return cls(lines, *materialize_counted(checked.drop("id_column")))
 
-    def data_lines(self, *from_header: Column) -> DataFrame:
-        """The non-blank lines below the headers; ``overlong`` ones have more fields than their header."""
-        shapes = self.headers.select(*FILE_KEY, "header_no", F.size("names").alias("width"), *from_header)
-        separators = "octet_length(line_text) - octet_length(replace(line_text, '|'))"
+    def loaded(self) -> "DeliveredFiles":
+        """Only the files with an expected name and a sound header."""
+        return replace(self, headers=self.headers.where("status = 'loaded'"))
+
+    def of_inputs(self, *names: str) -> "DeliveredFiles":
+        """Only the files of these inputs, where the lines went through :func:`with_input_name`."""
+        own_lines = self.lines.where(F.col("input_name").isin(*names))
+        return replace(self, lines=own_lines, headers=files_named(self.headers, names))
+
+    def data_lines(self, *from_header: str, positions: int = 0) -> DataFrame:
+        """The non-blank lines below the headers; ``overlong`` ones have more fields than their header.
+
+        ``from_header`` are expressions over the headers to add, which list so many ``positions`` in all.
+        """
+        shapes = self.headers.selectExpr(*FILE_KEY, "header_no", "size(names) AS width", *from_header)
         return (
-            join_lookup(self.lines, shapes, FILE_KEY, "inner", self.file_count)
-            .where("line_no > header_no AND trim(line_text) <> ''")
-            .withColumn("overlong", F.expr(f"{separators} >= width"))
+            join_lookup(self.lines, shapes, FILE_KEY, "inner", self.file_count * (1 + positions // POSITIONS_PER_ROW))
+            .where(f"line_no > header_no AND {has_text('line_text')}")
+            .withColumn("overlong", F.expr(is_overlong("line_text", "width")))
         )
 
-    def rows(self, columns: Sequence[str]) -> DataFrame:
-        """The file key and the text of ``columns`` for every data line that is not overlong.
+    def rows(self, columns: Sequence[str], *kept: str) -> DataFrame:
+        """The file key, the ``kept`` columns of lines or headers, and the text of ``columns`` for every sound line.
 
         Missing text, the tail of a short line and columns that a file lacks are null. Of equal names in a
         header the first counts.
         """
         positions = ", ".join(f"int(array_position(names, {literal(column)})) - 1" for column in columns)
-        return (
-            self.data_lines(F.expr(f"array({positions}) AS positions"))
-            .where("NOT overlong")
-            .selectExpr(*FILE_KEY, "positions", r"split(line_text, r'\|') AS fields")
-            .selectExpr(*FILE_KEY, *(f"get(fields, positions[{i}]) AS field_{i}" for i in range(len(columns))))
-            .selectExpr(*FILE_KEY, *(as_text(f"field_{i}") for i in range(len(columns))))
-            .toDF(*FILE_KEY, *columns)
+        from_header = (column for column in kept if column in self.headers.columns)
+        lines = self.data_lines(f"array({positions}) AS positions", *from_header, positions=len(columns))
+        bound = [f"positions[{number}]" for number in range(len(columns))]
+        return bind_fields(lines.where("NOT overlong"), [*FILE_KEY, *kept], bound).toDF(*FILE_KEY, *kept, *columns)
+
+    def report(self) -> DataFrame:
+        """Per file its status and target table, its sound and overlong lines, and a ``checksum`` of its content."""
+        content = "sum(CAST(xxhash64(header_hash, line_text) AS DECIMAL(20,0)))"
+        lines = self.loaded().data_lines("xxhash64(names) AS header_hash")
+        counts = lines.groupBy(FILE_KEY).agg(
+            *named(loaded="count_if(NOT overlong)", rejected="count_if(overlong)", checksum=f"xxhash64({content})")
         )
+        return self.headers.join(counts, FILE_KEY, "left").selectExpr(
+            *FILE_KEY,
+            "status",
+            "IF(status = 'loaded', concat('raw_', substring_index(file_name, '.', 1)), NULL) AS target_table",
+            "coalesce(loaded, 0) AS loaded_rows",
+            "coalesce(rejected, 0) AS rejected_lines",
+            "checksum",
+        )
+
+
+def with_input_name(lines: DataFrame) -> DataFrame:
+    """Add ``input_name``: an expected file's name without ``.csv``, and one value for all other files."""
+    name = F.when(F.col("file_name").isin(*EXPECTED_FILES), F.substring_index("file_name", ".", 1))
+    return lines.withColumn("input_name", name.otherwise("other"))
 
 
 def files_named(lines: DataFrame, names: Iterable[str]) -> DataFrame:
@@ -104,9 +149,7 @@ def parse_beneficiary_files(
 ) -> DataFrame:
     """The distinct cleaned rows of each yearly patient file, with their delivery and ``ref_year``."""
     yearly_files = DeliveredFiles.of(files_named(lines, map(layout.beneficiary_file, years)))
-    rows = yearly_files.rows(columns).selectExpr(
-        "delivery_id", r"int(regexp_substr(file_name, r'\d+')) AS ref_year", *map(quoted, columns)
-    )
+    rows = yearly_files.rows(columns).selectExpr("delivery_id", f"{FILE_YEAR} AS ref_year", *map(quoted, columns))
     return clean(rows, BENEFICIARY_RULES)
 
 

@@ -1,11 +1,14 @@
 """Delimited text files with a header. Types are never inferred: ids keep their signs and leading zeros."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from claimforge.functions.columns import VARIABLE_START
+from claimforge.functions.fields import bind_fields, has_text, header_names, is_overlong
 from claimforge.functions.text import BYTE_ORDER_MARK
 from claimforge.sources import files
 
@@ -18,28 +21,76 @@ CSV_OPTIONS = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
-# Delivered pipe-delimited fields are never quoted, so a quote in free text must not swallow the next fields.
-DELIVERED_OPTIONS = {**CSV_OPTIONS, "sep": "|", "quote": "", "escape": ""}
 # An empty field is null under any null marker. One that is no valid text keeps a quoted "" from being null too.
 _READ_BACK_OPTIONS = {**CSV_OPTIONS, "multiLine": "true", "nullValue": "\uffffnull\uffff"}
+# With a separator that is no valid text, Spark yields whole lines but still checks and drops each file's header.
+WHOLE_LINE_OPTIONS = {**CSV_OPTIONS, "sep": "\uffff\uffff", "quote": "", "escape": ""}
+_ODD_RECORD = "_odd_record"
+
+
+class DelimitedFile(NamedTuple):
+    """A file's rows, and the ``line_text`` of the lines that are not among them as they have too many fields."""
+
+    rows: DataFrame
+    overlong: DataFrame
 
 
 def read_delimited(spark: SparkSession, path: str, separator: str = "|") -> DataFrame:
-    """Read a file, or a folder of part files, as text under normalised header names.
+    """The rows of :func:`open_delimited`."""
+    return open_delimited(spark, path, separator).rows
+
 
-    A single file is split at line breaks, so that many tasks read it however large it is. A folder that
-    Spark wrote is parallel through its parts, and there quoted values may also span lines. Parts whose
-    headers differ fail the read, as their fields would otherwise be bound by position.
+def open_delimited(spark: SparkSession, path: str, separator: str = "|") -> DelimitedFile:
+    """Read a file, or a folder of part files, as text under upper-case header names, of which the first counts.
+
+    The separator names the dialect. Pipe-delimited fields are never quoted, so many tasks can read one file.
+    Comma-delimited fields may be quoted and then span lines, so each such file is read by one task. Short lines
+    end in nulls. Parts whose headers differ fail the read, as their fields would otherwise be bound by position.
     """
     files.require(spark, path)
-    if files.is_finished(spark, path):
-        options = {**CSV_OPTIONS, "multiLine": "true"}
-    else:
-        options = DELIVERED_OPTIONS if separator == "|" else CSV_OPTIONS
-    table = spark.read.options(**options).csv(path, sep=separator, enforceSchema=files.is_file(spark, path))
-    if not table.columns:
+    if separator not in ("|", ","):
+        raise ValueError(f"separator must be '|' or ',', not {separator!r}")
+    rows, overlong = (_open_piped if separator == "|" else _open_quoted)(spark, path, files.is_file(spark, path))
+    return DelimitedFile(normalize_headers(rows), overlong)
+
+
+def line_schema(header: str) -> StructType:
+    """The schema under which ``WHOLE_LINE_OPTIONS`` reads files that start with ``header``."""
+    return StructType([StructField(header, StringType())])
+
+
+def split_lines(lines: DataFrame, names: Sequence[str]) -> DelimitedFile:
+    """A batch or a stream of pipe-delimited data lines, bound to the header's ``names``."""
+    lines, overlong = lines.toDF("line_text").where(has_text("line_text")), is_overlong("line_text", len(names))
+    rows = bind_fields(lines.where(f"NOT ({overlong})"), [], range(len(names)))
+    return DelimitedFile(rows.toDF(*names), lines.where(overlong))
+
+
+def _open_piped(spark: SparkSession, path: str, is_file: bool) -> DelimitedFile:
+    first = spark.read.text(path).where(has_text("value")).selectExpr("value", header_names("value")).first()
+    if first is None:
+        raise FileNotFoundError(f"{path} holds no header")
+    header, names = first
+    reader = spark.read.options(**WHOLE_LINE_OPTIONS, enforceSchema=is_file)
+    return split_lines(reader.csv(path, line_schema(header)), names)
+
+
+def _open_quoted(spark: SparkSession, path: str, is_file: bool) -> DelimitedFile:
+    options = {**CSV_OPTIONS, "multiLine": True, "enforceSchema": is_file}
+    first = spark.read.options(**options).csv(path, header=False).first()
+    if first is None:
         raise FileNotFoundError(f"{path} holds no header")
-    return normalize_headers(table)
+    names = [name or "" for name in first]
+    fields = [f"_{position}" for position in range(len(names))]
+    # Spark holds the headers of parts against the schema's names, and keeps the text of records of another width.
+    schema = StructType([StructField(name, StringType()) for name in (*(fields if is_file else names), _ODD_RECORD)])
+    records = spark.read.options(**options).csv(path, schema, columnNameOfCorruptRecord=_ODD_RECORD)
+    # It refuses to read nothing but that text, so the first field is read along with it.
+    records = records.toDF(*fields, "odd").selectExpr(*fields, "odd || left(ifnull(_0, ''), 0) AS line_text")
+    unquoted = r"""regexp_replace(line_text, r'(?<![^,\r\n])"(?:[^"]++|"")*+"', '')"""
+    overlong = f"(regexp_count({unquoted}, ',') >= {len(names)}) IS TRUE"
+    set_aside = records.where(overlong).selectExpr(r"trim(BOTH '\r\n' FROM line_text) AS line_text")
+    return DelimitedFile(records.where(f"NOT ({overlong})").select(*fields).toDF(*names), set_aside)
 
 
 def normalize_headers(table: DataFrame) -> DataFrame:

@@ -1,41 +1,48 @@
 """Landing a folder of deliveries as a table of unparsed text lines."""
 
-from collections.abc import Sequence
+from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from claimforge.functions.columns import literal
 from claimforge.sources import files
 from claimforge.workspace import materialize
 
 # The low bits of monotonically_increasing_id() number the rows of one task.
 _ROWS_PER_TASK = 1 << 33
+_LINE_NO = "DECIMAL(32,0)"
 
 
-def read_delivery_folder(spark: SparkSession, folder: str, skip: Sequence[str] = ()) -> DataFrame:
+def read_delivery_folder(
+    spark: SparkSession, folder: str, skip: DataFrame | None = None, expected: Collection[str] | None = None
+) -> DataFrame:
     """Every line of ``folder/<delivery_id>/<file_name>``, with a ``line_no`` that orders its file.
 
-    Files that ``skip`` names as ``<delivery_id>/<file_name>`` are not opened. The name of a file in a
-    subfolder of its delivery includes that subfolder.
+    The name of a file in a subfolder of its delivery includes that subfolder. Large files are read by many tasks,
+    so line numbers are not consecutive: each combines the offset of the file's split with the line's place in it.
+    Store the result before using it twice, since a second read could split the files differently.
 
-    Large files are read by many tasks, so line numbers are not consecutive: each combines the offset of
-    the file's split with the line's place in it. The result is stored, since a second read could split the
-    files differently.
+    Args:
+        skip: The ``delivery_id`` and ``file_name`` of files to leave out. They are not opened and appear in no plan.
+        expected: Files with any other name are not opened either, and stand as one empty line.
     """
     files.require(spark, folder)
     up_to_folder = "^[^/]*(//[^/]*)?" + "/[^/]+" * files.depth(spark, folder) + "/"
     relative = f"url_decode(replace(regexp_replace(_metadata.file_path, '{up_to_folder}', ''), '+', '%2B'))"
-    offset = "CAST(_metadata.file_block_start AS DECIMAL(20,0))"
-    place = f"monotonically_increasing_id() % {_ROWS_PER_TASK}"
-    lines = (
-        spark.read.text(folder, recursiveFileLookup=True)
-        .where(f"{relative} NOT IN ({', '.join(map(literal, skip))})" if skip else "true")
-        .selectExpr(f"{relative} AS path", f"{offset} * {_ROWS_PER_TASK} + {place} AS line_no", "value")
-        .selectExpr(
-            "substring_index(path, '/', 1) AS delivery_id",
-            "substr(path, length(substring_index(path, '/', 1)) + 2) AS file_name",
-            "line_no",
-            "value AS line_text",
-        )
+    delivery = f"substring_index({relative}, '/', 1)"
+    file_key = (f"{delivery} AS delivery_id", f"substr({relative}, length({delivery}) + 2) AS file_name")
+
+    listing = spark.read.load(files.literal_pattern(folder), "binaryFile", recursiveFileLookup=True)
+    listing = listing.selectExpr(*file_key, "path")
+    listing = materialize(listing if skip is None else listing.join(skip, ["delivery_id", "file_name"], "anti"))
+    is_opened = F.lit(True) if expected is None else F.col("file_name").isin(*expected)
+    unopened = listing.where(~is_opened).selectExpr(
+        "delivery_id", "file_name", f"CAST(0 AS {_LINE_NO}) AS line_no", "'' AS line_text"
     )
-    return materialize(lines)
+    # Only the files to read now are collected, and Spark has to list those for the scan in any case.
+    paths = [files.literal_pattern(file.path) for file in listing.where(is_opened).select("path").collect()]
+    if not paths:
+        return unopened
+    offset = f"CAST(_metadata.file_block_start AS DECIMAL(20,0)) * {_ROWS_PER_TASK}"
+    line_no = f"CAST({offset} + monotonically_increasing_id() % {_ROWS_PER_TASK} AS {_LINE_NO}) AS line_no"
+    return spark.read.text(paths).selectExpr(*file_key, line_no, "value AS line_text").unionByName(unopened)

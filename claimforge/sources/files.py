@@ -2,6 +2,7 @@
 
 import re
 from collections.abc import Iterator
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
@@ -50,8 +51,34 @@ def mark_finished(spark: SparkSession, folder: str) -> None:
     filesystem.create(location).close()
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` with its store's scheme and from its root, so that it means the same on every machine."""
+    filesystem, location = _resolve(spark, path)
+    return filesystem.makeQualified(location).toString()
+
+
+def write_note(spark: SparkSession, path: str, text: str) -> None:
+    """Make a short ``text`` the content of the file ``path``."""
+    filesystem, location = _resolve(spark, path)
+    with closing(filesystem.create(location)) as file:
+        file.write(text.encode())
+
+
+def read_note(spark: SparkSession, path: str) -> str:
+    """What :func:`write_note` wrote, or nothing if the file does not exist."""
+    filesystem, location = _resolve(spark, path)
+    if not filesystem.exists(location):
+        return ""
+    with closing(filesystem.open(location)) as file:
+        return bytes(file.readAllBytes()).decode()
+
+
+def literal_pattern(path: str) -> str:
+    """The glob that matches only ``path``."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
 def names_descending(spark: SparkSession, folder: str, pattern: str) -> Iterator[str]:
     """The names in ``folder`` that match a glob, greatest first. Only those consumed leave the JVM."""
-    literal_folder = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", folder)
-    filesystem, glob = _resolve(spark, f"{literal_folder}/{pattern}")
+    filesystem, glob = _resolve(spark, f"{literal_pattern(folder)}/{pattern}")
     return (entry.getPath().getName() for entry in reversed(filesystem.globStatus(glob) or []))

@@ -12,10 +12,11 @@ from claimforge.functions.frames import conform, stack, with_claim_type
 from claimforge.layout import Setting
 from claimforge.session import run_all
 from claimforge.sources import files
-from claimforge.sources.delimited import read_delimited
+from claimforge.sources.delimited import DelimitedFile, open_delimited
 
-# Imported tables are partitioned by this column, which is not part of the delivered data.
-DELIVERY_COLUMN = "delivery_id"
+# Imported tables are partitioned by delivery, and their rows carry the checksum of their file.
+DELIVERY_COLUMN = "_delivery_id"
+CHECKSUM_COLUMN = "_file_checksum"
 
 
 @dataclass(frozen=True)
@@ -57,7 +58,18 @@ class RawFolder:
 
     def read(self, name: str, columns: tuple[str, ...] | None = None) -> DataFrame:
         """One input with every column that it has, or with exactly ``columns``."""
-        return read_raw(self.spark, self.locate(name), columns, "," if name == layout.SCORED_CLAIMS else "|")
+        return read_raw(self.spark, self.locate(name), columns, _separator(name))
+
+    def overlong_lines(self, names: Iterable[str]) -> DataFrame:
+        """``input_name`` and ``line_text`` of the lines that reading these inputs leaves out for too many fields."""
+        listed = set(files.names_descending(self.spark, self.path, "*.csv"))
+        delimited = [name for name in names if self.file_path(name).rpartition("/")[2] in listed]
+        opened = {name: partial(open_delimited, self.spark, self.file_path(name), _separator(name)) for name in delimited}
+        tables = [
+            file.overlong.select(F.lit(name).alias("input_name"), "line_text")
+            for name, file in run_all(self.spark, opened).items()
+        ]
+        return stack(tables or [self.spark.sql("SELECT '' AS input_name, '' AS line_text LIMIT 0")])
 
     def read_all(self, names: Iterable[str]) -> dict[str, DataFrame]:
         """Several inputs at full width. Finding an input's columns takes a Spark job, so all start at once."""
@@ -94,6 +106,10 @@ class RawFolder:
         return self.spark.read.parquet(f"{self.path}/delivered_lines.parquet")
 
 
+def _separator(name: str) -> str:
+    return "," if name == layout.SCORED_CLAIMS else "|"
+
+
 def read_raw(
     spark: SparkSession, path: str, columns: tuple[str, ...] | None = None, separator: str = "|"
 ) -> DataFrame:
@@ -101,8 +117,19 @@ def read_raw(
 
     With ``columns`` the result has exactly those, null where the input lacks one.
     """
-    if not path.rstrip("/").endswith(".parquet"):
-        table = read_delimited(spark, path, separator)
+    if not _is_table(path):
+        table = open_delimited(spark, path, separator).rows
         return conform(table, columns) if columns else table
     reader = spark.read.schema(layout.text_schema(columns)) if columns else spark.read.option("mergeSchema", True)
-    return reader.parquet(path).drop(DELIVERY_COLUMN)
+    return reader.parquet(path).drop(DELIVERY_COLUMN, CHECKSUM_COLUMN)
+
+
+def open_raw(spark: SparkSession, path: str) -> DelimitedFile:
+    """:func:`read_raw` of a table or a pipe-delimited file, together with the lines that it leaves out."""
+    if _is_table(path):
+        return DelimitedFile(read_raw(spark, path), spark.sql("SELECT '' AS line_text LIMIT 0"))
+    return open_delimited(spark, path)
+
+
+def _is_table(path: str) -> bool:
+    return path.rstrip("/").endswith(".parquet")

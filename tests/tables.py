@@ -68,6 +68,15 @@ def delivered(files: Mapping[tuple[int, str], Sequence[str]], step: int = 1) ->
     ]
 
 
+def write_deliveries(folder: Path, files: Mapping[tuple[object, str], Sequence[str]]) -> str:
+    """Write the lines of files, given by delivery and name, into a folder of deliveries."""
+    for (delivery, name), lines in files.items():
+        path = folder / str(delivery) / name
+        path.parent.mkdir(parents=True, exist_ok=True)
+        path.write_text("".join(f"{text}\n" for text in lines), encoding="utf-8")
+    return str(folder)
+
+
 MISSING = (None, "", " ", "NA", " NULL ")
 ODD_DATES = ("31-Feb-2020", "5-Foo-2020", "2020-1-5", "2020", "01-Jan-0000", "2020-01-05\n", "12-Mar-19", "1-jan-1999")
 ODD_NUMBERS = ("5.", ".5", "+7", "5e3", "-0.004", "0.005", "1e30", "NaN", "Infinity", "$5", "1,200", "5d", "\t5", "٣")

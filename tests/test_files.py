@@ -10,25 +10,20 @@ import pyarrow.parquet as pq
 import pytest
 
 from claimforge import workspace
+from claimforge.jobs import deliveries
 from claimforge.jobs.deliveries import REJECTED_LINES, run_delivery_import
 from claimforge.jobs.scoring import read_scored_file
 from claimforge.layout import DME, HHA, SNF
 from claimforge.operators.deliveries import duplicate_uploads, parse_claim_files
 from claimforge.plans import ingest
 from claimforge.session import session_config
-from claimforge.sources.delimited import read_delimited, write_table
+from claimforge.sources.delimited import open_delimited, read_delimited, write_table
 from claimforge.sources.deliveries import read_delivery_folder
 from claimforge.sources.raw import RawFolder
+from claimforge.streaming import claims, drugs
+from claimforge.streaming.feeds import Feed
 from tests.compare import assert_same_rows
-from tests.tables import ODD_TEXTS, delivered
-
-
-def write_deliveries(folder, files) -> str:
-    for (delivery, name), lines in files.items():
-        path = folder / str(delivery) / name
-        path.parent.mkdir(parents=True, exist_ok=True)
-        path.write_text("".join(f"{text}\n" for text in lines), encoding="utf-8")
-    return str(folder)
+from tests.tables import FLAGGED, ODD_TEXTS, delivered, write_deliveries
 
 
 @pytest.mark.parametrize("file_format", ["csv", "parquet"])
@@ -47,11 +42,37 @@ def test_a_delimited_file_is_read_as_text_under_normalised_names(spark, tmp_path
     assert_same_rows(table, [("007", "-1", '5" nail'), ("008", None, None), ('"9', '"x"', '""')])
 
 
-def test_parts_with_different_headers_are_not_bound_by_position(spark, tmp_path):
-    (tmp_path / "one.csv").write_text("BENE_ID|CLM_ID\nP1|C1\n")
-    (tmp_path / "two.csv").write_text("CLM_ID|BENE_ID\nC2|P2\n")
+@pytest.mark.parametrize("separator", ["|", ","])
+def test_parts_with_different_headers_are_not_bound_by_position(spark, tmp_path, separator):
+    (tmp_path / "one.csv").write_text("BENE_ID|CLM_ID\nP1|C1\n".replace("|", separator))
+    (tmp_path / "two.csv").write_text("CLM_ID|BENE_ID\nC2|P2\n".replace("|", separator))
     with pytest.raises(Exception, match="header does not conform"):
-        read_delimited(spark, str(tmp_path)).collect()
+        read_delimited(spark, str(tmp_path), separator).collect()
+
+
+def test_a_file_reads_the_same_directly_in_a_folder_and_through_the_import(spark, tmp_path):
+    run_together = "C2|P2|20|x|C3|P3|30|y"
+    lines = ["CLM_ID|BENE_ID|CLM_PMT_AMT|clm_id", 'C1|"P1|10|other', run_together, "C4|NA", " ", "C5|P5|50||", "C6|||"]
+    inbox = write_deliveries(tmp_path / "inbox", {("week", "snf.csv"): lines})
+    expected = [("C1", '"P1', "10"), ("C4", None, None), ("C6", None, None)]
+
+    run_delivery_import(spark, inbox, str(tmp_path / "raw"))
+    assert_same_rows(RawFolder(spark, str(tmp_path / "raw")).read("snf"), expected)
+    for path, marker in (("week/snf.csv", "_unrelated"), ("week", "_unrelated"), ("week", "_SUCCESS")):
+        (tmp_path / "inbox/week" / marker).touch()
+        rows, overlong = open_delimited(spark, f"{inbox}/{path}")
+        assert rows.columns == ["CLM_ID", "BENE_ID", "CLM_PMT_AMT"] and rows.count() == 3
+        assert_same_rows(rows, expected)
+        assert_same_rows(overlong, [(run_together,), ("C5|P5|50||",)])
+
+
+def test_a_quoted_line_break_stays_in_its_row_and_an_overlong_record_is_set_aside(spark, tmp_path):
+    path = tmp_path / "scores.csv"
+    path.write_text(f'clm_id,note,clm_pmt_amt,risk_category,CLM_ID\nC1,"a,\nb",5,{FLAGGED},x\nC2,",,,,"\nC3,,7,,,,\n')
+    scored = read_scored_file(spark, str(path))
+    assert_same_rows(scored.select("clm_id", "clm_pmt_amt", "risk_category"), [("C1", 5, FLAGGED), ("C2", 0, None)])
+    assert scored.count() == 2
+    assert_same_rows(open_delimited(spark, str(path), ",").overlong, [("C3,,7,,,,",)])
 
 
 def test_yearly_files_are_stacked_by_column_name(spark, tmp_path):
@@ -79,7 +100,7 @@ def test_delivered_files_are_read_in_order_when_split_between_tasks(spark, tmp_p
     by_file = groupby(messy_tables["delivered_lines"], lambda row: (row["delivery_id"], row["file_name"]))
     folder = write_deliveries(tmp_path, {file: [row["line_text"] for row in rows] for file, rows in by_file})
     with session_config(spark, {"spark.sql.files.maxPartitionBytes": "2500", "spark.sql.files.openCostInBytes": "0"}):
-        lines = read_delivery_folder(spark, folder)
+        lines = workspace.materialize(read_delivery_folder(spark, folder))
     lines = lines.withColumn("delivery_id", lines.delivery_id.cast("bigint"))
     assert_same_rows(parse_claim_files(lines), ingest.read_claim_files(spark, messy_dir))
     assert_same_rows(duplicate_uploads(lines), ingest.duplicate_upload_check(spark, messy_dir))
@@ -87,7 +108,9 @@ def test_delivered_files_are_read_in_order_when_split_between_tasks(spark, tmp_p
 
 def test_skipped_deliveries_are_not_opened(spark, tmp_path):
     folder = write_deliveries(tmp_path, {("old", "broken.csv.gz"): ["not gzip"], ("new", "snf.csv"): ["CLM_ID"]})
-    assert_same_rows(read_delivery_folder(spark, folder, skip=["old/broken.csv.gz"]).select("line_text"), [("CLM_ID",)])
+    lines = read_delivery_folder(spark, folder, spark.sql("SELECT 'old' AS delivery_id, 'broken.csv.gz' AS file_name"))
+    assert_same_rows(lines.select("line_text"), [("CLM_ID",)])
+    assert not any("broken" in path for path in lines.inputFiles())
 
 
 def test_only_the_same_lines_in_the_same_order_are_a_copy(spark):
@@ -128,6 +151,47 @@ def test_importing_a_delivery_again_doubles_no_rows(spark, tmp_path):
     assert_same_rows(rejected.select("file_name", "line_text"), [("snf.csv", "C3|P3|run together")])
 
 
+def test_a_bad_file_affects_only_itself_and_no_delivered_column_is_lost(spark, tmp_path):
+    files = {
+        ("[1]", "snf.csv"): ["CLM_ID|FILE_NAME|DELIVERY_ID|_DELIVERY_ID|CHECKSUM", "C1|scan.pdf|7|8|9"],
+        ("[1]", "hha.csv"): ["|".join(["CLM_ID", *map(str, range(25_000))])],
+        ("[1]", "dme.csv.gz"): ["not gzip"],
+    }
+    report = run_delivery_import(spark, write_deliveries(tmp_path / "inbox", files), str(tmp_path / "raw"))
+    statuses = {"snf.csv": "loaded", "hha.csv": "invalid", "dme.csv.gz": "ignored"}
+    assert_same_rows(report.select("file_name", "status"), statuses.items())
+    stored = RawFolder(spark, str(tmp_path / "raw")).read("snf")
+    assert stored.columns == ["clm_id", "file_name", "delivery_id", "_delivery_id_", "checksum"]
+    assert_same_rows(stored, [("C1", "scan.pdf", "7", "8", "9")])
+
+
+def test_streams_count_a_file_once_although_its_import_is_resumed_and_repeated(spark, tmp_path, monkeypatch):
+    files = {
+        ("01", "snf.csv"): ["CLM_ID|CLM_FROM_DT", "C1|2020-01-05"],
+        ("01", "pde.csv"): ["PDE_ID|SRVC_DT|TOT_RX_CST_AMT", "E1|2020-01-05|9"],
+    }
+    inbox, raw = write_deliveries(tmp_path / "inbox", files), RawFolder(spark, str(tmp_path / "raw"))
+    claims_dir, costs_dir = str(tmp_path / "claims"), str(tmp_path / "costs")
+
+    def stream() -> None:
+        claims.start_claim_upsert(spark, Feed.of(raw, "snf"), SNF, claims_dir).awaitTermination()
+        drugs.start_drug_costs(spark, Feed.of(raw, "pde"), costs_dir).awaitTermination()
+
+    def stop_before_the_log():
+        raise InterruptedError
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(deliveries.F, "current_timestamp", stop_before_the_log)
+        run_delivery_import(spark, inbox, raw.path)
+    stream()
+    run_delivery_import(spark, inbox, raw.path)
+    run_delivery_import(spark, inbox, raw.path, again=True)
+    stream()
+
+    assert_same_rows(claims.read_claims(spark, SNF, claims_dir).select("clm_id", "line_item_count"), [("C1", 1)])
+    assert_same_rows(drugs.read_drug_costs(spark, costs_dir).select("event_count", "total_drug_cost"), [(1, 9)])
+
+
 def test_corrected_files_replace_what_they_had_loaded(spark, tmp_path):
     inbox, raw = tmp_path / "inbox", RawFolder(spark, str(tmp_path / "raw"))
 
