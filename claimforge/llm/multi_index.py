@@ -56,11 +56,31 @@ def learn_coder(sample: np.ndarray, seed: int) -> Coder:
     return Coder(centre, np.hstack(rotations))
 
 
-class MultiIndex:
+class FullScan:
+    """Exact search by scoring all vectors of a shard."""
+
+    def __init__(self, vectors: np.ndarray) -> None:
+        self.vectors = vectors
+
+    def search(self, query: np.ndarray, k: int, excluded: range) -> tuple[np.ndarray, np.ndarray]:
+        """The ``k`` best rows outside ``excluded`` and their inner products, ties to the lower row."""
+        return self.rerank(np.arange(len(self.vectors)), query, k, excluded)
+
+    def rerank(self, rows: np.ndarray, query: np.ndarray, k: int, excluded: range) -> tuple[np.ndarray, np.ndarray]:
+        """:meth:`search` among the given rows only."""
+        rows = rows[(rows < excluded.start) | (rows >= excluded.stop)]
+        # Unlike a matrix product, this sums every row alike, so equal vectors tie exactly.
+        scores = (self.vectors[rows] * query).sum(axis=1)
+        best = np.lexsort((rows, -scores))[:k]
+        return rows[best], scores[best]
+
+
+class MultiIndex(FullScan):
     """The codes of a shard, and for each substring the rows by its value."""
 
-    def __init__(self, vectors: np.ndarray, coder: Coder) -> None:
-        self.vectors, self.coder = vectors, coder
+    def __init__(self, vectors: np.ndarray, coder: Coder, sigmas: float) -> None:
+        super().__init__(vectors)
+        self.coder, self.sigmas = coder, sigmas
         lifted, self.sphere = lift(vectors, coder.centre)
         substrings = coder.encode(lifted)
         self.words = substrings.view(np.uint64).T.copy()
@@ -86,21 +106,17 @@ class MultiIndex:
             radius = SUBSTRINGS * (ring + 1) - 1
             yield radius, rows[(distances <= radius) & (distances > radius - SUBSTRINGS)]
 
-    def search(self, query: np.ndarray, k: int, sigmas: float, excluded: range) -> tuple[np.ndarray, np.ndarray]:
-        """The ``k`` best rows found and their inner products, ties to the lower row.
+    def search(self, query: np.ndarray, k: int, excluded: range) -> tuple[np.ndarray, np.ndarray]:
+        """The ``k`` best of the rows whose codes lie within a radius of the query's.
 
         The radius grows until it holds, by a margin of ``sigmas``, the code of any vector as near as the k-th best.
         """
         rows, scores = np.empty(0, int), np.empty(0)
         shift, scale = query @ self.coder.centre, np.linalg.norm(query) * self.sphere
         for radius, found in self.within(self.coder.encode(np.append(query, 0))[0]):
-            found = found[(found < excluded.start) | (found >= excluded.stop)]
-            # Unlike a matrix product, this sums every row alike, so equal vectors tie exactly.
-            rows, scores = np.append(rows, found), np.append(scores, (self.vectors[found] * query).sum(axis=1))
-            best = np.lexsort((rows, -scores))[:k]
-            rows, scores = rows[best], scores[best]
+            rows, scores = self.rerank(np.append(rows, found), query, k, excluded)
             if len(rows) == k and scale > 0:
                 apart = math.acos(min(max((scores[-1] - shift) / scale, -1), 1)) / math.pi
-                if radius >= CODE_BITS * apart + sigmas * math.sqrt(CODE_BITS * apart * (1 - apart)):
+                if radius >= CODE_BITS * apart + self.sigmas * math.sqrt(CODE_BITS * apart * (1 - apart)):
                     break
         return rows, scores

@@ -6,88 +6,119 @@ codes by their original vectors and returns k rows per query. A window then merg
 """
 
 from bisect import bisect_left, bisect_right
+from collections.abc import Callable
+from dataclasses import dataclass
+from functools import partial
 from statistics import NormalDist
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from claimforge.llm.multi_index import MultiIndex, learn_coder
-from claimforge.llm.vectors import as_matrix, shape_of, usable_vectors
+from claimforge.llm.multi_index import FullScan, MultiIndex, learn_coder
+from claimforge.llm.vectors import Shape, as_matrix, shape_of, usable_vectors
 from claimforge.operators.ordering import top_k_per_group
 
-SAMPLE_ROWS = 4_096
-SHARD_ROWS = 32_768
 SHARD_COMPONENTS = 1 << 23
-BLOCK_QUERIES = 1_024
 
 
-def nearest_neighbours(
-    corpus: DataFrame,
-    queries: DataFrame,
-    k: int = 20,
-    *,
-    recall: float = 0.95,
-    id_column: str = "vec_id",
-    vector: str = "embedding",
-    sample_rows: int = SAMPLE_ROWS,
-    shard_rows: int = SHARD_ROWS,
-    block_queries: int = BLOCK_QUERIES,
-    seed: int = 0,
-) -> DataFrame:
-    """``query_id``, ``rank``, the neighbour's id and ``score`` for the ``k`` nearest rows found for each query.
+@dataclass(frozen=True)
+class SearchSettings:
+    """What to search for, and in which portions.
+
+    Attributes:
+        recall: The probability aimed at for the k-th neighbour. Nearer ones are found more surely.
+        sample_rows: The rotations are learned from at most this many rows, chosen by hash. All rows are indexed.
+        shard_rows: The mean size of a shard, which is less for very long vectors.
+    """
+
+    k: int = 20
+    recall: float = 0.95
+    id_column: str = "vec_id"
+    vector: str = "embedding"
+    sample_rows: int = 4_096
+    shard_rows: int = 32_768
+    block_queries: int = 1_024
+    seed: int = 0
+
+    def __post_init__(self) -> None:
+        if min(self.k, self.sample_rows, self.shard_rows, self.block_queries) < 1 or not 0.5 <= self.recall < 1:
+            raise ValueError(f"Expected positive sizes and a recall from 0.5 to below 1: {self}")
+
+
+DEFAULT_SETTINGS = SearchSettings()
+
+
+def nearest_neighbours(corpus: DataFrame, queries: DataFrame, settings: SearchSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """``query_id``, ``rank``, the neighbour's id and ``score`` for the k nearest rows found for each query.
 
     ``score`` is the exact inner product in double precision, and ties go to the smaller id. A query never finds
-    its own id, and gets all other rows if there are fewer than ``k``.
+    its own id, and gets all other rows if there are fewer than k.
 
     Rows take no part if their id is null, or their vector is null or zero, holds a null or non-finite component
     or does not have the corpus's most common length. Repeated corpus rows are separate candidates; of queries
     with one id the greatest vector counts. Other columns are ignored, and an empty table gives no rows.
-
-    Args:
-        recall: The probability aimed at for the k-th neighbour. Nearer ones are found more surely.
-        sample_rows: The rotations are learned from at most this many rows, chosen by hash. All rows are indexed.
     """
-    if k < 1 or not 0.5 <= recall < 1:
-        raise ValueError("k must be positive, and recall from 0.5 to below 1.")
-    dimension, rows = shape_of(corpus, id_column, vector)
-    indexed = usable_vectors(corpus, id_column, vector, dimension).dropna()
-    asked = usable_vectors(queries, id_column, vector, dimension).dropna()
-    asked = asked.groupBy("id").agg(F.max("vector").alias("vector"))
-
-    draw = F.pmod(F.xxhash64(F.lit(seed), "id"), F.lit(max(rows, 1)))
-    sample = indexed.where(draw < sample_rows).orderBy(draw, "id", "vector").limit(sample_rows).toArrow()
-    coder = learn_coder(as_matrix(sample["vector"], dimension) if len(sample) else np.eye(dimension), seed)
-    sigmas = NormalDist().inv_cdf(recall)
+    shape = shape_of(corpus, settings.id_column, settings.vector)
+    draw = F.pmod(F.xxhash64(F.lit(settings.seed), "id"), F.lit(max(shape.rows, 1)))
+    drawn = _taking_part(corpus, shape, settings).where(draw < settings.sample_rows)
+    sample = drawn.orderBy(draw, "id", "vector").limit(settings.sample_rows).toArrow()["vector"]
+    coder = learn_coder(as_matrix(sample, shape.dimension) if len(sample) else np.eye(shape.dimension), settings.seed)
+    index = partial(MultiIndex, coder=coder, sigmas=NormalDist().inv_cdf(settings.recall))
+    return _search(corpus, queries, shape, settings, index)
+
+
+def measure_recall(
+    found: DataFrame, corpus: DataFrame, queries: DataFrame, settings: SearchSettings = DEFAULT_SETTINGS
+) -> float | None:
+    """The share of the true k nearest of ``queries``, by brute force, that ``found`` has; None if there are none."""
+    exact = _search(corpus, queries, shape_of(corpus, settings.id_column, settings.vector), settings, FullScan)
+    pair = ["query_id", settings.id_column]
+    hits = found.select(pair).distinct().withColumn("hit", F.lit(1))
+    return exact.join(hits, pair, "left").agg(F.avg(F.coalesce("hit", F.lit(0)))).first()[0]
+
+
+def _taking_part(table: DataFrame, shape: Shape, settings: SearchSettings) -> DataFrame:
+    return usable_vectors(table, settings.id_column, settings.vector, shape.dimension).dropna()
+
+
+def _search(
+    corpus: DataFrame,
+    queries: DataFrame,
+    shape: Shape,
+    settings: SearchSettings,
+    build_index: Callable[[np.ndarray], FullScan],
+) -> DataFrame:
+    k, dimension = settings.k, shape.dimension
 
     def search_shard(shard: pa.Table, block: pa.Table) -> pa.Table:
         shard, found = shard.sort_by("id"), [(np.empty(0, int), np.empty(0, int), np.empty(0))]
         if len(shard) and len(block):
-            ids, index = shard["id"].to_pylist(), MultiIndex(as_matrix(shard["vector"], dimension), coder)
+            ids, index = shard["id"].to_pylist(), build_index(as_matrix(shard["vector"], dimension))
             for number, (own, query) in enumerate(zip(block["id"].to_pylist(), as_matrix(block["vector"], dimension))):
-                best, scores = index.search(query, k, sigmas, range(bisect_left(ids, own), bisect_right(ids, own)))
+                best, scores = index.search(query, k, range(bisect_left(ids, own), bisect_right(ids, own)))
                 found.append((np.full(len(best), number), best, scores))
         numbers, best, scores = map(np.concatenate, zip(*found))
         return pa.table({"query_id": block["id"].take(numbers), "id": shard["id"].take(best), "score": scores})
 
-    shards = rows // max(min(shard_rows, SHARD_COMPONENTS // dimension), 1) + 1
-    blocks = asked.count() // block_queries + 1
+    indexed = _taking_part(corpus, shape, settings)
     id_type = indexed.schema["id"].dataType.simpleString()
-    per_shard = (
-        _tiles(indexed, ("shard", shards), ("block", blocks))
-        .cogroup(_tiles(asked.withColumn("id", F.col("id").cast(id_type)), ("block", blocks), ("shard", shards)))
-        .applyInArrow(search_shard, f"query_id {id_type}, id {id_type}, score double")
-    )
+    by_id = _taking_part(queries, shape, settings).groupBy(F.col("id").cast(id_type).alias("id"))
+    asked = by_id.agg(F.max("vector").alias("vector"))
+    shards = ("shard", shape.rows // max(min(settings.shard_rows, SHARD_COMPONENTS // dimension), 1) + 1)
+    blocks = ("block", asked.count() // settings.block_queries + 1)
+    tiles = _tiles(indexed, shards, blocks).cogroup(_tiles(asked, blocks, shards))
+    per_shard = tiles.applyInArrow(search_shard, f"query_id {id_type}, id {id_type}, score double")
     ranked = top_k_per_group(per_shard, ["query_id"], [F.desc("score"), F.asc("id")], k)
-    return ranked.select("query_id", F.col("position").alias("rank"), F.col("id").alias(id_column), "score")
+    return ranked.select("query_id", F.col("position").alias("rank"), F.col("id").alias(settings.id_column), "score")
 
 
-def _tiles(vectors: DataFrame, dealt: tuple[str, int], copied: tuple[str, int]):
-    """The vectors grouped by shard and block: dealt along one of the two, and copied along the other."""
+def _tiles(vectors: DataFrame, dealt: tuple[str, int], copied: tuple[str, int]) -> GroupedData:
+    """The vectors grouped by shard and block: dealt along one of these named axes, and copied along the other."""
     return vectors.selectExpr(
         "id",
         "vector",
-        f"pmod(xxhash64(id), {dealt[1]}) AS {dealt[0]}",
-        f"explode(sequence(0L, {copied[1] - 1})) AS {copied[0]}",
+        "pmod(xxhash64(id), {1}) AS {0}".format(*dealt),
+        "explode(sequence(0L, {1} - 1)) AS {0}".format(*copied),
     ).groupBy("shard", "block")

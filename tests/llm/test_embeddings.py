@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from claimforge.llm import linking, queries
 from claimforge.llm.embedding_dedup import embedding_components
 from claimforge.llm.multi_index import MultiIndex, learn_coder, lift
-from claimforge.llm.neighbours import nearest_neighbours
+from claimforge.llm.neighbours import SearchSettings, measure_recall, nearest_neighbours
 from tests.compare import assert_same_rows
 from tests.llm.corpora import brute_force_classes
 
@@ -43,7 +43,7 @@ def test_probing_retrieves_every_code_within_each_radius():
     coder = learn_coder(vectors[:200], 0)
     codes = coder.encode(lift(vectors, coder.centre)[0])
     distances, retrieved = np.bitwise_count(codes ^ codes[7]).sum(axis=1), []
-    for radius, rows in MultiIndex(vectors, coder).within(codes[7]):
+    for radius, rows in MultiIndex(vectors, coder, sigmas=0).within(codes[7]):
         retrieved += rows.tolist()
         assert sorted(retrieved) == np.flatnonzero(distances <= radius).tolist()
 
@@ -58,7 +58,8 @@ def test_recall_over_several_shards_and_blocks(spark, kind):
         "far from the origin": noise + 5,
     }[kind]
     corpus = table(spark, matrix)
-    found = nearest_neighbours(corpus, corpus.where("vec_id % 20 = 0"), shard_rows=2_000, block_queries=60)
+    settings = SearchSettings(shard_rows=2_000, block_queries=60)
+    found = nearest_neighbours(corpus, corpus.where("vec_id % 20 = 0"), settings)
     assert measured_recall(found, matrix, range(0, 3_000, 20)) >= 0.9
 
 
@@ -74,7 +75,7 @@ def test_search_with_ties_few_candidates_and_unusable_rows(spark):
 
 def test_among_equal_vectors_the_smallest_ids_are_nearest(spark):
     corpus = table(spark, np.tile([0.1, 0.7, 0.3], (300, 1)))
-    found = nearest_neighbours(corpus, corpus.where("vec_id = 1"), k=3, shard_rows=50)
+    found = nearest_neighbours(corpus, corpus.where("vec_id = 1"), SearchSettings(k=3, shard_rows=50))
     assert_same_rows(found.select("rank", "vec_id"), [(1, 0), (2, 2), (3, 3)])
 
 
@@ -109,5 +110,8 @@ def test_components_of_unusable_null_and_repeated_rows(spark):
 
 def test_the_queries_on_the_sample(spark, sample_dir):
     matrix = np.array(pq.read_table(f"{sample_dir}/embeddings.parquet").sort_by("vec_id")["embedding"].to_pylist())
-    assert measured_recall(queries.embedding_neighbours(spark, sample_dir), matrix, range(0, len(matrix), 20)) >= 0.9
+    corpus, found = queries.read_table(spark, sample_dir, "embeddings"), queries.embedding_neighbours(spark, sample_dir)
+    recall = measured_recall(found, matrix, range(0, len(matrix), 20))
+    assert measure_recall(found, corpus, corpus.where("vec_id % 20 = 0")) == pytest.approx(recall) and recall >= 0.9
+    assert measure_recall(found.where("rank <= 5"), corpus, corpus.where("vec_id = 0")) == 0.25
     assert_same_rows(queries.embedding_near_copies(spark, sample_dir), expected_components(matrix))
