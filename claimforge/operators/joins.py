@@ -1,11 +1,11 @@
-"""Many-to-one joins that stay balanced when a few keys hold most of the rows."""
+"""Joins that stay balanced when a few keys hold most of the rows."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimforge.functions.columns import largest_first
+from claimforge.functions.columns import largest_first, named
 from claimforge.workspace import materialize, materialize_counted
 
 BROADCAST_ROWS_SETTING = "spark.claimforge.broadcastRows"
@@ -15,6 +15,10 @@ HOT_KEYS = 1_000
 SALTS = 512
 ROWS_PER_SALT = 16
 
+# A crowded key of a many-to-many join is cut into a grid of cells with about this many rows of each side.
+CELL_ROWS = 256
+GRID_SIDE = 256
+
 
 def fits_broadcast(spark: SparkSession, row_count: int) -> bool:
     """Whether a narrow table with this many rows may be sent to every executor."""
@@ -64,3 +68,24 @@ def salted_join(
     spread = rows.join(salts, on, "left").withColumn("_salt", salt).drop("_salts")
     copied = lookup.join(salts, on, "left").withColumn("_salt", every_salt).drop("_salts")
     return spread.join(copied, [*on, "_salt"], how).drop("_salt")
+
+
+def join_pairs(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
+    """An inner many-to-many join that spreads the keys which make the most pairs. Reads both sides twice.
+
+    Spark splits a skewed join by the bytes that go in, and cannot see that few rows make many pairs. So each side
+    of a crowded key is dealt along one axis of a grid and copied along the other, and every cell is a key of its own.
+    """
+    on = list(on)
+    sides = left.selectExpr(*on, "true AS is_left").union(right.selectExpr(*on, "false"))
+    sizes = sides.groupBy(on).agg(*named(lefts="count_if(is_left)", rights="count_if(NOT is_left)"))
+    crowded = sizes.withColumn("pairs", F.expr("double(lefts) * rights")).where(f"pairs > {CELL_ROWS**2}")
+    axes = (f"least(ceil({side} / {CELL_ROWS}), {GRID_SIDE}) AS _{side}" for side in ("lefts", "rights"))
+    grids = F.broadcast(crowded.orderBy(largest_first("pairs", *on)).limit(HOT_KEYS).selectExpr(*on, *axes))
+
+    def cells(rows: DataFrame, dealt: str, copied: str) -> DataFrame:
+        placed = rows.join(grids, on, "left").withColumn(dealt, F.expr(f"pmod(xxhash64(*), coalesce({dealt}, 1))"))
+        return placed.withColumn(copied, F.expr(f"explode(sequence(0L, coalesce({copied}, 1) - 1))"))
+
+    cell = ["_lefts", "_rights"]
+    return cells(left, *cell).join(cells(right, *reversed(cell)), [*on, *cell]).drop(*cell)

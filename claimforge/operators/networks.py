@@ -3,67 +3,46 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimforge.functions.columns import largest_first, named
+from claimforge.functions.columns import named
 from claimforge.operators.claims import with_provider
 from claimforge.operators.components import connected_components, undirected
-from claimforge.operators.joins import join_lookup
-from claimforge.operators.ordering import top_k
+from claimforge.operators.joins import join_lookup, join_pairs
 from claimforge.operators.transitions import FOLLOW_UP_DAYS, PATIENT_BLOCK, admissions, block_of, discharges
 from claimforge.workspace import materialize
 
-# Listing a patient's provider pairs is avoided when there would be more than this many.
-HEAVY_PATIENT_PAIRS = 1_000_000
-
 _ROUTE = ["hospital", "facility"]
 
 
 def referral_links(
-    stays: DataFrame,
-    nursing_claims: DataFrame,
-    min_patients: int = 2,
-    days: int = FOLLOW_UP_DAYS,
-    heavy_pairs: int = HEAVY_PATIENT_PAIRS,
+    stays: DataFrame, nursing_claims: DataFrame, min_patients: int = 2, days: int = FOLLOW_UP_DAYS
 ) -> DataFrame:
-    """The edges ``(a, b)`` between providers of which one sent at least ``min_patients`` to the other.
+    """The edges ``(a, b)`` between providers of which one sent at least ``min_patients`` to the other."""
+    patients = referral_moves(stays, nursing_claims, min_patients, days).groupBy(_ROUTE)
+    counted = patients.agg(*named(patients="count(DISTINCT bene_id)"))
+    return undirected(counted.where(f"patients >= {min_patients}"), *_ROUTE)
 
-    Within a block, only a patient's first and last day at a provider decide whether a move took place, so
-    claims are reduced to those before any are paired. The pairs of the heaviest patients are not listed
-    at all: ``min_patients - 1`` patients cannot make a link by themselves, so it is enough to look up
-    whether they also took a route that someone else did.
-    """
-    left = _visits(discharges(stays, days), "hospital", "discharged", days)
-    entered = _visits(admissions(nursing_claims, days), "facility", "admitted", days)
-    moved = f"last_admitted >= first_discharged AND datediff(first_admitted, last_discharged) <= {days}"
 
-    heavy_patients = _heavy_patients(left, entered, min_patients - 1, heavy_pairs)
-    is_heavy = F.col("bene_id").isin(heavy_patients)
-    moves = left.where(~is_heavy).join(entered, PATIENT_BLOCK).where(moved).select(*_ROUTE, "bene_id")
-    if heavy_patients:
-        routes = moves.select(_ROUTE).distinct()
-        arrivals = routes.join(entered.where(is_heavy), "facility")
-        shared = arrivals.join(left.where(is_heavy), [*PATIENT_BLOCK, "hospital"]).where(moved)
-        moves = moves.unionByName(shared.select(*_ROUTE, "bene_id"))
+def referral_moves(stays: DataFrame, nursing_claims: DataFrame, min_patients: int, days: int) -> DataFrame:
+    """``hospital``, ``facility`` and ``bene_id`` of the moves between providers with ``min_patients`` or more each.
 
-    patients = moves.groupBy(_ROUTE).agg(*named(patients="count(DISTINCT bene_id)"))
-    return undirected(patients.where(f"patients >= {min_patients}"), *_ROUTE)
+    Within a block, only a patient's first and last day at a provider decide whether a move took place, so claims
+    are reduced to those before any are paired.
+    """
+    left = _visits(discharges(stays, days), "hospital", "discharged", days, min_patients)
+    entered = _visits(admissions(nursing_claims, days), "facility", "admitted", days, min_patients)
+    moved = f"last_admitted >= first_discharged AND datediff(first_admitted, last_discharged) <= {days}"
+    return join_pairs(left, entered, PATIENT_BLOCK).where(moved).select(*_ROUTE, "bene_id")
 
 
-def _visits(events: DataFrame, role: str, date: str, days: int) -> DataFrame:
+def _visits(events: DataFrame, role: str, date: str, days: int, min_patients: int) -> DataFrame:
     """The first and last ``date`` of each patient in each block at each provider, which is named by its ``role``."""
     span = named(**{f"first_{date}": f"min({date})", f"last_{date}": f"max({date})"})
     # Admissions are also listed under the block before. A span over two blocks could hide a gap in between.
     own_block = F.expr(block_of(date, days)).alias(f"{date}_in")
-    visits = with_provider(events).groupBy(*PATIENT_BLOCK, F.col("prvdr_num").alias(role), own_block)
-    return materialize(visits.agg(*span))
-
-
-def _heavy_patients(left: DataFrame, entered: DataFrame, at_most: int, heavy_pairs: int) -> list[str]:
-    """The patients whose visits would form most pairs, if they form more than ``heavy_pairs``."""
-    sides = left.selectExpr(*PATIENT_BLOCK, "true AS leaving").union(entered.selectExpr(*PATIENT_BLOCK, "false"))
-    blocks = sides.groupBy(PATIENT_BLOCK).agg(*named(pairs="count_if(leaving) * count_if(NOT leaving)"))
-    patients = blocks.where("pairs > 0").groupBy("bene_id").agg(*named(pairs="sum(pairs)"))
-    heaviest = top_k(patients.where(f"pairs > {heavy_pairs}"), largest_first("pairs", "bene_id"), at_most)
-    return [patient.bene_id for patient in heaviest.collect()]
+    grouped = with_provider(events).groupBy(*PATIENT_BLOCK, F.col("prvdr_num").alias(role), own_block)
+    visits = materialize(grouped.agg(*span))
+    patients = visits.groupBy(role).agg(*named(patients="count(DISTINCT bene_id)"))
+    return join_lookup(visits, patients.where(f"patients >= {min_patients}").select(role), [role], "inner")
 
 
 def referral_networks(links: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 
 Joining on the patient alone would compare every stay of a patient with all their nursing claims, in one
 task. Time is therefore cut into blocks as long as the follow-up window and made part of the join key: an
-admission can only follow a discharge of its own block or of the block before.
+admission can only follow a discharge of its own block or of the block before. Crowded blocks are split further.
 """
 
 from pyspark.sql import DataFrame
@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from claimforge.functions.columns import hash_first, named
 from claimforge.functions.measures import percent
 from claimforge.operators.claims import with_provider
+from claimforge.operators.joins import join_pairs
 
 # A nursing claim follows a stay if it starts 0 to this many days after the stay ends.
 FOLLOW_UP_DAYS = 30
@@ -39,9 +40,10 @@ def block_of(date: str, days: int) -> str:
 
 def care_transitions(stays: DataFrame, nursing_claims: DataFrame, days: int = FOLLOW_UP_DAYS) -> DataFrame:
     """Every pair of a hospital stay and a nursing claim of the same patient that follows it."""
+    left = discharges(stays, days).selectExpr(*PATIENT_BLOCK, "discharged", "clm_id AS inpatient_claim")
+    entered = admissions(nursing_claims, days).selectExpr(*PATIENT_BLOCK, "admitted", "clm_id AS snf_claim")
     return (
-        discharges(stays.withColumnRenamed("clm_id", "inpatient_claim"), days)
-        .join(admissions(nursing_claims.withColumnRenamed("clm_id", "snf_claim"), days), PATIENT_BLOCK)
+        join_pairs(left, entered, PATIENT_BLOCK)
         .where(f"datediff(admitted, discharged) BETWEEN 0 AND {days}")
         .selectExpr(
             "bene_id AS patient_id",

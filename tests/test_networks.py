@@ -8,9 +8,9 @@ import pyarrow as pa
 import pytest
 
 from claimforge.layout import SNF
+from claimforge.operators import joins
 from claimforge.operators.components import connected_components
 from claimforge.operators.networks import referral_links
-from claimforge.session import session_config
 from tests.compare import assert_same_rows
 from tests.tables import claims_of, line
 
@@ -27,8 +27,9 @@ def visits(seed: int, count: int) -> list[dict]:
     ]
 
 
-@pytest.mark.parametrize(("min_patients", "heavy_pairs"), [(1, 0), (2, 0), (3, 0), (2, 10**6)])
-def test_links_equal_those_found_by_trying_every_pair(spark, min_patients, heavy_pairs):
+@pytest.mark.parametrize(("min_patients", "cell_rows"), [(1, 1), (2, 1), (3, 2), (2, 256)])
+def test_links_equal_those_found_by_trying_every_pair(spark, min_patients, cell_rows, monkeypatch):
+    monkeypatch.setattr(joins, "CELL_ROWS", cell_rows)
     stays = claims_of(spark, visits(1, 200))
     nursing = claims_of(spark, visits(2, 200), SNF)
     admissions = nursing.dropna(subset=["bene_id", "prvdr_num", "clm_from_dt"]).collect()
@@ -41,18 +42,17 @@ def test_links_equal_those_found_by_trying_every_pair(spark, min_patients, heavy
     expected = {tuple(sorted(route)) for route in routes if route[0] != route[1]}
 
     assert expected
-    assert_same_rows(referral_links(stays, nursing, min_patients, heavy_pairs=heavy_pairs), expected)
+    assert_same_rows(referral_links(stays, nursing, min_patients), expected)
 
 
-def test_components_join_up_across_tasks_and_batches(spark):
+def test_components_join_up_across_tasks(spark):
     edges = [(f"chain {n}", f"chain {n + 1}") for n in range(300)]
     edges += [("star hub", f"star {n}") for n in range(300)]
     edges += [(f"pair{n} a", f"pair{n} b") for n in range(20)]
     random.Random(0).shuffle(edges)
     graph = spark.createDataFrame(pa.table(list(zip(*edges)), names=["a", "b"])).repartition(3)
 
-    with session_config(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "100"}):
-        members = connected_components(graph).collect()
+    members = connected_components(graph, edges_per_task=100).collect()
 
     kinds_and_components = {(node.split()[0], component) for node, component in members}
     assert sorted(node for node, _ in members) == sorted({node for edge in edges for node in edge})

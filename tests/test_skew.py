@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from claimforge.operators import transitions
+from claimforge.operators import networks, transitions
 from claimforge.operators.joins import BROADCAST_ROWS_SETTING, join_lookup
 from claimforge.operators.ordering import exact_quantile, with_rank, with_running_totals
 from claimforge.plans import anomalies, clinical, ingest, quality, revenue
@@ -67,6 +67,30 @@ def test_salted_join(skewed, how):
     assert largest_share(joined) < 0.25
 
 
+def test_rows_without_a_key_are_spread_too(skewed):
+    rows = skewed.replace("hot", None)
+    lookup = rows.dropna().groupBy("owner").count()
+    joined = join_lookup(rows, lookup, ["owner"])
+    assert_same_rows(joined, rows.join(lookup, "owner", "left"))
+    assert largest_share(joined) < 0.25
+
+
+@pytest.mark.parametrize(
+    "pair", [transitions.care_transitions, lambda stays, nursing: networks.referral_moves(stays, nursing, 2, 30)]
+)
+def test_the_pairs_of_blocks_that_are_crowded_on_both_sides_are_spread(spark, pair):
+    visits = spark.range(1_600).selectExpr(
+        "string(id % 2) AS bene_id",
+        "string(id) AS clm_id",
+        "string(id div 2) AS prvdr_num",
+        "DATE '2020-01-01' AS clm_thru_dt",
+        "DATE '2020-01-09' AS clm_from_dt",
+    )
+    with session_config(spark, AS_IF_LARGE):
+        per_task = [count for _, count in pair(visits, visits).groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == 2 * 800 * 800 and max(per_task) < sum(per_task) / 4
+
+
 @pytest.mark.parametrize("report", [transitions.care_transitions, transitions.hospital_transition_rates])
 def test_spark_can_split_a_patient_whose_stays_all_end_on_one_day(spark, capsys, report):
     stays = spark.range(ROWS, numPartitions=8).selectExpr(
