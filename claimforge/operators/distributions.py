@@ -14,9 +14,6 @@ from claimforge.functions.measures import CLAIM_MONTH
 HISTOGRAM_BINS = 40
 DENSITY_POINTS = 200
 
-# Beyond this many bandwidths a payment weighs under 1e-31 of its peak, too little to show in any curve.
-KERNEL_REACH = 12
-
 
 def payment_histogram(claims: DataFrame, bins: int = HISTOGRAM_BINS) -> DataFrame:
     """Positive payments in equal bins from the least to the greatest, which the last bin includes.
@@ -51,7 +48,7 @@ def payment_density(claims: DataFrame, points: int = DENSITY_POINTS, bins: int =
     """A Gaussian density of the positive payments on an even grid, with Scott's rule for the bandwidth.
 
     ``scaled`` is in claims per bin, to overlay :func:`payment_histogram`. A setting with fewer than two
-    different payments has no curve. Each payment is only evaluated at the grid points within its reach.
+    different payments has no curve. Equal payments are evaluated once, with their number as the weight.
     """
     paid = claims.where("clm_pmt_amt > 0").selectExpr("claim_type", "double(clm_pmt_amt) AS payment")
     curves = (
@@ -66,26 +63,21 @@ def payment_density(claims: DataFrame, points: int = DENSITY_POINTS, bins: int =
         )
         .where("step > 0")
     )
-    first = f"greatest(floor((payment - least - {KERNEL_REACH} * bandwidth) / step), 0)"
-    last = f"least(floor((payment - least + {KERNEL_REACH} * bandwidth) / step), {points - 1})"
-    masses = (
-        paid.join(F.broadcast(curves), "claim_type")
-        .selectExpr("*", f"explode(sequence(int({first}), int({last}))) AS i")
-        .selectExpr("claim_type", "i", "(least + i * step - payment) / bandwidth AS z")
-        .groupBy("claim_type", "i")
-        .agg(*named(mass="sum(exp(-z * z / 2))"))
-    )
-    density = "coalesce(mass, 0) / (n * bandwidth * sqrt(2 * pi()))"
     return (
-        curves.selectExpr("*", f"explode(sequence(0, {points - 1})) AS i")
-        .join(masses, ["claim_type", "i"], "left")
-        .selectExpr(
-            "claim_type",
-            "i",
-            "least + i * step AS x",
-            f"{density} AS density",
-            f"{density} * n * step * {points - 1} / {bins} AS scaled",
+        paid.groupBy("claim_type", "payment")
+        .agg(*named(weight="count(*)"))
+        .join(F.broadcast(curves), "claim_type")
+        .selectExpr("*", f"explode(sequence(0, {points - 1})) AS i")
+        .withColumn("z", F.expr("(least + i * step - payment) / bandwidth"))
+        .groupBy("claim_type", "i")
+        .agg(
+            *named(
+                x="max(least + i * step)",
+                density="sum(weight * exp(-z * z / 2)) / max(n * bandwidth * sqrt(2 * pi()))",
+                claims_per_bin=f"max(n * step) * {points - 1} / {bins}",
+            )
         )
+        .selectExpr("claim_type", "i", "x", "density", "density * claims_per_bin AS scaled")
     )
 
 

@@ -3,7 +3,7 @@
 from collections.abc import Mapping, Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimforge.functions.columns import named, quoted
@@ -83,18 +83,27 @@ def approx_drug_cost_overview(drug_events: DataFrame) -> DataFrame:
 
 
 def approx_payment_quantiles(claims: DataFrame, percentiles: Sequence[int] = PAYMENT_PERCENTILES) -> DataFrame:
-    """Estimated percentiles of each setting's positive payments; every estimate is an actual payment."""
+    """Estimated percentiles of each setting's positive payments; every estimate is an actual payment.
+
+    The sketch holds doubles, and up to 200 of the largest amounts share one. So a second pass counts the payments
+    that equal each estimate as a double, and takes the one whose position is nearest.
+    """
+    paid = claims.where("clm_pmt_amt > 0").selectExpr("claim_type", "clm_pmt_amt", "double(clm_pmt_amt) AS rounded")
     wanted = f"array({', '.join(map(str, percentiles))})"
     fractions = f"array({', '.join(f'{percentile / 100}D' for percentile in percentiles)})"
-    return (
-        claims.where("clm_pmt_amt > 0")
-        .groupBy("claim_type")
-        .agg(
-            *named(
-                claims="count(*)",
-                payments=f"percentile_approx(clm_pmt_amt, {fractions}, {PERCENTILE_ACCURACY})",
-            )
-        )
-        .selectExpr("claim_type", "claims", f"inline(arrays_zip({wanted}, payments)) AS (percentile, payment)")
-        .select("claim_type", "percentile", "claims", "payment")
+    sketched = paid.groupBy("claim_type").agg(
+        *named(claims="count(*)", estimates=f"percentile_approx(rounded, {fractions}, {PERCENTILE_ACCURACY})")
+    )
+    # One row per setting and percentile.
+    each = f"inline(arrays_zip({wanted}, estimates)) AS (percentile, estimate)"
+    estimates = F.broadcast(sketched.selectExpr("claim_type", "claims", each))
+    key = ["claim_type", "percentile", "claims"]
+    counted = (
+        paid.join(estimates, "claim_type")
+        .where("rounded <= estimate")
+        .groupBy(*key, *named(payment="IF(rounded = estimate, clm_pmt_amt, NULL)"))
+        .count()
     )
+    reached = counted.withColumn("position", F.sum("count").over(Window.partitionBy(*key).orderBy("payment")))
+    nearest = "coalesce(min(payment) FILTER (WHERE 100 * position >= claims * percentile), max(payment))"
+    return reached.groupBy(*key).agg(*named(payment=nearest))

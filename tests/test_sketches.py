@@ -8,6 +8,7 @@ import pytest
 from claimforge.operators import sketches
 from claimforge.plans import anomalies, financial, inputs, quality
 from tests.compare import assert_same_rows
+from tests.tables import claims_of, line
 
 
 @pytest.fixture(params=["sample_dir", "messy_dir", "empty_dir"])
@@ -69,3 +70,10 @@ def test_relabelling(spark, raw_dir):
     assert all((row.anomaly_score == -1) == (row.anomaly_severity < row.cutoff) for row in rows)
     assert sum(row.anomaly_severity < row.cutoff for row in rows) <= 0.031 * len(rows) + 1
     assert sum(row.anomaly_severity <= row.cutoff for row in rows) >= 0.029 * len(rows) - 1
+
+
+def test_percentiles_of_payments_that_no_double_can_tell_apart_are_exact(spark):
+    payments = [f"1234567890123456.{cents:02d}" for cents in range(1, 99)] + ["9999999999999999.99"] * 2
+    claims = claims_of(spark, [line(f"C{number}", clm_pmt_amt=paid) for number, paid in enumerate(payments)])
+    found = {row.percentile: str(row.payment) for row in sketches.approx_payment_quantiles(claims).collect()}
+    assert found == {percentile: payments[percentile - 1] for percentile in sketches.PAYMENT_PERCENTILES}
