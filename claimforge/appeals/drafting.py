@@ -1,9 +1,10 @@
 """Running a text writer over a table of requests, and keeping its answers."""
 
 import logging
-import math
+import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,9 +12,10 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from claimforge.appeals.requests import CLAIM_FACTS
 from claimforge.functions.columns import same_key
+from claimforge.sources import files
 from claimforge.sources.keyed import KeyedTable
-from claimforge.tasks.writers import ANALYSIS_HEADING, LETTER_HEADING, ChatWriter, Drafter
-from claimforge.workspace import materialize_counted, materialize_partitioned
+from claimforge.tasks.writers import ANALYSIS_HEADING, LETTER_HEADING, PROMPTS, ChatWriter, Drafter
+from claimforge.workspace import materialize_counted
 
 log = logging.getLogger(__name__)
 
@@ -21,9 +23,6 @@ ENDPOINT_SETTING = "spark.claimforge.appeals.endpoint"
 MODEL_SETTING = "spark.claimforge.appeals.model"
 KEY_VARIABLE_SETTING = "spark.claimforge.appeals.keyVariable"
 
-CLAIMS_PER_COMMIT = 1_000_000
-
-_PROMPTS = ("system_prompt", "user_prompt")
 _ANSWER = [StructField("documentation", StringType()), StructField("error", StringType())]
 
 
@@ -37,14 +36,15 @@ def configured_drafter(spark: SparkSession) -> Drafter:
     return Drafter(writer, model_name=spark.conf.get(MODEL_SETTING, None))
 
 
-def draft_documents(requests: DataFrame, drafter: Drafter = Drafter()) -> DataFrame:
+def draft_documents(requests: DataFrame, drafter: Drafter = Drafter(), journal_dir: str | None = None) -> DataFrame:
     """Replace each request's prompts with its ``documentation``, or with the ``error`` that the writer raised.
 
     Every action on the result calls the writer again, so write or materialize it before using it twice.
     """
     tasks = drafter.tasks or requests.sparkSession.sparkContext.defaultParallelism
     answered = StructType([*requests.schema, *_ANSWER])
-    return requests.repartition(tasks).mapInArrow(drafter.draft_batches, answered).drop(*_PROMPTS)
+    draft = partial(drafter.draft_batches, journal_dir=journal_dir)
+    return requests.repartition(tasks).mapInArrow(draft, answered).drop(*PROMPTS)
 
 
 def with_omissions(drafts: DataFrame) -> DataFrame:
@@ -77,25 +77,22 @@ class AppealStore:
         """One row per claim whose latest attempt failed."""
         return self._table.read().where("error IS NOT NULL").drop("documentation")
 
-    def draft_missing(
-        self, requests: DataFrame, drafter: Drafter = Drafter(), claims_per_commit: int = CLAIMS_PER_COMMIT
-    ) -> int:
+    def draft_missing(self, requests: DataFrame, drafter: Drafter = Drafter()) -> int:
         """Ask the writer for the requests that have no stored document, and return their number.
 
-        Answers are committed in portions, so a stop loses at most the one in progress.
+        Tasks record every document in the run's journal as it arrives. The journal of a run that stopped is
+        stored first, so a stop loses only the calls in flight.
         """
-        table = self._table
+        table, journals = self._table, files.qualified(self.spark, f"{self.path}/journals")
+        for run in files.names_descending(self.spark, journals, "*"):
+            if not table.has(run):
+                recorded = self.spark.read.json(f"{journals}/{run}", table.schema, mode="DROPMALFORMED")
+                table.upsert(recorded.where("documentation IS NOT NULL").dropDuplicates(list(self.key)), run)
         if table.exists():
             done = self.documents().alias("done")
             requests = requests.alias("asked").join(done, same_key("asked", "done", self.key), "anti")
         pending, pending_count = materialize_counted(requests)
-        for portion in self._portions(pending, math.ceil(pending_count / claims_per_commit)):
-            table.upsert(draft_documents(portion, drafter))
+        if pending_count:
+            run = uuid.uuid4().hex
+            table.upsert(draft_documents(pending, drafter, f"{journals}/{run}"), run)
         return pending_count
-
-    def _portions(self, pending: DataFrame, count: int) -> list[DataFrame]:
-        if count <= 1:
-            return [pending] * count
-        numbered = pending.withColumn("portion", F.pmod(F.xxhash64(*self.key), F.lit(count)))
-        stored = materialize_partitioned(numbered.hint("rebalance", "portion"), "portion")
-        return [stored.where(f"portion = {number}").drop("portion") for number in range(count)]

@@ -1,14 +1,14 @@
 """Draft and save appeal documents."""
 
 import logging
-from dataclasses import replace
+from dataclasses import dataclass, replace
 
 from pyspark.sql import SparkSession
 
 from claimforge.appeals import Drafter
-from claimforge.appeals.drafting import CLAIMS_PER_COMMIT, AppealStore, draft_documents
+from claimforge.appeals.drafting import AppealStore, draft_documents
 from claimforge.appeals.requests import appeal_requests, flagged_claims
-from claimforge.jobs.exports import Exports, JobError, export_tables
+from claimforge.jobs.exports import Exports, export_tables
 from claimforge.jobs.scoring import read_scored_file
 from claimforge.layout import INSTITUTIONAL
 from claimforge.operators.claims import collapse_lines, denied_claims
@@ -18,18 +18,33 @@ from claimforge.workspace import materialize
 log = logging.getLogger(__name__)
 
 BATCH_LIMIT = 5
-REPORTED_FAILURES = 20
+DOCUMENTS = "appeals"
+FAILURES = "failed_appeals"
+
+# A claim id that is not short and plain is cut down to a safe folder name, which a digest keeps unique.
+_FOLDER_NAME = r"""IF(
+    claim_id RLIKE r'^[A-Za-z0-9-]{1,64}\z',
+    claim_id,
+    concat(regexp_replace(left(claim_id, 32), '[^A-Za-z0-9-]', '_'), '.', left(sha2(claim_id, 256), 32))
+)"""
+
+
+@dataclass
+class AppealBatch(Exports):
+    """The outputs of a batch, and how many claims the output ``failed_appeals`` lists."""
+
+    failed_claims: int = 0
 
 
 def run_appeal_batch(
     spark: SparkSession, scored_path: str, out_dir: str, limit: int = BATCH_LIMIT, drafter: Drafter = Drafter()
-) -> Exports:
+) -> AppealBatch:
     """Draft documents for the ``limit`` most severe flagged claims of a scored file.
 
     ``drafter`` holds the text writer, the model name and the temperature. The job overwrites the table
     ``appeals``, a text file for each document under ``letters/claim_id=<id>``, and the table
-    ``failed_appeals``. A claim whose writer fails is listed there and among the returned failures, and is
-    not replaced by the next one.
+    ``failed_appeals``. A claim whose writer fails is listed and counted there. It is not replaced by the
+    next one and does not fail the job.
     """
     requests = appeal_requests(flagged_claims(read_scored_file(spark, scored_path), limit))
     tasks = min(drafter.tasks or spark.sparkContext.defaultParallelism, max(limit, 1))
@@ -38,23 +53,17 @@ def run_appeal_batch(
     documents = drafts.where("error IS NULL").drop("error")
     failures = drafts.where("error IS NOT NULL").drop("documentation")
 
-    exports = export_tables(
-        spark, {"appeals": lambda: documents, "failed_appeals": lambda: failures}, out_dir, "parquet"
-    ).raise_failures()
-    letters = documents.selectExpr("url_encode(claim_id) AS claim_id", "documentation")
+    tables = {DOCUMENTS: lambda: documents, FAILURES: lambda: failures}
+    written = export_tables(spark, tables, out_dir, "parquet").raise_failures().written
+    letters = documents.selectExpr(f"{_FOLDER_NAME} AS claim_id", "documentation")
     letters.write.save(f"{out_dir}/letters", "text", "overwrite", "claim_id", partitionOverwriteMode="static")
-    for failure in failures.take(REPORTED_FAILURES):
-        log.error("No appeal for claim %s: %s", failure.claim_id, failure.error)
-        exports.failed[f"the appeal for {failure.claim_id}"] = JobError(failure.error)
-    return exports
+    if failed_claims := failures.count():
+        log.error("No appeal for %d claims; %s has their errors", failed_claims, written[FAILURES].path)
+    return AppealBatch(written, failed_claims=failed_claims)
 
 
 def run_denied_claim_appeals(
-    spark: SparkSession,
-    raw_dir: str,
-    store_dir: str,
-    drafter: Drafter = Drafter(),
-    claims_per_commit: int = CLAIMS_PER_COMMIT,
+    spark: SparkSession, raw_dir: str, store_dir: str, drafter: Drafter = Drafter()
 ) -> AppealStore:
     """Store a document for every denied facility claim, asking only for those that have none yet.
 
@@ -63,5 +72,5 @@ def run_denied_claim_appeals(
     denied = denied_claims(collapse_lines(RawFolder(spark, raw_dir).claim_lines(*INSTITUTIONAL)))
     store = AppealStore(spark, store_dir, key=("claim_type", "bene_id", "claim_id"))
     requests = appeal_requests(denied, keep=("claim_type", "bene_id"))
-    log.info("Asked for %d appeals", store.draft_missing(requests, drafter, claims_per_commit))
+    log.info("Asked for %d appeals", store.draft_missing(requests, drafter))
     return store

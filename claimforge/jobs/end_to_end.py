@@ -99,9 +99,7 @@ def _stages(spark: SparkSession, raw_dir: str, out_dir: str, drafter: Drafter) -
         "executive_dashboard": Stage(
             lambda out: dashboards.run_executive_dashboard(spark, staged, out, severe_flags), ("staged", "scores")
         ),
-        "appeals": Stage(
-            lambda out: appeals.run_appeal_batch(spark, all_scores, out, drafter=drafter).raise_failures(), ("scores",)
-        ),
+        "appeals": Stage(lambda out: appeals.run_appeal_batch(spark, all_scores, out, drafter=drafter), ("scores",)),
     }
 
 

@@ -7,17 +7,20 @@ import urllib.error
 import urllib.request
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import nullcontext
 from dataclasses import dataclass
 from typing import NamedTuple
 
 import pyarrow as pa
 
 from claimforge.layout import HIGH_RISK
+from claimforge.tasks.journal import Journal
 
 ANALYSIS_HEADING = "ROOT CAUSE ANALYSIS"
 LETTER_HEADING = "APPEAL LETTER"
 
-REQUEST_COLUMNS = ("claim_id", "provider_id", "denial_code", "billed_amount", "system_prompt", "user_prompt")
+PROMPTS = ("system_prompt", "user_prompt")
+REQUEST_COLUMNS = ("claim_id", "provider_id", "denial_code", "billed_amount", *PROMPTS)
 
 _DENIAL_ANALYSIS = """The claim record alone does not show what led to that decision. The billing team should:
 1. Look up the payer's definition of this reason on the remittance advice.
@@ -134,15 +137,28 @@ class Drafter:
     tasks: int | None = None
     calls_per_task: int = 1
 
-    def draft_batches(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Append ``documentation`` and ``error`` to batches of requests; exactly one of the two is null."""
-        with ThreadPoolExecutor(self.calls_per_task) as pool:
-            for batch in batches:
-                requests = batch.select(REQUEST_COLUMNS).to_pylist()
-                answers = list((pool.map if self.calls_per_task > 1 else map)(self._draft, requests))
-                documents = pa.array([document for document, _ in answers], pa.string())
-                errors = pa.array([error for _, error in answers], pa.string())
-                yield batch.append_column("documentation", documents).append_column("error", errors)
+    def draft_batches(
+        self, batches: Iterator[pa.RecordBatch], journal_dir: str | None = None
+    ) -> Iterator[pa.RecordBatch]:
+        """Append ``documentation`` and ``error`` to batches of requests; exactly one of the two is null.
+
+        With a ``journal_dir``, each document is also recorded there as soon as it arrives.
+        """
+        with Journal(journal_dir) if journal_dir else nullcontext() as journal:
+
+            def answer(request: dict[str, str]) -> tuple[str | None, str | None]:
+                document, error = self._draft({column: request[column] for column in REQUEST_COLUMNS})
+                if journal and document:
+                    facts = {column: value for column, value in request.items() if column not in PROMPTS}
+                    journal.record({**facts, "documentation": document})
+                return document, error
+
+            with ThreadPoolExecutor(self.calls_per_task) as pool:
+                for batch in batches:
+                    answers = list((pool.map if self.calls_per_task > 1 else map)(answer, batch.to_pylist()))
+                    documents = pa.array([document for document, _ in answers], pa.string())
+                    errors = pa.array([error for _, error in answers], pa.string())
+                    yield batch.append_column("documentation", documents).append_column("error", errors)
 
     def _draft(self, fields: dict[str, str]) -> tuple[str | None, str | None]:
         try:

@@ -14,7 +14,6 @@ from claimforge.appeals.requests import CLAIM_FACTS, appeal_requests
 from claimforge.jobs.appeals import run_appeal_batch, run_denied_claim_appeals
 from claimforge.plans import appeals, inputs
 from claimforge.session import session_config
-from claimforge.sources.keyed import KeyedTable
 from tests.compare import assert_same_rows
 from tests.tables import FLAGGED, claims_of, line, write_raw_folder
 
@@ -103,7 +102,7 @@ def test_the_batch_asks_once_per_claim_and_does_not_replace_a_failure(spark, tmp
     result = run_appeal_batch(spark, str(scored), str(tmp_path / "out"), limit=3, drafter=drafter)
 
     written = result.written
-    assert list(result.failed) == ["the appeal for B"]
+    assert result.failed_claims == 1 and not result.failed
     assert sorted(calls.read_text().split()) == ["B", "C", "a/1"]
     assert_same_rows(
         written["appeals"].read(spark).select("claim_id", "documentation"),
@@ -115,26 +114,38 @@ def test_the_batch_asks_once_per_claim_and_does_not_replace_a_failure(spark, tmp
     assert letter.read_text() == "test-model at 0.5 on -12.00\n"
 
 
-def test_a_resumed_run_asks_only_for_claims_without_a_document(spark, tmp_path, monkeypatch):
-    claim_ids = [f"C{n}" for n in range(12)]
+def test_all_failures_are_counted_and_any_claim_id_gets_a_letter(spark, tmp_path):
+    odd_ids, refused = ["é" * 25, "x" * 300, "x" * 299 + "y", "../up"], [f"R{number}" for number in range(30)]
+    scored = tmp_path / "scores.csv"
+    scored.write_text("clm_id,risk_category\n" + "".join(f"{claim},{FLAGGED}\n" for claim in odd_ids + refused))
+    drafter = Drafter(lambda request: "" if request.claim_id in refused else request.claim_id)
+
+    result = run_appeal_batch(spark, str(scored), str(tmp_path / "out"), limit=40, drafter=drafter)
+
+    assert result.failed_claims == result.written["failed_appeals"].read(spark).count() == 30
+    assert sorted(file.read_text().strip() for file in tmp_path.glob("out/letters/*/*.txt")) == sorted(odd_ids)
+
+
+def test_a_run_stopped_near_its_end_is_resumed_without_asking_again(spark, tmp_path):
+    claim_ids = [f"C{n}" for n in range(200)]
     lines = [line(claim_id, bene_id=None, clm_mdcr_non_pmt_rsn_cd="D1") for claim_id in claim_ids]
     raw_dir, calls = write_raw_folder(tmp_path / "raw", raw_snf=lines), tmp_path / "calls"
-    upsert = KeyedTable.upsert
+    answer = recording_writer(calls)
 
-    def run(failing: tuple[str, ...] = ()):
-        drafter = Drafter(recording_writer(calls, failing), tasks=2, calls_per_task=2)
-        return run_denied_claim_appeals(spark, raw_dir, str(tmp_path / "store"), drafter, claims_per_commit=6)
+    def run(writer, **settings):
+        return run_denied_claim_appeals(spark, raw_dir, str(tmp_path / "the store"), Drafter(writer, **settings))
 
-    def stop_after_one_commit(table, rows):
-        upsert(table, rows)
-        raise InterruptedError
+    def stopping_writer(request: AppealRequest) -> str:
+        if calls.exists() and len(calls.read_text().split()) >= 190:
+            raise SystemExit
+        return answer(request)
 
-    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(KeyedTable, "upsert", stop_after_one_commit)
-        run()
+    with pytest.raises(Exception, match="SystemExit"):
+        run(stopping_writer)
     unlucky = min(set(claim_ids) - set(calls.read_text().split()))
-    assert_same_rows(run(failing=(unlucky,)).failures().select("claim_id"), [(unlucky,)])
-    store = run()
+    failures = run(recording_writer(calls, failing=(unlucky,)), calls_per_task=2).failures()
+    assert_same_rows(failures.select("claim_id"), [(unlucky,)])
+    store = run(answer)
 
     assert Counter(calls.read_text().split()) == Counter([*claim_ids, unlucky])
     assert sorted(document.claim_id for document in store.documents().collect()) == sorted(claim_ids)
