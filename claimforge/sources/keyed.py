@@ -2,12 +2,14 @@
 
 Each commit is a new numbered folder that counts only once Spark has marked it finished, so a stop at any
 moment leaves the table either as it was or fully changed. A commit holds just the changed rows, and a
-reader takes each key from the last commit that has it. Every so often a commit is a full snapshot.
+reader takes each key from the last commit that has it. Compaction, which is a job of its own and can run beside
+the writer, folds the commits so far into a snapshot.
 
 Nothing is deleted here. The data files before the latest snapshot are never read again and may be expired.
 Their folders and markers should stay for as long as a repeat of their labels has to be recognised.
 """
 
+import uuid
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -15,15 +17,23 @@ from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, IntegerType, StructField, StructType
+from pyspark.sql.types import BooleanType, IntegerType, LongType, StructField, StructType
 
-from claimforge.functions.columns import same_key
+from claimforge.functions.columns import named, same_key
 from claimforge.sources import files
 
-SNAPSHOT_EVERY = 50
+COMMITS_PER_SNAPSHOT = 50
+# A lookup hands the scan at most 2 ** RANGE_BITS ranges of hashes.
+RANGE_BITS = 8
+# Small pages without dictionaries, so that a lookup reads little besides the rows that it wants.
+LOOKUP_LAYOUT = {"parquet.page.row.count.limit": "2000", "parquet.enable.dictionary": "false"}
 
 _SNAPSHOT, _CHANGES = "snapshot", "changes"
-_BOOKKEEPING = [StructField("_commit", IntegerType()), StructField("_deleted", BooleanType())]
+_BOOKKEEPING = [
+    StructField("_commit", IntegerType()),
+    StructField("_deleted", BooleanType()),
+    StructField("_hash", LongType()),
+]
 
 
 class _Commit(NamedTuple):
@@ -39,13 +49,17 @@ class KeyedTable:
 
     A commit can have a label, such as a delivery name or a stream's batch number. Committing under a label
     that is already there does nothing, which makes a repeated or resumed run harmless.
+
+    Attributes:
+        cluster_by: Key columns by whose hash every commit is sorted. A lookup of few of their values then skips
+            most files and pages, by Parquet's own statistics.
     """
 
     spark: SparkSession
     path: str
     key: Sequence[str]
     schema: StructType
-    snapshot_every: int = SNAPSHOT_EVERY
+    cluster_by: Sequence[str] = ()
 
     def exists(self) -> bool:
         """Whether anything has been committed."""
@@ -56,18 +70,8 @@ class KeyedTable:
         return bool(label and self._labelled(label))
 
     def read(self, matching: DataFrame | None = None) -> DataFrame:
-        """The current rows, or only those that agree with a row of ``matching``, which has key columns."""
-        live = self._live()
-        if not live:
-            return self.spark.createDataFrame([], self.schema).limit(0)
-        rows = self._scan(live[:1], matching)
-        if live[1:]:
-            # Only the changes are sorted by key; the snapshot just loses the keys that they mention.
-            changes = self._scan(live[1:], matching)
-            unchanged = rows.alias("old").join(changes.alias("new"), same_key("old", "new", self.key), "anti")
-            age = F.row_number().over(Window.partitionBy(*self.key).orderBy(F.desc("_commit")))
-            rows = unchanged.unionByName(changes.withColumn("_age", age).where("_age = 1").drop("_age"))
-        return rows.where("NOT _deleted").select(self.schema.names)
+        """The current rows, or only those that agree with a row of the stored ``matching``, which has key columns."""
+        return self._resolve(self._live(), matching)
 
     def committed(self, label: str) -> DataFrame:
         """The rows that the commit with this label added or replaced."""
@@ -75,26 +79,65 @@ class KeyedTable:
 
     def upsert(self, rows: DataFrame, label: str = "", delete_where: str = "false") -> None:
         """Add or replace ``rows`` by key; those that meet ``delete_where`` remove their key instead."""
-        if self.has(label):
-            return
-        live = self._live()
-        if len(live) > self.snapshot_every:
-            self.replace(self.read())
-        self._write(rows, _CHANGES if live else _SNAPSHOT, label, delete_where)
+        if not self.has(label):
+            self._write(rows, self._next_number(), _CHANGES if self.exists() else _SNAPSHOT, label, delete_where)
 
     def replace(self, rows: DataFrame, label: str = "") -> None:
         """Make ``rows`` the whole content of the table."""
         if not self.has(label):
-            self._write(rows, _SNAPSHOT, label, deleted="false")
+            self._write(rows, self._next_number(), _SNAPSHOT, label)
+
+    def needs_compaction(self) -> bool:
+        """Whether so many commits have piled up that readers would gain from a snapshot."""
+        return len(self._live()) > COMMITS_PER_SNAPSHOT
 
-    def _write(self, rows: DataFrame, kind: str, label: str, deleted: str) -> None:
-        number = next((newest.number + 1 for newest in self._attempts()), 0)
-        folder = f"{self.path}/{number:010d}-{kind}-{quote(label, safe='')}"
+    def compact(self) -> None:
+        """Fold the commits so far into a snapshot. It takes the number of the last one, so later ones still count."""
+        if len(live := self._live()) > 1:
+            self._write(self._resolve(live), live[-1].number, _SNAPSHOT, f"compacted.{uuid.uuid4().hex}")
+
+    def _resolve(self, live: Sequence[_Commit], matching: DataFrame | None = None) -> DataFrame:
+        if not live:
+            return self.spark.createDataFrame([], self.schema).limit(0)
+        is_near = self._near(matching)
+
+        def scan(commits: Sequence[_Commit]) -> DataFrame:
+            stored = self._scan(commits).where(is_near).alias("stored")
+            if matching is None:
+                return stored
+            return stored.join(matching.alias("wanted"), same_key("stored", "wanted", matching.columns), "semi")
+
+        rows = scan(live[:1])
+        if live[1:]:
+            # Only the changes are sorted by key; the snapshot just loses the keys that they mention.
+            changes = scan(live[1:])
+            unchanged = rows.alias("old").join(changes.alias("new"), same_key("old", "new", self.key), "anti")
+            age = F.row_number().over(Window.partitionBy(*self.key).orderBy(F.desc("_commit")))
+            rows = unchanged.unionByName(changes.withColumn("_age", age).where("_age = 1").drop("_age"))
+        return rows.where("NOT _deleted").select(self.schema.names)
+
+    def _near(self, matching: DataFrame | None) -> str:
+        """A condition for the scan that all rows agreeing with ``matching`` meet."""
+        if matching is None or not self.cluster_by or not set(self.cluster_by) <= set(matching.columns):
+            return "true"
+        by_prefix = matching.select(F.xxhash64(*self.cluster_by).alias("hash")).groupBy(
+            F.shiftright("hash", 64 - RANGE_BITS)
+        )
+        return _in_ranges(sorted(row[1:] for row in by_prefix.agg(*named(low="min(hash)", high="max(hash)")).collect()))
+
+    def _next_number(self) -> int:
+        return next((newest.number + 1 for newest in self._attempts()), 0)
+
+    def _write(self, rows: DataFrame, number: int, kind: str, label: str, deleted: str = "false") -> None:
         stamped = rows.selectExpr(*self.schema.names, f"{number} AS _commit", f"{deleted} AS _deleted")
-        stamped.write.options(**files.WITH_MARKER).parquet(folder)
+        if self.cluster_by:
+            hashed = stamped.withColumn("_hash", F.xxhash64(*self.cluster_by))
+            stamped = hashed.repartitionByRange("_hash", *self.key).sortWithinPartitions("_hash")
+        options = files.WITH_MARKER | (LOOKUP_LAYOUT if self.cluster_by else {})
+        stamped.write.options(**options).parquet(f"{self.path}/{number:010d}-{kind}-{quote(label, safe='')}")
 
     def _attempts(self, label_pattern: str = "*") -> Iterator[_Commit]:
-        """The commits that were begun, newest first."""
+        """The commits that were begun, newest first, and a snapshot before the changes of the same number."""
         for name in files.names_descending(self.spark, self.path, f"[0-9]*-{label_pattern}"):
             number, kind, label = name.split("-", 2)
             yield _Commit(int(number), kind, unquote(label), f"{self.path}/{name}")
@@ -113,10 +156,15 @@ class KeyedTable:
                     break
         return live
 
-    def _scan(self, commits: Sequence[_Commit], matching: DataFrame | None = None) -> DataFrame:
+    def _scan(self, commits: Sequence[_Commit]) -> DataFrame:
         stored_schema = StructType([*self.schema, *_BOOKKEEPING])
-        rows = self.spark.read.schema(stored_schema).parquet(*(commit.folder for commit in commits))
-        if matching is None:
-            return rows
-        agree = same_key("stored", "wanted", matching.columns)
-        return rows.alias("stored").join(matching.alias("wanted"), agree, "semi")
+        return self.spark.read.schema(stored_schema).parquet(*(commit.folder for commit in commits))
+
+
+def _in_ranges(ranges: Sequence[tuple[int, int]]) -> str:
+    """Whether ``_hash`` lies in one of the sorted ranges, nested so that a row is tested as in a binary search."""
+    if len(ranges) < 2:
+        return "(_hash >= {}L AND _hash <= {}L)".format(*ranges[0]) if ranges else "false"
+    half = len(ranges) // 2
+    lower, upper, cut = _in_ranges(ranges[:half]), _in_ranges(ranges[half:]), ranges[half][0]
+    return f"(_hash < {cut}L AND {lower} OR _hash >= {cut}L AND {upper})"

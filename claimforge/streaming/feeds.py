@@ -1,5 +1,6 @@
 """Arriving files, and the settings that all streaming jobs share."""
 
+import logging
 import threading
 from collections.abc import Callable
 from dataclasses import dataclass
@@ -11,10 +12,12 @@ from claimforge.functions.frames import with_claim_type
 from claimforge.layout import Setting, text_schema
 from claimforge.session import session_config
 from claimforge.sources import files
-from claimforge.sources.delimited import DELIVERED_OPTIONS
+from claimforge.sources.delimited import WHOLE_LINE_OPTIONS, line_schema, split_lines
 from claimforge.sources.keyed import KeyedTable
 from claimforge.sources.raw import RawFolder
 
+log = logging.getLogger(__name__)
+
 # State that never expires belongs on the executors' disks, with only its changes uploaded per batch.
 DISK_BACKED_STATE = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -24,6 +27,7 @@ DISK_BACKED_STATE = {
 }
 
 _changing_settings = threading.Lock()
+_compactions: dict[str, threading.Thread] = {}
 
 
 @dataclass(frozen=True)
@@ -33,7 +37,8 @@ class Feed:
     Attributes:
         file_format: ``parquet`` with text columns, or ``csv`` for pipe-delimited files. A delimited file
             whose header differs from the declared columns stops the stream and is not bound by position, so
-            files with drifting headers should go through the delivery import first.
+            files with drifting headers should go through the delivery import first, which also keeps the lines
+            with too many fields that a feed skips.
         max_batch_bytes: The input that one micro-batch takes at most, so that a backlog is worked off in steps.
     """
 
@@ -51,7 +56,9 @@ class Feed:
         """The feed as a stream of the declared text columns."""
         options = {"maxBytesPerTrigger": self.max_batch_bytes, "recursiveFileLookup": True, "maxFileAge": "36500d"}
         if self.file_format == "csv":
-            options |= {**DELIVERED_OPTIONS, "enforceSchema": False}
+            options |= {**WHOLE_LINE_OPTIONS, "enforceSchema": False}
+            lines = spark.readStream.load(self._pattern(spark), "csv", line_schema("|".join(columns)), **options)
+            return split_lines(lines, columns).rows
         return spark.readStream.load(self._pattern(spark), self.file_format, text_schema(columns), **options)
 
     def claim_lines(self, spark: SparkSession, setting: Setting) -> DataFrame:
@@ -93,5 +100,22 @@ def upsert_into(aggregate: DataFrame, table: KeyedTable) -> DataStreamWriter:
             changed.write.format("noop").mode("append").save()
         else:
             table.upsert(changed, label)
+            compact_in_background(table)
 
     return for_each_batch(aggregate, apply)
+
+
+def compact_in_background(*tables: KeyedTable) -> None:
+    """Start the compaction of the tables that need one. No batch waits for it, and a lost one is begun again."""
+
+    def compact(table: KeyedTable) -> None:
+        try:
+            table.compact()
+        except Exception:
+            log.exception("Failed to compact %s", table.path)
+
+    for table in tables:
+        running = _compactions.get(table.path)
+        if not (running and running.is_alive()) and table.needs_compaction():
+            _compactions[table.path] = threading.Thread(target=compact, args=[table], daemon=True)
+            _compactions[table.path].start()

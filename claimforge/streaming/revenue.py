@@ -16,7 +16,7 @@ from claimforge.functions.measures import ADDITIVE_MEASURES, CLAIM_MONTH, MONEY_
 from claimforge.jobs.merging import ClaimStore
 from claimforge.layout import Setting
 from claimforge.sources.keyed import KeyedTable
-from claimforge.streaming.feeds import Feed, for_each_batch, start
+from claimforge.streaming.feeds import Feed, compact_in_background, for_each_batch, start
 
 _FIELDS = ("clm_from_dt", "clm_pmt_amt", "clm_tot_chrg_amt", "clm_mdcr_non_pmt_rsn_cd")
 _KEY = ("claim_type", "month")
@@ -37,6 +37,7 @@ def start_monthly_revenue(
         figures = _figures_table(lines.sparkSession, out_dir)
         claims.merge(lines, label)
         figures.replace(_corrected(figures.read(), claims.table.committed(label)), label)
+        compact_in_background(claims.table)
 
     arriving = stack(feed.claim_lines(spark, setting) for setting, feed in feeds.items())
     return start(for_each_batch(arriving, apply), out_dir, interval)

@@ -18,7 +18,7 @@ from claimforge.operators.joins import broadcast_if_small
 from claimforge.operators.ordering import top_k_per_group
 from claimforge.operators.transitions import care_transitions
 from claimforge.sources.keyed import KeyedTable
-from claimforge.streaming.feeds import Feed, for_each_batch, start
+from claimforge.streaming.feeds import Feed, compact_in_background, for_each_batch, start
 from claimforge.workspace import materialize, materialize_counted
 
 _DATES = ("clm_from_dt", "clm_thru_dt")
@@ -36,7 +36,7 @@ def start_care_transitions(
     """Add, correct and withdraw pairs while both feeds arrive. Either claim may come first, however late."""
 
     def apply(lines: DataFrame, label: str) -> None:
-        claims = ClaimStore(lines.sparkSession, f"{out_dir}/claims", _DATES)
+        claims = ClaimStore(lines.sparkSession, f"{out_dir}/claims", _DATES, cluster_by=["bene_id"])
         pairs = _pairs_table(lines.sparkSession, out_dir)
         claims.merge(lines, label)
         if pairs.exists():
@@ -44,6 +44,7 @@ def start_care_transitions(
         else:
             first_claims = claims.table.read()
             pairs.upsert(_pairs(first_claims, first_claims), label)
+        compact_in_background(claims.table, pairs)
 
     arriving = stack([stays.claim_lines(spark, INPATIENT), nursing_claims.claim_lines(spark, SNF)])
     return start(for_each_batch(arriving, apply), out_dir, interval)

@@ -11,7 +11,9 @@ from claimforge.operators.beneficiaries import latest_patients
 from claimforge.operators.joins import BROADCAST_ROWS_SETTING
 from claimforge.plans import inputs
 from claimforge.session import session_config
+from claimforge.sources import keyed
 from claimforge.sources.keyed import KeyedTable
+from claimforge.streaming import feeds
 from tests.compare import assert_same_rows
 from tests.tables import claims_of, raw_lines, text_table
 
@@ -19,7 +21,7 @@ from tests.tables import claims_of, raw_lines, text_table
 @pytest.fixture
 def table(spark, tmp_path):
     schema = StructType.fromDDL("key STRING, value STRING")
-    return KeyedTable(spark, str(tmp_path / "table"), ["key"], schema, snapshot_every=2)
+    return KeyedTable(spark, str(tmp_path / "table"), ["key"], schema, cluster_by=["key"])
 
 
 def rows_of(spark, values: dict):
@@ -32,11 +34,55 @@ def test_a_table_behaves_like_a_dictionary_across_snapshots(spark, table):
     for step in range(7):
         changes = {key: draw.choice([None, f"v{step}", f"v{step}"]) for key in draw.sample([None, *"abcd"], 3)}
         table.upsert(rows_of(spark, changes), f"step {step}/7", delete_where="value IS NULL")
+        if step % 3 == 2:
+            table.compact()
         expected = {key: value for key, value in (expected | changes).items() if value is not None}
         assert_same_rows(table.read(), expected.items())
     assert len({path.rpartition("/")[0] for path in table.read().inputFiles()}) <= 3
 
 
+def test_compaction_runs_beside_the_writer_and_hides_none_of_its_commits(spark, table, monkeypatch):
+    resolve = KeyedTable._resolve
+
+    def commit_meanwhile(self, live):
+        monkeypatch.setattr(KeyedTable, "_resolve", resolve)
+        table.upsert(rows_of(spark, {"a": "meanwhile"}))
+        return resolve(self, live)
+
+    monkeypatch.setattr(keyed, "COMMITS_PER_SNAPSHOT", 2)
+    for key in "abc":
+        table.upsert(rows_of(spark, {key: "old"}))
+    assert table.needs_compaction()
+    monkeypatch.setattr(KeyedTable, "_resolve", commit_meanwhile)
+    feeds.compact_in_background(table)
+    feeds._compactions[table.path].join()
+
+    assert not table.needs_compaction()
+    assert_same_rows(table.read(), [("a", "meanwhile"), ("b", "old"), ("c", "old")])
+
+
+def test_a_small_delivery_reads_about_as_much_of_a_store_ten_times_larger(spark, tmp_path):
+    def lines(count: int):
+        values = ("'SNF' AS claim_type", "md5(string(id)) AS bene_id", "string(id) AS clm_id", "'x' AS clm_from_dt")
+        return spark.range(count).selectExpr(*values)
+
+    def bytes_read() -> int:
+        return sum(store.getBytesRead() for store in spark._jvm.org.apache.hadoop.fs.FileSystem.getAllStatistics())
+
+    def cost(stored_claims: int) -> int:
+        store = ClaimStore(spark, str(tmp_path / str(stored_claims)))
+        store.merge(lines(stored_claims), "base")
+        before = bytes_read()
+        store.merge(lines(12), "small")
+        spent = bytes_read() - before
+        assert_same_rows(store.table.committed("small").select("line_item_count"), [(2,)] * 12)
+        return spent
+
+    # Hadoop counts no bytes for vectored reads, which would leave out all data pages.
+    with session_config(spark, {"parquet.hadoop.vectored.io.enabled": "false"}):
+        assert cost(600_000) < 2 * cost(60_000)
+
+
 def test_a_failed_commit_leaves_the_table_as_it_was_and_can_be_repeated(spark, table, tmp_path):
     table.upsert(rows_of(spark, {"a": "old"}), "first")
     table.upsert(rows_of(spark, {"a": "half written"}), "second")
