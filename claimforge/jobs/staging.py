@@ -12,13 +12,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from claimforge.functions.frames import stack
 from claimforge.jobs.exports import JobError, export_tables
-from claimforge.layout import REPORTED_SETTINGS, Setting
+from claimforge.layout import BENEFICIARY_INPUTS, DRUG_EVENTS, REPORTED_SETTINGS, Setting
 from claimforge.operators import quality
 from claimforge.operators.beneficiaries import beneficiary_snapshots
-from claimforge.operators.claims import CLAIM_KEY, collapse_lines, rejected_lines
+from claimforge.operators.claims import collapse_lines, rejected_lines
 from claimforge.operators.cleaning import clean_drug_events
 from claimforge.session import run_all
-from claimforge.sources import staged
+from claimforge.sources import files, staged
 from claimforge.sources.delimited import WrittenTable, write_table
 from claimforge.sources.raw import RawFolder
 from claimforge.sources.staged import StagedTables
@@ -26,25 +26,40 @@ from claimforge.sources.staged import StagedTables
 log = logging.getLogger(__name__)
 
 QUARANTINE = "rejected_claim_lines"
+OVERLONG_LINES = "overlong_lines"
 VERIFICATION = "verification"
 
 
 def run_staging(spark: SparkSession, raw_dir: str, staged_dir: str) -> WrittenTable:
-    """Stage all tables, quarantine the rejected lines and verify the result. Returns the table of checks."""
+    """Stage all tables, quarantine the rejected lines and verify the result. Returns the table of checks.
+
+    Reports refuse the folder from the start of this job until its checks have passed.
+    """
+    raw = RawFolder(spark, raw_dir)
+    _require_own_folder(spark, staged_dir)
+    staged.set_objection(spark, staged_dir, "staging has not been verified")
+    overlong = raw.overlong_lines([*(setting.name for setting in REPORTED_SETTINGS), DRUG_EVENTS, *BENEFICIARY_INPUTS])
     written = run_all(
         spark,
         {
             "tables": partial(stage_tables, spark, raw_dir, staged_dir),
             QUARANTINE: partial(quarantine_lines, spark, raw_dir, f"{staged_dir}/{QUARANTINE}"),
+            OVERLONG_LINES: partial(write_table, overlong, f"{staged_dir}/{OVERLONG_LINES}", "parquet"),
         },
     )
-    return verify_staging(RawFolder(spark, raw_dir), written["tables"], written[QUARANTINE].read(spark))
+    return verify_staging(raw, staged_dir, written[QUARANTINE].read(spark), written[OVERLONG_LINES].read(spark))
+
+
+def _require_own_folder(spark: SparkSession, staged_dir: str) -> None:
+    if files.exists(spark, f"{staged_dir}/{staged.MERGED_CLAIMS}"):
+        raise JobError(f"Deliveries are merged into {staged_dir}. Stage into another folder.")
 
 
 def stage_tables(
     spark: SparkSession, raw_dir: str, staged_dir: str, names: Iterable[str] = staged.TABLE_NAMES
 ) -> StagedTables:
     """Overwrite the named staged tables."""
+    _require_own_folder(spark, staged_dir)
     raw = RawFolder(spark, raw_dir)
 
     def claims(setting: Setting) -> DataFrame:
@@ -62,11 +77,12 @@ def quarantine_lines(spark: SparkSession, raw_dir: str, path: str) -> WrittenTab
     return write_table(rejected_lines(RawFolder(spark, raw_dir).claim_lines(*REPORTED_SETTINGS)), path, "parquet")
 
 
-def verify_staging(raw: RawFolder, tables: StagedTables, rejected: DataFrame) -> WrittenTable:
-    """Write the table of checks, and raise :class:`JobError` if lines were lost or a claim appears twice.
+def verify_staging(raw: RawFolder, staged_dir: str, rejected: DataFrame, overlong: DataFrame) -> WrittenTable:
+    """Write the table of checks. If lines were lost, close the folder to reports and raise :class:`JobError`.
 
-    Claims without a payment are counted but are no error, as the raw files can lack one.
+    Claims without a payment and ``overlong`` lines are counted but are no error, as the raw files can have them.
     """
+    tables = StagedTables(raw.spark, staged_dir, unchecked=True)
     claims = tables.claims(*REPORTED_SETTINGS)
     lines = raw.claim_lines(*REPORTED_SETTINGS)
     checks = stack(
@@ -75,20 +91,20 @@ def verify_staging(raw: RawFolder, tables: StagedTables, rejected: DataFrame) ->
             quality.checks(claims, **quality.per_setting("kept_{}_lines", "sum(line_item_count)")),
             quality.checks(rejected, **quality.per_setting("rejected_{}_lines", "count(*)")),
             quality.null_payment_check(claims),
-            quality.repeated_key_check(claims, CLAIM_KEY, "repeated_claims"),
+            quality.checks(overlong, overlong_lines="count(*)"),
         ]
     )
     written = write_table(checks.repartition(1), tables.table_path(VERIFICATION))
     value = dict(written.read(tables.spark).collect())
     log.info("Staging checks: %s", value)
 
-    problems = [
-        f"the {name} lines do not add up"
-        for name in (setting.name for setting in REPORTED_SETTINGS)
-        if value[f"raw_{name}_rows"] != value[f"kept_{name}_lines"] + value[f"rejected_{name}_lines"]
-    ]
-    if value["repeated_claims"]:
-        problems.append(f"{value['repeated_claims']} claims appear more than once")
+    problems = []
+    for name in (setting.name for setting in REPORTED_SETTINGS):
+        if value[f"raw_{name}_rows"] != value[f"kept_{name}_lines"] + value[f"rejected_{name}_lines"]:
+            problems.append(f"the {name} lines do not add up")
+        elif value[f"raw_{name}_rows"] and not value[f"kept_{name}_lines"]:
+            log.warning("All %s lines were rejected. Does their file have the required columns?", name)
+    staged.set_objection(raw.spark, staged_dir, "; ".join(problems))
     if problems:
         raise JobError(f"The staged tables are unsound: {'; '.join(problems)}. See {written.path}")
     return written

@@ -130,8 +130,3 @@ def row_count_reconciliation(
 def null_payment_check(claims: DataFrame) -> DataFrame:
     """Per setting, the claims with no readable payment on any line, which add nothing to the reports."""
     return checks(claims, **per_setting("{}_null_pmt_amt", "count_if(clm_pmt_amt IS NULL)"))
-
-
-def repeated_key_check(rows: DataFrame, key: Sequence[str], check_name: str) -> DataFrame:
-    """One check that counts the values of ``key`` held by more than one row."""
-    return checks(rows.groupBy(*key).agg(*named(uses="count(*)")), **{check_name: "count_if(uses > 1)"})

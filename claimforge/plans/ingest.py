@@ -1,9 +1,11 @@
 """Reading delivered files and cleaning raw rows."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from claimforge.jobs.cleaning import REPORT, run_cleaning
 from claimforge.jobs.deliveries import import_lines
+from claimforge.jobs.refresh import Refresh, refresh_from_lines
 from claimforge.layout import INPATIENT
 from claimforge.operators import cleaning, deliveries
 from claimforge.plans import inputs
@@ -14,7 +16,7 @@ from claimforge.workspace import scratch_folder
 def cleaning_job(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Clean every raw input into a file, and account for the rows and payments of each."""
     exports = run_cleaning(spark, raw_dir, scratch_folder(spark, "clean"))
-    return exports.written[REPORT].read(spark).drop("clipped_amounts")
+    return exports.written[REPORT].read(spark).drop("clipped_amounts", "overlong_lines")
 
 
 def delivery_import_job(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -22,6 +24,17 @@ def delivery_import_job(spark: SparkSession, raw_dir: str) -> DataFrame:
     return import_lines(RawFolder(spark, raw_dir).delivered_lines(), scratch_folder(spark, "imported"))
 
 
+def delivery_refresh_job(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Stage the earlier deliveries, merge the newest one in, and return the claims of all seven settings."""
+    lines, staged_dir = RawFolder(spark, raw_dir).delivered_lines(), scratch_folder(spark, "staged")
+    newest = lines.agg(F.max("delivery_id")).first()[0]
+    for arrived in (F.col("delivery_id") < newest, F.col("delivery_id") == newest):
+        refresh_from_lines(lines.where(arrived), staged_dir)
+    fields = (column for column in deliveries.CLAIM_FILE_COLUMNS if not column.startswith("line_"))
+    stored = Refresh(spark, staged_dir).claims.table.read()
+    return stored.selectExpr("lower(claim_type) AS setting", *fields, "line_item_count")
+
+
 def read_claim_files(spark: SparkSession, raw_dir: str) -> DataFrame:
     """The delivered claim files as one table of text, each read by its own header."""
     return deliveries.parse_claim_files(RawFolder(spark, raw_dir).delivered_lines())

@@ -1,7 +1,7 @@
 """The results of ``plans.ingest`` in DuckDB's SQL."""
 
 from claimforge.layout import ALL_SETTINGS, BENEFICIARY_COLUMNS, INPATIENT, OUTPATIENT, Setting
-from claimforge.plans.inputs_sql import DRUG_EVENTS, SCORED_CLAIMS, date, money, text
+from claimforge.plans.inputs_sql import DRUG_EVENTS, FIELD_READERS, IS_KEPT_LINE, SCORED_CLAIMS, date, money, text
 
 
 def _cleaned(column: str, source: str | None = None) -> str:
@@ -120,3 +120,11 @@ SELECT delivery_id, file_name, len(content) AS line_count,
 FROM (SELECT delivery_id, file_name, list(line_text ORDER BY line_no) AS content FROM delivered_lines GROUP BY ALL)
 WINDOW twins AS (PARTITION BY delivery_id, content ORDER BY length(file_name), file_name)
 """
+
+_DELIVERED_FIELDS = "prvdr_num carr_num clm_from_dt clm_thru_dt clm_pmt_amt clm_tot_chrg_amt clm_mdcr_non_pmt_rsn_cd"
+DELIVERED_CLAIMS = f"""
+SELECT setting, bene_id, clm_id,
+       {", ".join(f"max({FIELD_READERS[field](field)}) AS {field}" for field in _DELIVERED_FIELDS.split())},
+       count(*) AS line_item_count
+FROM ({DELIVERED_CLAIM_LINES}) WHERE {IS_KEPT_LINE} GROUP BY setting, bene_id, clm_id
+"""

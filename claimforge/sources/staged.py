@@ -6,11 +6,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 from claimforge.functions.frames import stack
 from claimforge.layout import INSTITUTIONAL, REPORTED_SETTINGS, Setting
+from claimforge.operators.claims import CLAIM_FIELDS, CLAIM_KEY, claim_fields, in_settings
 from claimforge.sources import files
+from claimforge.sources.claim_table import claim_table
 
 DRUG_EVENTS = "drug_events"
 SNAPSHOTS = "beneficiary_snapshots"
 INSTITUTIONAL_VIEW = "institutional_claims"
+# A folder that deliveries are merged into has one upserted table for all claims, and the others in batches.
+MERGED_CLAIMS = "claims"
+BATCH_COLUMN = "batch"
+
+_OBJECTION = "_OBJECTION"
 
 
 def claims_table(setting: Setting) -> str:
@@ -18,19 +25,26 @@ def claims_table(setting: Setting) -> str:
     return f"{setting.name}_claims"
 
 
-TABLE_NAMES = (*map(claims_table, REPORTED_SETTINGS), DRUG_EVENTS, SNAPSHOTS)
+_CLAIM_TABLES = {claims_table(setting): setting for setting in REPORTED_SETTINGS}
+TABLE_NAMES = (*_CLAIM_TABLES, DRUG_EVENTS, SNAPSHOTS)
 
 
 class NotStagedError(FileNotFoundError):
-    """A table that a job needs has not been staged."""
+    """A table that a job needs has not been staged, or must not be used."""
+
+
+def set_objection(spark: SparkSession, staged_dir: str, objection: str | None) -> None:
+    """Record why no report may read the folder, or with None that they may again."""
+    files.write_note(spark, f"{staged_dir}/{_OBJECTION}", objection or "")
 
 
 class StagedTables:
-    """A folder that the staging job wrote."""
+    """A folder that the staging job or the delivery refresh wrote. Only its own checks read it ``unchecked``."""
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, unchecked: bool = False):
         self.spark = spark
         self.path = path
+        self.unchecked = unchecked
         self._opened: dict[str, DataFrame] = {}
 
     def table_path(self, name: str) -> str:
@@ -38,8 +52,11 @@ class StagedTables:
         return f"{self.path}/{name}"
 
     def require(self, names: Iterable[str]) -> None:
-        """Raise :class:`NotStagedError` unless all these tables have been written completely."""
-        absent = [name for name in names if not files.is_finished(self.spark, self.table_path(name))]
+        """Raise :class:`NotStagedError` unless all these tables are complete and no check objects to the folder."""
+        if not self.unchecked and (objection := files.read_note(self.spark, self.table_path(_OBJECTION))):
+            raise NotStagedError(f"{self.path} cannot be used: {objection}.")
+        written = (name for name in names if not self._is_merged(name))
+        absent = [name for name in written if not files.is_finished(self.spark, self.table_path(name))]
         if absent:
             raise NotStagedError(f"{self.path} lacks {', '.join(absent)}. Run the staging job first.")
 
@@ -47,9 +64,19 @@ class StagedTables:
         """One table. Its files are listed once, however many reports use it."""
         if name not in self._opened:
             self.require([name])
-            self._opened[name] = self.spark.read.parquet(self.table_path(name))
+            self._opened[name] = self._open(name)
         return self._opened[name]
 
+    def _is_merged(self, name: str) -> bool:
+        return name in _CLAIM_TABLES and files.exists(self.spark, self.table_path(MERGED_CLAIMS))
+
+    def _open(self, name: str) -> DataFrame:
+        if not self._is_merged(name):
+            return self.spark.read.parquet(self.table_path(name)).drop(BATCH_COLUMN)
+        merged = claim_table(self.spark, self.table_path(MERGED_CLAIMS), tuple(CLAIM_FIELDS)).read()
+        setting = _CLAIM_TABLES[name]
+        return in_settings(merged, setting).select(*CLAIM_KEY, *claim_fields(setting.columns), "line_item_count")
+
     def claims(self, *settings: Setting) -> DataFrame:
         """The claims of the given care settings in one table."""
         return stack(self.read(claims_table(setting)) for setting in settings)
