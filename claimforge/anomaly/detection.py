@@ -10,7 +10,7 @@ from claimforge.anomaly.features import has_features
 from claimforge.anomaly.forest import NEUTRAL_SCORE, Forest, ForestOptions, fit_forest
 from claimforge.layout import HIGH_RISK, NORMAL
 from claimforge.operators.ordering import exact_quantile
-from claimforge.workspace import materialize, materialize_counted
+from claimforge.workspace import materialize_counted, materialize_table
 
 # The share of rows that is expected to be anomalous, and the range in which it may be set.
 CONTAMINATION = 0.03
@@ -41,14 +41,16 @@ def detect_anomalies(
     """Fit a forest on any numeric columns and flag the ``contamination`` share of rows that scores lowest.
 
     Rows that lack a feature are left out. The others keep their columns and gain ``anomaly_severity``,
-    which is negative exactly for the flagged ones, and the labels of :func:`with_labels`.
+    which is negative exactly for the flagged ones, and the labels of :func:`with_labels`. Reads ``rows`` twice:
+    for the features alone, which the fit passes over several times, and to store them with their scores.
     """
     check_contamination(contamination)
     if not features or not set(features) <= set(rows.columns):
         raise ValueError(f"features must be some of {', '.join(rows.columns)}, not {list(features)}")
-    complete, row_count = materialize_counted(rows.where(has_features(features)))
-    model = fit_forest(complete, features, options, row_count)
-    scores = materialize(model.score(complete).drop("mean_path_length"))
+    complete = rows.where(has_features(features))
+    values, row_count = materialize_counted(complete.selectExpr(*(f"double({name}) AS {name}" for name in features)))
+    model = fit_forest(values, features, options, row_count)
+    scores = materialize_table(model.score(complete).drop("mean_path_length"))
     cutoff = exact_quantile(scores, "raw_score", contamination, row_count) if row_count else NEUTRAL_SCORE
     return Detection(replace(model, cutoff=cutoff), _with_severity(scores, cutoff), row_count)
 

@@ -23,42 +23,50 @@ def has_features(features: Sequence[str]) -> str:
     return "(" + (" AND ".join(finite) or "true") + ")"
 
 
-def provider_baselines(claims: DataFrame, min_claims: int = MIN_BASELINE_CLAIMS) -> DataFrame:
-    """Add how far each claim's payment lies from its provider's mean. Reads ``claims`` twice.
+def provider_history(claims: DataFrame) -> DataFrame:
+    """Each provider's ``provider_claims`` and ``mean_payment``. Claims without a provider are pooled as one."""
+    by_provider = claims.fillna(UNKNOWN_PROVIDER, "prvdr_num").groupBy("prvdr_num")
+    # The exact decimal sum makes the mean, and so the model's sample, independent of row order.
+    mean_payment = "try_divide(sum(clm_pmt_amt), count(clm_pmt_amt))"
+    return by_provider.agg(*named(provider_claims="count(*)", mean_payment=mean_payment))
+
+
+def against_history(claims: DataFrame, history: DataFrame, min_claims: int = MIN_BASELINE_CLAIMS) -> DataFrame:
+    """Add how far each claim's payment lies from its provider's mean in a :func:`provider_history`.
 
-    Claims without a provider are pooled as one. Below ``min_claims`` the deviation is null and the claim is
-    marked ``low_provider_history``, because a deviation of 0 would pass a newcomer off as perfectly normal.
+    Below ``min_claims`` the deviation is null and the claim is marked ``low_provider_history``, because a
+    deviation of 0 would pass a newcomer off as perfectly normal.
     """
-    pooled = claims.fillna(UNKNOWN_PROVIDER, "prvdr_num")
-    # The exact decimal sum makes the mean, and so the model's sample, independent of row order.
-    baselines = pooled.groupBy("prvdr_num").agg(
-        *named(
-            provider_claims="count(*)",
-            mean_payment="try_divide(sum(clm_pmt_amt), count(clm_pmt_amt))",
-        )
-    )
-    return join_lookup(pooled, baselines, ["prvdr_num"]).select(
+    compared = join_lookup(claims.fillna(UNKNOWN_PROVIDER, "prvdr_num"), history, ["prvdr_num"])
+    deviation = f"CASE WHEN provider_claims >= {min_claims} THEN double(clm_pmt_amt - mean_payment) END"
+    return compared.fillna(0, "provider_claims").select(
         *claims.columns,
         "provider_claims",
-        *named(
-            low_provider_history=f"provider_claims < {min_claims}",
-            provider_payment_deviation=(
-                f"CASE WHEN provider_claims >= {min_claims} THEN double(clm_pmt_amt - mean_payment) END"
-            ),
-        ),
+        *named(low_provider_history=f"provider_claims < {min_claims}", provider_payment_deviation=deviation),
     )
 
 
+def provider_baselines(claims: DataFrame, min_claims: int = MIN_BASELINE_CLAIMS) -> DataFrame:
+    """:func:`against_history` of the claims themselves, which are read twice."""
+    return against_history(claims, provider_history(claims), min_claims)
+
+
 def claim_features(claims: DataFrame, features: Sequence[str] = CLAIM_FEATURES) -> DataFrame:
     """The claims that have all ``features``, with their provider baselines."""
     return provider_baselines(claims).where(has_features(features))
 
 
-def unscored_claims(claims: DataFrame, features: Sequence[str] = CLAIM_FEATURES) -> DataFrame:
-    """The claims that :func:`claim_features` leaves out, with the ``reason``, for review by hand."""
+def review_queue(
+    compared: DataFrame, features: Sequence[str] = CLAIM_FEATURES, otherwise: str | None = None
+) -> DataFrame:
+    """Of claims with their provider baselines, those that lack a feature, with the ``reason``, for review by hand.
+
+    With a reason in ``otherwise``, the complete claims are listed too.
+    """
+    lacks_history = f"low_provider_history AND {'provider_payment_deviation' in features}"
     missing = " ".join(f"WHEN NOT {has_features([feature])} THEN 'missing_{feature}'" for feature in features)
-    reason = F.expr(f"CASE WHEN low_provider_history THEN 'low_provider_history' {missing} END")
-    return provider_baselines(claims).where(f"NOT {has_features(features)}").withColumn("reason", reason)
+    reason = F.expr(f"CASE WHEN {lacks_history} THEN 'low_provider_history' {missing} END")
+    return compared.withColumn("reason", F.coalesce(reason, F.lit(otherwise))).where("reason IS NOT NULL")
 
 
 def feature_coverage(

@@ -70,6 +70,11 @@ class Forest:
         """The input columns."""
         return [scale.feature for scale in self.scales]
 
+    @property
+    def sample_size(self) -> int:
+        """The rows on which each tree was grown."""
+        return max(self.nodes["size"].to_pylist(), default=0)
+
     def score(self, rows: DataFrame) -> DataFrame:
         """Add ``mean_path_length`` and ``raw_score``, between -1 (most anomalous) and 0, without a shuffle."""
         if self.nodes.num_rows == 0:
@@ -80,7 +85,7 @@ class Forest:
         def mean_path_length(*z_scores: pa.Array) -> pa.Array:
             return pa.array(packed.mean_path_length(np.column_stack(z_scores)))
 
-        typical = average_path_length(max(self.nodes["size"].to_pylist()))
+        typical = average_path_length(self.sample_size)
         raw_score = -F.pow(2.0, -F.col("mean_path_length") / typical) if typical else F.lit(NEUTRAL_SCORE)
         walked = mean_path_length(*(F.expr(scale.z_score) for scale in self.scales))
         return rows.withColumn("mean_path_length", walked).withColumn("raw_score", raw_score)

@@ -37,15 +37,23 @@ class Scale(NamedTuple):
 
 
 def fit_scales(rows: DataFrame, features: Sequence[str]) -> list[Scale]:
-    """Measure all ``features``, which must be non-null, in one pass."""
-    statistics = ("avg", "stddev_pop", "min", "max")
-    summaries = (f"array({', '.join(f'{s}(double({feature}))' for s in statistics)})" for feature in features)
-    return [_scale(feature, *summary) for feature, summary in zip(features, rows.selectExpr(*summaries).first())]
+    """Measure all ``features``, which must be non-null. Reads ``rows`` twice.
 
+    Moments are taken in units of the power of two below each feature's largest magnitude. That changes no digit
+    of them, and keeps the squares of very large and very small values within the range of a double.
+    """
+    ranges = rows.selectExpr(*(f"array(min(double({f})), max(double({f})))" for f in features)).first()
+    units = [math.ldexp(0.5, math.frexp(max(-(least or 0), greatest or 0))[1]) for least, greatest in ranges]
+    in_units = (f"double({feature}) / double('{unit!r}')" for feature, unit in zip(features, units))
+    moments = rows.selectExpr(*(f"array(avg({value}), stddev_pop({value}))" for value in in_units)).first()
+    return [
+        Scale(feature, least or 0.0, 0.0) if least == greatest else _scale(feature, mean * unit, deviation * unit)
+        for feature, (least, greatest), unit, (mean, deviation) in zip(features, ranges, units, moments)
+    ]
 
-def _scale(feature: str, mean: float, deviation: float, least: float, greatest: float) -> Scale:
-    if least == greatest or not 0 < deviation < math.inf:
-        return Scale(feature, least or 0.0, 0.0)
+
+def _scale(feature: str, mean: float, deviation: float) -> Scale:
+    deviation = max(deviation, math.ulp(0))
     # The last digits of a floating-point sum depend on row order. Without them, reruns give the same model.
     places = SIGNIFICANT_DIGITS - math.ceil(math.log10(deviation))
     return Scale(feature, round(mean, places) + 0.0, round(deviation, places))

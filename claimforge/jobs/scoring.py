@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from claimforge.anomaly import flags
 from claimforge.anomaly.detection import CONTAMINATION, check_contamination, detect_anomalies
-from claimforge.anomaly.features import CLAIM_FEATURES, DRUG_FEATURES, feature_coverage, provider_baselines
+from claimforge.anomaly.features import CLAIM_FEATURES, DRUG_FEATURES, feature_coverage, provider_baselines, review_queue
 from claimforge.anomaly.forest import ForestOptions
 from claimforge.jobs.exports import Exports, JobError, export_tables
 from claimforge.layout import INPATIENT, SCORED_CLAIM_COLUMNS
@@ -22,6 +22,7 @@ ALL_SCORES = "flagged_claims_full"
 SEVERE_FLAGS = "flagged_claims_sample"
 FLAG_SUMMARY = "flag_summary"
 FEATURE_COVERAGE = "feature_coverage"
+UNSCORED_CLAIMS = "unscored_claims"
 
 
 class NothingToScoreError(JobError):
@@ -37,12 +38,12 @@ def run_anomaly_detection(
     forest: ForestOptions = ForestOptions(),
     export_sample_size: int = flags.SEVERE_CLAIMS,
 ) -> Exports:
-    """Score the staged hospital claims and overwrite four comma-delimited outputs.
+    """Score the staged hospital claims and overwrite five comma-delimited outputs.
 
     ``flagged_claims_full`` has every scored claim and ``flagged_claims_sample`` the ``export_sample_size``
     most severe flags. ``flag_summary`` counts the scored and the flagged claims, and ``feature_coverage``
-    those without a provider, with low history and without complete features. ``forest`` holds the seed and
-    the size of each tree's sample.
+    those without a provider, with low history and without complete features. ``unscored_claims`` lists the last
+    of these with their reason, for review by hand. ``forest`` holds the seed and the size of each tree's sample.
 
     Raises:
         NothingToScoreError: If no claim can be scored. Nothing is written then.
@@ -50,7 +51,8 @@ def run_anomaly_detection(
     check_contamination(contamination)
     flags.check_severe_count(export_sample_size)
     claims = StagedTables(spark, staged_dir).claims(INPATIENT).drop("claim_type")
-    detection = detect_anomalies(provider_baselines(claims), features, contamination, forest)
+    compared = provider_baselines(claims)
+    detection = detect_anomalies(compared, features, contamination, forest)
     if detection.row_count == 0:
         raise NothingToScoreError(f"No claim can be scored: {feature_coverage(claims, features).first().asDict()}")
 
@@ -60,6 +62,7 @@ def run_anomaly_detection(
         SEVERE_FLAGS: lambda: flags.most_severe_claims(scored, export_sample_size).drop("position"),
         FLAG_SUMMARY: lambda: flags.flag_summary(scored),
         FEATURE_COVERAGE: lambda: feature_coverage(claims, features),
+        UNSCORED_CLAIMS: lambda: review_queue(compared, features),
     }
     exports = export_tables(spark, outputs, out_dir).raise_failures()
     for name in (FEATURE_COVERAGE, FLAG_SUMMARY):

@@ -1,5 +1,7 @@
 """The anomaly model step by step, and reports on its flags."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from claimforge.anomaly import features, flags
@@ -7,11 +9,14 @@ from claimforge.anomaly.detection import detect_anomalies
 from claimforge.anomaly.features import CLAIM_FEATURES, DRUG_FEATURES
 from claimforge.anomaly.forest import Forest, fit_forest, read_nodes
 from claimforge.anomaly.scaling import fit_scales, standardize
+from claimforge.functions.frames import stack
 from claimforge.jobs.scoring import ALL_SCORES, NothingToScoreError, export_most_severe, run_anomaly_detection
+from claimforge.jobs.screening import run_claim_screening
 from claimforge.layout import INPATIENT
 from claimforge.plans import inputs
 from claimforge.workspace import materialize, materialize_counted, scratch_folder
 
+_STAY = ("bene_id", "clm_id", "prvdr_num", "clm_pmt_amt", "clm_utlztn_day_cnt", "line_item_count")
 _DRUG_EVENT = ("pde_id", "bene_id", "srvc_dt", *DRUG_FEATURES)
 SCORED_DRUG_EVENT = (*_DRUG_EVENT, "anomaly_score", "anomaly_severity")
 
@@ -22,8 +27,7 @@ _SCORED_TYPES = _FEATURE_TYPES | {"anomaly_score": "INT", "anomaly_severity": "D
 
 
 def _stays(spark: SparkSession, raw_dir: str) -> DataFrame:
-    needed = ("bene_id", "clm_id", "prvdr_num", "clm_pmt_amt", "clm_utlztn_day_cnt", "line_item_count")
-    return materialize(inputs.claims(spark, raw_dir, INPATIENT).select(*needed))
+    return materialize(inputs.claims(spark, raw_dir, INPATIENT).select(*_STAY))
 
 
 def _typed(rows: DataFrame, types: dict[str, str]) -> DataFrame:
@@ -37,7 +41,7 @@ def feature_coverage_audit(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 def unscored_claims(spark: SparkSession, raw_dir: str) -> DataFrame:
     """The hospital claims that the model cannot score, each with the reason, for review by hand."""
-    unscored = features.unscored_claims(_stays(spark, raw_dir))
+    unscored = features.review_queue(features.provider_baselines(_stays(spark, raw_dir)))
     return unscored.select("bene_id", "clm_id", "prvdr_num", "clm_pmt_amt", "provider_claims", "reason")
 
 
@@ -84,6 +88,14 @@ def anomaly_detection_job(spark: SparkSession, raw_dir: str) -> DataFrame:
     return _typed(exports.written[ALL_SCORES].read(spark), _SCORED_TYPES)
 
 
+def new_claim_screening_job(spark: SparkSession, raw_dir: str, first_new_date: date = date(2023, 1, 1)) -> DataFrame:
+    """Save a model of the earlier hospital claims, and screen the new ones; those left for review have no score."""
+    staged_dir = inputs.stage(spark, raw_dir, [INPATIENT])
+    exports = run_claim_screening(spark, staged_dir, scratch_folder(spark, "screening"), first_new_date)
+    judged = ("history_claims", "provider_payment_deviation", "anomaly_score", "anomaly_severity")
+    return stack(table.read(spark) for table in exports.written.values()).select(*_STAY, *judged)
+
+
 def provider_flag_profile(spark: SparkSession, raw_dir: str) -> DataFrame:
     """The model's flags rolled up to hospitals, to find those whose billing is unusual."""
     claims = features.provider_baselines(_stays(spark, raw_dir)).select("prvdr_num", *CLAIM_FEATURES)

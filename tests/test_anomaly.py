@@ -185,3 +185,11 @@ def test_parameters_are_checked(spark):
 )
 def test_no_input_gives_no_rows(spark, empty_dir, query):
     assert query(spark, empty_dir).isEmpty()
+
+
+@pytest.mark.parametrize("extreme", [1e100, 1e200, 1e308])
+def test_the_farthest_row_is_flagged_however_far_it_is(spark, extreme):
+    values = np.random.default_rng(0).standard_normal((250, 2))
+    values[7] = (extreme, 0)
+    flagged = detect_anomalies(points(spark, values), ["x", "y"]).scored.where("anomaly_score = -1")
+    assert extreme in [row.x for row in flagged.collect()]
