@@ -4,6 +4,7 @@ import logging
 from argparse import ArgumentDefaultsHelpFormatter, ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from dataclasses import replace
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,8 +24,11 @@ from claimforge.jobs import (
     deliveries,
     end_to_end,
     merging,
+    refresh,
     reports,
     scoring,
+    screening,
+    selection,
     staging,
 )
 from claimforge.jobs.exports import JobError
@@ -48,9 +52,17 @@ SHOWN_ROWS = 50
 
 def _import(spark: SparkSession, args: Namespace) -> None:
     """Import folders of delivered pipe-delimited files into raw tables."""
-    report = deliveries.run_delivery_import(spark, args.deliveries_dir, args.raw_dir, args.again)
+    _refuse_invalid(deliveries.run_delivery_import(spark, args.deliveries_dir, args.raw_dir, args.again))
+
+
+def _refresh(spark: SparkSession, args: Namespace) -> None:
+    """Merge the delivered files that are new into the staged tables."""
+    _refuse_invalid(refresh.run_delivery_refresh(spark, args.deliveries_dir, args.staged_dir))
+
+
+def _refuse_invalid(report: DataFrame) -> None:
     if invalid := report.where("status = 'invalid'").count():
-        raise JobError(f"{invalid} files lack their id column and were not loaded; correct them and run again.")
+        raise JobError(f"{invalid} files lack a header with their id column and were not loaded; correct them.")
 
 
 def _clean(spark: SparkSession, args: Namespace) -> None:
@@ -81,6 +93,13 @@ def _score(spark: SparkSession, args: Namespace) -> None:
     )
 
 
+def _screen(spark: SparkSession, args: Namespace) -> None:
+    """Screen the hospital claims from a date on, by a model of the earlier ones."""
+    screening.run_claim_screening(
+        spark, args.staged_dir, args.out_dir, args.first_new_date, args.contamination, args.seed, args.model_dir
+    )
+
+
 def _charts(spark: SparkSession, args: Namespace) -> None:
     """Export the chart tables for one file of claim lines."""
     charts.run_chart_data(spark, args.claims_file, SETTINGS_BY_NAME[args.setting].claim_type, args.out_dir)
@@ -96,9 +115,17 @@ def _revenue(spark: SparkSession, args: Namespace) -> None:
     dashboards.run_revenue_dashboard(spark, args.staged_dir, args.out_dir)
 
 
+def _select(spark: SparkSession, args: Namespace) -> None:
+    """Export the visuals, claims and patients behind a choice of providers and denial codes."""
+    chosen = selection.Selection(args.providers, args.denial_codes)
+    selection.run_dashboard_selection(spark, args.staged_dir, args.out_dir, chosen)
+
+
 def _appeal_flagged(spark: SparkSession, args: Namespace) -> None:
     """Draft appeals for the most severe flags of a scored file."""
-    appeals.run_appeal_batch(spark, args.scored_file, args.out_dir, args.limit, _drafter(spark, args)).raise_failures()
+    batch = appeals.run_appeal_batch(spark, args.scored_file, args.out_dir, args.limit, _drafter(spark, args))
+    if batch.failed_claims:
+        raise JobError(f"{batch.failed_claims} claims have no appeal; see {batch.written[appeals.FAILURES].path}")
 
 
 def _appeal_denied(spark: SparkSession, args: Namespace) -> None:
@@ -125,6 +152,16 @@ def _patients(spark: SparkSession, args: Namespace) -> None:
     merging.PatientStore(spark, args.store_dir).upsert(inputs.snapshots(spark, args.raw_dir))
 
 
+def _compact(spark: SparkSession, args: Namespace) -> None:
+    """Fold the commits that merges have piled up into one snapshot; merges may go on meanwhile."""
+    stores = {
+        "claims": merging.ClaimStore(spark, args.store_dir),
+        "patients": merging.PatientStore(spark, args.store_dir),
+        "staged": refresh.Refresh(spark, args.store_dir).claims,
+    }
+    stores[args.kind].table.compact()
+
+
 def _drug_model(spark: SparkSession, args: Namespace) -> None:
     """Fit and save the model that the drug-scores stream applies."""
     scoring.save_drug_model(spark, args.raw_dir, args.model_dir, args.contamination)
@@ -192,23 +229,33 @@ def build_parser() -> ArgumentParser:
 
     subcommands.add_parser("list", help="List the ready-made queries.").set_defaults(run=None)
     importing = command("import", _import, "deliveries_dir", "raw_dir")
-    importing.add_argument("--again", action="store_true", help="also reload the files imported before")
+    importing.add_argument("--again", action="store_true", help="also reload the files that have been corrected")
+    command("refresh", _refresh, "deliveries_dir", "staged_dir")
     clean = command("clean", _clean, "raw_dir", "out_dir")
     command("stage", _stage, "raw_dir", "staged_dir")
     command("financial", _financial, "staged_dir", "out_dir")
     command("clinical", _clinical, "staged_dir", "out_dir")
     score = command("score", _score, "staged_dir", "out_dir")
     _add_model_options(score)
+    screen = command("screen", _screen, "staged_dir", "out_dir")
+    screen.add_argument("first_new_date", type=date.fromisoformat)
+    screen.add_argument("--model-dir", help="the model that an earlier run saved; else one is fitted")
     chart = command("charts", _charts, "claims_file", "out_dir")
     executive = command("executive", _executive, "staged_dir", "out_dir")
     executive.add_argument("--scored-file", help="flags to fall back on when no dollars are denied")
     command("revenue", _revenue, "staged_dir", "out_dir")
+    select = command("select", _select, "staged_dir", "out_dir")
+    select.add_argument("--providers", nargs="*", help="provider numbers; else all")
+    select.add_argument("--denial-codes", nargs="*", help="denial codes; else all claims, denied or not")
     flagged = command("appeal-flagged", _appeal_flagged, "scored_file", "out_dir")
     flagged.add_argument("--limit", type=int, default=appeals.BATCH_LIMIT, help="number of claims")
     denied = command("appeal-denied", _appeal_denied, "raw_dir", "store_dir")
     everything = command("run-all", _run_all, "raw_dir", "out_dir")
     merge = command("merge", _merge, "claims_file", "delivery", "store_dir")
     command("patients", _patients, "raw_dir", "store_dir")
+    compact = command("compact", _compact)
+    compact.add_argument("kind", choices=("claims", "patients", "staged"), help="of merge, patients or refresh")
+    compact.add_argument("store_dir")
     drug_model = command("drug-model", _drug_model, "raw_dir", "model_dir")
     stream = command("stream", _stream)
     _add_stream_options(stream)
@@ -219,7 +266,9 @@ def build_parser() -> ArgumentParser:
 
     for one_setting in (chart, merge, stream):
         one_setting.add_argument("--setting", choices=SETTINGS_BY_NAME, default=INPATIENT.name, help="of the lines")
-    for fitting in (score, drug_model):
+    for seeded in (score, screen):
+        seeded.add_argument("--seed", type=int, default=ForestOptions.seed, help="random seed")
+    for fitting in (score, screen, drug_model):
         fitting.add_argument("--contamination", type=float, default=CONTAMINATION, help="share of rows to flag")
     for drafting in (flagged, denied, everything):
         drafting.add_argument("--temperature", type=float, default=Drafter.temperature, help="for the model")
@@ -233,7 +282,6 @@ def build_parser() -> ArgumentParser:
 
 def _add_model_options(score: ArgumentParser) -> None:
     score.add_argument("--features", nargs="+", default=CLAIM_FEATURES, help="numeric claim columns")
-    score.add_argument("--seed", type=int, default=ForestOptions.seed, help="random seed")
     score.add_argument("--trees", type=int, default=ForestOptions.trees, help="number of trees")
     score.add_argument("--tree-sample-size", type=int, default=ForestOptions.sample_size, help="claims per tree")
     score.add_argument("--export-sample-size", type=int, default=SEVERE_CLAIMS, help="severe flags to export")

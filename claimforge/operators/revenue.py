@@ -38,6 +38,7 @@ DRILL_THROUGH_COLUMNS = (
     "clm_tot_chrg_amt",
     "clm_mdcr_non_pmt_rsn_cd",
 )
+DRILL_THROUGH_DEMOGRAPHICS = ("sex_ident_cd", "age_at_end_ref_yr", "state_code")
 
 
 def revenue_measures(claims: DataFrame) -> DataFrame:
@@ -91,9 +92,12 @@ def provider_risk_rank(claims: DataFrame) -> DataFrame:
 def provider_drill_through(claims: DataFrame, snapshots: DataFrame, providers: DataFrame) -> DataFrame:
     """All claims of the ``prvdr_num`` values in ``providers``, with the patient's latest demographics."""
     chosen = claims.select(*DRILL_THROUGH_COLUMNS).join(providers, "prvdr_num", "left_semi")
-    demographics = ["sex_ident_cd", "age_at_end_ref_yr", "state_code"]
-    patients = latest_patients(snapshots).select("bene_id", *demographics)
-    return join_lookup(chosen, patients, ["bene_id"]).select(*DRILL_THROUGH_COLUMNS, *demographics)
+    return with_demographics(chosen, snapshots).select(*DRILL_THROUGH_COLUMNS, *DRILL_THROUGH_DEMOGRAPHICS)
+
+
+def with_demographics(claims: DataFrame, snapshots: DataFrame) -> DataFrame:
+    """Add the patient's latest sex, age and state, which are null for a null or unknown patient."""
+    return join_lookup(claims, latest_patients(snapshots).select("bene_id", *DRILL_THROUGH_DEMOGRAPHICS), ["bene_id"])
 
 
 def mom_volume_change(claims: DataFrame) -> DataFrame:

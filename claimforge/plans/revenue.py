@@ -1,14 +1,20 @@
 """Revenue-cycle figures over the institutional claims."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimforge.anomaly.flags import most_severe_claims
-from claimforge.layout import HHA, INPATIENT
-from claimforge.operators import exposure, revenue
-from claimforge.operators.claims import with_provider
+from claimforge.functions.frames import stack
+from claimforge.jobs.selection import RECORDS, Selection, run_dashboard_selection
+from claimforge.layout import HHA, INPATIENT, INSTITUTIONAL
+from claimforge.operators import exposure, financial, revenue
+from claimforge.operators.claims import CLAIM_KEY, with_provider
 from claimforge.plans import inputs
-from claimforge.workspace import materialize
+from claimforge.session import run_all
+from claimforge.sources.staged import SNAPSHOTS, StagedTables
+from claimforge.workspace import materialize, scratch_folder
 
 
 def revenue_measures(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -43,6 +49,23 @@ def provider_drill_through(spark: SparkSession, raw_dir: str) -> DataFrame:
     return revenue.provider_drill_through(claims, inputs.snapshots(spark, raw_dir), ten_providers)
 
 
+def dashboard_selection_job(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """The records behind three selections: the providers outside the top ten, the top denial codes, and both."""
+    staged = StagedTables(spark, inputs.stage(spark, raw_dir, INSTITUTIONAL, SNAPSHOTS))
+    claims = staged.claims(*INSTITUTIONAL)
+    providers = claims.select("prvdr_num").distinct().join(revenue.top_providers_at_risk(claims), "prvdr_num", "anti")
+    codes = financial.top_denial_codes(staged.claims(INPATIENT)).select("denial_code")
+    both = Selection(materialize(providers), materialize(codes))
+    selections = {"providers": both._replace(denial_codes=None), "codes": both._replace(providers=None), "both": both}
+
+    def records(name: str) -> DataFrame:
+        exports = run_dashboard_selection(spark, staged.path, scratch_folder(spark, name), selections[name])
+        written = exports.written[RECORDS].read(spark)
+        return written.select(F.lit(name).alias("selection"), *CLAIM_KEY, *written.drop(*CLAIM_KEY).columns)
+
+    return stack(run_all(spark, {name: partial(records, name) for name in selections}).values())
+
+
 def mom_volume_change(spark: SparkSession, raw_dir: str) -> DataFrame:
     """The month-over-month change in claim volume."""
     return revenue.mom_volume_change(inputs.facility_claims(spark, raw_dir))

@@ -2,7 +2,7 @@
 
 from claimforge.plans.anomalies_sql import MOST_SEVERE_CLAIMS
 from claimforge.plans.claims_sql import LATEST_PATIENTS
-from claimforge.plans.financial_sql import CLAIMS_WITH_COMPLEXITY
+from claimforge.plans.financial_sql import CLAIMS_WITH_COMPLEXITY, TOP_DENIAL_CODES
 from claimforge.plans.inputs_sql import AT_RISK, BILLED, FACILITY_CLAIMS, MONTH, PAID, STAYS, share
 
 REVENUE_MEASURES = f"""
@@ -42,6 +42,31 @@ FROM ({FACILITY_CLAIMS}) LEFT JOIN ({LATEST_PATIENTS}) USING (bene_id)
 WHERE prvdr_num IN (SELECT prvdr_num FROM ({TOP_PROVIDERS_AT_RISK}))
 """
 
+_IS_OTHER_PROVIDER = f"prvdr_num NOT IN (SELECT prvdr_num FROM ({TOP_PROVIDERS_AT_RISK})) AND prvdr_num IS NOT NULL"
+_HAS_TOP_CODE = f"clm_mdcr_non_pmt_rsn_cd IN (SELECT denial_code FROM ({TOP_DENIAL_CODES}))"
+
+
+def _selected_records(name: str, is_kept: str, is_at_risk: str) -> str:
+    return f"""
+    SELECT '{name}' AS selection, claim_type, bene_id, clm_id, prvdr_num, clm_from_dt, clm_pmt_amt, clm_tot_chrg_amt,
+           clm_mdcr_non_pmt_rsn_cd, sex_ident_cd, age_at_end_ref_yr, state_code, risk_rank
+    FROM (SELECT * FROM ({FACILITY_CLAIMS}) WHERE {is_kept})
+    LEFT JOIN ({LATEST_PATIENTS}) USING (bene_id)
+    LEFT JOIN (
+        SELECT prvdr_num, rank() OVER (ORDER BY coalesce(sum(clm_pmt_amt) FILTER (counts), 0) DESC) AS risk_rank
+        FROM (SELECT *, {is_at_risk} AS counts FROM ({FACILITY_CLAIMS})) WHERE prvdr_num IS NOT NULL GROUP BY prvdr_num
+    ) USING (prvdr_num)
+    """
+
+
+SELECTED_RECORDS = " UNION ALL ".join(
+    [
+        _selected_records("providers", _IS_OTHER_PROVIDER, "clm_mdcr_non_pmt_rsn_cd IS NOT NULL"),
+        _selected_records("codes", _HAS_TOP_CODE, _HAS_TOP_CODE),
+        _selected_records("both", f"{_IS_OTHER_PROVIDER} AND {_HAS_TOP_CODE}", _HAS_TOP_CODE),
+    ]
+)
+
 MOM_VOLUME_CHANGE = f"""
 WITH dated AS (
     SELECT {MONTH} AS month, clm_id FROM ({FACILITY_CLAIMS}) WHERE clm_from_dt IS NOT NULL

@@ -1,11 +1,13 @@
 """What the batch jobs write, and how they deal with absent inputs, failures and second runs."""
 
+import shutil
 from pathlib import Path
 
 import pytest
 
 from claimforge import cli
 from claimforge.anomaly.forest import ForestOptions
+from claimforge.appeals import Drafter
 from claimforge.jobs import charts, cleaning, dashboards, end_to_end, reports, scoring, staging
 from claimforge.jobs.exports import JobError
 from claimforge.jobs.merging import ClaimStore
@@ -15,12 +17,13 @@ from claimforge.sources.staged import NotStagedError, StagedTables
 from tests.compare import assert_same_rows
 from tests.tables import FLAGGED, line, write_raw_folder
 
-# A made-up claim file with a repeated line, a line without an id and a negative payment.
+# A made-up claim file with a repeated line, a line without an id, a negative payment and two lines in one.
 SNF_FILE = """ bene_id |Clm_Id|CLM_FROM_DT|CLM_PMT_AMT|Line.Note
 007|C1|5-jan-2020|10|a, b
 007|C1|2020-01-05|10.00|a, b
 008|NA|5-jan-2020|20|
 009|C2|never|-3|NULL
+011|C8|5-jan-2020|20012|C9|5-jan-2020|30|
 """
 
 
@@ -47,8 +50,9 @@ def test_cleaning_reads_delimited_files_skips_absent_ones_and_can_be_repeated(sp
     assert sorted(rows) == ['007,C1,2020-01-05,10.00,"a, b"', "009,C2,,0.00,"]
     assert_same_rows(
         result.written[cleaning.REPORT].read(spark),
-        [("clean_snf", 4, 1, 1, 1, 2, 10), ("clean_flagged_claims", 2, 0, 0, 0, 2, -4)],
+        [("clean_snf", 4, 1, 1, 1, 2, 10, 1), ("clean_flagged_claims", 2, 0, 0, 0, 2, -4, 0)],
     )
+    assert text_of(tmp_path / "out/overlong_lines") == ["input_name,line_text", f"snf,{SNF_FILE.splitlines()[-1]}"]
     assert len(result.skipped) == 8 and "inpatient.csv" in result.skipped["clean_inpatient"]
 
 
@@ -65,10 +69,13 @@ def test_cleaned_files_read_back_as_the_cleaned_rows(spark, messy_dir, tmp_path,
         assert_same_rows(written[name].read(spark), query(spark, messy_dir))
 
 
-def test_verification_notices_lines_that_are_neither_staged_nor_quarantined(spark, messy_dir, staged_dir):
+def test_reports_refuse_tables_whose_lines_are_neither_staged_nor_quarantined(spark, messy_dir, staged_dir, tmp_path):
+    unsound = str(shutil.copytree(staged_dir, tmp_path / "staged"))
     incomplete = claims.rejected_claim_lines(spark, messy_dir).where("claim_type <> 'HHA'")
     with pytest.raises(JobError, match="unsound: the hha lines do not add up\\."):
-        staging.verify_staging(RawFolder(spark, messy_dir), StagedTables(spark, staged_dir), incomplete)
+        staging.verify_staging(RawFolder(spark, messy_dir), unsound, incomplete, overlong=spark.range(0))
+    result = reports.run_financial_reports(spark, unsound, str(tmp_path / "out"))
+    assert not result.written and "the hha lines do not add up" in str(result.failed["top_providers"])
 
 
 def test_staged_tables_can_be_queried_as_views(spark, messy_dir, staged_dir):
@@ -100,6 +107,9 @@ def test_scoring_exports_all_claims_and_the_worst_flags(spark, staged_dir, tmp_p
 
     assert_same_rows(scores.select(stays.columns), stays.fillna("UNKNOWN_PROVIDER", "prvdr_num"))
     assert written[scoring.FEATURE_COVERAGE].read(spark).first().scorable == summary.scored_claims == stays.count()
+    unscored = written[scoring.UNSCORED_CLAIMS].read(spark).groupBy("reason").count().collect()
+    assert dict(unscored).keys() == {"missing_clm_pmt_amt", "missing_clm_tot_chrg_amt"}
+    assert sum(dict(unscored).values()) == written[scoring.FEATURE_COVERAGE].read(spark).first().missing_features
     assert summary.flagged_pct == pytest.approx(10, abs=0.5)
     worst = scoring.read_scored_file(spark, written[scoring.SEVERE_FLAGS].path).collect()
     assert [row.anomaly_severity for row in worst] == sorted(row.anomaly_severity for row in scores.collect())[:5]
@@ -191,6 +201,20 @@ def test_a_failed_stage_blocks_its_dependents_and_a_resumed_run_equals_an_unbrok
     }
 
 
+def test_one_refused_claim_does_not_fail_the_appeal_stage(spark, tmp_path):
+    for finished in ("clean", "staged", "financial", "clinical", "scores", "revenue_dashboard", "executive_dashboard"):
+        (tmp_path / finished).mkdir()
+        (tmp_path / finished / "_SUCCESS").touch()
+    flags = "".join(f"C{number},-0.{number},{FLAGGED}\n" for number in range(1, 6))
+    (tmp_path / "scores" / scoring.ALL_SCORES).write_text(f"clm_id,anomaly_severity,risk_category\n{flags}")
+    drafter = Drafter(lambda request: "" if request.claim_id == "C3" else "a letter")
+
+    end_to_end.run_end_to_end(spark, str(tmp_path), str(tmp_path), drafter).raise_failures()
+
+    shutil.copytree(tmp_path / "appeals", tmp_path / "only/appeals")
+    assert end_to_end.summarize_run(spark, str(tmp_path / "only")).first().appeal_count == 4
+
+
 def test_the_command_line_writes_results_and_reports_failure(spark, staged_dir, messy_dir, tmp_path):
     by_name, by_sql = str(tmp_path / "by-name"), str(tmp_path / "by-sql")
     assert cli.main(["query", "top_denial_codes", messy_dir, "--out", by_name]) == 0
@@ -208,6 +232,7 @@ def test_each_setting_of_a_delivery_is_merged_once(spark, tmp_path):
     claims_file.write_text(SNF_FILE)
     for setting in ("snf", "carrier", "snf"):
         assert cli.main(["merge", str(claims_file), "week-1", store_dir, "--setting", setting]) == 0
+    assert cli.main(["compact", "claims", store_dir]) == 0
     stored = ClaimStore(spark, store_dir).table.read().where("clm_id = 'C1'")
     assert_same_rows(stored.select("claim_type", "line_item_count"), [("SNF", 2), ("Carrier", 2)])
 

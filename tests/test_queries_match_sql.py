@@ -31,6 +31,7 @@ from tests.compare import assert_matches_sql
 SQL = {
     ingest.cleaning_job: ingest_sql.CLEANING_TOTALS,
     ingest.delivery_import_job: ingest_sql.IMPORT_REPORT,
+    ingest.delivery_refresh_job: ingest_sql.DELIVERED_CLAIMS,
     ingest.read_claim_files: ingest_sql.DELIVERED_CLAIM_LINES,
     ingest.read_beneficiary_years: ingest_sql.DELIVERED_BENEFICIARY_YEARS,
     ingest.duplicate_upload_check: ingest_sql.DUPLICATE_UPLOADS,
@@ -80,6 +81,7 @@ SQL = {
     revenue.top_providers_at_risk: revenue_sql.TOP_PROVIDERS_AT_RISK,
     revenue.provider_risk_rank: revenue_sql.PROVIDER_RISK_RANK,
     revenue.provider_drill_through: revenue_sql.PROVIDER_DRILL_THROUGH,
+    revenue.dashboard_selection_job: revenue_sql.SELECTED_RECORDS,
     revenue.mom_volume_change: revenue_sql.MOM_VOLUME_CHANGE,
     revenue.period_variance: revenue_sql.PERIOD_VARIANCE,
     revenue.overall_period_variance: revenue_sql.OVERALL_PERIOD_VARIANCE,
@@ -114,8 +116,8 @@ SQL = {
 
 # Where a double can be all but 0, a relative comparison means nothing.
 ABSOLUTE_TOLERANCE = {
-    financial.payment_density: 1e-20,
-    exports.chart_data_job: 1e-20,
+    financial.payment_density: 1e-290,
+    exports.chart_data_job: 1e-290,
     anomalies.provider_baselines: 1e-7,
     anomalies.claim_features: 1e-7,
     anomalies.standardize_features: 1e-7,
