@@ -109,7 +109,8 @@ def drop_near_copies(
 
 
 def _classes(docs: DataFrame, settings: JoinSettings, id_column: str, text: str) -> DataFrame:
-    words, seed, threshold, least_agreement = settings.words, settings.seed, settings.threshold, settings.least_agreement
+    words, seed = settings.words, settings.seed
+    threshold, least_agreement = settings.threshold, settings.least_agreement
 
     @F.arrow_udf("digest binary, sketch binary, bits long")
     def sign(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -171,7 +172,8 @@ def _split_recursively(nodes: DataFrame, runs: range, settings: JoinSettings) ->
         if buckets.where("NOT is_final").isEmpty():
             return levels
         branches = F.explode(F.array(*(F.xxhash64("bucket", F.lit(branch)) for branch in range(BRANCHES))))
-        paths = members.where("NOT is_final").select("node", "bucket").join(nodes, "node").withColumn("bucket", branches)
+        crowded = members.where("NOT is_final").select("node", "bucket")
+        paths = crowded.join(nodes, "node").withColumn("bucket", branches)
 
 
 def _describe_buckets(paths: DataFrame, settings: JoinSettings) -> DataFrame:

@@ -32,8 +32,8 @@ def shingle_sets(texts: pa.Array, words: int) -> pa.ListArray:
 
     sets = []
     for start, stop in pairwise(offsets_of(is_word)[split.offsets.to_numpy()].tolist()):
-        is_short = stop - start < words
-        ordered = _chained(hashes[start:stop], stop - start) if is_short else np.sort(shingles[start : stop - words + 1])
+        count = stop - start
+        ordered = np.sort(shingles[start : stop - words + 1] if count >= words else _chained(hashes[start:stop], count))
         sets.append(ordered[run_starts(ordered)])
     return lists_of(np.concatenate(sets), offsets_of(np.array([len(each) for each in sets])))
 

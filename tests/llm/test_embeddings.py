@@ -70,7 +70,8 @@ def test_search_with_ties_few_candidates_and_unusable_rows(spark):
     asked = corpus.where("vec_id = 0 OR vec_id >= 10")
     expected = [(0, 1, 2, 2.0), (0, 2, 3, 2.0), (0, 3, 1, -1.0), (0, 4, 1, -1.0)]
     assert_same_rows(nearest_neighbours(corpus, asked.union(asked)), expected)
-    assert nearest_neighbours(corpus.limit(0), corpus).isEmpty() and nearest_neighbours(corpus, asked.limit(0)).isEmpty()
+    assert nearest_neighbours(corpus.limit(0), corpus).isEmpty()
+    assert nearest_neighbours(corpus, asked.limit(0)).isEmpty()
 
 
 def test_among_equal_vectors_the_smallest_ids_are_nearest(spark):

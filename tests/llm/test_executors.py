@@ -11,6 +11,7 @@ from claimforge.llm import language, merges, multi_index, pretokenize, segments,
 def test_task_helpers_load_where_the_library_is_not_installed():
     helpers = [language.split_words, language.LanguageModel, viterbi.best_labels, merges.PairMerger]
     helpers += [multi_index.MultiIndex, pretokenize.Pretokenizer(), segments.cut_segments, segments.match_segments]
-    helpers += [shingles.shingle_sets, shingles.signatures, tiles.screen_tiles, tiles.link_tiles, token_counts.split_text]
+    helpers += [shingles.shingle_sets, shingles.signatures, tiles.screen_tiles, tiles.link_tiles]
+    helpers += [token_counts.split_text]
     without_library = "import pickle, sys; sys.modules['claimforge'] = None; pickle.load(sys.stdin.buffer)"
     subprocess.run([sys.executable, "-c", without_library], input=cloudpickle.dumps(helpers), check=True)

@@ -51,7 +51,8 @@ def test_the_threshold_case_spacing_short_blank_and_very_long_texts(spark):
     words, long_words = random_words(1, 104), random_words(2, 200_000)
     texts = [" ".join(words), " ".join(words[:84]), " ".join(words[21:]), "\n " + "\t ".join(words).upper()]
     texts += [None, None, "", " \n", "two words", "Two  words", "words two", "two"]
-    texts += [" ".join(long_words), edited(long_words, 3, 500), " ".join(long_words[:150_000] + random_words(4, 50_000))]
+    texts += [" ".join(long_words), edited(long_words, 3, 500)]
+    texts += [" ".join(long_words[:150_000] + random_words(4, 50_000))]
     docs = spark.createDataFrame(enumerate(texts), DOCS).withColumns({"key": F.lit(1), "id": F.lit(2)})
     expected = brute_force(dict(enumerate(texts)))
     assert [row[1] for row in expected] == [0, 0, 2, 0, 4, 5, 6, 7, 8, 8, 10, 11, 12, 12, 14]

@@ -46,7 +46,8 @@ def test_the_order_follows_the_seed_and_not_the_partitioning(spark):
 @pytest.mark.parametrize("shards", [1, 4, 400])
 def test_nulls_repeats_long_texts_and_clashing_columns(spark, shards):
     rows = [(None, None), (None, ""), (1, "x" * 2_000_000), (2, "b"), *[(2, "a")] * 300]
-    docs = spark.createDataFrame([(*row, 1, 2, 3) for row in rows], "id long, text string, SLOT int, row int, `a.b` int")
+    schema = "id long, text string, SLOT int, row int, `a.b` int"
+    docs = spark.createDataFrame([(*row, 1, 2, 3) for row in rows], schema)
     sharded = shuffle_into_shards(docs, ["id"], shards, bucket_rows=4)
     assert sharded.columns == ["id", "text", "row", "a.b", "shard", "slot"] and not runs_python(sharded)
     result = sharded.collect()
