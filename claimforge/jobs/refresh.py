@@ -39,7 +39,8 @@ _CLAIM_TYPE = "CASE file_name {} END".format(
 
 def run_delivery_refresh(spark: SparkSession, deliveries_dir: str, staged_dir: str) -> DataFrame:
     """Merge the files of ``deliveries_dir/<delivery>/`` that are not loaded yet, and return a report row for each."""
-    return Refresh(spark, staged_dir).take(partial(read_delivery_folder, spark, deliveries_dir, expected=EXPECTED_FILES))
+    lines_except = partial(read_delivery_folder, spark, deliveries_dir, expected=EXPECTED_FILES)
+    return Refresh(spark, staged_dir).take(lines_except)
 
 
 def refresh_from_lines(lines: DataFrame, staged_dir: str) -> DataFrame:
@@ -99,7 +100,7 @@ class Refresh:
         }
 
         staged.set_objection(self.spark, self.path, "a delivery is not merged completely")
-        writes = {name: partial(write_table, rows, self._part(name, number), "parquet") for name, rows in tables.items()}
+        writes = {name: partial(write_table, tables[name], self._part(name, number), "parquet") for name in tables}
         merge_claims = partial(self.claims.merge, claim_lines.withColumn("claim_type", F.expr(_CLAIM_TYPE)), label)
         written = run_all(self.spark, {**writes, staged.MERGED_CLAIMS: merge_claims})
         report = delivered.report().drop("checksum")
@@ -112,8 +113,8 @@ class Refresh:
 
 
 def _lacking(rows: DataFrame, required: tuple[str, ...]) -> DataFrame:
-    reason = "CASE {} END AS reason".format(" ".join(f"WHEN {field} IS NULL THEN 'missing_{field}'" for field in required))
-    return rows.selectExpr(*FILE_KEY, "line_text", reason).where("reason IS NOT NULL")
+    cases = " ".join(f"WHEN {field} IS NULL THEN 'missing_{field}'" for field in required)
+    return rows.selectExpr(*FILE_KEY, "line_text", f"CASE {cases} END AS reason").where("reason IS NOT NULL")
 
 
 def _check_lines(report: DataFrame, changed_claims: DataFrame, line_tables: list[DataFrame]) -> None:

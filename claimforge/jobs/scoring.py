@@ -7,7 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from claimforge.anomaly import flags
 from claimforge.anomaly.detection import CONTAMINATION, check_contamination, detect_anomalies
-from claimforge.anomaly.features import CLAIM_FEATURES, DRUG_FEATURES, feature_coverage, provider_baselines, review_queue
+from claimforge.anomaly.features import (
+    CLAIM_FEATURES,
+    DRUG_FEATURES,
+    feature_coverage,
+    provider_baselines,
+    review_queue,
+)
 from claimforge.anomaly.forest import ForestOptions
 from claimforge.jobs.exports import Exports, JobError, export_tables
 from claimforge.layout import INPATIENT, SCORED_CLAIM_COLUMNS

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from claimforge import layout
 from claimforge.functions.frames import conform, stack, with_claim_type
 from claimforge.layout import Setting
-from claimforge.session import run_all
+from claimforge.session import run_all, run_concurrently
 from claimforge.sources import files
 from claimforge.sources.delimited import DelimitedFile, open_delimited
 
@@ -63,11 +63,15 @@ class RawFolder:
     def overlong_lines(self, names: Iterable[str]) -> DataFrame:
         """``input_name`` and ``line_text`` of the lines that reading these inputs leaves out for too many fields."""
         listed = set(files.names_descending(self.spark, self.path, "*.csv"))
-        delimited = [name for name in names if self.file_path(name).rpartition("/")[2] in listed]
-        opened = {name: partial(open_delimited, self.spark, self.file_path(name), _separator(name)) for name in delimited}
+        opened = {
+            name: partial(open_delimited, self.spark, self.file_path(name), _separator(name))
+            for name in names
+            if self.file_path(name).rpartition("/")[2] in listed
+        }
         tables = [
-            file.overlong.select(F.lit(name).alias("input_name"), "line_text")
-            for name, file in run_all(self.spark, opened).items()
+            file.result().overlong.select(F.lit(name).alias("input_name"), "line_text")
+            for name, file in run_concurrently(self.spark, opened).items()
+            if not isinstance(file.exception(), FileNotFoundError)
         ]
         return stack(tables or [self.spark.sql("SELECT '' AS input_name, '' AS line_text LIMIT 0")])
 

@@ -46,7 +46,10 @@ TABLES = {
         claim("E", "P3", "H2", "2021-03-01", "150.01", "200", "D2", "2021-03-02", "1"),
     ],
     # A starts 30 days after the stay A and 6 after B. F starts 31 days after C.
-    "raw_snf": [claim("A", "P1", "N1", "2020-02-09", "30", "40"), claim("F", "P2", "N1", "2020-03-14", "50.01", "", "D2")],
+    "raw_snf": [
+        claim("A", "P1", "N1", "2020-02-09", "30", "40"),
+        claim("F", "P2", "N1", "2020-03-14", "50.01", "", "D2"),
+    ],
     "raw_dme": [claim("A", "P2", None, "2020-06-01", "7")],
     "raw_carrier": [claim("G", "P1", None, "2020-01-05", "0"), claim("H", "P1", None, "2021-01-05", "5")],
     "raw_outpatient": [claim(f"O{year}", "P1", None, f"{year}-01-05", f"{year - 2016}") for year in (2020, 2021, 2023)],
@@ -64,7 +67,9 @@ TABLES = {
         ("P2", 2020, None, "69", "05"),
         ("P4", 2020, "2", "80", "05"),
     ),
-    "raw_scored_claims": table("anomaly_severity clm_pmt_amt", ("-4", "9"), *[("0", "1")] * 2, ("1",), ("2",), (None, "5")),
+    "raw_scored_claims": table(
+        "anomaly_severity clm_pmt_amt", ("-4", "9"), *[("0", "1")] * 2, ("1",), ("2",), (None, "5")
+    ),
 }
 
 JAN, FEB, MAR, NEXT_MAR = date(2020, 1, 1), date(2020, 2, 1), date(2020, 3, 1), date(2021, 3, 1)

@@ -13,7 +13,7 @@ from tests.compare import assert_same_rows
 from tests.tables import write_deliveries
 
 FIRST = {
-    ("week 1", "snf.csv"): ["CLM_ID|CLM_FROM_DT|CLM_PMT_AMT", "C1|2020-01-05|10", "|2020-01-05|1", "C2|NA", "C3|||", ""],
+    ("week 1", "snf.csv"): ["CLM_ID|CLM_FROM_DT|CLM_PMT_AMT", "C1|2020-01-05|10", "|2020-01-05|1", "C2|NA", "C|||", ""],
     ("week 1", "snf-1.csv"): ["CLM_ID|CLM_FROM_DT|CLM_PMT_AMT", "C1|2020-01-05|999"],
     ("week 1", "carrier.csv"): ["ID|CLM_FROM_DT", "C4|2020-01-05"],
     ("week 1", "pde.csv"): ["PDE_ID|SRVC_DT|TOT_RX_CST_AMT", "E1|2020-01-05|9", "E2||9"],
@@ -54,7 +54,7 @@ def test_each_file_counts_once_across_deliveries_a_stop_and_a_repeat(spark, tmp_
         [
             ("snf.csv", "|2020-01-05|1", "missing_clm_id"),
             ("snf.csv", "C2|NA", "missing_clm_from_dt"),
-            ("snf.csv", "C3|||", "overlong"),
+            ("snf.csv", "C|||", "overlong"),
             ("pde.csv", "E2||9", "missing_srvc_dt"),
         ],
     )

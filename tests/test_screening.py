@@ -44,7 +44,8 @@ def test_new_claims_are_judged_by_the_history_alone(spark, tmp_path):
         ],
     )
     shutil.rmtree(staged.path)
-    alone = screening.screen_claims(claims_of(spark, new[:1]), str(tmp_path / "out/models/000001"), str(tmp_path / "one"))
+    model_dir = str(tmp_path / "out/models/000001")
+    alone = screening.screen_claims(claims_of(spark, new[:1]), model_dir, str(tmp_path / "one"))
     severities = scored.select("anomaly_severity").distinct()
     assert_same_rows(alone.written[screening.SCORED].read(spark).select("anomaly_severity"), severities)
 
