@@ -32,7 +32,7 @@ def test_a_retried_task_is_counted_once_in_the_cleaning_report(spark, tmp_path,
     monkeypatch.setattr(cleaning, "write_table", lambda table, *where: write_table(failing_once(table), *where))
     written = cleaning.run_cleaning(spark, str(tmp_path), str(tmp_path / "out")).written
     assert_same_rows(written["clean_dme"].read(spark), [("C1", 5), ("C2", 0)])
-    assert_same_rows(written[cleaning.REPORT].read(spark), [("clean_dme", 4, 1, 1, 1, 2, 5)])
+    assert_same_rows(written[cleaning.REPORT].read(spark), [("clean_dme", 4, 1, 1, 1, 2, 5, 0)])
 
 
 def test_materialized_rows_no_longer_depend_on_their_source(spark, tmp_path):

@@ -163,6 +163,7 @@ def test_charts_without_columns_or_data_are_skipped_and_not_left_stale(spark, tm
     result = charts.run_chart_data(spark, str(claims_file), "SNF", str(out_dir))
 
     assert result.skipped == {
+        "overlong lines": "1 lines have more fields than the header",
         "denials": "the file lacks CLM_MDCR_NON_PMT_RSN_CD",
         "providers": "the file lacks PRVDR_NUM",
         "density": "there is nothing to plot",

@@ -80,7 +80,7 @@ def test_a_small_delivery_reads_about_as_much_of_a_store_ten_times_larger(spark,
 
     # Hadoop counts no bytes for vectored reads, which would leave out all data pages.
     with session_config(spark, {"parquet.hadoop.vectored.io.enabled": "false"}):
-        assert cost(600_000) < 2 * cost(60_000)
+        assert cost(1_500_000) < 2 * cost(150_000)
 
 
 def test_a_failed_commit_leaves_the_table_as_it_was_and_can_be_repeated(spark, table, tmp_path):
