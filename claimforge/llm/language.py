@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from claimforge.llm.batches import by_bytes, lists_of, run_starts
+from claimforge.llm.batches import BATCH_BYTES, by_bytes, lists_of, run_starts
 from claimforge.llm.viterbi import best_labels
 from claimforge.llm.words import GRAM_BITS, GRAM_ORDERS, SCRIPTS, Words, hashed_grams, script_table, split_words
 
@@ -111,7 +111,8 @@ def identify_language(text: Column | str, model: LanguageModel, switch_nats: flo
     @F.arrow_udf(RESULT)
     def identify(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
         names = pa.array([*model.languages, UNDETERMINED])
-        for texts in by_bytes(columns):
+        # A batch takes memory for each of its words in each language.
+        for texts in by_bytes(columns, BATCH_BYTES // (1 + len(model.languages) // 8)):
             words = split_words(texts, scripts)
             scores = _word_scores(words, model, penalty)
             labels = best_labels(scores, np.diff(words.text, prepend=-1) != 0, penalty)
