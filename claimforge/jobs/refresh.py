@@ -2,7 +2,8 @@
 
 The lines of all new files are first stored as a numbered batch. Every table then takes in that batch under its
 number, which a repeat recognises, and the batch's report is written last. A run that finds a batch without its
-report finishes that one first, so after a stop no file is lost, and none is merged again with later ones.
+report finishes that one first, so after a stop no file is lost, and none is merged again with later ones. The
+lines of a reported batch are never read again and may be expired, as long as its folder and marker stay.
 """
 
 import logging
@@ -32,6 +33,13 @@ BATCHES = "delivered_batches"
 FILE_REPORTS = "delivered_files"
 QUARANTINE = "quarantined_lines"
 
+_BATCH_COLUMNS = {
+    "delivery_id": "STRING",
+    "file_name": "STRING",
+    "line_no": "DECIMAL(32,0)",
+    "line_text": "STRING",
+    "input_name": "STRING",
+}
 _CLAIM_TYPE = "CASE file_name {} END".format(
     " ".join(f"WHEN '{setting.name}.csv' THEN '{setting.claim_type}'" for setting in layout.ALL_SETTINGS)
 )
@@ -63,28 +71,29 @@ class Refresh:
 
     def take(self, lines_except: Callable[[DataFrame | None], DataFrame]) -> DataFrame:
         """Merge as one batch the lines that ``lines_except`` returns for the files loaded so far."""
-        number, done = self._latest_batch(), None
-        if number:
-            if not files.is_finished(self.spark, self._part(FILE_REPORTS, number)):
-                self._merge(number)
+        if any(files.names_descending(self.spark, self.path, "*_claims")):
+            raise JobError(f"The staging job has written to {self.path}. Merge deliveries into another folder.")
+        names = files.names_descending(self.spark, f"{self.path}/{BATCHES}", f"{staged.BATCH_COLUMN}=*")
+        begun, done = [int(name.partition("=")[2]) for name in names], None
+        if latest := next((number for number in begun if self._has(BATCHES, number)), None):
+            if not self._has(FILE_REPORTS, latest):
+                self._merge(latest)
             reports = self.spark.read.parquet(f"{self.path}/{FILE_REPORTS}")
             done = reports.where("status = 'loaded'").select(FILE_KEY)
-        batch = with_input_name(lines_except(done)).withColumn("delivery_id", F.col("delivery_id").cast("string"))
-        batch = batch.withColumn("line_no", F.col("line_no").cast("decimal(32,0)"))
-        writer = batch.write.options(**files.WITH_MARKER, partitionOverwriteMode="static")
-        writer.parquet(self._part(BATCHES, number + 1), "overwrite", "input_name")
-        return self._merge(number + 1)
+
+        number, typed = max(begun, default=0) + 1, (F.col(name).cast(kind) for name, kind in _BATCH_COLUMNS.items())
+        writer = with_input_name(lines_except(done)).select(*typed).write.options(**files.WITH_MARKER)
+        writer.parquet(self._part(BATCHES, number), partitionBy="input_name")
+        return self._merge(number)
 
     def _part(self, table: str, number: int) -> str:
         return f"{self.path}/{table}/{staged.BATCH_COLUMN}={number:010d}"
 
-    def _latest_batch(self) -> int:
-        begun = files.names_descending(self.spark, f"{self.path}/{BATCHES}", f"{staged.BATCH_COLUMN}=*")
-        numbers = (int(name.partition("=")[2]) for name in begun)
-        return next((number for number in numbers if files.is_finished(self.spark, self._part(BATCHES, number))), 0)
+    def _has(self, table: str, number: int) -> bool:
+        return files.is_finished(self.spark, self._part(table, number))
 
     def _merge(self, number: int) -> DataFrame:
-        schema = "delivery_id STRING, file_name STRING, line_no DECIMAL(32,0), line_text STRING, input_name STRING"
+        schema = ", ".join(f"{name} {kind}" for name, kind in _BATCH_COLUMNS.items())
         delivered = DeliveredFiles.of(self.spark.read.schema(schema).parquet(self._part(BATCHES, number)))
         loaded, label = delivered.loaded(), f"batch{number}"
         claim_lines = loaded.of_inputs(*layout.SETTINGS_BY_NAME).rows(("bene_id", "clm_id", *CLAIM_FIELDS), "line_text")
