@@ -116,7 +116,7 @@ def identify_language(text: Column | str, model: LanguageModel, switch_nats: flo
             words = split_words(texts, scripts)
             scores = _word_scores(words, model, penalty)
             labels = best_labels(scores, np.diff(words.text, prepend=-1) != 0, penalty)
-            winners, confidence = _verdicts(words, scores, labels, model, len(texts))
+            winners, confidence = _text_languages(words, scores, labels, model, len(texts))
             fields = [names.take(winners), pa.array(confidence), _spans(words, labels, names, len(texts))]
             yield pa.StructArray.from_arrays(fields, ["lang", "score", "spans"])
 
@@ -145,7 +145,7 @@ def _word_scores(words: Words, model: LanguageModel, penalty: int) -> np.ndarray
     return scores.astype(np.int32).take(words.form, axis=1)
 
 
-def _verdicts(
+def _text_languages(
     words: Words, scores: np.ndarray, labels: np.ndarray, model: LanguageModel, text_count: int
 ) -> tuple[np.ndarray, np.ndarray]:
     """Each text's language, or the number of languages if it has no word, and its score."""
