@@ -26,7 +26,7 @@ def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str)
     """Drop the documents that are not mostly and clearly in one of the languages that ``lang`` teaches.
 
     That includes null texts and those without a letter. A document's own ``lang``, null or not, has no say and
-    stays as it is. If no document has both a language and a letter, there is nothing to judge by and all stay.
+    stays as it is. If no document has both a language and a letter, nothing can be learned and all stay.
     """
     model = fit_language_model(docs)
     if not model.languages:
