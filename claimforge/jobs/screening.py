@@ -60,7 +60,7 @@ def save_screening_model(
 
 
 def screen_claims(claims: DataFrame, model_dir: str, out_dir: str) -> Exports:
-    """Judge each claim by the saved model alone, so that new claims never affect each other.
+    """Score each claim by the saved model alone, so that new claims never affect each other.
 
     ``scored_claims`` gets those with all features. ``review_queue`` gets the others with their ``reason``, and
     with the reason ``no_model`` all the rest if fewer than two claims were fitted.
