@@ -71,8 +71,9 @@ def run_anomaly_detection(
         UNSCORED_CLAIMS: lambda: review_queue(compared, features),
     }
     exports = export_tables(spark, outputs, out_dir).raise_failures()
-    for name in (FEATURE_COVERAGE, FLAG_SUMMARY):
-        log.info("%s: %s", name, exports.written[name].read(spark).first().asDict())
+    if log.isEnabledFor(logging.INFO):
+        for name in (FEATURE_COVERAGE, FLAG_SUMMARY):
+            log.info("%s: %s", name, exports.written[name].read(spark).first().asDict())
     return exports
 
 

@@ -66,6 +66,15 @@ def test_a_file_reads_the_same_directly_in_a_folder_and_through_the_import(spark
         assert_same_rows(overlong, [(run_together,), ("C5|P5|50||",)])
 
 
+def test_only_the_first_line_is_the_header_when_a_file_is_split_between_tasks(spark, tmp_path):
+    rows = [("CLM_ID", "NOTE") if number % 7 == 0 else (f"#{number}", '"x') for number in range(1, 2_000)]
+    (tmp_path / "snf.csv").write_text("".join(f"{clm_id}|{note}\n" for clm_id, note in [("CLM_ID", "NOTE"), *rows]))
+    with session_config(spark, {"spark.sql.files.maxPartitionBytes": "1000", "spark.sql.files.openCostInBytes": "0"}):
+        table = read_delimited(spark, str(tmp_path / "snf.csv"))
+        assert table.columns == ["CLM_ID", "NOTE"]
+        assert_same_rows(table, rows)
+
+
 def test_a_quoted_line_break_stays_in_its_row_and_an_overlong_record_is_set_aside(spark, tmp_path):
     path = tmp_path / "scores.csv"
     path.write_text(f'clm_id,note,clm_pmt_amt,risk_category,CLM_ID\nC1,"a,\nb",5,{FLAGGED},x\nC2,",,,,"\nC3,,7,,,,\n')
