@@ -16,6 +16,8 @@ SUBSTRINGS = 16
 SUBSTRING_BITS = 16
 CODE_BITS = SUBSTRINGS * SUBSTRING_BITS
 ROTATION_STEPS = 12
+# Looking up one key of a table costs about as much as testing this many of its entries.
+ENTRIES_PER_LOOKUP = 32
 
 
 class Coder(NamedTuple):
@@ -70,8 +72,9 @@ class FullScan:
         """:meth:`search` among the given rows only."""
         rows = rows[(rows < excluded.start) | (rows >= excluded.stop)]
         # Unlike a matrix product, this sums every row alike, so equal vectors tie exactly.
-        scores = (self.vectors[rows] * query).sum(axis=1)
-        best = np.lexsort((rows, -scores))[:k]
+        scores = np.einsum("ij,j->i", self.vectors.take(rows, axis=0), query)
+        contenders = np.flatnonzero(scores >= np.partition(scores, -k)[-k]) if len(rows) > k else np.arange(len(rows))
+        best = contenders[np.lexsort((rows[contenders], -scores[contenders]))[:k]]
         return rows[best], scores[best]
 
 
@@ -83,28 +86,39 @@ class MultiIndex(FullScan):
         self.coder, self.sigmas = coder, sigmas
         lifted, self.sphere = lift(vectors, coder.centre)
         substrings = coder.encode(lifted)
-        self.words = substrings.view(np.uint64).T.copy()
+        self.substrings = substrings.T.copy()
         self.tables = np.arange(SUBSTRINGS) << SUBSTRING_BITS
-        self.rows = np.argsort(substrings.T, axis=1, kind="stable").ravel().astype(np.int32)
+        self.rows = np.argsort(self.substrings, axis=1, kind="stable").ravel().astype(np.int32)
         sizes = np.bincount((self.tables | substrings).ravel(), minlength=SUBSTRINGS << SUBSTRING_BITS)
-        self.is_filled, self.offsets = sizes > 0, offsets_of(sizes).astype(np.int32)
+        self.offsets = offsets_of(sizes).astype(np.int32)
         flipped_bits = np.bitwise_count(np.arange(1 << SUBSTRING_BITS))
         self.flips = [np.flatnonzero(flipped_bits == count) for count in range(SUBSTRING_BITS + 1)]
 
     def within(self, code: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
         """Growing Hamming radii, each with all the rows within it that no smaller one had."""
-        is_seen = np.zeros(len(self.vectors), bool)
         rows, distances = np.empty(0, int), np.empty(0, np.uint16)
-        for ring, flips in enumerate(self.flips):
-            probes = ((self.tables | code)[:, None] ^ flips).ravel()
-            probes = probes.compress(self.is_filled.take(probes))
-            starts, was_seen = self.offsets.take(probes), is_seen.copy()
-            is_seen[self.rows.take(ranges(starts, self.offsets.take(probes + 1) - starts))] = True
-            new = np.flatnonzero(is_seen ^ was_seen)
-            differing = np.bitwise_count(self.words.take(new, axis=1) ^ code.view(np.uint64)[:, None])
-            rows, distances = np.append(rows, new), np.append(distances, differing.sum(axis=0, dtype=np.uint16))
+        for ring, (new_rows, new_distances) in enumerate(self._probe(code)):
+            rows, distances = np.append(rows, new_rows), np.append(distances, new_distances)
             radius = SUBSTRINGS * (ring + 1) - 1
-            yield radius, rows[(distances <= radius) & (distances > radius - SUBSTRINGS)]
+            yield radius, rows.compress((distances <= radius) & (distances > radius - SUBSTRINGS))
+
+    def _probe(self, code: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For r = 0, 1, ... the rows whose nearest substring is r bits from the code's, with their whole distances.
+
+        Narrow rings are looked up key by key. Wide ones have mostly empty keys, so the tables' entries are tested.
+        """
+        is_seen, ring = np.zeros(len(self.vectors), bool), 0
+        while ring <= SUBSTRING_BITS and len(self.flips[ring]) * ENTRIES_PER_LOOKUP <= len(is_seen):
+            keys = ((self.tables | code)[:, None] ^ self.flips[ring]).ravel()
+            starts, was_seen = self.offsets.take(keys), is_seen.copy()
+            is_seen[self.rows.take(ranges(starts, self.offsets.take(keys + 1) - starts))] = True
+            rows, ring = np.flatnonzero(is_seen ^ was_seen), ring + 1
+            yield rows, np.bitwise_count(self.substrings.take(rows, axis=1) ^ code[:, None]).sum(0, np.uint16)
+        flipped = np.bitwise_count(self.substrings ^ code[:, None])
+        nearest, distances = flipped.min(axis=0), flipped.sum(0, np.uint16)
+        for wide_ring in range(ring, SUBSTRING_BITS + 1):
+            rows = np.flatnonzero(nearest == wide_ring)
+            yield rows, distances.take(rows)
 
     def search(self, query: np.ndarray, k: int, excluded: range) -> tuple[np.ndarray, np.ndarray]:
         """The ``k`` best of the rows whose codes lie within a radius of the query's.
