@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from claimforge.llm import linking
 from claimforge.llm.batches import lists_of
 from claimforge.llm.vectors import as_matrix, shape_of, unit_rows, usable_vectors
-from claimforge.operators.joins import join_lookup
 from claimforge.workspace import materialize_table
 
 SKETCH_WORDS = 4
@@ -82,10 +81,7 @@ def embedding_components(
     )
     nodes = linking.distinct_items(items, "vector")
     hashed = materialize_table(nodes.select("node", hash_signs("vector").alias("signs")).select("node", "signs.*"))
-    members = hashed.select("node", "sketch", F.explode("buckets").alias("bucket"))
-    blocks = members.groupBy("bucket").agg(F.ceil(F.count("*") / linking.BLOCK_ITEMS).alias("blocks"))
-    members = join_lookup(members, blocks.where("blocks > 1"), ["bucket"]).fillna({"blocks": 1})
-
+    members = linking.with_blocks(hashed.selectExpr("node", "sketch", "explode(buckets) AS bucket", "1 AS room"))
     candidates = linking.with_earlier_buckets(linking.screened(linking.tiled(members), resembles))
     links = linking.linked(candidates.join(nodes.selectExpr("node", "copies", "vector AS content"), "node"), matches)
     found = linking.classes(items, nodes, links)

@@ -134,7 +134,7 @@ def _classes(docs: DataFrame, settings: JoinSettings, id_column: str, text: str)
     items = materialize_table(signed.select("id", "key", "room", "signature.*"))
     nodes = linking.distinct_items(items, "sketch", "bits", "room")
 
-    members = linking.with_earlier_buckets(_buckets_until_recall(nodes, settings))
+    members = linking.with_earlier_buckets(linking.with_blocks(_buckets_until_recall(nodes, settings)))
     candidates = linking.screened(linking.tiled(members.join(nodes.select("node", "sketch"), "node")), resembles)
     # A text crosses the join once, with the list of its tiles.
     wanted = candidates.groupBy("node").agg(F.collect_list(F.struct("tile", "side", "earlier")).alias("tiles"))
@@ -144,7 +144,7 @@ def _classes(docs: DataFrame, settings: JoinSettings, id_column: str, text: str)
 
 
 def _buckets_until_recall(nodes: DataFrame, settings: JoinSettings) -> DataFrame:
-    """``bucket``, ``node`` and ``blocks`` of the final buckets of as many runs as the recall needs."""
+    """``bucket``, ``node`` and ``room`` of the final buckets of as many runs as the recall needs."""
     buckets, depths, depth = [], [], PLANNED_DEPTH
     while settings.recall_after(depths) < settings.recall:
         runs = 1
@@ -167,8 +167,9 @@ def _split_recursively(nodes: DataFrame, runs: range, settings: JoinSettings) ->
             token = F.expr(f"substring(sketch, 1 + 2 * int(pmod(bucket, {SKETCH_TOKENS})), 2)")
             paths = paths.withColumn("bucket", F.xxhash64("bucket", token))
         buckets = materialize_table(_describe_buckets(paths, settings))
-        members = materialize_table(salted_join(paths.select("bucket", "node"), buckets, ["bucket"], size="size"))
-        levels.append(members.where("is_final").select("bucket", "node", "blocks"))
+        placed = paths.select("bucket", "node", "room")
+        members = materialize_table(salted_join(placed, buckets, ["bucket"], size="size"))
+        levels.append(members.where("is_final").select(placed.columns))
         if buckets.where("NOT is_final").isEmpty():
             return levels
         branches = F.explode(F.array(*(F.xxhash64("bucket", F.lit(branch)) for branch in range(BRANCHES))))
@@ -177,23 +178,18 @@ def _split_recursively(nodes: DataFrame, runs: range, settings: JoinSettings) ->
 
 
 def _describe_buckets(paths: DataFrame, settings: JoinSettings) -> DataFrame:
-    """``size``, ``blocks`` and ``is_final`` of the buckets with a pair; small ones with equal members count once."""
+    """``size`` and ``is_final`` of the buckets with a pair; small ones with equal members count once."""
     samples = [f"min_by(bits, hash({draw}, bucket, bits))" for draw in range(SAMPLED_MEMBERS)]
     distances = [f"bit_count({one} ^ {other})" for index, one in enumerate(samples) for other in samples[:index]]
     # Where two sets have different tokens, half of the 64 bits differ.
     similarity = f"1 - ({' + '.join(distances)}) / {32 * len(distances)}"
     buckets = paths.groupBy("bucket").agg(
-        *named(size="count(*)", room="sum(room)", similarity=similarity, members="bit_xor(xxhash64(node))")
+        *named(size="count(*)", similarity=similarity, members="bit_xor(xxhash64(node))")
     )
     is_small = f"size <= {settings.small_bucket}"
     return (
         buckets.where("size > 1")
-        .groupBy("size", "room", F.expr(f"IF({is_small}, members, bucket) AS members"))
+        .groupBy("size", F.expr(f"IF({is_small}, members, bucket) AS members"))
         .agg(*named(bucket="min(bucket)", similarity="max(similarity)"))
-        .selectExpr(
-            "bucket",
-            "size",
-            f"ceil(room / {linking.BLOCK_ITEMS}) AS blocks",
-            f"{is_small} OR similarity >= {ALIKE_SHARE * settings.threshold} AS is_final",
-        )
+        .selectExpr("bucket", "size", f"{is_small} OR similarity >= {ALIKE_SHARE * settings.threshold} AS is_final")
     )

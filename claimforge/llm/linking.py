@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from claimforge.functions.columns import named
 from claimforge.llm.tiles import PairTest, link_tiles, screen_tiles
 from claimforge.operators.components import connected_components, undirected
-from claimforge.operators.joins import salted_join
+from claimforge.operators.joins import join_lookup, salted_join
 from claimforge.workspace import materialize_table
 
 BLOCK_ITEMS = 1_024
@@ -31,6 +31,20 @@ def distinct_items(items: DataFrame, *shared: str) -> DataFrame:
     return materialize_table(nodes.withColumn("node", F.monotonically_increasing_id()))
 
 
+def with_blocks(members: DataFrame) -> DataFrame:
+    """Replace the ``room`` that the rows ``(bucket, node)`` take by the number of ``blocks`` of their bucket.
+
+    A large group of near copies crowds a bucket in every run or table. Crowded buckets with the same first member
+    by hash are mostly the same nodes, so they are merged and their pairs are examined once.
+    """
+    sizes = members.groupBy("bucket").agg(*named(room="sum(room)", pivot="min(xxhash64(node))"))
+    marked = join_lookup(members, sizes.where(f"room > {BLOCK_ITEMS}").drop("room"), ["bucket"])
+    merged = materialize_table(marked.where("pivot IS NOT NULL").withColumn("bucket", F.col("pivot")).distinct())
+    blocks = merged.groupBy("bucket").agg(*named(blocks=f"ceil(sum(room) / {BLOCK_ITEMS})"))
+    small = marked.where("pivot IS NULL").withColumn("blocks", F.lit(1))
+    return small.unionByName(join_lookup(merged, blocks, ["bucket"])).drop("room", "pivot")
+
+
 def with_earlier_buckets(members: DataFrame) -> DataFrame:
     """Add to the rows ``(bucket, node)`` the node's lower buckets as ``earlier``."""
     listed = members.withColumn("earlier", F.collect_set("bucket").over(Window.partitionBy("node")))
