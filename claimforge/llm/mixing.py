@@ -15,7 +15,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from claimforge.llm.rows import unpack_row, whole_row
+from claimforge.llm.draws import with_draws
+from claimforge.llm.rows import row_hash, unpack_row
 
 PERIOD = 20_000
 BLOCK_ROWS = 4
@@ -80,8 +81,7 @@ def mix_sources(
     turns = [(number, turn, phase) for phase, (number, turn) in enumerate(earliest_deadline_first(quotas))]
     pattern = _small_table(spark, turns, number="int64", turn="int64", phase="int64")
 
-    draw = F.xxhash64(F.lit(seed), *keys)
-    packed = docs.select(whole_row(docs), F.col(source).cast("string").alias("source"), draw.alias("draw"))
+    packed = with_draws(docs, keys, seed).withColumn("source", F.col(f"row.{source}").cast("string"))
     ranked = _rank_in_source(packed.join(sources, F.expr("source <=> name")))
 
     slots = -(-total_rows // block_rows)
@@ -121,7 +121,7 @@ def _rank_in_source(rows: DataFrame) -> DataFrame:
     sliced = rows.withColumn("slice", F.expr(f"pmod(draw, least(size div {SLICE_ROWS} + 1, {MAX_SLICES}))"))
     through = F.sum("count").over(Window.partitionBy("number").orderBy("slice"))
     starts = sliced.groupBy("number", "slice").count().withColumn("start", through - F.col("count"))
-    in_slice = Window.partitionBy("number", "slice").orderBy("draw", F.xxhash64(F.col("row").cast("string")))
+    in_slice = Window.partitionBy("number", "slice").orderBy("draw", row_hash())
     rank = F.col("start") + F.row_number().over(in_slice) - 1
     return sliced.join(starts, ["number", "slice"]).withColumn("rank", rank)
 

@@ -19,6 +19,11 @@ def unpack_row(packed: DataFrame, *added: str) -> DataFrame:
     return packed.select(*(F.col("row")[name].alias(name) for name in kept), *added)
 
 
+def row_hash() -> Column:
+    """A hash of all fields of ``row``, whatever their types."""
+    return F.xxhash64(F.col("row").cast("string"))
+
+
 def document_key(id_column: str, text: str) -> Column:
     """16 bytes as ``key`` that tell documents apart even if ids are null or reused; only repeated rows share them."""
     identity = F.to_json(F.struct(F.col(id_column).alias("id"), F.xxhash64(text).alias("text")))

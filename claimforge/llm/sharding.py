@@ -10,7 +10,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from claimforge.llm.rows import unpack_row, whole_row
+from claimforge.llm.draws import with_draws
+from claimforge.llm.rows import row_hash, unpack_row
 from claimforge.operators.ordering import with_running_totals
 
 BUCKET_ROWS = 256
@@ -23,26 +24,24 @@ def shuffle_into_shards(
 
     The shards' row counts differ by at most one. The order depends on the seed and the rows, not on their
     partitioning or on retried tasks. Null is a key like any other. Rows with equal keys, repeated rows included,
-    all stay and follow each other. Columns named like the new ones are replaced, and an empty table stays empty.
+    all stay and are scattered like the rest. Columns named like the new ones are replaced, texts of any length
+    pass through, and an empty table stays empty.
 
     Args:
-        keys: The columns that tell rows apart. Only they decide the order, so copies of a text are spread out.
+        keys: The columns that tell rows apart. Rows that share them cross two more shuffles.
         bucket_rows: The mean size of a bucket, which a task holds at once and spills if its rows are very long.
     """
     if shards < 1 or bucket_rows < 1:
         raise ValueError("shards and bucket_rows must be positive.")
     row_count = rows.count()
-    scattered = rows.select(whole_row(rows), F.xxhash64(F.lit(seed), *keys).alias("draw")).withColumn(
-        "bucket", F.pmod("draw", F.lit(row_count // bucket_rows + 1))
-    )
+    scattered = with_draws(rows, keys, seed).withColumn("bucket", F.pmod("draw", F.lit(row_count // bucket_rows + 1)))
     sizes = scattered.groupBy("bucket").agg(F.count("*").alias("size"))
     buckets = with_running_totals(sizes, [], ["bucket"], {"through": "size"}).select("bucket", "size", "through")
 
-    in_bucket = Window.partitionBy("bucket")
-    arrived = scattered.join(buckets, "bucket").withColumn("item", F.dense_rank().over(in_bucket.orderBy("draw")) - 1)
+    arrival = F.row_number().over(Window.partitionBy("bucket").orderBy("draw", row_hash())) - 1
+    arrived = scattered.join(buckets, "bucket").withColumn("item", arrival)
     place = fisher_yates_place(F.col("item"), F.col("size"), F.xxhash64(F.lit(seed), "bucket"))
-    order = F.row_number().over(in_bucket.orderBy(place, F.xxhash64(F.col("row").cast("string"))))
-    position = F.col("through") - F.col("size") + order - 1
+    position = F.col("through") - F.col("size") + place
 
     shard = F.expr(f"int(position * {shards} div {max(row_count, 1)})")
     slot = F.expr(f"position - (shard * {row_count}L + {shards - 1}) div {shards}")

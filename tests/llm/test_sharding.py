@@ -55,6 +55,17 @@ def test_nulls_repeats_long_texts_and_clashing_columns(spark, shards):
     assert_same_rows([row[:4] for row in result], [(*row, 2, 3) for row in rows])
 
 
+def test_a_common_key_and_a_common_row_are_scattered_over_all_shards(spark):
+    key, text = "CASE id % 3 WHEN 0 THEN id WHEN 1 THEN -1 END AS key", "IF(id % 3 = 1, 'same', string(id)) AS text"
+    docs = spark.range(30_000).selectExpr(key, text, "map('a', 1) AS tags")
+    rows = shuffle_into_shards(docs, ["key"], 10).drop("tags").collect()
+    assert_balanced_and_gapless(rows, 10)
+    assert Counter(row[:2] for row in rows) == Counter(map(tuple, docs.drop("tags").collect()))
+    per_shard = Counter((row.shard, row.key) for row in rows)
+    assert all(880 < per_shard[shard, key] < 1_120 for shard in range(10) for key in (None, -1))
+    assert set(shuffle_into_shards(docs.repartition(5), ["key"], 10).drop("tags").collect()) == set(rows)
+
+
 @pytest.mark.parametrize("row_count", [0, 500])
 def test_files_hold_their_shard_in_slot_order(spark, tmp_path, row_count):
     sharded = shuffle_into_shards(spark.range(row_count), ["id"], 3, bucket_rows=16)
