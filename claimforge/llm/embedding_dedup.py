@@ -7,6 +7,7 @@ The signs per table grow with the number of vectors, and the tables with the sig
 """
 
 import math
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 
 from claimforge.llm import linking
 from claimforge.llm.batches import lists_of
+from claimforge.llm.crowds import CLIQUE_MARGIN, split_crowds
 from claimforge.llm.vectors import as_matrix, shape_of, unit_rows, usable_vectors
 from claimforge.workspace import materialize_table
 
@@ -70,9 +72,9 @@ def embedding_components(
             distances += np.bitwise_count(word[left, None] ^ word[right])
         return distances <= farthest
 
-    def matches(vectors: pa.Array, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    def matches(vectors: pa.Array, left: np.ndarray, right: np.ndarray, least: float = threshold) -> np.ndarray:
         units = unit_rows(as_matrix(vectors, dimension))
-        return units[left] @ units[right].T >= threshold
+        return units[left] @ units[right].T >= least
 
     items = usable_vectors(embeddings, id_column, vector, dimension).selectExpr(
         "*",
@@ -81,8 +83,13 @@ def embedding_components(
     )
     nodes = linking.distinct_items(items, "vector")
     hashed = materialize_table(nodes.select("node", hash_signs("vector").alias("signs")).select("node", "signs.*"))
-    members = linking.with_blocks(hashed.selectExpr("node", "sketch", "explode(buckets) AS bucket", "1 AS room"))
+
+    def fetch(rows: DataFrame) -> DataFrame:
+        return rows.join(nodes.selectExpr("node", "copies", "vector AS content"), "node")
+
+    buckets = hashed.selectExpr("node", "sketch", "explode(buckets) AS bucket", "1 AS room")
+    is_tight = partial(matches, least=math.cos(math.acos(threshold) / 2) + CLIQUE_MARGIN)
+    members, clique_links = split_crowds(buckets, fetch, is_tight)
     candidates = linking.with_earlier_buckets(linking.screened(linking.tiled(members), resembles))
-    links = linking.linked(candidates.join(nodes.selectExpr("node", "copies", "vector AS content"), "node"), matches)
-    found = linking.classes(items, nodes, links)
+    found = linking.classes(items, nodes, linking.linked(fetch(candidates), matches).union(clique_links))
     return found.select(F.col("id").alias(id_column), "n_links", F.col("class_id").alias("component_id"), "kept")

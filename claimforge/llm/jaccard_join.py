@@ -10,6 +10,7 @@ the depth that the splits reached (Christiani, Pagh and Sivertsen, "Scalable and
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -20,10 +21,11 @@ from claimforge.functions.columns import named
 from claimforge.functions.frames import stack
 from claimforge.llm import linking
 from claimforge.llm.batches import by_bytes, joined_bytes
+from claimforge.llm.crowds import CLIQUE_MARGIN, split_crowds
 from claimforge.llm.rows import document_key, unpack_row, whole_row
 from claimforge.llm.shingles import SKETCH_TOKENS, shingle_sets, signatures
 from claimforge.llm.tiles import overlaps
-from claimforge.operators.joins import salted_join
+from claimforge.operators.joins import broadcast_if_small, salted_join
 from claimforge.workspace import materialize_table
 
 BRANCHES = 2
@@ -122,10 +124,10 @@ def _classes(docs: DataFrame, settings: JoinSettings, id_column: str, text: str)
         others = tokens[right]
         return np.array([(others == one).sum(axis=1, dtype=np.uint8) for one in tokens[left]]) >= least_agreement
 
-    def matches(contents: pa.Array, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    def matches(contents: pa.Array, left: np.ndarray, right: np.ndarray, least: float = threshold) -> np.ndarray:
         sets = shingle_sets(contents, words)
         sizes, shared = np.diff(sets.offsets.to_numpy()), overlaps(sets, left, right)
-        return shared / (sizes[left, None] + sizes[right] - shared) >= threshold
+        return shared / (sizes[left, None] + sizes[right] - shared) >= least
 
     content = F.make_valid_utf8(text).alias("content")
     texts = docs.select(F.col(id_column).alias("id"), document_key(id_column, text), content)
@@ -134,13 +136,21 @@ def _classes(docs: DataFrame, settings: JoinSettings, id_column: str, text: str)
     items = materialize_table(signed.select("id", "key", "room", "signature.*"))
     nodes = linking.distinct_items(items, "sketch", "bits", "room")
 
-    members = linking.with_earlier_buckets(linking.with_blocks(_buckets_until_recall(nodes, settings)))
-    candidates = linking.screened(linking.tiled(members.join(nodes.select("node", "sketch"), "node")), resembles)
-    # A text crosses the join once, with the list of its tiles.
-    wanted = candidates.groupBy("node").agg(F.collect_list(F.struct("tile", "side", "earlier")).alias("tiles"))
-    wanted = wanted.join(nodes.select("node", "copies", "first.key"), "node").join(texts, "key").dropDuplicates(["key"])
-    links = linking.linked(wanted.select("node", "copies", "content", F.inline("tiles")), matches)
-    return linking.classes(items, nodes, links)
+    fetch = partial(_with_texts, nodes=nodes, texts=texts)
+    is_tight = partial(matches, least=(1 + threshold) / 2 + CLIQUE_MARGIN)
+    members, clique_links = split_crowds(_buckets_until_recall(nodes, settings), fetch, is_tight)
+    sketched = linking.with_earlier_buckets(members).join(nodes.select("node", "sketch"), "node")
+    candidates = linking.screened(linking.tiled(sketched), resembles)
+    return linking.classes(items, nodes, linking.linked(fetch(candidates), matches).union(clique_links))
+
+
+def _with_texts(rows: DataFrame, nodes: DataFrame, texts: DataFrame) -> DataFrame:
+    """Add the ``copies`` and ``content`` of each row's node. A text crosses the join once, with a list of its rows."""
+    listed = rows.groupBy("node").agg(F.collect_list(F.struct(*rows.drop("node").columns)).alias("rows"))
+    wanted = materialize_table(listed.join(nodes.select("node", "copies", "first.key"), "node"))
+    needed = texts.join(broadcast_if_small(wanted.select("key"), wanted.count()), "key", "semi")
+    found = wanted.join(needed, "key").dropDuplicates(["key"])
+    return found.select("node", "copies", "content", F.inline("rows"))
 
 
 def _buckets_until_recall(nodes: DataFrame, settings: JoinSettings) -> DataFrame:

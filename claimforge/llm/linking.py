@@ -1,6 +1,6 @@
 """From buckets of candidates to classes of near copies; shared by the text join and the embedding dedup.
 
-Equal items become one node that counts its copies. A bucket too large for a task is dealt into blocks, and each
+Equal items become one node that counts its copies. ``crowds`` deals a large bucket into blocks, and each
 pair of blocks is a tile of its own. Tiles are first screened on small sketches, so full contents travel only for
 the items that have a candidate. A pair counts in the lowest bucket that it shares and in no other, and tiles
 return link counts and spanning edges, so no step lists the pairs of a group.
@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from claimforge.functions.columns import named
 from claimforge.llm.tiles import PairTest, link_tiles, screen_tiles
 from claimforge.operators.components import connected_components, undirected
-from claimforge.operators.joins import join_lookup, salted_join
+from claimforge.operators.joins import salted_join
 from claimforge.workspace import materialize_table
 
 BLOCK_ITEMS = 1_024
@@ -31,20 +31,6 @@ def distinct_items(items: DataFrame, *shared: str) -> DataFrame:
     return materialize_table(nodes.withColumn("node", F.monotonically_increasing_id()))
 
 
-def with_blocks(members: DataFrame) -> DataFrame:
-    """Replace the ``room`` that the rows ``(bucket, node)`` take by the number of ``blocks`` of their bucket.
-
-    A large group of near copies crowds a bucket in every run or table. Crowded buckets with the same first member
-    by hash are mostly the same nodes, so they are merged and their pairs are examined once.
-    """
-    sizes = members.groupBy("bucket").agg(*named(room="sum(room)", pivot="min(xxhash64(node))"))
-    marked = join_lookup(members, sizes.where(f"room > {BLOCK_ITEMS}").drop("room"), ["bucket"])
-    merged = materialize_table(marked.where("pivot IS NOT NULL").withColumn("bucket", F.col("pivot")).distinct())
-    blocks = merged.groupBy("bucket").agg(*named(blocks=f"ceil(sum(room) / {BLOCK_ITEMS})"))
-    small = marked.where("pivot IS NULL").withColumn("blocks", F.lit(1))
-    return small.unionByName(join_lookup(merged, blocks, ["bucket"])).drop("room", "pivot")
-
-
 def with_earlier_buckets(members: DataFrame) -> DataFrame:
     """Add to the rows ``(bucket, node)`` the node's lower buckets as ``earlier``."""
     listed = members.withColumn("earlier", F.collect_set("bucket").over(Window.partitionBy("node")))
@@ -52,10 +38,13 @@ def with_earlier_buckets(members: DataFrame) -> DataFrame:
 
 
 def tiled(members: DataFrame) -> DataFrame:
-    """Replace ``blocks`` by a row for each ``tile`` of the node's block, with the ``side`` that it is on there."""
-    blocks = named(own="pmod(xxhash64(node), blocks)", other="explode(sequence(0L, blocks - 1))")
-    tile = named(tile="xxhash64(bucket, least(own, other), greatest(own, other))", side="tinyint(sign(own - other))")
-    return members.select("*", *blocks).select("*", *tile).drop("blocks", "own", "other")
+    """A row for each ``tile`` in which the node's ``block`` meets another, with the ``side`` that it is on there.
+
+    A block meets the first ``partners`` blocks of its bucket, which may include itself.
+    """
+    meetings = members.withColumn("other", F.expr("explode(sequence(0L, partners - 1))"))
+    tile, side = "xxhash64(bucket, least(block, other), greatest(block, other))", "tinyint(sign(block - other))"
+    return meetings.select("*", *named(tile=tile, side=side)).drop("block", "partners", "other")
 
 
 def screened(tiles: DataFrame, resembles: PairTest) -> DataFrame:
@@ -73,7 +62,7 @@ def linked(candidates: DataFrame, matches: PairTest) -> DataFrame:
     def link(batches):
         return link_tiles(batches, matches)
 
-    tiles = _by_tile(candidates.select("tile", "side", "node", "earlier", "copies", "content"))
+    tiles = _by_tile(candidates.select("tile", "side", "node", "clique", "earlier", "copies", "content"))
     return materialize_table(tiles.mapInArrow(link, "node long, peer long, links long"))
 
 

@@ -49,11 +49,14 @@ def _linked(batches: Iterable[pa.RecordBatch], matches: PairTest) -> Iterator[np
 def _tested(
     batches: Iterable[pa.RecordBatch], column: str, test: PairTest
 ) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray, np.ndarray]]:
-    """Each tile in which an open pair passes ``test``. A pair is open unless it shares an ``earlier`` bucket."""
+    """Each tile in which an open pair passes ``test``: one that shares no ``clique`` and no ``earlier`` bucket."""
     for tile in whole_groups(batches, "tile"):
         side = tile["side"].to_numpy()
         left, right = np.flatnonzero(side <= 0), np.flatnonzero(side >= 0)
         is_open = (left[:, None] < right) | (side[right] > 0)
+        if "clique" in tile.column_names and tile["clique"].null_count < len(tile):
+            clique = tile["clique"].fill_null(-1).to_numpy()
+            is_open &= (clique[left, None] != clique[right]) | (clique[right] < 0)
         if "earlier" in tile.column_names:
             is_open &= overlaps(tile["earlier"], left, right) == 0
         if is_open.any() and (passed := is_open & test(tile[column], left, right)).any():
