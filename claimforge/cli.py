@@ -36,7 +36,7 @@ from claimforge.layout import DRUG_EVENTS, INPATIENT, INSTITUTIONAL, SETTINGS_BY
 from claimforge.plans import inputs
 from claimforge.plans.catalog import available_queries
 from claimforge.session import build_session
-from claimforge.sources.delimited import FILE_FORMATS, write_table
+from claimforge.sources.delimited import COMPRESSIONS, FILE_FORMATS, write_table
 from claimforge.sources.raw import RawFolder, read_raw
 from claimforge.sources.staged import StagedTables
 from claimforge.streaming.claims import start_claim_upsert, start_line_cleaning
@@ -67,7 +67,7 @@ def _refuse_invalid(report: DataFrame) -> None:
 
 def _clean(spark: SparkSession, args: Namespace) -> None:
     """Clean every raw input into a clean file."""
-    cleaning.run_cleaning(spark, args.raw_dir, args.out_dir, args.format)
+    cleaning.run_cleaning(spark, args.raw_dir, args.out_dir, args.format, compression=args.compression)
 
 
 def _stage(spark: SparkSession, args: Namespace) -> None:
@@ -137,7 +137,8 @@ def _appeal_denied(spark: SparkSession, args: Namespace) -> None:
 
 def _run_all(spark: SparkSession, args: Namespace) -> None:
     """Run every batch job in order; repeat the command to resume after a stop."""
-    end_to_end.run_end_to_end(spark, args.raw_dir, args.out_dir, _drafter(spark, args)).raise_failures()
+    drafter = _drafter(spark, args)
+    end_to_end.run_end_to_end(spark, args.raw_dir, args.out_dir, drafter, args.compression).raise_failures()
 
 
 def _merge(spark: SparkSession, args: Namespace) -> None:
@@ -277,6 +278,8 @@ def build_parser() -> ArgumentParser:
         printing.add_argument("--out", help=f"a new folder for the result; else {SHOWN_ROWS} rows are shown")
     for writing in (clean, query, sql):
         writing.add_argument("--format", choices=FILE_FORMATS, default="csv", help="of the output")
+    for cleaner, default in ((clean, "none"), (everything, "gzip")):
+        cleaner.add_argument("--compression", choices=COMPRESSIONS, default=default, help="of the cleaned text files")
     return parser
 
 

@@ -15,7 +15,7 @@ from claimforge.jobs.exports import Exports
 from claimforge.operators import cleaning
 from claimforge.session import run_all
 from claimforge.sources import files
-from claimforge.sources.delimited import normalize_headers, write_table
+from claimforge.sources.delimited import WrittenTable, normalize_headers, write_table
 from claimforge.sources.raw import RawFolder
 
 log = logging.getLogger(__name__)
@@ -46,19 +46,29 @@ class _Input:
 
 
 def run_cleaning(
-    spark: SparkSession, raw_dir: str, out_dir: str, file_format: str = "csv", scored_file: bool = True
+    spark: SparkSession,
+    raw_dir: str,
+    out_dir: str,
+    file_format: str = "csv",
+    scored_file: bool = True,
+    compression: str = "none",
 ) -> Exports:
     """Overwrite one ``clean_*`` output for each input in ``raw_dir``; an absent input is skipped and reported.
 
     The output ``cleaning_report`` accounts for every raw row and gives the sum of the written payments as a
     control total. Lines of delimited files that have more fields than their header are no rows; the report counts
-    them, and the output ``overlong_lines`` holds them.
+    them, and the output ``overlong_lines`` holds them. With ``compression="gzip"``, all text but the report is
+    written as ``.csv.gz`` parts.
     """
+
+    def write(name: str, table: DataFrame) -> WrittenTable:
+        return write_table(table, f"{out_dir}/{name}", file_format, True, compression)
+
     files.require(spark, raw_dir)
     exports, raw_folder = Exports(), RawFolder(spark, raw_dir)
     inputs = _inputs(raw_folder, scored_file)
     overlong = raw_folder.overlong_lines(name for source in inputs.values() for name in source.file_names)
-    exports.written[OVERLONG_LINES] = write_table(overlong, f"{out_dir}/{OVERLONG_LINES}", file_format)
+    exports.written[OVERLONG_LINES] = write(OVERLONG_LINES, overlong)
     set_aside = dict(exports.written[OVERLONG_LINES].read(spark).groupBy("input_name").count().collect())
 
     def clean_file(name: str, source: _Input) -> dict | None:
@@ -68,7 +78,7 @@ def run_cleaning(
             exports.skip(name, str(absent))
             return None
         cleaned, counts = _observed(raw, source.rules)
-        exports.written[name] = write_table(cleaned, f"{out_dir}/{name}", file_format)
+        exports.written[name] = write(name, cleaned)
         figures = counts.get | {"overlong_lines": sum(set_aside.get(file, 0) for file in source.file_names)}
         log.info("Wrote %s: %s", name, ", ".join(f"{figure} {value}" for figure, value in figures.items()))
         return {"output_name": name, **figures}

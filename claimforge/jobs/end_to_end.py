@@ -55,13 +55,16 @@ class Progress:
             raise JobError(message) from next(iter(self.failed.values()))
 
 
-def run_end_to_end(spark: SparkSession, raw_dir: str, out_dir: str, drafter: Drafter = Drafter()) -> Progress:
+def run_end_to_end(
+    spark: SparkSession, raw_dir: str, out_dir: str, drafter: Drafter = Drafter(), compression: str = "gzip"
+) -> Progress:
     """Run all stages, each into its own folder under ``out_dir``, which is marked once the stage is finished.
 
     Stages that do not depend on each other run side by side. A failed stage stops only those that need it.
     Running again with the same ``out_dir`` resumes at the unfinished stages; new raw data needs a new one.
+    ``compression`` is that of the cleaned files, which as plain text are larger than all other outputs together.
     """
-    stages = _stages(spark, raw_dir, out_dir, drafter)
+    stages = _stages(spark, raw_dir, out_dir, drafter, compression)
     progress = Progress(finished=[name for name in stages if files.is_finished(spark, f"{out_dir}/{name}")])
 
     def run_stage(name: str) -> None:
@@ -81,12 +84,14 @@ def run_end_to_end(spark: SparkSession, raw_dir: str, out_dir: str, drafter: Dra
     return progress
 
 
-def _stages(spark: SparkSession, raw_dir: str, out_dir: str, drafter: Drafter) -> Mapping[str, Stage]:
+def _stages(spark: SparkSession, raw_dir: str, out_dir: str, drafter: Drafter, compression: str) -> Mapping[str, Stage]:
     staged = f"{out_dir}/staged"
     all_scores = f"{out_dir}/scores/{scoring.ALL_SCORES}"
     severe_flags = f"{out_dir}/scores/{scoring.SEVERE_FLAGS}"
     return {
-        "clean": Stage(lambda out: cleaning.run_cleaning(spark, raw_dir, out, scored_file=False)),
+        "clean": Stage(
+            lambda out: cleaning.run_cleaning(spark, raw_dir, out, scored_file=False, compression=compression)
+        ),
         "staged": Stage(lambda out: staging.run_staging(spark, raw_dir, out)),
         "financial": Stage(
             lambda out: reports.run_financial_reports(spark, staged, out).raise_failures(), ("staged",)

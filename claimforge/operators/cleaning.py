@@ -27,6 +27,13 @@ DATE_COLUMNS = (
     "nch_wkly_proc_dt",
     "fi_clm_proc_dt",
 )
+# The columns that describe a single line. The others are repeated on every line of a claim.
+LINE_COLUMNS = ("line_num", "rev_cntr", "hcpcs_cd", "line_note")
+
+# A block is the lines of a claim whose numbers differ only in the last two digits.
+_BLOCK = "hash(left({0}, length({0}) - 2))".format(as_text("line_num"))
+CROWDED_BLOCK_LINES = 10_000
+_SAMPLING_STEP = 500
 
 
 @dataclass(frozen=True)
@@ -146,22 +153,36 @@ class Tally:
 
 
 def tally(raw: DataFrame, rules: CleaningRules) -> Tally:
-    """Clean ``raw`` and account for every row, in the one pass and shuffle that cleaning needs anyway."""
-    kept = Tally.KEPT
-    # Dropped rows lose their values, so that each task shuffles them as a single counted row.
-    typed = raw.selectExpr("*", f"{rules.keeps(raw)} AS {kept}").selectExpr(
-        kept, *(f"IF({kept}, {rules.read(column)}, NULL) AS {quoted(column)}" for column in raw.columns)
+    """Clean ``raw`` and account for every row, in the one shuffle that cleaning needs anyway.
+
+    The lines of a block cross that shuffle together. They share most of their values, which the shuffle and a
+    compressed output then store about once. The dropped rows of each reading task form a block of their own.
+    """
+    kept, in_blocks = Tally.KEPT, rules.distinct and _has_small_blocks(raw, rules)
+    # Dropped rows lose their values, so that they take next to no room in the shuffle and merge into counted rows.
+    blanked = raw.selectExpr("*", f"{rules.keeps(raw)} AS {kept}").selectExpr(
+        f"IF({kept}, {_BLOCK if in_blocks else 0}, NULL) AS _block",
+        *(f"IF({kept}, {quoted(column)}, NULL) AS {quoted(column)}" for column in raw.columns),
+    )
+    # Typing is a step of its own, which keeps the code for a wide file short enough for the JVM to compile.
+    typed = blanked.selectExpr(
+        f"_block IS NOT NULL AS {kept}",
+        "coalesce(_block, spark_partition_id()) AS _block",
+        *(f"{rules.read(column)} AS {quoted(column)}" for column in raw.columns),
     )
     clipped = [column for column in raw.columns if column.lower() in rules.clipped]
     weights = {"_copies": "1L"} | {f"_negative_{c.lower()}": f"IF({quoted(c)} < 0, 1L, 0L)" for c in clipped}
     rows = typed.selectExpr(
         kept,
+        "_block",
         *(f"{rules.clip(column, quoted(column))} AS {quoted(column)}" for column in raw.columns),
         *(f"{weight} AS {name}" for name, weight in weights.items()),
     )
+    if in_blocks:
+        rows = rows.repartition("_block", *(quoted(c) for c in raw.columns if c.lower() not in LINE_COLUMNS))
     if rules.distinct:
         sums = {name: f"sum({name})" for name in weights}
-        rows = rows.groupBy(kept, *map(quoted, raw.columns)).agg(*named(**sums))
+        rows = rows.groupBy(kept, "_block", *map(quoted, raw.columns)).agg(*named(**sums))
     counters = {
         "rows_in": "coalesce(sum(_copies), 0)",
         "dropped_rows": f"coalesce(sum(IF({kept}, 0, _copies)), 0)",
@@ -169,3 +190,15 @@ def tally(raw: DataFrame, rules: CleaningRules) -> Tally:
         "rows_out": f"count_if({kept})",
     }
     return Tally(rows, counters, {c.lower(): f"coalesce(sum(_negative_{c.lower()}), 0)" for c in clipped})
+
+
+def _has_small_blocks(raw: DataFrame, rules: CleaningRules) -> bool:
+    """Whether ``raw`` holds numbered claim lines without a crowded block. This estimate only chooses the shuffle.
+
+    Crowded blocks, such as masses of copies, are better merged by the tasks that read them and dealt out line by line.
+    """
+    if not {"clm_id", "line_num"} <= {column.lower() for column in raw.columns}:
+        return False
+    sampled = raw.sample(1 / _SAMPLING_STEP, seed=0).where(rules.keeps(raw))
+    sizes = sampled.groupBy("clm_id", *named(block=_BLOCK)).agg(*named(lines=f"count(*) * {_SAMPLING_STEP}"))
+    return sizes.where(f"lines > {CROWDED_BLOCK_LINES}").isEmpty()

@@ -3,11 +3,13 @@
 from datetime import date
 from decimal import Decimal
 
+from claimforge.functions.columns import named
 from claimforge.operators.beneficiaries import beneficiary_snapshots, latest_patients
 from claimforge.operators.claims import collapse_lines, denied_claims, rejected_lines
-from claimforge.operators.cleaning import clean_claim_lines
+from claimforge.operators.cleaning import CLAIM_LINE_RULES, clean_claim_lines, tally
 from claimforge.operators.quality import claim_line_conflicts, cleaning_audit
 from claimforge.plans import ingest
+from claimforge.session import session_config
 from claimforge.sources.raw import RawFolder
 from tests.compare import assert_same_rows
 from tests.tables import claims_of, line, raw_lines
@@ -56,6 +58,29 @@ def test_cleaning_clips_amounts_and_merges_lines_that_it_made_equal(spark):
     assert_same_rows(audit, [("stays", 8, 1, 1, None, 0, 1, 6)])
 
 
+def test_the_lines_of_a_claim_stay_together_while_long_claims_and_dropped_rows_are_spread(spark):
+    claim = "CASE WHEN id < 50 THEN 'short' WHEN id % 2 = 0 THEN 'long' END AS clm_id"
+    lines = spark.range(0, 20_000, 1, 40).selectExpr(claim, "string(id) AS line_num")
+    with session_config(spark, {"spark.sql.adaptive.enabled": "false"}):
+        placed = tally(lines, CLAIM_LINE_RULES).rows.selectExpr("clm_id", "spark_partition_id() AS task")
+        tasks = dict(placed.distinct().groupBy("clm_id").count().collect())
+    assert tasks["short"] == 1 and tasks["long"] > 4 and tasks[None] > 4
+
+
+def test_lines_merge_however_their_missing_number_is_spelled(spark):
+    lines = raw_lines(spark, [line("I1", line_num=missing) for missing in (None, "", "NA", "NULL", "   NULL ")])
+    counted = tally(lines, CLAIM_LINE_RULES)
+    assert_same_rows(counted.rows.agg(*named(**counted.counters)), [(5, 0, 4, 1)])
+
+
+def test_masses_of_copies_are_merged_before_the_shuffle(spark, capsys):
+    lines = spark.range(100_000).selectExpr("IF(id < 60000, 'copied', string(id)) AS clm_id", "'1' AS line_num")
+    counted = tally(lines, CLAIM_LINE_RULES)
+    counted.rows.explain()
+    assert "partial_sum" in capsys.readouterr().out.partition("Exchange")[2]
+    assert_same_rows(counted.rows.agg(*named(**counted.counters)), [(100_000, 0, 59_999, 40_001)])
+
+
 def test_spelling_is_no_conflict_but_a_different_amount_is(spark):
     assert_same_rows(claim_line_conflicts(raw_lines(spark, LINES)), [("Inpatient", "P1", "I1", "clm_pmt_amt", 2, 3)])
 

@@ -17,6 +17,7 @@ from claimforge.layout import DME, HHA, SNF
 from claimforge.operators.deliveries import duplicate_uploads, parse_claim_files
 from claimforge.plans import ingest
 from claimforge.session import session_config
+from claimforge.sources import delimited
 from claimforge.sources.delimited import open_delimited, read_delimited, write_table
 from claimforge.sources.deliveries import read_delivery_folder
 from claimforge.sources.raw import RawFolder
@@ -34,6 +35,14 @@ def test_written_values_read_back_unchanged(spark, tmp_path, file_format):
     assert_same_rows(write_table(table, str(tmp_path / "out"), file_format).read(spark), table)
 
 
+def test_compressed_text_comes_in_bounded_parts_and_reads_back_unchanged(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(delimited, "GZIP_PART_ROWS", 1)
+    rows = list(enumerate([*ODD_TEXTS, None, "", '"', "a\r\nb"]))
+    table = spark.createDataFrame(rows, "number long, text string").coalesce(1)
+    assert_same_rows(write_table(table, str(tmp_path / "out"), compression="gzip").read(spark), rows)
+    assert len(list(tmp_path.glob("out/*.csv.gz"))) == len(rows)
+
+
 def test_a_delimited_file_is_read_as_text_under_normalised_names(spark, tmp_path):
     path = tmp_path / "snf.csv"
     path.write_text('\ufeffbene_id| Clm_Id |NOTE\r\n007|-1|5" nail\r\n008\r\n"9|"x"|""\r\n', encoding="utf-8")

@@ -1,5 +1,6 @@
 """What the batch jobs write, and how they deal with absent inputs, failures and second runs."""
 
+import gzip
 import shutil
 from pathlib import Path
 
@@ -202,6 +203,22 @@ def test_a_failed_stage_blocks_its_dependents_and_a_resumed_run_equals_an_unbrok
     }
 
 
+@pytest.mark.parametrize("options, pattern, opened", [([], "*.gz", gzip.open), (["--compression=none"], "*.csv", open)])
+def test_a_whole_run_compresses_the_cleaned_files_unless_told_not_to(spark, tmp_path, options, pattern, opened):
+    for done in ("staged", "financial", "clinical", "scores", "revenue_dashboard", "executive_dashboard", "appeals"):
+        (tmp_path / done).mkdir()
+        (tmp_path / done / "_SUCCESS").touch()
+    (tmp_path / "snf.csv").write_text(SNF_FILE)
+
+    assert cli.main(["run-all", str(tmp_path), str(tmp_path), *options]) == 0
+
+    (part,) = (tmp_path / "clean/clean_snf").glob(pattern)
+    with opened(part, "rt") as file:
+        header, *rows = file.read().splitlines()
+    assert header == "BENE_ID,CLM_ID,CLM_FROM_DT,CLM_PMT_AMT,LINE.NOTE"
+    assert sorted(rows) == ['007,C1,2020-01-05,10.00,"a, b"', "009,C2,,0.00,"]
+
+
 def test_one_refused_claim_does_not_fail_the_appeal_stage(spark, tmp_path):
     for finished in ("clean", "staged", "financial", "clinical", "scores", "revenue_dashboard", "executive_dashboard"):
         (tmp_path / finished).mkdir()
