@@ -15,7 +15,7 @@ from claimforge.workspace import scratch_folder
 
 def cleaning_job(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Clean every raw input into a file, and account for the rows and payments of each."""
-    exports = run_cleaning(spark, raw_dir, scratch_folder(spark, "clean"))
+    exports = run_cleaning(spark, raw_dir, scratch_folder(spark, "clean"), compression="gzip")
     return exports.written[REPORT].read(spark).drop("clipped_amounts", "overlong_lines")
 
 
